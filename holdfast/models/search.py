@@ -9,7 +9,9 @@ trees, and a bagged tree cut at some depth is the tree of that depth. One fit se
 import math
 import random
 import statistics
-from collections.abc import Sequence
+from collections import ChainMap, defaultdict
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -23,7 +25,16 @@ from holdfast.functions.matrices import map_to_arrays
 from holdfast.models.encoding import NO_FOLD, encode, learn_terms_by_fold
 from holdfast.models.logistic import fit_logistic, fit_logistic_path
 from holdfast.models.storage import Model
-from holdfast.models.tree_training import BOOSTED, FOREST, TREE, TREE_FAMILIES, TreeSettings, fit_trees, tree_trainer
+from holdfast.models.tree_training import (
+    BOOSTED,
+    FOREST,
+    TREE,
+    TREE_FAMILIES,
+    TreeSettings,
+    TreeTrainer,
+    fit_trees,
+    tree_trainer,
+)
 from holdfast.operators.metrics import roc_auc
 from holdfast.operators.parallel import concurrently
 from holdfast.operators.sampling import N_FOLDS, with_folds
@@ -57,6 +68,7 @@ class LogisticSettings:
 
 
 Settings = LogisticSettings | TreeSettings
+FoldAucs = dict[tuple[Settings, int], float | None]
 
 BASELINES = {
     LOGISTIC: LogisticSettings(1.0),
@@ -89,10 +101,18 @@ def describe(settings: Settings) -> dict[str, float]:
     return {name: asdict(settings)[name] for name in TREE_RANGES.get(settings.family, ["c_value"])}
 
 
+def _relative_cost(values: Mapping[str, float]) -> float:
+    return values.get("n_trees", 1) * values.get("max_depth", 1) / values.get("min_leaf", 1)
+
+
 def draw_settings(
     family: str, seed: int = DEFAULT_SEED, n_draws: int = N_DRAWS, n_nests: int = N_NESTS
 ) -> list[Settings]:
-    """Random settings of a family. With ``n_nests=n_draws`` tree settings are fully independent."""
+    """Random settings of a family; tree settings share ``n_nests`` draws of what cannot be pruned.
+
+    Every value is drawn evenly from its range. The costliest nest gets the smallest sizes, so deep
+    boosted trees are tried in short ensembles and shallow ones in long ensembles.
+    """
     chance = random.Random(f"{seed}/{family}")
     if family == LOGISTIC:
         return [LogisticSettings(math.exp(chance.uniform(*map(math.log, C_RANGE)))) for _ in range(n_draws)]
@@ -104,16 +124,20 @@ def draw_settings(
             if (name in _PRUNABLE[family]) == prunable
         }
 
-    nests = [draw(prunable=False) for _ in range(n_nests)]
-    return [TreeSettings(family, **nests[index % n_nests], **draw(prunable=True)) for index in range(n_draws)]
+    nests = sorted((draw(prunable=False) for _ in range(n_nests)), key=_relative_cost, reverse=True)
+    sizes = sorted((draw(prunable=True) for _ in range(n_draws)), key=_relative_cost)
+    return [TreeSettings(family, **nests[i * n_nests // n_draws], **size) for i, size in enumerate(sizes)]
 
 
-def _largest_of_nest(settings: TreeSettings, candidates: Sequence[TreeSettings]) -> TreeSettings:
-    """The one setting that can be pruned to this one and to all candidates that nest with it."""
-    prunable = _PRUNABLE[settings.family]
-    blank = dict.fromkeys(prunable, 0)
-    nest = [other for other in candidates if replace(other, **blank) == replace(settings, **blank)]
-    return replace(settings, **{name: pick(getattr(s, name) for s in nest) for name, pick in prunable.items()})
+def _nests(candidates: Sequence[TreeSettings]) -> dict[TreeSettings, list[TreeSettings]]:
+    """Settings of one family, grouped under the largest setting that each group can be pruned from."""
+    prunable, groups = _PRUNABLE[candidates[0].family], defaultdict(list)
+    for settings in candidates:
+        groups[replace(settings, **dict.fromkeys(prunable, 0))].append(settings)
+    return {
+        replace(shared, **{name: pick(getattr(s, name) for s in nest) for name, pick in prunable.items()}): nest
+        for shared, nest in groups.items()
+    }
 
 
 class CrossValidation:
@@ -127,9 +151,19 @@ class CrossValidation:
         self._key, self._seed, self._folds = key, seed, range(1, n_folds + 1)
 
     def trials(self, candidates: Sequence[Settings]) -> list[Trial]:
-        """Score settings of one family on every fold. The folds run side by side."""
-        by_fold = concurrently(self._rows.sparkSession, [partial(self._aucs, f, candidates) for f in self._folds])
-        return [Trial(i + 1, settings, [aucs.get(i) for aucs in by_fold]) for i, settings in enumerate(candidates)]
+        """Score settings of one family on every fold. The fits run side by side."""
+        with ExitStack() as open_trainers:
+            if candidates[0].family == LOGISTIC:
+                steps = [partial(self._logistic_aucs, fold, candidates) for fold in self._folds]
+            else:
+                trainers = {fold: open_trainers.enter_context(self._trainer(fold)) for fold in self._folds}
+                steps = [
+                    partial(self._tree_aucs, fold, trainer, largest, nest)
+                    for largest, nest in _nests(candidates).items()
+                    for fold, trainer in trainers.items()
+                ]
+            aucs = ChainMap(*concurrently(self._rows.sparkSession, steps))
+        return [Trial(no, s, [aucs.get((s, fold)) for fold in self._folds]) for no, s in enumerate(candidates, 1)]
 
     def refit(self, settings: Settings) -> Model:
         """Fit one setting on all rows."""
@@ -137,23 +171,27 @@ class CrossValidation:
             return fit_logistic(self._rows, self._terms[NO_FOLD], settings.c_value).model
         return fit_trees(self._rows, self._terms[NO_FOLD], settings, self._key, self._seed)
 
-    def _aucs(self, fold: int, candidates: Sequence[Settings]) -> dict[int, float | None]:
-        is_held_out = F.col("fold") == fold
-        fit = self._logistic_scores if candidates[0].family == LOGISTIC else self._tree_scores
-        scores = F.posexplode(fit(self._rows.where(~is_held_out), fold, candidates)).alias("draw", "risk_score")
-        held_out = self._rows.where(is_held_out).select(F.col("label").alias("actual"), scores)
-        return {row.draw: row.roc_auc for row in roc_auc(held_out, ["draw"]).collect()}
+    def _without(self, fold: int) -> DataFrame:
+        return self._rows.where(F.col("fold") != fold)
+
+    def _trainer(self, fold: int) -> AbstractContextManager[TreeTrainer]:
+        return tree_trainer(self._without(fold), self._terms[fold], self._key, self._seed)
 
-    def _logistic_scores(self, train: DataFrame, fold: int, candidates: Sequence[LogisticSettings]) -> Column:
+    def _logistic_aucs(self, fold: int, candidates: Sequence[LogisticSettings]) -> FoldAucs:
         terms = self._terms[fold]
-        fits = fit_logistic_path(train, terms, [settings.c_value for settings in candidates])
+        fits = fit_logistic_path(self._without(fold), terms, [settings.c_value for settings in candidates])
         weights = np.array([[fit.model.weights[term] for term in terms] for fit in fits])
-        return map_to_arrays(encode(terms), lambda x: x @ weights.T)
-
-    def _tree_scores(self, train: DataFrame, fold: int, candidates: Sequence[TreeSettings]) -> Column:
-        largest = {settings: _largest_of_nest(settings, candidates) for settings in candidates}
-        to_grow = list(dict.fromkeys(largest.values()))
-        with tree_trainer(train, self._terms[fold], self._key, self._seed) as trainer:
-            grown = dict(zip(to_grow, concurrently(train.sparkSession, [partial(trainer.fit, s) for s in to_grow])))
-        models = [grown[largest[s]].pruned(s.n_trees, s.max_depth, s.min_split) for s in candidates]
-        return F.array(*[model.probability() for model in models])
+        return self._held_out_aucs(fold, candidates, map_to_arrays(encode(terms), lambda x: x @ weights.T))
+
+    def _tree_aucs(
+        self, fold: int, trainer: TreeTrainer, largest: TreeSettings, nest: Sequence[TreeSettings]
+    ) -> FoldAucs:
+        grown = trainer.fit(largest)
+        scores = [grown.pruned(s.n_trees, s.max_depth, s.min_split).probability() for s in nest]
+        return self._held_out_aucs(fold, nest, F.array(*scores))
+
+    def _held_out_aucs(self, fold: int, candidates: Sequence[Settings], scores: Column) -> FoldAucs:
+        held_out = self._rows.where(F.col("fold") == fold).select(
+            F.col("label").alias("actual"), F.posexplode_outer(scores).alias("position", "risk_score")
+        )
+        return {(candidates[row.position], fold): row.roc_auc for row in roc_auc(held_out, ["position"]).collect()}

@@ -1,10 +1,11 @@
 """Training class-balanced trees with Spark ML and turning them into node tables."""
 
 import math
-import threading
+import random
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from holdfast.functions.draws import DEFAULT_SEED
 from holdfast.models.balance import balanced_weight, label_counts
 from holdfast.models.encoding import NUMBER, Term
 from holdfast.models.trees import LEAF, MAX_NODES, BoostedTrees, Forest
-from holdfast.operators.parallel import MAX_CONCURRENT_JOBS
+from holdfast.operators.parallel import concurrently
 from holdfast.sources.tables import collect_bounded
 from holdfast.sources.workspace import cached, checkpoint, fresh_folder
 
@@ -26,9 +27,8 @@ TREE, FOREST, BOOSTED = TREE_FAMILIES = ("tree", "forest", "boosted")
 # However many rows there are, a tree gets at most this many leaves, so that a model fits in memory.
 MAX_LEAVES = 10_000
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 8_000, 250_000
-
-# A search starts dozens of fits at once, and each holds its growing trees in memory.
-_FIT_SLOTS = threading.BoundedSemaphore(MAX_CONCURRENT_JOBS)
+# Spark ML does the bookkeeping of a fit in one thread, so forests are grown as groves, side by side.
+TREES_PER_GROVE = 50
 
 
 @dataclass(frozen=True)
@@ -51,32 +51,6 @@ STANDARD_SETTINGS = {
 }
 
 
-def _node_table(fitted: MLWritable, value: Column, design: DataFrame, terms: Sequence[Term]) -> pd.DataFrame:
-    """Read the nodes of a Spark ML ensemble from its saved form, and name the terms that they test."""
-    path = fresh_folder(design.sparkSession, "trees")
-    fitted.save(path)
-    stored = design.sparkSession.read.parquet(f"{path}/data").toDF("tree", "node").select("tree", "node.*")
-    tree_id, is_split = F.col("tree").cast("long") + 1, F.col("leftChild") >= 0
-
-    def node_id(local_id: str) -> Column:
-        return F.shiftleft(tree_id, 32) + F.when(is_split, F.col(local_id)).otherwise(F.col("id"))
-
-    columns = {
-        "node_id": node_id("id"),
-        "tree_id": tree_id,
-        "left_id": node_id("leftChild"),
-        "right_id": node_id("rightChild"),
-        "cover": F.col("rawCount"),
-        "value": value,
-        "term": F.when(is_split, F.col("split.featureIndex")).otherwise(len(terms)),
-        "threshold": F.get("split.leftCategoriesOrThreshold", 0),
-    }
-    selected = stored.select([column.alias(name) for name, column in columns.items()])
-    subjects = pd.DataFrame([*terms, Term(LEAF, "")])[["kind", "feature", "category", "fill_value"]]
-    nodes = collect_bounded(selected, MAX_NODES, "The tree model").to_pandas().join(subjects, on="term")
-    return nodes.assign(threshold=nodes["threshold"].where(nodes["kind"] == NUMBER, 0.0), node_depth=_depths(nodes))
-
-
 def _depths(nodes: pd.DataFrame) -> np.ndarray:
     depths = np.zeros(len(nodes), dtype=np.int32)
     is_split = parents = nodes["kind"] != LEAF
@@ -87,6 +61,14 @@ def _depths(nodes: pd.DataFrame) -> np.ndarray:
     return depths
 
 
+def _growth_limits(settings: TreeSettings) -> dict[str, float]:
+    return {
+        "maxDepth": settings.max_depth,
+        "minInstancesPerNode": settings.min_leaf,
+        "minWeightFractionPerNode": 1 / MAX_LEAVES if 2**settings.max_depth > MAX_LEAVES else 0.0,
+    }
+
+
 @dataclass(frozen=True)
 class TreeTrainer:
     """Fits any number of tree models on one prepared set of rows."""
@@ -97,30 +79,64 @@ class TreeTrainer:
 
     def fit(self, settings: TreeSettings) -> Forest | BoostedTrees:
         """Grow one model."""
-        shared = {
-            "weightCol": "weight",
-            "seed": self.seed,
-            "maxDepth": settings.max_depth,
-            "minInstancesPerNode": settings.min_leaf,
-            "minWeightFractionPerNode": 1 / MAX_LEAVES if 2**settings.max_depth > MAX_LEAVES else 0.0,
-        }
-        with _FIT_SLOTS:
-            return self._boost(settings, shared) if settings.family == BOOSTED else self._bag(settings, shared)
-
-    def _bag(self, settings: TreeSettings, shared: dict) -> Forest:
-        # A single tree is a forest of one that sees every row and every term.
-        estimator = RandomForestClassifier(numTrees=settings.n_trees, bootstrap=settings.family == FOREST, **shared)
-        stayed, left = F.col("impurityStats")[0], F.col("impurityStats")[1]
-        nodes = _node_table(estimator.fit(self.design), F.try_divide(left, stayed + left), self.design, self.terms)
-        forest = Forest(nodes[nodes["cover"] > 0].rename(columns={"value": Forest.value_column}))
+        if settings.family == BOOSTED:
+            return BoostedTrees(self._boosted_nodes(settings))
+        groves = [partial(self._grove_nodes, settings, n) for n in range(0, settings.n_trees, TREES_PER_GROVE)]
+        forest = Forest(pd.concat(concurrently(self.design.sparkSession, groves)))
         return forest.pruned(settings.n_trees, settings.max_depth, settings.min_split)
 
-    def _boost(self, settings: TreeSettings, shared: dict) -> BoostedTrees:
-        fitted = GBTClassifier(maxIter=settings.n_trees, stepSize=settings.learning_rate, **shared).fit(self.design)
-        nodes = _node_table(fitted, F.col("prediction"), self.design, self.terms)
-        # Spark ML's margin is half the log-odds.
-        scale = 2 * np.array(fitted.treeWeights)[nodes["tree_id"] - 1]
-        return BoostedTrees(nodes.assign(node_log_odds=nodes["value"] * scale))
+    def _grove_nodes(self, settings: TreeSettings, n_earlier: int) -> pd.DataFrame:
+        # A single tree is a forest of one that sees every row and every term.
+        is_forest = settings.family == FOREST
+        fitted = RandomForestClassifier(
+            weightCol="weight",
+            numTrees=min(settings.n_trees - n_earlier, TREES_PER_GROVE),
+            bootstrap=is_forest,
+            featureSubsetStrategy="sqrt" if is_forest else "all",
+            cacheNodeIds=is_forest,
+            seed=random.Random(f"{self.seed}/{n_earlier}").getrandbits(31),
+            **_growth_limits(settings),
+        ).fit(self.design)
+        stayed, left = F.col("impurityStats")[0], F.col("impurityStats")[1]
+        return self._nodes(fitted, (left / (stayed + left)).alias(Forest.value_column), n_earlier)
+
+    def _boosted_nodes(self, settings: TreeSettings) -> pd.DataFrame:
+        fitted = GBTClassifier(
+            weightCol="weight",
+            maxIter=settings.n_trees,
+            stepSize=settings.learning_rate,
+            seed=self.seed,
+            **_growth_limits(settings),
+        ).fit(self.design)
+        # Spark ML gives the first tree full weight, and its margin is half the log-odds.
+        weight = F.when(F.col("tree") == 0, 1.0).otherwise(settings.learning_rate)
+        return self._nodes(fitted, (2 * weight * F.col("prediction")).alias(BoostedTrees.value_column))
+
+    def _nodes(self, fitted: MLWritable, value: Column, n_earlier: int = 0) -> pd.DataFrame:
+        """Read the nodes of a Spark ML ensemble from its saved form, and name the terms that they test."""
+        spark = self.design.sparkSession
+        path = fresh_folder(spark, "trees")
+        fitted.save(path)
+        stored = spark.read.parquet(f"{path}/data").toDF("tree", "node").select("tree", "node.*")
+        tree_id, is_split = F.col("tree").cast("long") + n_earlier + 1, F.col("leftChild") >= 0
+
+        def node_id(local_id: str) -> Column:
+            return F.shiftleft(tree_id, 32) + F.when(is_split, F.col(local_id)).otherwise(F.col("id"))
+
+        selected = stored.where(F.col("rawCount") > 0).select(
+            node_id("id").alias("node_id"),
+            tree_id.alias("tree_id"),
+            node_id("leftChild").alias("left_id"),
+            node_id("rightChild").alias("right_id"),
+            F.col("rawCount").alias("cover"),
+            F.when(is_split, F.col("split.featureIndex")).otherwise(len(self.terms)).alias("term"),
+            F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+            value,
+        )
+        subjects = pd.DataFrame([*self.terms, Term(LEAF, "")])[["kind", "feature", "category", "fill_value"]]
+        nodes = collect_bounded(selected, MAX_NODES, "The tree model").to_pandas().join(subjects, on="term")
+        thresholds = nodes["threshold"].where(nodes["kind"] == NUMBER, 0.0)
+        return nodes.assign(threshold=thresholds, node_depth=_depths(nodes))
 
 
 @contextmanager

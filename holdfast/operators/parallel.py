@@ -1,13 +1,16 @@
 """Keeping a cluster busy when single jobs or single files are too small to do so."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor, as_completed
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-MAX_CONCURRENT_JOBS = 12
+MAX_CONCURRENT_STEPS = 12
+
+Step = Callable[[], Any]
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -16,14 +19,24 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(n_cores) if df.rdd.getNumPartitions() < n_cores else df
 
 
-def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
-    """Run independent steps that each submit Spark jobs, and return their results in order.
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[[Step], Future]]:
+    """Provide a function that starts a step, which submits Spark jobs, without waiting for it.
 
-    The steps inherit the caller's job group, so cancelling it cancels them too.
+    Steps inherit the caller's job group, so cancelling that cancels them too. Those that have not
+    begun when the block ends never will.
     """
-    pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
+    pool = ThreadPoolExecutor(MAX_CONCURRENT_STEPS)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [future.result() for future in futures]
+        yield lambda step: pool.submit(inheritable_thread_target(spark)(step))
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def concurrently(spark: SparkSession, steps: Iterable[Step]) -> list[Any]:
+    """Run independent steps side by side and return their results in order; stop at the first failure."""
+    with background(spark) as start:
+        futures = [start(step) for step in steps]
+        for future in as_completed(futures):
+            future.result()
+        return [future.result() for future in futures]

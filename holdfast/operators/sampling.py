@@ -1,7 +1,7 @@
 """Random samples, splits and folds of exact size, without shuffling or sorting the table."""
 
 import math
-from collections.abc import Hashable, Iterable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping
 from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple

@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,15 +40,10 @@ def combine_sources(
     spark: SparkSession, master_path: str, roster_path: str, output_path: str, as_of: date = alignment.ROSTER_AS_OF
 ) -> DataFrame:
     """Translate both HR exports to the unified schema, stack them and write the result as CSV."""
-    unified = stack(
-        [
-            alignment.align_master(read_table(spark, master_path, schemas.EMPLOYEE_MASTER)),
-            alignment.align_roster(read_table(spark, roster_path, schemas.STAFF_ROSTER), as_of),
-        ]
-    )
-    counts = Observation()
-    per_source = [F.count_if(F.col("source_dataset") == source).alias(source) for source in alignment.SOURCES]
-    write_csv(unified.observe(counts, alignment.implausible_roster_ages().alias("odd_ages"), *per_source), output_path)
-    alignment.warn_of_implausible_ages(counts.get["odd_ages"])
-    logger.info("Unified rows per source: %s", {source: counts.get[source] for source in alignment.SOURCES})
+    master = alignment.align_master(read_table(spark, master_path, schemas.EMPLOYEE_MASTER))
+    roster = alignment.align_roster(read_table(spark, roster_path, schemas.STAFF_ROSTER), as_of)
+    unified = stack([master, roster])
+    alignment.warn_of_implausible_ages(roster)
+    write_csv(unified, output_path)
+    logger.info("Unified rows per source: %s", {alignment.MASTER: master.count(), alignment.ROSTER: roster.count()})
     return unified

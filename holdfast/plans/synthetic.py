@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import schemas
@@ -65,7 +65,6 @@ def build_training_history(
     """Expand each employee's training count into course records and write them as CSV."""
     employees = read_table(spark, master_path, schemas.EMPLOYEE_MASTER)
     history = training_history(employees, read_table(spark, catalog_path, schemas.COURSE_CATALOG), as_of, seed)
-    written = Observation()
-    write_csv(history.observe(written, F.count("*").alias("n_rows")), output_path)
-    logger.info("Wrote %d training records to %s", written.get.get("n_rows", 0), output_path)
+    write_csv(history, output_path)
+    logger.info("Wrote %d training records to %s", history.count(), output_path)
     return history

@@ -3,7 +3,7 @@
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +19,10 @@ from holdfast.models.logistic import PRIMARY_C, fit_logistic
 from holdfast.models.parity import MAX_GAP, fit_with_parity
 from holdfast.models.selection import BASELINE, CANDIDATE, TUNED, in_split
 from holdfast.models.storage import Model, load_model, save_model
-from holdfast.models.tree_training import STANDARD_SETTINGS, fit_trees
+from holdfast.models.tree_training import BOOSTED, STANDARD_SETTINGS, fit_trees
 from holdfast.operators.fairness import MITIGATED_ATTRIBUTE
 from holdfast.operators.metrics import METRICS
-from holdfast.operators.parallel import concurrently, spread
+from holdfast.operators.parallel import background, spread
 from holdfast.operators.sampling import with_split
 from holdfast.plans.cleaning import prepare_modeling_rows
 from holdfast.sources import reports, tracking
@@ -136,18 +136,20 @@ def _fit_candidates(
     """Fit and save an untuned and a tuned model of each family; one row per saved model."""
     spark = train.sparkSession
     folds = search.CrossValidation(train, schemas.FEATURES.names, "row_no", seed)
-    choose: dict[str, Callable[[str], search.Settings]] = {
-        BASELINE: lambda family: search.BASELINES[family],
-        TUNED: lambda family: search.best_trial(folds.trials(draws[family])).settings,
-    }
 
-    def fit(stage: str, family: str) -> tuple[str, str, str, str]:
-        settings, path = choose[stage](family), f"{models_dir}/{stage}_{family}.parquet"
+    def fit(stage: str, settings: search.Settings) -> tuple[str, str, str, str]:
+        path = f"{models_dir}/{stage}_{settings.family}.parquet"
         save_model(spark, folds.refit(settings), path)
-        logger.info("Fitted the %s %s model with %s", stage, family, search.describe(settings))
-        return stage, family, json.dumps(search.describe(settings)), path
-
-    fitted = concurrently(spark, [partial(fit, stage, family) for stage in choose for family in draws])
+        logger.info("Fitted the %s %s model with %s", stage, settings.family, search.describe(settings))
+        return stage, settings.family, json.dumps(search.describe(settings)), path
+
+    with background(spark) as start:
+        fits = []
+        # Boosting comes first: its final fit is a long chain of small jobs that the other searches can overlap.
+        for family in sorted(draws, key=lambda family: family != BOOSTED):
+            fits.append(start(partial(fit, BASELINE, search.BASELINES[family])))
+            fits.append(start(partial(fit, TUNED, search.best_trial(folds.trials(draws[family])).settings)))
+        fitted = [future.result() for future in fits]
     return small_table(spark, fitted, "stage string, model_name string, settings string, model_path string")
 
 

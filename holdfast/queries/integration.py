@@ -19,7 +19,7 @@ def align_master_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_roster_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second HR export in the unified schema, with a warning about implausible ages."""
     aligned = alignment.align_roster(load(spark, data_dir, "staff_roster"))
-    alignment.warn_of_implausible_ages(aligned.agg(alignment.implausible_roster_ages()).first()[0])
+    alignment.warn_of_implausible_ages(aligned)
     return aligned
 
 

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets the last of repeated names count in objects nested inside a request's fields as well.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every expression dominates planning on 37-feature models.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -84,8 +84,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write CSV files with a header, replacing earlier output. Null and NaN are left blank."""
-    rows = df.select([without_nan(field).alias(field.name) for field in df.schema])
+    """Write CSV files with a header, replacing earlier output. Null and NaN are blank; lists are JSON."""
+
+    def cell(field: T.StructField) -> Column:
+        return F.to_json(field.name) if isinstance(field.dataType, T.ArrayType) else without_nan(field)
+
+    rows = df.select([cell(field).alias(field.name) for field in df.schema])
     rows.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
 
 

@@ -16,7 +16,7 @@ from holdfast.workforce.features import satisfaction
 
 logger = logging.getLogger(__name__)
 
-MASTER, ROSTER = SOURCES = ("master", "roster")
+MASTER, ROSTER = "master", "roster"
 ROSTER_AS_OF = date(2019, 1, 1)
 
 # Department categories by keyword; the first category with a match wins.
@@ -89,12 +89,8 @@ def align_roster(
     )
 
 
-def implausible_roster_ages() -> Column:
-    """Aggregate over unified rows: the number of roster ages outside the working range."""
-    return F.count_if((F.col("source_dataset") == ROSTER) & ~F.col("age").between(MIN_AGE, MAX_AGE))
-
-
-def warn_of_implausible_ages(count: int) -> None:
+def warn_of_implausible_ages(aligned_roster: DataFrame) -> None:
     """Two-digit birth years below the pivot land in the future; say so instead of hiding them."""
+    count = aligned_roster.agg(F.count_if(~F.col("age").between(MIN_AGE, MAX_AGE))).first()[0]
     if count:
         logger.warning("%d roster ages lie outside %d to %d; check the birth years", count, MIN_AGE, MAX_AGE)
