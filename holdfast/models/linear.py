@@ -6,6 +6,7 @@ and no Python, and work on streams as well.
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ class LinearModel:
 
     def log_odds(self) -> Column:
         """A row's log-odds of leaving."""
-        return total(self._effect(feature) for feature in self.features) + self.intercept
+        return total(self._effects.values()) + self.intercept
 
     def probability(self) -> Column:
         """A row's probability of leaving; never null."""
@@ -69,7 +70,7 @@ class LinearModel:
     def contribution(self, feature: str) -> Column:
         """How far a feature moves a row's log-odds from :attr:`base_value`."""
         # Adding the negated mean, rather than subtracting, turns a negative zero into a plain one.
-        return self._effect(feature) + (0.0 - self._mean_effect(feature))
+        return self._effects[feature] + (0.0 - self._mean_effect(feature))
 
     def contributions(self) -> Column:
         """An array of all contributions, in the order of :attr:`features`."""
@@ -82,11 +83,16 @@ class LinearModel:
             return holds(~F.col(feature).isin([term.category for term in terms]))
         return holds(~number(feature).between(terms[0].train_min, terms[0].train_max))
 
+    @cached_property
+    def _effects(self) -> dict[str, Column]:
+        return {feature: self._effect(feature) for feature in self.features}
+
     def _effect(self, feature: str) -> Column:
         terms = self._terms_of[feature]
         if self.is_text(feature):
             return recode(F.col(feature), {term.category: self.weights[term] for term in terms}, 0.0)
-        return terms[0].encoded() * self.weights[terms[0]]
+        (term,) = terms
+        return (term.raw() - term.center) * (self.weights[term] / term.spread)
 
     def _mean_effect(self, feature: str) -> float:
         return sum(self.weights[term] * term.train_mean for term in self._terms_of[feature])

@@ -8,32 +8,45 @@ NEGLIGIBLE = 1e-12
 
 
 class Nodes(NamedTuple):
-    """Trees as parallel arrays. Children are positions in them, and a leaf is its own child."""
+    """Trees as parallel arrays.
+
+    ``children`` holds each node's left and right child as positions; a leaf is its own child.
+    ``input_row`` is twice the column that a node tests, plus 1 if a gap in it goes right.
+    """
 
     roots: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    column: np.ndarray
+    children: np.ndarray
+    input_row: np.ndarray
     threshold: np.ndarray
-    fill_value: np.ndarray
     cover: np.ndarray
     value: np.ndarray
     depth: int
 
 
-def _goes_left(nodes: Nodes, at: int | np.ndarray, values: np.ndarray) -> np.ndarray:
-    return np.where(np.isnan(values), nodes.fill_value[at], values) <= nodes.threshold[at]
+class _Progress(NamedTuple):
+    """One column's part in a path so far; ``slope`` is the derivative of the logarithm of ``factor``."""
+
+    follows: np.ndarray | bool
+    share: float
+    factor: np.ndarray | float
+    slope: np.ndarray | float
+
+
+def _without_gaps(x: np.ndarray) -> np.ndarray:
+    """Each column of ``x`` as two rows: gaps are below every threshold in one, and above in the other."""
+    gaps = np.isnan(x.T)
+    return np.stack([np.where(gaps, -np.inf, x.T), np.where(gaps, np.inf, x.T)], axis=1).reshape(-1, len(x))
 
 
 def leaf_sums(nodes: Nodes, x: np.ndarray) -> np.ndarray:
     """For each record, the sum of the values of the leaves that it reaches."""
-    cells, row_starts = x.ravel(), np.arange(len(x)) * x.shape[1]
+    cells, records = _without_gaps(x).ravel(), np.arange(len(x))
     sums = np.zeros(len(x))
     for root in nodes.roots:
         at = np.full(len(x), root)
         for _ in range(nodes.depth):
-            left = _goes_left(nodes, at, cells[row_starts + nodes.column[at]])
-            at = np.where(left, nodes.left[at], nodes.right[at])
+            goes_right = cells[nodes.input_row[at] * len(x) + records] > nodes.threshold[at]
+            at = nodes.children.ravel()[2 * at + goes_right]
         sums += nodes.value[at]
     return sums
 
@@ -50,27 +63,27 @@ def shapley_sums(nodes: Nodes, x: np.ndarray) -> np.ndarray:
     """
     points, weights = np.polynomial.legendre.leggauss(max((nodes.depth + 1) // 2, 1))
     t, weights = (points[:, None] + 1) / 2, weights / 2
-    columns, rows = np.ascontiguousarray(x.T), np.arange(len(x))
-    values = np.zeros(columns.shape)
+    inputs, values = _without_gaps(x), np.zeros(x.T.shape)
+    untested = _Progress(follows=True, share=1.0, factor=1.0, slope=0.0)
 
-    def visit(node: int, reach: np.ndarray, path: dict[int, tuple[np.ndarray, float]]) -> np.ndarray:
+    def visit(node: int, reach: np.ndarray, path: dict[int, _Progress]) -> np.ndarray:
         """Credit the tests below a node, and return its leaves' values times their chances."""
-        if nodes.left[node] == node:
+        left, right = nodes.children[node]
+        if left == node:
             return reach * nodes.value[node]
-        column = nodes.column[node]
-        followed, old_share = path.get(column, (1, 1.0))
-        left = _goes_left(nodes, node, columns[column])
-        expected = 0.0
-        for child, takes in ((nodes.left[node], left), (nodes.right[node], ~left)):
-            follows, share = followed * takes, old_share * nodes.cover[child] / nodes.cover[node]
-            # A record left the path at an earlier test of this column (0), leaves it here (1) or stays (2).
-            state, was_on, is_on = followed + follows, np.array([0, 1, 1]), np.array([0, 0, 1])
-            old_factor, factor = t * was_on + (1 - t) * old_share, t * is_on + (1 - t) * share
-            child_reach = reach * np.take(factor / old_factor, state, axis=1)
-            below = visit(child, child_reach, path | {column: (follows, share)})
-            slope_change = (is_on - share) / factor - (was_on - old_share) / old_factor
-            values[column] += ((weights * slope_change.T) @ below)[state, rows]
-            expected = expected + below
+        column, goes_right = nodes.input_row[node] // 2, inputs[nodes.input_row[node]] > nodes.threshold[node]
+        before = path.get(column, untested)
+        others = reach if before is untested else reach / before.factor
+        expected = credit = 0.0
+        for child, takes in ((left, ~goes_right), (right, goes_right)):
+            follows, share = takes & before.follows, before.share * nodes.cover[child] / nodes.cover[node]
+            gain = follows - share
+            factor = t * gain + share
+            slope = gain / factor
+            below = visit(child, others * factor, path | {column: _Progress(follows, share, factor, slope)})
+            expected, credit = expected + below, credit + slope * below
+        # An earlier test of the same column credits these leaves too; this one takes its place.
+        values[column] += weights @ (credit if before is untested else credit - before.slope * expected)
         return expected
 
     for root in nodes.roots:

@@ -67,13 +67,12 @@ class TreeEnsemble:
     @cached_property
     def _arrays(self) -> Nodes:
         nodes, position_of = self.nodes, pd.Index(self.nodes["node_id"]).get_indexer
+        is_category = (nodes["kind"] == CATEGORY).to_numpy()
         return Nodes(
             roots=np.flatnonzero(nodes["node_depth"] == 0),
-            left=position_of(nodes["left_id"]),
-            right=position_of(nodes["right_id"]),
-            column=self._tests[1],
-            threshold=np.where(nodes["kind"] == CATEGORY, 0.5, nodes["threshold"]),
-            fill_value=nodes["fill_value"].to_numpy(),
+            children=np.column_stack([position_of(nodes["left_id"]), position_of(nodes["right_id"])]),
+            input_row=2 * self._tests[1] + (nodes["fill_value"] > nodes["threshold"]).to_numpy(),
+            threshold=np.where(is_category, 0.5, nodes["threshold"]),
             cover=nodes["cover"].to_numpy(dtype=float),
             value=nodes[self.value_column].to_numpy(),
             depth=int(nodes["node_depth"].max()),

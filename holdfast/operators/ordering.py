@@ -7,31 +7,37 @@ only one subtotal per slice crosses between them.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from holdfast.sources.workspace import checkpoint
+from holdfast.sources.workspace import checkpoint, is_one_partition
 
 
-def running_totals(
-    df: DataFrame, group: Sequence[str], order: Sequence[str], weights: Sequence[str]
-) -> DataFrame:
-    """Add, for each weight ``w``, its sum over the group's earlier rows and over the whole group.
+def _running_sums(window: WindowSpec, weights: Sequence[str]) -> dict[str, Column]:
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = {f"{w}_before": F.sum(w).over(window) - F.col(w) for w in weights}
+    return before | {f"{w}_total": F.sum(w).over(whole) for w in weights}
+
+
+def running_totals(df: DataFrame, group: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Add, for each integer weight ``w``, its sum over the group's earlier rows and over the whole group.
 
     The new columns are ``w_before`` and ``w_total``. ``order`` must be unique within a group.
     """
+    df = checkpoint(df)
+    if is_one_partition(df):
+        return df.withColumns(_running_sums(Window.partitionBy(*group).orderBy(*order), weights))
+
     # Slice bounds come from a sample; the checkpoint makes both readers see the same slices.
     sliced = checkpoint(df.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
     subtotals = sliced.groupBy(*group, "_slice").agg(*[F.sum(w).alias(w) for w in weights])
-    slices = Window.partitionBy(*group).orderBy("_slice")
-    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Each slice is opened by one extra row that brings forward the sum of the slices before it.
-    openers = subtotals.select(
+    openers = subtotals.withColumns(_running_sums(Window.partitionBy(*group).orderBy("_slice"), weights)).select(
         *group,
         "_slice",
         F.lit(True).alias("_opener"),
-        *[(F.sum(w).over(slices) - F.col(w)).alias(w) for w in weights],
-        *[F.sum(w).over(all_slices).alias(f"{w}_total") for w in weights],
+        *[F.col(f"{w}_before").alias(w) for w in weights],
+        *[f"{w}_total" for w in weights],
     )
     earlier = (
         Window.partitionBy(*group, "_slice")

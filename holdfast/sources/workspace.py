@@ -31,10 +31,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/holdfast/{purpose}-{uuid.uuid4().hex}"
 
 
+def is_one_partition(kept: DataFrame) -> bool:
+    """Whether a checkpointed result turned out so small that Spark left it in a single partition."""
+    return kept.rdd.getNumPartitions() <= 1
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a result once and keep it, with its partitions as they are."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    kept = df.checkpoint()
+    # This moves no rows. It tells the planner that grouping or sorting the result needs no shuffle.
+    return kept.coalesce(1) if is_one_partition(kept) else kept
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -8,8 +8,13 @@ from pyspark.sql import types as T
 
 MAX_FILES_PER_BATCH = 10_000
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+# The ids ever seen outgrow any heap, so state goes to RocksDB, and only its changes are uploaded.
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def arriving(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -23,15 +28,15 @@ def arriving(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep state in RocksDB unless the session chose a store: the ids ever seen outgrow any heap."""
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    """Fill in, while a stream starts, the state settings that the session has not chosen itself."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def catch_up(stream: DataFrame, output_dir: str, name: str, partition_by: str | None = None) -> DataFrame:

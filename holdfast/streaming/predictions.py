@@ -12,7 +12,7 @@ from holdfast.sources.files import is_complete
 from holdfast.sources.tables import read_table, write_table
 from holdfast.sources.workspace import checkpoint
 from holdfast.streaming.files import arriving, catch_up
-from holdfast.streaming.subtotals import partial_latest, partial_sums
+from holdfast.streaming.subtotals import first_deliveries, partial_latest, partial_sums
 from holdfast.workforce.features import age_group
 from holdfast.workforce.outreach import PREDICTION_ORDER, usable_predictions
 
@@ -48,7 +48,7 @@ def update_selection_rates(spark: SparkSession, log_path: str, master_path: str,
     people = master.withColumn("age_group", age_group()).select("employee_number", *SENSITIVE_ATTRIBUTES)
 
     predictions = usable_predictions(arriving(spark, log_path, schemas.PREDICTION_LOG))
-    flags = predictions.dropDuplicates(["prediction_id"]).select(
+    flags = first_deliveries(predictions, "prediction_id").select(
         month_start("scored_at").alias("month_start"),
         "employee_number",
         F.lit(1).cast("long").alias("n_scores"),

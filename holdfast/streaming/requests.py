@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from holdfast import schemas
 from holdfast.models.storage import load_linear_model
 from holdfast.streaming.files import arriving, catch_up
+from holdfast.streaming.subtotals import first_deliveries
 from holdfast.workforce.requests import SCORED, route_requests
 
 ROUTED = "routed_requests.parquet"
@@ -20,7 +21,7 @@ def score_arriving_requests(spark: SparkSession, requests_path: str, model_path:
     every request so far with its route.
     """
     model = load_linear_model(spark, model_path)
-    requests = arriving(spark, requests_path, schemas.API_REQUESTS).dropDuplicates(["request_id"])
+    requests = first_deliveries(arriving(spark, requests_path, schemas.API_REQUESTS), "request_id")
     log = catch_up(route_requests(requests, model), output_dir, ROUTED)
 
     routed = spark.readStream.schema(log.schema).parquet(f"{output_dir}/{ROUTED}")

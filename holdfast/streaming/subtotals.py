@@ -8,6 +8,7 @@ month or employee ever gathers in one task.
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -37,6 +38,19 @@ def _aggregate(table: pa.Table, key: Sequence[str], function: str) -> pa.Table:
     return grouped.rename_columns({f"{name}_{function}": name for name in values})
 
 
+def first_deliveries(stream: DataFrame, row_id: str) -> DataFrame:
+    """Each row once, for a stream in which rows with the same id are copies.
+
+    Streaming de-duplication shuffles every row to its id's task. Dropping repeats inside each task
+    first keeps a flood of redeliveries of one row from landing there.
+    """
+
+    def one_per_id(table: pa.Table) -> pa.Table:
+        return table.take(np.unique(table[row_id].to_numpy(), return_index=True)[1])
+
+    return _reduce_in_tasks(stream, one_per_id).dropDuplicates([row_id])
+
+
 def partial_sums(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Fewer rows with the same sums per key. All other columns must be BIGINT or DOUBLE."""
     return _reduce_in_tasks(df, lambda table: _aggregate(table, key, "sum"))

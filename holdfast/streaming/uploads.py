@@ -1,5 +1,7 @@
 """Monitoring upload rows as they arrive. Late rows revise the month that they report on."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,21 +11,21 @@ from holdfast.operators.drift import grade_means
 from holdfast.operators.reshape import summarize
 from holdfast.sources.tables import read_table, write_table
 from holdfast.streaming.files import arriving, catch_up
-from holdfast.streaming.subtotals import partial_sums
+from holdfast.streaming.subtotals import first_deliveries, partial_sums
 from holdfast.workforce.monitoring import KEY_DRIFT_FEATURES
 
 DRIFT_TABLE = "monthly_drift.parquet"
 MISSING_RATES_TABLE = "missing_rates.parquet"
 
 
-def _monthly_subtotals(
-    spark: SparkSession, batches_path: str, amounts: dict[str, Column], output_dir: str, name: str
-) -> DataFrame:
-    """Subtotals by month of some amounts per row, over all rows so far, each counted once."""
+def _new_rows(spark: SparkSession, batches_path: str, columns: Sequence[str | Column]) -> DataFrame:
+    """The stream of upload rows, each once, reduced to the month and some columns before the shuffle."""
     rows = arriving(spark, batches_path, schemas.EMPLOYEE_BATCHES)
-    rows = rows.select("batch_row_id", "batch_month", *[amount.alias(key) for key, amount in amounts.items()])
-    new_rows = rows.dropDuplicates(["batch_row_id"]).drop("batch_row_id")
-    return catch_up(partial_sums(new_rows, ["batch_month"]), output_dir, name)
+    return first_deliveries(rows.select("batch_row_id", "batch_month", *columns), "batch_row_id")
+
+
+def _monthly_subtotals(rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    return partial_sums(rows.withColumns(amounts).select("batch_month", *amounts), ["batch_month"])
 
 
 def update_monthly_drift(spark: SparkSession, batches_path: str, baseline_path: str, output_dir: str) -> DataFrame:
@@ -33,7 +35,9 @@ def update_monthly_drift(spark: SparkSession, batches_path: str, baseline_path:
         value, n_values = number(feature), F.sum(f"n_{feature}")
         amounts |= {feature: value, f"n_{feature}": value.isNotNull().cast("long")}
         figures[feature] = {"n_values": n_values, "batch_mean": F.try_divide(F.sum(feature), n_values)}
-    subtotals = _monthly_subtotals(spark, batches_path, amounts, output_dir, "drift_subtotals.parquet")
+    new_subtotals = _monthly_subtotals(_new_rows(spark, batches_path, KEY_DRIFT_FEATURES), amounts)
+    subtotals = catch_up(new_subtotals, output_dir, "drift_subtotals.parquet")
+
     baseline = read_table(spark, baseline_path, schemas.EMPLOYEE_MASTER)
     drift = grade_means(summarize(subtotals, figures, ["batch_month"], "feature"), baseline, KEY_DRIFT_FEATURES)
     columns = ["batch_month", "feature", "n_values", "reference_mean", "batch_mean", "relative_drift", "status"]
@@ -42,10 +46,15 @@ def update_monthly_drift(spark: SparkSession, batches_path: str, baseline_path:
 
 def update_missing_rates(spark: SparkSession, batches_path: str, output_dir: str) -> DataFrame:
     """Take in new upload rows and refresh the table of missing values per month and field."""
-    gaps = {field.name: present(field).isNull().cast("long") for field in schemas.BASE_FIELDS}
-    amounts = {"n_rows": F.lit(1).cast("long"), **gaps}
-    subtotals = _monthly_subtotals(spark, batches_path, amounts, output_dir, "missing_subtotals.parquet")
-    figures = {name: {"n_rows": F.sum("n_rows"), "missing_count": F.sum(name)} for name in gaps}
+    fields = schemas.BASE_FIELDS
+    # A row's gaps cross the shuffle as one bit per field.
+    gaps = sum(F.shiftleft(present(field).isNull().cast("long"), bit) for bit, field in enumerate(fields))
+    amounts = {field.name: F.shiftright("gaps", bit).bitwiseAND(1) for bit, field in enumerate(fields)}
+    amounts["n_rows"] = F.lit(1).cast("long")
+    new_subtotals = _monthly_subtotals(_new_rows(spark, batches_path, [gaps.alias("gaps")]), amounts)
+    subtotals = catch_up(new_subtotals, output_dir, "missing_subtotals.parquet")
+
+    figures = {name: {"n_rows": F.sum("n_rows"), "missing_count": F.sum(name)} for name in fields.names}
     counts = summarize(subtotals, figures, ["batch_month"]).where(F.col("missing_count") > 0)
     rates = counts.withColumn("missing_pct", percent(F.col("missing_count"), F.col("n_rows")))
     return write_table(rates, f"{output_dir}/{MISSING_RATES_TABLE}")

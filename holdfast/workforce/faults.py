@@ -152,13 +152,16 @@ def _apply(df: DataFrame, fault: Fault, is_hit: Column, draws: Draws, log_column
     return df.withColumns(changes | {log_column: F.when(is_hit, entry)})
 
 
-def inject(df: DataFrame, faults: Sequence[Fault], seed: int = DEFAULT_SEED) -> Injection:
+def inject(
+    df: DataFrame, faults: Sequence[Fault], seed: int = DEFAULT_SEED, draw_from: DataFrame | None = None
+) -> Injection:
     """Apply faults in order, each to the result of the one before, choosing rows independently.
 
     If any fault duplicates rows, ``row_no`` is added: the originals in key order, then the copies.
+    Choosing takes a few passes; ``draw_from`` names a table with the same rows that is cheaper to read.
     """
     draws = Draws(KEY, seed=seed)
-    lottery = Lottery(df, {fault: fault.ticket(draws) for fault in faults})
+    lottery = Lottery(df if draw_from is None else draw_from, {fault: fault.ticket(draws) for fault in faults})
     n_chosen = {fault: fault.quota(lottery.sizes[fault]) for fault in faults}
     hits = dict(zip(faults, lottery.winners(n_chosen.items())))
     log_columns = {fault: f"_log_{index}" for index, fault in enumerate(faults)}
@@ -186,7 +189,7 @@ def make_faulty_file(master: DataFrame, roster: DataFrame, seed: int = DEFAULT_S
         .transform(enrichment.add_exit_notes, seed)
         .drop("n_managers", "anchor_date", "true_date", "is_leaver")
     )
-    return inject(enriched, ALL_FAULTS, seed)
+    return inject(enriched, ALL_FAULTS, seed, draw_from=master)
 
 
 def recovery_score(
