@@ -58,6 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="holdfast", description="Employee-retention analytics on Apache Spark.")
     parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--show", type=int, default=0, metavar="N", help="print the first N rows of the result")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
@@ -79,11 +80,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if its input was unfit, so that a scheduler can react."""
     options = vars(build_parser().parse_args(arguments))
     job, master, n_shown = (options.pop(name) for name in ("job", "master", "show"))
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        result = JOBS[job](build_session(f"holdfast {job}", master), **options)
-    except (ValidationFailed, MissingLabel, FileNotFoundError) as problem:
+        result = JOBS[job](build_session(f"holdfast {job}", master, settings), **options)
+    except (ValidationFailed, MissingLabel, FileNotFoundError, FileExistsError) as problem:
         logger.error("%s", problem)
         return 1
     if n_shown:

@@ -1,12 +1,13 @@
 """Whether a model flags some groups more often, or more wrongly, than others."""
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.risk import predicted
-from holdfast.functions.values import ratio_or_zero
+from holdfast.functions.values import holds, ratio_or_zero
 from holdfast.operators.lookup import attach
 from holdfast.operators.reshape import summarize
 from holdfast.sources.workspace import checkpoint
@@ -15,6 +16,7 @@ SENSITIVE_ATTRIBUTES = ("gender", "marital_status", "age_group")
 MITIGATED_ATTRIBUTE = "marital_status"
 # Rates of groups with fewer rows than this are too noisy to act on.
 MIN_GROUP_SIZE = 20
+Z_95 = NormalDist().inv_cdf(0.975)
 
 
 def gap(rate: Column) -> Column:
@@ -32,6 +34,7 @@ def _group_rates(scores: DataFrame, attributes: Sequence[str], by: Sequence[str]
         (n_rows < MIN_GROUP_SIZE).alias("low_confidence"),
         (F.count_if(flagged == positive) / n_rows).alias("accuracy"),
         (F.count_if(flagged) / n_rows).alias("selection_rate"),
+        F.count_if(flagged).alias("n_flagged"),
         ratio_or_zero(F.count_if(flagged & positive), F.count_if(positive)).alias("tpr"),
         ratio_or_zero(F.count_if(flagged & ~positive), F.count_if(~positive)).alias("fpr"),
     )
@@ -44,7 +47,42 @@ def audit(scores: DataFrame, attributes: Sequence[str] = SENSITIVE_ATTRIBUTES) -
         gap(F.col("selection_rate")).alias("demographic_parity_difference"),
         F.greatest(gap(F.col("tpr")), gap(F.col("fpr"))).alias("equalized_odds_difference"),
     )
-    return rates.drop("tpr", "fpr").join(F.broadcast(one_per_attribute), "sensitive_attribute")
+    return rates.drop("n_flagged", "tpr", "fpr").join(F.broadcast(one_per_attribute), "sensitive_attribute")
+
+
+def _wilson_interval(rate: Column, n: Column, z: float) -> tuple[Column, Column]:
+    center, scale = rate + z * z / (2 * n), 1 + z * z / n
+    margin = z * F.sqrt((rate * (1 - rate) + z * z / (4 * n)) / n)
+    return F.greatest((center - margin) / scale, F.lit(0.0)), F.least((center + margin) / scale, F.lit(1.0))
+
+
+def rate_uncertainty(
+    scores: DataFrame, attributes: Sequence[str] = SENSITIVE_ATTRIBUTES, z: float = Z_95
+) -> DataFrame:
+    """Each group's selection rate with its Wilson interval, and whether it differs from everyone else's.
+
+    ``z_score`` is that of the pooled two-proportion test against the attribute's other groups.
+    """
+    rate, n, n_all = F.col("selection_rate"), F.col("n_in_group"), F.col("n_all")
+    rates = checkpoint(_group_rates(scores, attributes).where(F.col("group_value").isNotNull()))
+    one_per_attribute = rates.groupBy("sensitive_attribute").agg(
+        F.sum(n).alias("n_all"), F.sum("n_flagged").alias("n_all_flagged")
+    )
+    pooled = F.col("n_all_flagged") / n_all
+    others_rate = F.try_divide(F.col("n_all_flagged") - F.col("n_flagged"), n_all - n)
+    z_score = F.try_divide(rate - others_rate, F.sqrt(pooled * (1 - pooled) * F.try_divide(n_all / n, n_all - n)))
+    low, high = _wilson_interval(rate, n, z)
+    return rates.join(F.broadcast(one_per_attribute), "sensitive_attribute").select(
+        "sensitive_attribute",
+        "group_value",
+        n,
+        rate,
+        low.alias("rate_low"),
+        high.alias("rate_high"),
+        others_rate.alias("others_rate"),
+        z_score.alias("z_score"),
+        holds(F.abs(z_score) > z).alias("is_significant"),
+    )
 
 
 def trusted_gaps(

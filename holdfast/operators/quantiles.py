@@ -24,15 +24,21 @@ def _quantile(point: float) -> Column:
     return F.when(low == high, low).otherwise(low + (high - low) * F.max(position - F.floor(position)))
 
 
-def quantiles_of_counts(counts: DataFrame, group: Sequence[str], points: Mapping[str, float]) -> DataFrame:
+def quantiles_of_counts(
+    counts: DataFrame, group: Sequence[str], points: Mapping[str, float], size: str | None = None
+) -> DataFrame:
     """One row per group of a ``value``, ``n`` table, with a column for each named quantile.
 
     The quantile ``p`` is interpolated linearly at position ``p * (n - 1)`` of the sorted values.
-    Nulls are skipped, and a group with nothing else has null quantiles.
+    Nulls are skipped, and a group with nothing else has null quantiles. ``size`` names a further
+    column for the number of values.
     """
     n_known = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)
     ranked = running_totals(counts.select(*group, "value", n_known.alias("n")), group, ["value"], ["n"])
-    return ranked.groupBy(*group).agg(*[_quantile(point).alias(name) for name, point in points.items()])
+    figures = [_quantile(point).alias(name) for name, point in points.items()]
+    if size:
+        figures.append(F.sum("n").alias(size))
+    return ranked.groupBy(*group).agg(*figures)
 
 
 def medians(df: DataFrame, group: Sequence[str], value: Column, name: str) -> DataFrame:

@@ -39,8 +39,16 @@ def _merge_bands(bands: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(hull, columns=bands.columns)
 
 
-def _merge_each_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    return map(_merge_bands, batches)
+def _merge_within_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One hull per group of a task's sorted bands. Only the current group's edges are held back."""
+    unfinished = None
+    for batch in batches:
+        hulls = _merge_bands(pd.concat([unfinished, batch]))
+        is_current = hulls["group_value"] == batch["group_value"].iloc[-1]
+        unfinished = hulls[is_current]
+        yield hulls[~is_current]
+    if unfinished is not None:
+        yield unfinished
 
 
 def _hull_edges(scores: DataFrame, attribute: str) -> DataFrame:
@@ -51,7 +59,7 @@ def _hull_edges(scores: DataFrame, attribute: str) -> DataFrame:
         .agg(F.count("*").alias("n"), F.count_if(F.col("actual") == 1).alias("pos"))
         .repartitionByRange("group_value", "top_score")
         .sortWithinPartitions("group_value", "top_score")
-        .mapInPandas(_merge_each_batch, _BAND_SCHEMA)
+        .mapInPandas(_merge_within_task, _BAND_SCHEMA)
         .groupBy("group_value")
         .applyInPandas(_merge_bands, _BAND_SCHEMA)
         .withColumn("neg", F.col("n") - F.col("pos"))

@@ -10,7 +10,7 @@ from holdfast.operators.parallel import spread
 from holdfast.sources.tables import read_table, write_table
 from holdfast.sources.workspace import materialize
 from holdfast.workforce.features import uploaded_attributes
-from holdfast.workforce.outreach import with_guidance
+from holdfast.workforce.guidance import with_guidance
 from holdfast.workforce.requests import PROBABILITY_DECIMALS, REJECTED, answer_requests
 
 RESPONSES = "responses.parquet"

@@ -29,6 +29,11 @@ def fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.publish(audit, reports.FAIRNESS, fresh_folder(spark, "fairness"))
 
 
+def selection_rate_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the audited selection rates differ by more than their group's size can explain."""
+    return fairness.rate_uncertainty(in_split(_primary(spark, data_dir), "test"))
+
+
 def fairness_gaps_by_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate's fairness gaps on its test rows, among groups large enough to trust."""
     return fairness.trusted_gaps(in_split(load(spark, data_dir, "candidate_scores"), "test"), CANDIDATE)

@@ -11,7 +11,7 @@ from holdfast.operators.parallel import spread
 from holdfast.plans import scoring
 from holdfast.sources.tables import load, table_path
 from holdfast.sources.workspace import fresh_folder
-from holdfast.workforce import outreach
+from holdfast.workforce import guidance, outreach
 from holdfast.workforce.features import scoring_records, uploaded_attributes
 
 
@@ -77,3 +77,8 @@ def team_risk_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manager's five riskiest team members in each monthly upload."""
     model = LinearModel.from_table(load(spark, data_dir, "linear_model"))
     return outreach.team_lists(load(spark, data_dir, "employee_batches"), model)
+
+
+def pay_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current employees paid less for their experience than three quarters of their peers."""
+    return guidance.paid_below_peers(load(spark, data_dir, "employee_master"))

@@ -1,13 +1,19 @@
 """Questions about files on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(location)
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -15,6 +21,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Stop before a mistyped output path wipes anything that is not the output of an earlier write."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) and not is_complete(spark, path):
+        for entry in file_system.listStatus(location):
+            name = entry.getPath().getName()
+            if not name.startswith(("part-", "_temporary", ".spark-staging")):
+                raise FileExistsError(f"{path} holds {name}, which is no earlier output; choose another path.")
+
+
 def _listing(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return reader.load(path).select("path", "length", "modificationTime")

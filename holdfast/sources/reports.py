@@ -10,7 +10,7 @@ from holdfast.operators.reshape import stack
 from holdfast.operators.validation import verdicts
 from holdfast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, struct
 from holdfast.sources.files import exists
-from holdfast.sources.tables import read_csv, small_table, write_csv
+from holdfast.sources.tables import read_csv, replacing, small_table, write_csv
 from holdfast.sources.workspace import checkpoint
 
 
@@ -95,7 +95,7 @@ def publish(rows: DataFrame, report: Report, folder: str) -> DataFrame:
     """
     rows, path = checkpoint(rows), f"{folder}/{report.file_name}"
     if report is VALIDATION:
-        verdicts(rows).write.mode("overwrite").json(path, ignoreNullFields=False)
+        replacing(verdicts(rows), path).json(path, ignoreNullFields=False)
     else:
         write_csv(rows.select(*report.schema.names).orderBy(*report.order), path)
     return rows

@@ -4,13 +4,14 @@ import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from holdfast import schemas
 from holdfast.functions.values import without_nan
+from holdfast.sources.files import require_replaceable
 
 # RFC 4180 quoting without trimming: padding, quotes, backslashes and line breaks all survive.
 CSV_DIALECT = {
@@ -77,9 +78,15 @@ def _is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at ``path``, and nothing else."""
+    require_replaceable(df.sparkSession, path)
+    return df.write.mode("overwrite")
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write Parquet, replacing earlier output, and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
+    replacing(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -90,7 +97,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         return F.to_json(field.name) if isinstance(field.dataType, T.ArrayType) else without_nan(field)
 
     rows = df.select([cell(field).alias(field.name) for field in df.schema])
-    rows.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+    replacing(rows, path).options(**CSV_DIALECT).csv(path)
 
 
 def replace_partitions(df: DataFrame, path: str, column: str, file_format: str = "parquet") -> None:
@@ -101,7 +108,7 @@ def replace_partitions(df: DataFrame, path: str, column: str, file_format: str =
 
 def write_text(df: DataFrame, order: str, text: Column, path: str) -> None:
     """Write a short document, one block of text per row, as a folder with one text file."""
-    df.repartition(1).sortWithinPartitions(order).select(text).write.mode("overwrite").text(path)
+    replacing(df.repartition(1).sortWithinPartitions(order).select(text), path).text(path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | T.StructType) -> DataFrame:

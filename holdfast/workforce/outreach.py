@@ -1,51 +1,24 @@
-"""Turning scores into something HR can act on: advice, and lists of whom to talk to first."""
+"""Lists of whom to talk to first."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.risk import risk_band, risk_label
-from holdfast.functions.values import first_match, logistic, names_where, number
+from holdfast.functions.values import first_match, logistic
 from holdfast.models.explanations import strongest_contributions
 from holdfast.models.linear import LinearModel
-from holdfast.models.storage import Model
 from holdfast.operators.dedup import last_per_key
 from holdfast.operators.metrics import TOP_K
 from holdfast.operators.ordering import top_overall, top_per_group
 from holdfast.sources.workspace import checkpoint
-from holdfast.workforce.features import is_new_hire, scoring_records
+from holdfast.workforce.features import scoring_records, select_features
 
 TEAM_LIST_LENGTH = 5
-# Limits of the advice rules.
-LOW_SATISFACTION = 2
-STALLED_YEARS, SETTLED_YEARS = 3, 4
-NO_CONCERNS = "Positive Retention Signals"
 # What makes one logged prediction later than another.
 PREDICTION_ORDER = ("scored_at", "prediction_id")
 
 
-def advice() -> Column:
-    """The retention topics to raise with an employee. They do not depend on any model."""
-    concerns = names_where(
-        {
-            "Overtime Fatigue": F.col("over_time") == "Yes",
-            "Onboarding Fragility": is_new_hire(),
-            "Satisfaction Friction": F.least("job_satisfaction", "environment_satisfaction") <= LOW_SATISFACTION,
-            "Career Progression": (number("years_since_last_promotion") >= STALLED_YEARS)
-            & (number("years_at_company") >= SETTLED_YEARS),
-        }
-    )
-    return F.when(F.size(concerns) > 0, concerns).otherwise(F.array(F.lit(NO_CONCERNS)))
-
-
-def with_guidance(employees: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
-    """Derive the features of raw employee rows and add probability, label, risk band and advice."""
-    risk = F.col("probability")
-    scored = scoring_records(employees, keep).withColumn("probability", model.probability())
-    return scored.withColumns({"label": risk_label(risk), "risk_band": risk_band(risk), "advice": advice()})
-
-
 def usable_predictions(prediction_log: DataFrame) -> DataFrame:
     """Logged predictions that have both an employee and a score."""
     return prediction_log.dropna(subset=["employee_number", "risk_score"])
@@ -77,7 +50,7 @@ def team_lists(uploads: DataFrame, model: LinearModel, length: int = TEAM_LIST_L
 
 def explained_risk_list(employees: DataFrame, model: LinearModel, length: int = max(TOP_K)) -> DataFrame:
     """The riskiest employees, each with the names of the features that weigh most in their score."""
-    scored = employees.select("employee_number", *model.features, model.probability().alias("risk_score"))
+    scored = select_features(employees, ["employee_number"]).withColumn("risk_score", model.probability())
     top = top_overall(scored, [F.desc("risk_score"), F.asc_nulls_last("employee_number")], length, "risk_rank")
     reasons = strongest_contributions(model)["feature"].alias("top_drivers")
     return top.select("risk_rank", "employee_number", "risk_score", reasons)

@@ -11,7 +11,7 @@ from holdfast.operators.ordering import number_rows
 from holdfast.sources.tables import collect_bounded, small_table
 from holdfast.workforce.enrichment import KEY, MASTER_AS_OF
 
-MAX_COURSES = 2_000
+MAX_COURSES = 1_000
 # Roles without courses of their own take this role's.
 DEFAULT_ROLE = "Manager"
 # Difficulty with the least and most hours: by job level, for other levels, and for compliance courses.
@@ -83,7 +83,8 @@ def training_history(
         "pool string, slot int, course_name string, course_category string, is_compliance boolean",
     )
     enrolments = _enrolments(employees, {role: len(pool) for role, pool in pools.items()}, seed)
-    records = number_rows(enrolments, [KEY, "course_no"], "training_id").join(courses, ["pool", "slot"], "left")
+    numbered = number_rows(enrolments, [KEY, "course_no"], "training_id")
+    records = numbered.join(F.broadcast(courses), ["pool", "slot"], "left")
 
     draws, level = Draws("course_no", KEY, seed=seed), F.col("job_level")
     by_level = recode(level, {k: _workload(*w) for k, w in LEVEL_WORKLOADS.items()}, _workload(*DEFAULT_WORKLOAD))

@@ -27,6 +27,15 @@ def many_partitions(spark):
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def many_batches(spark):
+    """Hand tasks their few rows in several Arrow batches, as they get many rows."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, 17)
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -3,10 +3,11 @@ import pandas as pd
 import pytest
 
 from holdfast.operators import metrics, thresholds
+from holdfast.operators.fairness import rate_uncertainty
 from holdfast.queries import fairness
 from tests.support import frame, pairwise_auc, stored
 
-pytestmark = pytest.mark.usefixtures("many_partitions")
+pytestmark = pytest.mark.usefixtures("many_partitions", "many_batches")
 
 GRID = np.arange(1001) / 1000
 
@@ -79,6 +80,17 @@ def test_the_mitigation_report_agrees_with_the_flags(spark, medium_dir):
     assert after < before / 2
 
 
+def test_rate_intervals_and_significance_match_a_worked_example(spark):
+    flags = {"large": [1.0] * 50 + [0.0] * 50, "small": [0.0] * 10}
+    rows = pd.DataFrame([(name, "all", score, 0) for name in flags for score in flags[name]])
+    table = spark.createDataFrame(rows, "group string, single string, risk_score double, actual long")
+    rates = frame(rate_uncertainty(table, ["group", "single"]), "group_value")
+    expected = [[0.4038, 0.5962, 0.0, 3.0277], [0.0, 0.2775, 0.5, -3.0277]]
+    figures = rates.loc[["large", "small"], ["rate_low", "rate_high", "others_rate", "z_score"]]
+    np.testing.assert_allclose(figures, expected, atol=1e-4)
+    assert rates.is_significant.to_dict() == {"all": False, "large": True, "small": True}
+
+
 def test_auc_is_exact_and_its_bounds_enclose_it(spark, scores):
     table = spark.createDataFrame(scores.dropna())
     exact = frame(metrics.roc_auc(table, ["group"]), "group").roc_auc

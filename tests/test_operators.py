@@ -12,7 +12,7 @@ from holdfast.operators.sampling import Lottery, with_folds, with_split
 from holdfast.sources.tables import small_table
 from tests.support import column, frame
 
-pytestmark = pytest.mark.usefixtures("many_partitions")
+pytestmark = pytest.mark.usefixtures("many_partitions", "many_batches")
 
 
 def plan_of(df, capsys) -> str:

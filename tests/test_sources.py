@@ -16,7 +16,7 @@ NOTES = [" padded\t", 'say "hi", ok', "back\\slash\\", '\\"', "a\nb", "a\r\nb",
 
 @pytest.mark.parametrize("n_files", [1, 5])
 def test_free_text_survives_csv(spark, tmp_path, n_files):
-    notes = [*NOTES, "note", "null", " ", "long " * 20_000, None]
+    notes = [*NOTES, "a\0b", "\0", "\ufeffa", "a\x85\u2028b", "note", "null", " ", "long " * 20_000, None]
     rows = small_table(spark, [(note, i) for i, note in enumerate(notes)], "note string, id int")
     write_csv(rows.repartition(n_files), str(tmp_path / "rows.csv"))
     assert column(read_csv(spark, str(tmp_path / "rows.csv"), rows.schema), "note", "id") == notes
@@ -64,6 +64,14 @@ def test_the_inventory_lists_absent_reports_without_failing(spark, tmp_path):
     assert found == {"mitigation": (True, 1, None), "validation": (True, 2, True), **absent}
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_an_oversized_model_table_is_refused_not_cut(spark):
     with pytest.raises(ValueError, match="more than 3 rows"):
         collect_bounded(spark.range(4), 3, "The table")

@@ -7,6 +7,8 @@ import pkgutil
 import pytest
 
 from holdfast import queries
+from holdfast.queries.scoring import pay_review_list
+from holdfast.queries.scoring_sql import PAY_REVIEW_LIST
 from tests.support import assert_matches_sql
 
 
@@ -23,3 +25,9 @@ def _defined_queries():
 @pytest.mark.parametrize(("query", "sql"), list(_defined_queries()))
 def test_query_matches_its_sql(spark, awkward_dir, many_partitions, query, sql):
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+
+
+def test_the_pay_review_matches_its_sql_where_peer_groups_are_large_enough(spark, medium_dir):
+    listed = pay_review_list(spark, medium_dir)
+    assert listed.count() > 0
+    assert_matches_sql(listed, PAY_REVIEW_LIST, medium_dir)

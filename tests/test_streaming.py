@@ -11,6 +11,8 @@ from holdfast.sources.tables import table_path
 from holdfast.streaming import predictions, requests, uploads
 from tests.support import assert_matches_sql
 
+pytestmark = pytest.mark.usefixtures("many_batches")
+
 STREAMS = [
     (requests.score_arriving_requests, "api_requests", ["linear_model"], sql.STREAM_SCORE_REQUESTS),
     (uploads.update_monthly_drift, "employee_batches", ["employee_master"], sql.STREAM_MONTHLY_DRIFT),
