@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import logging
+import time
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from holdfast.models.balance import MissingLabel
@@ -47,11 +48,16 @@ JOBS = {
 }
 
 
-def _value_parser(annotation: type) -> Callable[[str], object]:
-    kind = next(iter(typing.get_args(annotation)), annotation)
-    if kind is bool:
-        return lambda text: text.lower() not in ("false", "no", "0")
-    return date.fromisoformat if kind is date else kind
+def _option_kind(annotation: typing.Any) -> dict[str, typing.Any]:
+    """How argparse should read a parameter with this annotation."""
+    alternatives = typing.get_args(annotation)
+    if typing.get_origin(annotation) is typing.Literal:
+        return {"choices": alternatives}
+    if annotation is bool:
+        return {"action": argparse.BooleanOptionalAction}
+    if annotation is date:
+        return {"type": date.fromisoformat}
+    return {"type": alternatives[0] if alternatives else annotation}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -60,6 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--show", type=int, default=0, metavar="N", help="print the first N rows of the result")
+    parser.add_argument("--every", type=float, metavar="SECONDS", help="keep repeating the job, with this pause")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
@@ -68,10 +75,10 @@ def build_parser() -> argparse.ArgumentParser:
             is_required = parameter.default is inspect.Parameter.empty
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=_value_parser(parameter.annotation),
                 required=is_required,
                 default=argparse.SUPPRESS,
                 help=None if is_required else f"default: {parameter.default}",
+                **_option_kind(parameter.annotation),
             )
     return parser
 
@@ -79,15 +86,19 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if its input was unfit, so that a scheduler can react."""
     options = vars(build_parser().parse_args(arguments))
-    job, master, n_shown = (options.pop(name) for name in ("job", "master", "show"))
+    job, master, n_shown, pause = (options.pop(name) for name in ("job", "master", "show", "every"))
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-    try:
-        result = JOBS[job](build_session(f"holdfast {job}", master, settings), **options)
-    except (ValidationFailed, MissingLabel, FileNotFoundError, FileExistsError) as problem:
-        logger.error("%s", problem)
-        return 1
-    if n_shown:
-        result.show(n_shown, truncate=False)
-    return 0
+    spark = build_session(f"holdfast {job}", master, settings)
+    while True:
+        try:
+            result = JOBS[job](spark, **options)
+        except (ValidationFailed, MissingLabel, FileNotFoundError, FileExistsError) as problem:
+            logger.error("%s", problem)
+            return 1
+        if n_shown:
+            result.show(n_shown, truncate=False)
+        if pause is None:
+            return 0
+        time.sleep(pause)

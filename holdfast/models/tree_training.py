@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import Literal, get_args
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,8 @@ from holdfast.operators.parallel import concurrently
 from holdfast.sources.tables import collect_bounded
 from holdfast.sources.workspace import cached, checkpoint, fresh_folder
 
-TREE, FOREST, BOOSTED = TREE_FAMILIES = ("tree", "forest", "boosted")
+TreeFamily = Literal["tree", "forest", "boosted"]
+TREE, FOREST, BOOSTED = TREE_FAMILIES = get_args(TreeFamily)
 # However many rows there are, a tree gets at most this many leaves, so that a model fits in memory.
 MAX_LEAVES = 10_000
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 8_000, 250_000
@@ -35,7 +37,7 @@ TREES_PER_GROVE = 50
 class TreeSettings:
     """How to grow one model of the tree, forest or boosted family."""
 
-    family: str
+    family: TreeFamily
     max_depth: int
     n_trees: int = 1
     min_leaf: int = 1

@@ -19,7 +19,7 @@ from holdfast.models.logistic import PRIMARY_C, fit_logistic
 from holdfast.models.parity import MAX_GAP, fit_with_parity
 from holdfast.models.selection import BASELINE, CANDIDATE, TUNED, in_split
 from holdfast.models.storage import Model, load_model, save_model
-from holdfast.models.tree_training import BOOSTED, STANDARD_SETTINGS, fit_trees
+from holdfast.models.tree_training import BOOSTED, STANDARD_SETTINGS, TreeFamily, fit_trees
 from holdfast.operators.fairness import MITIGATED_ATTRIBUTE
 from holdfast.operators.metrics import METRICS
 from holdfast.operators.parallel import background, spread
@@ -65,7 +65,7 @@ def train_logistic(spark: SparkSession, master_path: str, model_path: str, c: fl
 
 
 def train_trees(
-    spark: SparkSession, master_path: str, model_path: str, family: str, seed: int = DEFAULT_SEED
+    spark: SparkSession, master_path: str, model_path: str, family: TreeFamily, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Fit and save a tree, forest or boosted model on four fifths of the master, and score all of it."""
     settings = STANDARD_SETTINGS[family]

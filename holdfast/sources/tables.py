@@ -57,11 +57,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     absent = [name for name in schema.names if spelling_key(name) not in position]
     if absent:
         raise ValueError(f"{path} lacks the columns {absent}")
-    types = {spelling_key(field.name): field.dataType for field in schema}
+    types = {spelling_key(f.name): schemas.DOUBLE if f.dataType == schemas.INT else f.dataType for f in schema}
     stored = schemas.struct(**{name: types.get(spelling_key(name), schemas.STRING) for name in header})
     reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    df = reader.csv(path, schema=stored)
-    return df.select([df[position[spelling_key(name)]].alias(name) for name in schema.names])
+    df = reader.csv(path, schema=stored).toDF(*[f"cell_{index}" for index in range(len(header))])
+    return df.select([_declared(df[position[spelling_key(field.name)]], field) for field in schema])
+
+
+def _declared(cell: Column, field: T.StructField) -> Column:
+    """INT columns are parsed as doubles, because exports often write ``3.0`` in a column that has gaps."""
+    if field.dataType == schemas.INT:
+        whole = cell.try_cast("int")
+        complaint = F.raise_error(F.format_string(f"{field.name} must be a whole number, not %s", cell))
+        cell = F.when(whole.eqNullSafe(cell) | F.isnan(cell), whole).otherwise(complaint)
+    return cell.alias(field.name)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:

@@ -51,7 +51,7 @@ def _with_weighted_draw(df: DataFrame, intervals: DataFrame, name: str, draws: D
     slots = F.explode(F.sequence(F.floor(F.col("_from") * n_slots), F.floor(F.col("_to") * n_slots)))
     lookup = intervals.select(F.col("value").alias(name), "_from", "_to", slots.alias("_slot"))
     draw = draws.uniform(name)
-    candidates = attach(df.withColumn("_slot", F.floor(draw * n_slots)), lookup, ["_slot"])
+    candidates = attach(df.drop(name).withColumn("_slot", F.floor(draw * n_slots)), lookup, ["_slot"])
     is_hit = (F.col("_from") <= draw) & (draw < F.col("_to"))
     return candidates.where(is_hit | F.col(name).isNull()).drop("_slot", "_from", "_to")
 

@@ -64,11 +64,11 @@ def quality_by_month(prediction_log: DataFrame, exit_records: DataFrame) -> Data
 
 
 def headline_figures(raw: DataFrame, test_scores: DataFrame) -> DataFrame:
-    """One row: head count and turnover in the raw file, and the ranking quality of some test scores."""
+    """One row: the raw file's head count and turnover, and the ranking quality of one model's test scores."""
     entries = with_exit_labels(raw).select("employee_number", "row_no", "termination_type")
     headcount = F.count("*")
     n_voluntary, n_involuntary = (F.count_if(F.col("termination_type") == t) for t in (VOLUNTARY, INVOLUNTARY))
-    quality = evaluate(test_scores.withColumn("_all", F.lit(True)), ["_all"], "employee_number").first()
+    quality = evaluate(test_scores, ["data_split"], "employee_number").first()
     return first_per_key(entries, ["employee_number"], ["row_no"]).agg(
         headcount.alias("headcount"),
         n_voluntary.alias("n_voluntary"),

@@ -11,14 +11,13 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "holdfast-tests", "local[4]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g"}
-    )
+    settings = {"spark.sql.shuffle.partitions": "3", "spark.default.parallelism": "3", "spark.driver.memory": "6g"}
+    session = build_session("holdfast-tests", "local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def many_partitions(spark):
     """Keep tiny shuffles spread over several partitions, as large ones are."""
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
@@ -27,9 +26,9 @@ def many_partitions(spark):
     spark.conf.unset(setting)
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def many_batches(spark):
-    """Hand tasks their few rows in several Arrow batches, as they get many rows."""
+    """Hand tasks their few rows in several Arrow batches, as they would get many rows."""
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     spark.conf.set(setting, 17)
     yield

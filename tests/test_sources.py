@@ -24,17 +24,19 @@ def test_free_text_survives_csv(spark, tmp_path, n_files):
 
 def test_csv_columns_are_matched_by_name_and_checked(spark, tmp_path):
     path = tmp_path / "rows.csv"
-    path.write_text("Extra,OverTime,EmployeeNumber\nx,Yes,7\n")
-    schema = schemas.struct(employee_number=schemas.BIGINT, over_time=schemas.STRING)
-    assert read_csv(spark, str(path), schema).collect() == [(7, "Yes")]
+    path.write_text("Extra,OverTime,EmployeeNumber,Job.Level,Share\nx,Yes,7,2.0,0.5\n")
+    schema = schemas.struct(employee_number=schemas.BIGINT, over_time=schemas.STRING, job_level=schemas.INT)
+    assert read_csv(spark, str(path), schema).collect() == [(7, "Yes", 2)]
     with pytest.raises(ValueError, match="lacks the columns"):
         read_csv(spark, str(path), schemas.struct(age=schemas.INT))
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
         read_csv(spark, str(path), schemas.struct(extra=schemas.INT)).collect()
+    with pytest.raises(Exception, match="share must be a whole number"):
+        read_csv(spark, str(path), schemas.struct(share=schemas.INT)).collect()
 
 
 def test_an_export_without_row_numbers_is_numbered_in_file_order(spark, small_dir, tmp_path):
-    raw = stored(small_dir, "employee_raw").drop(columns="row_no").convert_dtypes()
+    raw = stored(small_dir, "employee_raw").drop(columns="row_no").astype({"employee_number": "Int64"})
     raw[:100].to_csv(tmp_path / "a.csv", index=False)
     raw[100:].to_csv(tmp_path / "b.csv", index=False)
     table = ingest_raw_file(spark, str(tmp_path / "*.csv"), str(tmp_path / "table"))

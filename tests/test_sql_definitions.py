@@ -7,27 +7,38 @@ import pkgutil
 import pytest
 
 from holdfast import queries
+from holdfast.operators.parallel import background
 from holdfast.queries.scoring import pay_review_list
-from holdfast.queries.scoring_sql import PAY_REVIEW_LIST
+from holdfast.sources.workspace import checkpoint
 from tests.support import assert_matches_sql
 
 
-def _defined_queries():
+def _definitions():
     for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         if module.name.endswith("_sql") and not module.name.endswith("shared_sql"):
-            definitions = importlib.import_module(module.name)
+            statements = importlib.import_module(module.name)
             code = importlib.import_module(module.name.removesuffix("_sql"))
             for name, query in inspect.getmembers(code, inspect.isfunction):
-                if not name.startswith("_") and hasattr(definitions, name.upper()):
-                    yield pytest.param(query, getattr(definitions, name.upper()), id=name)
+                if not name.startswith("_") and hasattr(statements, name.upper()):
+                    yield query, getattr(statements, name.upper())
 
 
-@pytest.mark.parametrize(("query", "sql"), list(_defined_queries()))
-def test_query_matches_its_sql(spark, awkward_dir, many_partitions, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+SQL = dict(_definitions())
+
+
+@pytest.fixture(scope="module")
+def started(spark, awkward_dir, many_partitions):
+    """All queries run side by side, since one alone would mostly wait for its many tiny jobs."""
+    with background(spark) as start:
+        yield {query: start(lambda query=query: checkpoint(query(spark, awkward_dir))) for query in SQL}
+
+
+@pytest.mark.parametrize("query", SQL)
+def test_query_matches_its_sql(started, awkward_dir, query):
+    assert_matches_sql(started[query].result(), SQL[query], awkward_dir)
 
 
 def test_the_pay_review_matches_its_sql_where_peer_groups_are_large_enough(spark, medium_dir):
     listed = pay_review_list(spark, medium_dir)
     assert listed.count() > 0
-    assert_matches_sql(listed, PAY_REVIEW_LIST, medium_dir)
+    assert_matches_sql(listed, SQL[pay_review_list], medium_dir)
