@@ -1,9 +1,9 @@
 """Random search over model settings, judged by cross-validated ROC-AUC.
 
-Every setting is scored on every fold by exactly the model that it describes, but few models have to
-be trained for that. All logistic penalties share their passes. Tree settings are drawn in nests that
-differ only in ways that can be pruned: the first ``k`` trees of an ensemble are the ensemble of ``k``
-trees, and a bagged tree cut at some depth is the tree of that depth. One fit serves a whole nest.
+Every setting is scored on every fold, but few models have to be trained for that. All logistic
+penalties share their passes. Tree settings are drawn in nests that differ only in ways that can be
+pruned: the first ``k`` trees of an ensemble are an ensemble of ``k`` trees, and a bagged tree cut at
+some depth is a tree of that depth. One fit serves a whole nest.
 """
 
 import math

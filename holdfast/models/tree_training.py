@@ -10,8 +10,9 @@ from typing import Literal, get_args
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 8_000, 250_000
 # Spark ML does the bookkeeping of a fit in one thread, so forests are grown as groves, side by side.
 TREES_PER_GROVE = 50
 
+_ROUNDING_NOISE = 1e-12
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -88,19 +91,24 @@ class TreeTrainer:
         return forest.pruned(settings.n_trees, settings.max_depth, settings.min_split)
 
     def _grove_nodes(self, settings: TreeSettings, n_earlier: int) -> pd.DataFrame:
-        # A single tree is a forest of one that sees every row and every term.
+        """Some trees of a forest. A single tree is a forest of one that sees every row and term.
+
+        Regression on a 0/1 label picks the same splits as Gini impurity. The classifier would go on to
+        merge sibling leaves of the same class, and with them the differences in risk that ranking needs.
+        """
         is_forest = settings.family == FOREST
-        fitted = RandomForestClassifier(
+        fitted = RandomForestRegressor(
             weightCol="weight",
             numTrees=min(settings.n_trees - n_earlier, TREES_PER_GROVE),
             bootstrap=is_forest,
             featureSubsetStrategy="sqrt" if is_forest else "all",
             cacheNodeIds=is_forest,
+            minInfoGain=_ROUNDING_NOISE,
             seed=random.Random(f"{self.seed}/{n_earlier}").getrandbits(31),
             **_growth_limits(settings),
         ).fit(self.design)
-        stayed, left = F.col("impurityStats")[0], F.col("impurityStats")[1]
-        return self._nodes(fitted, (left / (stayed + left)).alias(Forest.value_column), n_earlier)
+        risk = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
+        return self._nodes(fitted, risk.alias(Forest.value_column), n_earlier)
 
     def _boosted_nodes(self, settings: TreeSettings) -> pd.DataFrame:
         fitted = GBTClassifier(

@@ -38,6 +38,7 @@ BEST_MODEL = "best_model.parquet"
 TEST_SCORES = "test_scores.parquet"
 
 BASE_FEATURES = schemas.BASE_FIELDS.names
+HEADLINE_METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc", "precision_at_20")
 
 
 def _labelled_master(spark: SparkSession, master_path: str) -> DataFrame:
@@ -121,12 +122,12 @@ def tune_logistic(
 def _promote(metrics: DataFrame, registry_path: str, run_id: str) -> DataFrame:
     """The winning candidate, registered if it is good enough."""
     winner = checkpoint(selection.winner(metrics))
-    for best in winner.collect():
-        if best.promoted:
-            version = tracking.register(winner, registry_path, run_id)
-            logger.info("Promoted %s with ROC-AUC %.4f as version %d", best.run_name, best.roc_auc, version)
-        else:
-            logger.warning("Promoted nothing: the best, %s, has ROC-AUC %.4f", best.run_name, best.roc_auc)
+    best = winner.first()
+    if best and best.promoted:
+        version = tracking.register(winner, registry_path, run_id)
+        logger.info("Promoted %s with ROC-AUC %.4f as version %d", best.run_name, best.roc_auc, version)
+    else:
+        logger.warning("Promoted nothing: no candidate reaches ROC-AUC %.2f", selection.PROMOTION_AUC)
     return winner
 
 
@@ -187,7 +188,7 @@ def select_model(
         "settings",
         F.lit(train.count()).cast("long").alias("n_train"),
         F.col("n_rows").alias("n_test"),
-        *["accuracy", "precision", "recall", "f1", "roc_auc", "precision_at_20"],
+        *HEADLINE_METRICS,
         is_best.alias("is_best"),
         (is_best & F.lit(promoted)).alias("promoted"),
     )

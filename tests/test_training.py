@@ -65,18 +65,26 @@ def test_one_label_gives_no_weights(spark, rows, tmp_path):
     assert not (tmp_path / "model").exists()
 
 
-def test_node_tables_score_like_the_spark_ml_models_they_come_from(rows, terms):
-    vectors = rows.withColumn("features", array_to_vector(F.array(*[term.raw() for term in terms])))
+def with_vectors(rows, terms):
+    return rows.withColumn("features", array_to_vector(F.array(*[term.raw() for term in terms])))
+
+
+def test_a_cut_tree_is_the_shallower_tree_and_flags_like_the_spark_ml_classifier(rows, terms):
+    with tree_trainer(rows, terms, KEY) as trainer:
+        shallow, deep = (trainer.fit(TreeSettings(TREE, max_depth=depth, min_leaf=9)) for depth in (3, 8))
+        classifier = DecisionTreeClassifier(weightCol="weight", maxDepth=3, minInstancesPerNode=9).fit(trainer.design)
+    scores = scores_of(rows, shallow)
+    np.testing.assert_allclose(scores_of(rows, deep.pruned(1, 3)), scores, atol=1e-12)
+    flags = column(classifier.transform(with_vectors(rows, terms)), "prediction", KEY)
+    assert [score > 0.5 for score in scores] == flags
+
+
+def test_the_first_boosted_trees_score_like_the_shorter_spark_ml_model(rows, terms):
     with tree_trainer(rows, terms, KEY) as trainer:
-        tree = trainer.fit(TreeSettings(TREE, max_depth=4, min_leaf=3))
         longer = trainer.fit(TreeSettings(BOOSTED, max_depth=2, n_trees=6, learning_rate=0.2))
-        for model, estimator in [
-            (tree, DecisionTreeClassifier(weightCol="weight", maxDepth=4, minInstancesPerNode=3)),
-            (longer.pruned(4, 2), GBTClassifier(weightCol="weight", maxDepth=2, maxIter=4, stepSize=0.2)),
-        ]:
-            expected = estimator.fit(trainer.design).transform(vectors)
-            expected = expected.withColumn("score", vector_to_array("probability")[1])
-            np.testing.assert_allclose(scores_of(rows, model), column(expected, "score", KEY))
+        shorter = GBTClassifier(weightCol="weight", maxDepth=2, maxIter=4, stepSize=0.2).fit(trainer.design)
+    expected = shorter.transform(with_vectors(rows, terms)).withColumn("score", vector_to_array("probability")[1])
+    np.testing.assert_allclose(scores_of(rows, longer.pruned(4, 2)), column(expected, "score", KEY))
 
 
 def test_a_forest_keeps_its_limits_and_ignores_the_input_layout(rows, terms):
