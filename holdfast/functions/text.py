@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.values import first_match, holds
+from holdfast.functions.values import any_of, first_match
 
 WHITE_SPACE = r"\p{IsWhite_Space}"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
@@ -25,7 +25,7 @@ def title_case(text: Column) -> Column:
 
 def mentions(text: Column, keywords: Sequence[str]) -> Column:
     """Whether any keyword occurs anywhere in the text, in any case; false for null."""
-    return holds(text.rlike("(?iu)" + "|".join(rf"\Q{keyword}\E" for keyword in keywords)))
+    return any_of(F.lower(text).contains(keyword.lower()) for keyword in keywords)
 
 
 def keyword_bucket(text: Column, buckets: Mapping[str, Sequence[str]], default: str) -> Column:

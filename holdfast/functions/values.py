@@ -39,6 +39,11 @@ def flag(condition: Column) -> Column:
     return holds(condition).cast("int")
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one condition holds; never null."""
+    return holds(reduce(operator.or_, conditions, F.lit(False)))
+
+
 def total(columns: Iterable[Column]) -> Column:
     """The sum of some expressions, added from left to right; 0 for none."""
     return reduce(operator.add, columns, F.lit(0.0))

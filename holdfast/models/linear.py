@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import schemas
-from holdfast.functions.values import first_match, holds, logistic, number, recode, total
+from holdfast.functions.values import holds, logistic, number, recode, total
 from holdfast.models.encoding import CATEGORY, MAX_TERMS, Term
-from holdfast.operators.reshape import melt
+from holdfast.operators.reshape import nan_as_null
 from holdfast.sources.tables import collect_bounded, small_table
 
 INTERCEPT = Term("intercept", "intercept", train_mean=1.0, train_min=1.0)
@@ -100,16 +100,19 @@ class LinearModel:
 
 def input_problems(records: DataFrame, model: LinearModel, key: str) -> DataFrame:
     """One row per value that the model would silently fill, ignore or extrapolate from."""
-
-    def finding(feature: str) -> Column:
-        is_text = model.is_text(feature)
-        value = F.col(feature) if is_text else number(feature)
-        unfamiliar = "unseen_category" if is_text else "out_of_range"
-        return F.struct(
-            first_match([(value.isNull(), "missing"), (model.is_unfamiliar(feature), unfamiliar)]).alias("problem"),
-            F.lit(value if is_text else None).cast("string").alias("text_value"),
-            F.lit(None if is_text else value).cast("double").alias("number_value"),
-        )
-
-    findings = melt(records, {feature: finding(feature) for feature in model.features}, [key], "feature")
-    return findings.select(key, "feature", "value.*").dropna(subset="problem")
+    records = nan_as_null(records)
+
+    def findings(is_text: bool, value: str, unfamiliar: str) -> DataFrame:
+        entry = schemas.struct(feature=schemas.STRING, **{value: schemas.STRING if is_text else schemas.DOUBLE})
+        suspects = [
+            F.when(F.col(name).isNull() | model.is_unfamiliar(name), F.struct(F.lit(name), name).cast(entry))
+            for name in model.features
+            if model.is_text(name) == is_text
+        ]
+        found = records.select(key, F.inline(F.array(F.lit(None).cast(entry), *suspects))).dropna(subset="feature")
+        return found.withColumn("problem", F.when(F.col(value).isNull(), "missing").otherwise(unfamiliar))
+
+    texts = findings(is_text=True, value="text_value", unfamiliar="unseen_category")
+    numbers = findings(is_text=False, value="number_value", unfamiliar="out_of_range")
+    both = texts.unionByName(numbers, allowMissingColumns=True)
+    return both.select(key, "feature", "problem", "text_value", "number_value")

@@ -28,17 +28,16 @@ def feature_means(df: DataFrame, features: Sequence[str], name: str, group: Sequ
     return summarize(df, {feature: {name: F.avg(number(feature))} for feature in features}, group, "feature")
 
 
-def grade_means(batch_means: DataFrame, baseline: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Set each ``batch_mean`` against its feature's mean in the baseline table."""
-    one_per_feature = F.broadcast(feature_means(baseline, features, "reference_mean"))
-    return with_drift(batch_means.join(one_per_feature, "feature"), F.col("batch_mean"), F.col("reference_mean"))
+def grade_means(batch_means: DataFrame, baseline_means: DataFrame) -> DataFrame:
+    """Set each ``batch_mean`` against the ``reference_mean`` in a table with one row per feature."""
+    compared = batch_means.join(F.broadcast(baseline_means), "feature")
+    return with_drift(compared, F.col("batch_mean"), F.col("reference_mean"))
 
 
-def mean_drift(
-    baseline: DataFrame, batches: DataFrame, features: Sequence[str], group: Sequence[str]
-) -> DataFrame:
+def mean_drift(baseline: DataFrame, batches: DataFrame, features: Sequence[str], group: Sequence[str]) -> DataFrame:
     """Grade the drift of each feature's mean in each batch."""
-    graded = grade_means(feature_means(batches, features, "batch_mean", group), baseline, features)
+    batch_means = feature_means(batches, features, "batch_mean", group)
+    graded = grade_means(batch_means, feature_means(baseline, features, "reference_mean"))
     return graded.select(*group, "feature", "reference_mean", "batch_mean", "relative_drift", "status")
 
 

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from holdfast.functions.values import number, percent, present
+from holdfast.functions.values import number, percent, present, without_nan
 from holdfast.operators.quantiles import quantiles_of_counts
-from holdfast.operators.reshape import nan_as_null, summarize, value_counts
+from holdfast.operators.reshape import summarize, value_counts
 from holdfast.schemas import numeric_columns, text_columns
 from holdfast.sources.tables import small_table
 from holdfast.sources.workspace import checkpoint
@@ -127,9 +128,19 @@ def histograms(df: DataFrame, names: Sequence[str], n_bins: int = HISTOGRAM_BINS
     )
 
 
+def _row_digest(schema: T.StructType) -> Column:
+    """A SHA-256 digest that is the same for equal rows; NaN equals null, and -0.0 equals 0.0."""
+    numbers = numeric_columns(schema)
+    cells = [without_nan(field) + 0 if field.name in numbers else F.col(field.name) for field in schema]
+    return F.unhex(F.sha2(F.to_json(F.struct(*[cell.alias(str(i)) for i, cell in enumerate(cells)])), 256))
+
+
 def duplicate_counts(df: DataFrame, key: str) -> DataFrame:
-    """One row: the row count, the surplus copies of whole rows and the surplus uses of a key."""
-    different_rows = nan_as_null(df).groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    """One row: the row count, the surplus copies of whole rows and the surplus uses of a key.
+
+    Only the key and a digest of each row are shuffled, however long its texts are.
+    """
+    different_rows = df.groupBy(key, _row_digest(df.schema).alias("_digest")).agg(F.count("*").alias("_copies"))
     per_key = different_rows.groupBy(key).agg(F.sum("_copies").alias("rows"), F.count("*").alias("versions"))
     n_rows = F.coalesce(F.sum("rows"), F.lit(0))
     return per_key.agg(

@@ -30,18 +30,6 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, table: stacked.unionByName(table), others, first)
 
 
-def melt(
-    df: DataFrame,
-    values: Mapping[str, Column],
-    keep: Sequence[str] = (),
-    name: str = "column_name",
-    value: str = "value",
-) -> DataFrame:
-    """One row per input row and named expression. The expressions must share a type."""
-    entries = [F.struct(F.lit(key).alias(name), column.alias(value)) for key, column in values.items()]
-    return df.select(*keep, F.inline(F.array(*entries)))
-
-
 def summarize(
     df: DataFrame,
     aggregates: Mapping[str, Mapping[str, Column]],

@@ -1,7 +1,6 @@
 """The restartable job that goes from the raw employee file to a list of whom to talk to first."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,8 @@ from holdfast.operators.sampling import with_split
 from holdfast.operators.validation import failed_checks, run_checks
 from holdfast.plans.cleaning import CLEANED_TABLE, set_layoffs_aside
 from holdfast.sources import reports
-from holdfast.sources.files import fingerprint, is_complete
+from holdfast.sources.files import fingerprint
+from holdfast.sources.stages import Stages
 from holdfast.sources.tables import read_table, write_csv, write_table
 from holdfast.workforce import cleaning, exits
 from holdfast.workforce.checks import EMPLOYEE_CHECKS
@@ -30,21 +30,6 @@ MODEL = "risk_model.parquet"
 RISK_LIST = "risk_list.csv"
 
 
-class Stages:
-    """The stored results of a job's stages. A stage that was written to its end is not run again."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = spark, folder
-
-    def result(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        """The stage's stored table, computed first if it is absent or was cut short."""
-        path = f"{self._folder}/{name}"
-        if is_complete(self._spark, path):
-            logger.info("Reusing the finished stage %s", name)
-            return self._spark.read.parquet(path)
-        return write_table(compute(), path)
-
-
 def _fit(rows: DataFrame) -> DataFrame:
     train = in_split(rows, "train")
     return fit_logistic(train, learn_terms(train, schemas.FEATURES.names)).model.to_table(rows.sparkSession)

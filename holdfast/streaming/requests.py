@@ -17,12 +17,13 @@ HELD_REQUESTS = "held_requests.parquet"
 def score_arriving_requests(spark: SparkSession, requests_path: str, model_path: str, output_dir: str) -> DataFrame:
     """Append new scored requests to one table, and rejected or quarantined ones to another.
 
-    Requests are de-duplicated, parsed and scored once, into a log that feeds both tables. Returns
+    Requests are parsed, scored and de-duplicated once, into a log that feeds both tables. Returns
     every request so far with its route.
     """
     model = load_linear_model(spark, model_path)
-    requests = first_deliveries(arriving(spark, requests_path, schemas.API_REQUESTS), "request_id")
-    log = catch_up(route_requests(requests, model), output_dir, ROUTED)
+    answers = route_requests(arriving(spark, requests_path, schemas.API_REQUESTS), model)
+    # Redeliveries get equal answers, which are far smaller to shuffle than their bodies.
+    log = catch_up(first_deliveries(answers, "request_id"), output_dir, ROUTED)
 
     routed = spark.readStream.schema(log.schema).parquet(f"{output_dir}/{ROUTED}")
     is_scored = F.col("route") == SCORED

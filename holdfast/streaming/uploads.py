@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from holdfast import schemas
 from holdfast.functions.values import number, percent, present
-from holdfast.operators.drift import grade_means
+from holdfast.operators.drift import feature_means, grade_means
 from holdfast.operators.reshape import summarize
+from holdfast.sources.files import fingerprint
+from holdfast.sources.stages import Stages
 from holdfast.sources.tables import read_table, write_table
 from holdfast.streaming.files import arriving, catch_up
 from holdfast.streaming.subtotals import first_deliveries, partial_sums
@@ -28,6 +30,13 @@ def _monthly_subtotals(rows: DataFrame, amounts: Mapping[str, Column]) -> DataFr
     return partial_sums(rows.withColumns(amounts).select("batch_month", *amounts), ["batch_month"])
 
 
+def _baseline_means(spark: SparkSession, baseline_path: str, output_dir: str) -> DataFrame:
+    """The baseline's feature means, which are computed again only when its files have changed."""
+    baseline = read_table(spark, baseline_path, schemas.EMPLOYEE_MASTER)
+    stages = Stages(spark, f"{output_dir}/stages/{fingerprint(spark, baseline_path)}")
+    return stages.result("baseline_means", lambda: feature_means(baseline, KEY_DRIFT_FEATURES, "reference_mean"))
+
+
 def update_monthly_drift(spark: SparkSession, batches_path: str, baseline_path: str, output_dir: str) -> DataFrame:
     """Take in new upload rows and refresh the table of each month's drift in the key features."""
     amounts, figures = {}, {}
@@ -38,8 +47,8 @@ def update_monthly_drift(spark: SparkSession, batches_path: str, baseline_path:
     new_subtotals = _monthly_subtotals(_new_rows(spark, batches_path, KEY_DRIFT_FEATURES), amounts)
     subtotals = catch_up(new_subtotals, output_dir, "drift_subtotals.parquet")
 
-    baseline = read_table(spark, baseline_path, schemas.EMPLOYEE_MASTER)
-    drift = grade_means(summarize(subtotals, figures, ["batch_month"], "feature"), baseline, KEY_DRIFT_FEATURES)
+    batch_means = summarize(subtotals, figures, ["batch_month"], "feature")
+    drift = grade_means(batch_means, _baseline_means(spark, baseline_path, output_dir))
     columns = ["batch_month", "feature", "n_values", "reference_mean", "batch_mean", "relative_drift", "status"]
     return write_table(drift.select(columns), f"{output_dir}/{DRIFT_TABLE}")
 

@@ -1,5 +1,7 @@
 """Checking and scoring JSON requests. Everything is row by row, so it works on streams too."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,16 +21,21 @@ _PLAIN_DECIMAL = r"\A[+-]?\d+(\.\d+)?\z"
 _UNTYPED_RECORD = schemas.struct(**dict.fromkeys(schemas.FEATURES.names, T.VariantType()), _seal=schemas.BIGINT)
 
 
-def _typed(value: Column, data_type: T.DataType) -> Column:
-    """A JSON value as text or as a double; null if it is not of the kind that the feature needs."""
+def _read(value: Column, data_type: T.DataType) -> Column:
+    """A JSON string as text, or a JSON number or quoted decimal as a double; null for other values."""
     json_type, text = F.schema_of_variant(value), value.try_cast("string")
     if data_type == schemas.STRING:
         return F.when(json_type == "STRING", text)
-    is_number = text.rlike(_PLAIN_DECIMAL) | (json_type == "DOUBLE")
-    amount = text.try_cast("double")
-    # The remainder of an infinite amount is NaN, which fails both tests.
-    fits = amount % 1 == 0 if data_type == schemas.INT else F.abs(amount % 1) < 1
-    return F.when(is_number & fits, amount)
+    quoted_amount = F.regexp_extract(text, _PLAIN_DECIMAL, 0).try_cast("double")
+    return F.when(json_type.isin("STRING", "BOOLEAN"), quoted_amount).otherwise(value.try_cast("double"))
+
+
+def _is_usable(field: T.StructField) -> Column:
+    """Whether a feature was read, and is finite if it is a number and whole if it is an INT."""
+    value = F.col(field.name)
+    if field.dataType == schemas.STRING:
+        return value.isNotNull()
+    return holds(value % 1 == 0 if field.dataType == schemas.INT else F.abs(value) < math.inf)
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -42,8 +49,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     sealed = F.concat(F.lit("["), F.col("body"), F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
     record = F.get("_parsed", 0)
     is_object = holds(record.isNotNull() & (F.get("_parsed", 1)["_seal"] == seal))
-    features = {field.name: _typed(record[field.name], field.dataType) for field in schemas.FEATURES}
-    unusable = names_where({name: F.col(name).isNull() for name in sorted(features)})
+    features = {field.name: _read(record[field.name], field.dataType) for field in schemas.FEATURES}
+    unusable = names_where({name: ~_is_usable(schemas.FEATURES[name]) for name in sorted(features)})
     return (
         requests.withColumn("_parsed", F.from_json(sealed, T.ArrayType(_UNTYPED_RECORD), _STRICT_JSON))
         .withColumns(features | {"_is_object": is_object})

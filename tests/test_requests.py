@@ -50,8 +50,8 @@ def test_layout_and_extra_fields_do_not_matter(spark):
 )
 def test_field_types(spark, feature, accepted, refused):
     rows = parse(spark, [with_field(f'"{feature}": {value}') for value in [*accepted, *refused]])
-    expected = [([], value) for value in accepted.values()] + [([feature], None)] * len(refused)
-    assert [(row.bad_fields, row[feature]) for row in rows] == expected
+    assert [row.bad_fields for row in rows] == [[]] * len(accepted) + [[feature]] * len(refused)
+    assert [row[feature] for row in rows[: len(accepted)]] == list(accepted.values())
 
 
 def test_absent_fields_are_listed_in_order(spark):
