@@ -3,15 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.llm.language_model import fit_language_model, score_texts
 from holdfast.llm.line_quality import MEASURES, judge_quality
 from holdfast.llm.mixing import plan_mixture
 from holdfast.llm.near_duplicates import group_near_duplicates
 from holdfast.llm.packing import pack_documents
 from holdfast.llm.span_dedup import remove_repeated_spans
+from holdfast.llm.toxicity import fit_toxicity, score_toxicity
+from holdfast.llm.url_templates import ALLOW, BLOCK, fitting_rule, judge_urls
 from holdfast.operators.ordering import number_rows
 from holdfast.sources.tables import table_path
 
 WEIGHT_CYCLE = (5, 2, 1)
+URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
+# Words that give a page a weak label as spam. Only a template whose pages mostly have them is blocked.
+SPAM_WORDS = ("adult", "ads", "bets", "betting", "casino", "payday", "pills", "poker", "porn", "spam", "viagra")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -65,3 +71,37 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, by pairs of consecutive words."""
     return group_near_duplicates(read_corpus_table(spark, data_dir), shingle_words=2)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. The labels of a third of the ids are held out, so that scores can be checked."""
+    docs, held_out = read_corpus_table(spark, data_dir), _id_remainder(3) == 1
+    scores = score_toxicity(docs, fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a unigram and a maximum-entropy model of nine tenths of them."""
+    docs, held_out = read_corpus_table(spark, data_dir), _id_remainder(10).eqNullSafe(0)
+    model = fit_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by :data:`URL_RULES`, or else by its path template.
+
+    Templates learn from the verdicts of the rules and, for other pages, from :data:`SPAM_WORDS` in their content.
+    """
+    is_blocked = fitting_rule(F.col("url"), URL_RULES)["verdict"] == BLOCK
+    has_spam = F.col("html").rlike(rf"(?i)\b(?:{'|'.join(SPAM_WORDS)})\b")
+    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), F.coalesce(is_blocked, has_spam), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
