@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all that a folder holds."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to this folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")

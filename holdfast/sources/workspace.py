@@ -7,7 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.sources.files import stored_bytes
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MIN_PARTITION_BYTES = 1 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +47,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return kept.coalesce(1) if is_one_partition(kept) else kept
 
 
+def compact(df: DataFrame, partition_bytes: int = MIN_PARTITION_BYTES) -> DataFrame:
+    """Like :func:`checkpoint`, but read back in partitions of at least about ``partition_bytes``.
+
+    A narrow result of a wide input then does not burden every later step with as many, nearly empty, tasks.
+    """
+    shared_folder(df.sparkSession)
+    kept = df.checkpoint()
+    folder = kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    return kept.coalesce(stored_bytes(df.sparkSession, folder) // partition_bytes + 1)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a wide result once and keep it as Parquet, so later passes read only their columns."""
     path = fresh_folder(df.sparkSession, "table")
