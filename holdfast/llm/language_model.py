@@ -18,7 +18,7 @@ from holdfast.llm.maxent import CONTEXTS, N_OWN_SLOTS, N_SHARED_SLOTS, N_SLOTS,
 from holdfast.llm.tables import Columns, carried, doc_key, join_per_key, map_texts, text_slices, whole_text
 from holdfast.llm.words import as_lists, bounds_of, look_up, row_sums
 from holdfast.operators.parallel import spread
-from holdfast.sources.workspace import checkpoint
+from holdfast.sources.workspace import compact
 
 PSEUDO_COUNT = 0.1
 FAN_IN = 256
@@ -123,7 +123,7 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     text has. Repeated rows count each time. The model does not depend on how the table is partitioned.
     """
     texts = docs.select(doc_key().alias("doc_key"), whole_text().alias("text"))
-    counts = checkpoint(_word_counts(texts))
+    counts = compact(_word_counts(texts))
     slot = N_OWN_SLOTS + F.pmod("word", F.lit(N_SHARED_SLOTS))
     slot_counts, n_tokens, n_words = np.full(N_SLOTS, PSEUDO_COUNT), 0, 0
     for number, tokens, words in counts.groupBy(slot).agg(F.sum("n"), F.count("*")).collect():
@@ -170,7 +170,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     pseudo-count only. A null or empty text is its end mark, repeated rows and ids each get their own
     result, and extra columns are ignored. A model fitted on no rows knows no word but still scores.
     """
-    partial = checkpoint(_partial_scores(docs, model).withColumn("row", F.monotonically_increasing_id()))
+    partial = compact(_partial_scores(docs, model).withColumn("row", F.monotonically_increasing_id()))
     rare = join_per_key(partial.select("row", F.explode("rare").alias("word")), model.rare_counts, ["word"], "left")
     log_count = F.log10(F.coalesce("n", F.lit(0)) + PSEUDO_COUNT)
     rare = rare.groupBy("row").agg(F.sum(log_count).alias("log_rare"), F.count_if(F.isnull("n")).alias("n_unknown"))

@@ -16,7 +16,7 @@ from holdfast.llm.tables import Columns, annotate, carried, join_per_key, let, m
 from holdfast.llm.words import Texts, Words, as_lists, byte_set, combine, covered, expand, hash_bytes, hash_runs
 from holdfast.llm.words import look_up, row_sums
 from holdfast.operators.parallel import spread
-from holdfast.sources.workspace import checkpoint
+from holdfast.sources.workspace import compact
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -136,7 +136,7 @@ def judge_quality(docs: DataFrame, host: str = "source", rules: QualityRules = Q
     """
     key = {"host": F.col(host).cast("string"), "digest": F.unhex(F.md5(whole_text()))}
     texts = spread(docs.select(*named(key), whole_text().alias("text")))
-    profiles = checkpoint(map_texts(texts, _profile, _PROFILE).dropDuplicates(_TEXT_OF_HOST))
+    profiles = compact(map_texts(texts, _profile, _PROFILE).dropDuplicates(_TEXT_OF_HOST))
     lines = profiles.select(*_TEXT_OF_HOST, F.inline("lines"))
     removals = (
         join_per_key(lines, _boilerplate(profiles, rules), ["line", "host"], "left_semi")

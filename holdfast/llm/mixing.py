@@ -13,7 +13,7 @@ from holdfast.functions.draws import DEFAULT_SEED, Draws
 from holdfast.llm.tables import WORD_PATTERN, annotate, doc_key, join_per_key, let, unused_name, whole_text
 from holdfast.operators.ordering import running_totals
 from holdfast.operators.parallel import spread
-from holdfast.sources.workspace import checkpoint
+from holdfast.sources.workspace import compact
 
 MAX_COPIES = 3
 FAN_IN = 64
@@ -75,7 +75,7 @@ def pivotal_winners(chances: DataFrame, seed: int = DEFAULT_SEED, fan_in: int =
     undecided = chances.where(F.col("chance") > 0).select("source", group.alias("group"), held.alias("held"))
     winners = chances.select("source", "doc_key").limit(0)
     while True:
-        played = checkpoint(_play_groups(undecided, seed))
+        played = compact(_play_groups(undecided, seed))
         winners = winners.union(played.select("source", F.explode("winners")))
         if not played.agg(F.max("group")).first()[0]:
             nearer_to_full = played.where(2 * F.col("held.mass") >= F.col("held.size"))
@@ -105,15 +105,15 @@ def plan_mixture(
         raise ValueError("A group of the tree needs room for at least two documents")
     size = F.regexp_count(whole_text(), F.lit(WORD_PATTERN))
     texts = spread(docs.select("source", "doc_id", "text"))
-    sized = checkpoint(texts.groupBy("source", "doc_id").agg(F.sum(size).alias("size")))
+    sized = compact(texts.groupBy("source", "doc_id").agg(F.sum(size).alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_documents"))
     sources = join_per_key(sources, weights.groupBy("source").agg(F.sum("weight").alias("weight")), ["source"], "left")
-    sources = checkpoint(sources.withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0))))
+    sources = compact(sources.withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0))))
     budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
 
     expected = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     chances = join_per_key(sized, source_targets(sources, budget, max_copies), ["source"])
-    chances = checkpoint(chances.withColumns({"doc_key": doc_key(), "chance": expected - F.floor(expected)}))
+    chances = compact(chances.withColumns({"doc_key": doc_key(), "chance": expected - F.floor(expected)}))
     extras = pivotal_winners(chances, seed, fan_in).withColumn("extra", F.lit(1))
     copies = (F.floor(expected) + F.coalesce("extra", F.lit(0))).cast("int")
     decided = join_per_key(chances, extras, ["doc_key", "source"], "left")

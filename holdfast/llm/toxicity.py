@@ -14,7 +14,7 @@ from holdfast.llm.tables import Columns, carried, map_texts, whole_text
 from holdfast.llm.words import row_sums
 from holdfast.operators.lookup import attach
 from holdfast.operators.parallel import spread
-from holdfast.sources.workspace import checkpoint
+from holdfast.sources.workspace import compact
 
 THRESHOLD = 0.7
 # Log-odds per unit of each of the features; they hold without labels, and are the prior with them.
@@ -84,7 +84,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_terms: int = MAX_TERMS)
     labels = labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
     labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     labelled = attach(docs.select("doc_id", whole_text().alias("text")), labels, ["doc_id"]).dropna(subset="toxic")
-    labelled = spread(checkpoint(labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))))
+    labelled = spread(compact(labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))))
     if labelled.select("toxic").distinct().count() < 2:
         return ToxicityModel(Lexicon())
     lexicon = learn_lexicon(labelled, max_terms)

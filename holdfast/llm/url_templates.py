@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.tables import annotate, ascii_lower, join_per_key, let, named
-from holdfast.sources.workspace import checkpoint
+from holdfast.sources.workspace import compact
 
 ALLOW, BLOCK = "allow", "block"
 # What stands in a template for a rare segment, for merged siblings, and for everything beyond the last level.
@@ -94,7 +94,7 @@ def _branch_names(paths: DataFrame, rules: TemplateRules) -> DataFrame:
     """For each ``segment`` below a ``template``, the ``name`` of the branch that it ends up in."""
     parent = ["host", "template"]
     branch = F.when(F.col("n_urls") < rules.min_urls, RARE).otherwise(F.col("segment"))
-    segments = checkpoint(_totals(paths, *parent, "segment").withColumn("branch", branch))
+    segments = compact(_totals(paths, *parent, "segment").withColumn("branch", branch))
     parents = segments.groupBy(*parent).agg(
         F.sum("n_labelled").alias("parent_labelled"), F.sum("n_bad").alias("parent_bad")
     )
@@ -106,7 +106,7 @@ def _branch_names(paths: DataFrame, rules: TemplateRules) -> DataFrame:
 
 def _templates(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     """Give each counted ``shape`` of a ``host`` its ``template`` and that template's ``purity``."""
-    growing = checkpoint(shapes.withColumn("template", F.lit("")))
+    growing = compact(shapes.withColumn("template", F.lit("")))
     grown = growing.limit(0)
     for level in range(rules.levels + 1):
         segment = F.nullif(F.get(F.split("shape", "/"), level), F.lit(""))
@@ -115,7 +115,7 @@ def _templates(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
             break
         grown = grown.unionByName(growing.where(segment.isNull()))
         deeper = join_per_key(deeper, _branch_names(deeper, rules), ["host", "template", "segment"])
-        growing = checkpoint(deeper.withColumn("template", F.concat_ws("/", "template", "name")).drop("segment", "name"))
+        growing = compact(deeper.withColumn("template", F.concat_ws("/", "template", "name")).drop("segment", "name"))
     grown = grown.unionByName(growing)
     purity = F.try_divide(F.col("n_bad") + rules.smoothing * rules.prior, F.col("n_labelled") + rules.smoothing)
     judged = _totals(grown, "host", "template").select("host", "template", purity.alias("purity"))
