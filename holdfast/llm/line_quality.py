@@ -13,8 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.tables import Columns, annotate, carried, join_per_key, let, map_texts, named, whole_text
-from holdfast.llm.words import Texts, Words, as_lists, byte_set, combine, covered, expand, hash_bytes, hash_runs
-from holdfast.llm.words import look_up, row_sums
+from holdfast.llm.words import (
+    Texts,
+    Words,
+    as_lists,
+    byte_set,
+    combine,
+    covered,
+    expand,
+    hash_bytes,
+    hash_runs,
+    look_up,
+    row_sums,
+)
 from holdfast.operators.parallel import spread
 from holdfast.sources.workspace import compact
 

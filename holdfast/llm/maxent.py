@@ -102,6 +102,7 @@ class MaxEnt(NamedTuple):
                 np.add.at(uses, rows, 1.0)
                 after = uses[rows]
                 # However often a batch repeats a row, the row moves by at most the mean of its gradients.
-                rates = np.minimum(LEARNING_RATE / np.sqrt(HEAD_START + earlier_uses[rows] + after), 1 / (after - before))
+                rates = LEARNING_RATE / np.sqrt(HEAD_START + earlier_uses[rows] + after)
+                rates = np.minimum(rates, 1 / (after - before))
                 steps = slopes * -rates.astype(np.float32)[:, None]
                 np.add.at(pairs, (rows[:, None] * len(columns) + columns).ravel(), steps.view(np.complex64).ravel())

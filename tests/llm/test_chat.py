@@ -39,7 +39,8 @@ def test_the_machine_accepts_exactly_the_well_ordered_conversations(spark, turns
     orders = ["".join(order) for length in range(1, 6) for order in product(ROLES, repeat=length)]
     rows = [(n, turn, ROLES[letter], "") for n, order in enumerate(orders) for turn, letter in enumerate(order)]
     parts = format_conversations(turns_of(spark, rows), turns_per_part=turns_per_part).collect()
-    assert {orders[part.conv_id] for part in parts if part.valid} == {o for o in orders if re.fullmatch("s?ua((u|t+)a)*", o)}
+    well_ordered = {order for order in orders if re.fullmatch("s?ua((u|t+)a)*", order)}
+    assert {orders[part.conv_id] for part in parts if part.valid} == well_ordered
     n_flagged = sum(not segment.in_order for part in parts for segment in part.segments)
     assert n_flagged == 3 * sum({part.conv_id: part.n_violations for part in parts}.values())
 

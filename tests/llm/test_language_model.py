@@ -57,7 +57,8 @@ def test_the_chances_of_all_next_slots_add_up_to_one(model):
     tokens = np.column_stack([context, one_per_slot]).ravel()
     logs = model.maxent.log10_chance_per_count(tokens, np.arange(0, len(tokens) + 1, 3))[2::3]
     assert 10**logs @ model.maxent.slot_counts == pytest.approx(1, abs=1e-5)
-    assert model.maxent.slot_counts.sum() == pytest.approx(model.n_tokens + 0.1 * (model.n_words + maxent.N_SHARED_SLOTS))
+    n_pseudo_counts = model.n_words + maxent.N_SHARED_SLOTS
+    assert model.maxent.slot_counts.sum() == pytest.approx(model.n_tokens + 0.1 * n_pseudo_counts)
 
 
 def test_training_ignores_the_layout_and_the_depth_of_the_averaging_tree(corpus, model, monkeypatch):

@@ -40,7 +40,7 @@ def test_lines_above_the_limit_go_per_host_and_depleted_documents_are_rejected(s
     rows = [(n, f"{MENU}\n{prose(n, 40)}\n\n{'PAGE ' if n % 2 else 'Page'} {n}1 of 99", None) for n in range(6)]
     rows += [(6, f"{MENU}\n{prose(6, 12)}", None), *[(n, f"{MENU}\n{prose(n, 40)}", "other") for n in range(10, 15)]]
     judged = by_id(judge_quality(documents(spark, rows)))
-    assert [(judged[n].clean_text, judged[n].removed_words) for n in range(6)] == [(prose(n, 40) + "\n", 34) for n in range(6)]
+    assert all((judged[n].clean_text, judged[n].removed_words) == (prose(n, 40) + "\n", 34) for n in range(6))
     assert {n for n, row in judged.items() if not row.kept} == {6} and judged[6].depleted
     assert all(judged[n].clean_text == judged[n].text for n in range(10, 15))
 

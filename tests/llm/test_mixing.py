@@ -52,13 +52,15 @@ def test_a_deep_tree_meets_the_target_and_keeps_every_chance(spark):
 
 
 def test_odd_rows_are_mixed_with_all_their_columns(spark):
-    rows = [*[(n, text, None) for n, text in enumerate(ODD_TEXTS)], *[(None, "a b", "twice")] * 2, (9, "w " * 99, "out")]
+    rows = [(n, text, None) for n, text in enumerate(ODD_TEXTS)]
+    rows += [(None, "a b", "twice"), (None, "a b", "twice"), (9, "w " * 99, "out")]
     docs = with_clashes(documents(spark, rows), "copies", "weight", "target")
     plan = plan_mixture(docs, weights_of(spark, {None: 1.0, "twice": 1.0, "absent": 9.0}))
     assert plan.where("doc_id is null").select("size", "copies").collect() == [(4, 3)]
     mixed = apply_mixture(docs, plan)
     assert mixed.columns == docs.columns and not runs_python(mixed)
-    assert Counter(mixed.collect()) == Counter(3 * [r for r in docs.collect() if words_of(r.text) and r.source != "out"])
+    wanted = [row for row in docs.collect() if words_of(row.text) and row.source != "out"]
+    assert Counter(mixed.collect()) == Counter(3 * wanted)
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):
@@ -70,7 +72,8 @@ def test_the_query_comes_within_half_a_document_of_every_target(spark, medium_di
     docs = stored(medium_dir, "documents", "doc_id")
     sizes = docs.text.map(words_of).map(len)
     source_sizes = sizes.groupby(docs.source).sum().to_dict()
-    targets = reshared_targets(source_sizes, {source: (5, 2, 1)[n % 3] for n, source in enumerate(sorted(source_sizes))})
+    weights = {source: (5, 2, 1)[n % 3] for n, source in enumerate(sorted(source_sizes))}
+    targets = reshared_targets(source_sizes, weights)
     mix = frame(queries.source_mixture(spark, medium_dir), "doc_id")
     assert mix["size"].equals(sizes) and (mix.taken <= 3 * sizes).all()
     for source, own in mix.groupby("source"):

@@ -49,7 +49,7 @@ def test_only_the_first_occurrence_of_a_passage_stays(spark):
 
 def test_repeats_within_a_text_and_long_sentences_go_but_short_chance_repeats_stay(spark):
     run_on = prose("run-on", 30, sentence_words=30)
-    texts = [f"{PASSAGE} Between. {PASSAGE}", "Yes. No. Maybe. So.", "Yes. No. Maybe. So.", run_on, f"New. {run_on} End."]
+    texts = [f"{PASSAGE} Between. {PASSAGE}", *["Yes. No. Maybe. So."] * 2, run_on, f"New. {run_on} End."]
     cleaned = by_id(remove_repeated_spans(documents(spark, enumerate(texts))))
     assert [cleaned[n].text for n in range(5)] == [f"{PASSAGE} Between. ", *texts[1:4], "New. End."]
 

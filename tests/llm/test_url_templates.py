@@ -62,7 +62,8 @@ def test_templates_generalise_merge_alike_branches_and_reject_pure_ones(spark):
 def test_ids_and_deep_paths_share_a_template_and_a_rule_overrides_it(spark):
     ids = ["0123456789abcdef01", "123e4567-e89b-12d3-a456-426614174000", "FFFFFFFFFFFFFFFF"]
     rows = [(f"http://a.test//{key}/{tail}", True) for key in ids for tail in ("x", "y/z")]
-    judged = by_id(judge_urls(pages_of(spark, rows), F.col("is_bad"), {"test//F": "allow"}, TemplateRules(levels=1)), "url")
+    one_level = TemplateRules(levels=1)
+    judged = by_id(judge_urls(pages_of(spark, rows), F.col("is_bad"), {"test//F": "allow"}, one_level), "url")
     assert [(judged[url].template, judged[url].verdict) for url, _ in rows] == [("/{id}/**", "block")] * 4 + [
         ("/{id}/**", "allow")
     ] * 2

@@ -33,8 +33,10 @@ def test_fingerprints_are_the_rightmost_minima_of_a_rolling_hash(spark, k, windo
 
 
 def test_a_long_enough_match_is_always_found_and_located(spark):
-    rows = [(2 * n + shift, f"{prose(f'{n}/{shift}', 20 + 7 * shift)} {prose(n, 11)} {prose(-n - 999 * shift - 1, 9)}")
-            for n in range(100) for shift in (0, 1)]
+    def text(n: int, shift: int) -> str:
+        return " ".join([prose(f"before {n} {shift}", 20 + 7 * shift), prose(n, 11), prose(f"after {n} {shift}", 9)])
+
+    rows = [(2 * n + shift, text(n, shift)) for n in range(100) for shift in (0, 1)]
     found = {n: dict(row.fingerprints) for n, row in by_id(with_fingerprints(documents(spark, rows))).items()}
     for first, second in ((found[2 * n], found[2 * n + 1]) for n in range(100)):
         assert {second[shared] - first[shared] for shared in first.keys() & second.keys()} == {7}
@@ -52,7 +54,8 @@ def test_odd_rows_get_fingerprints_without_python_or_a_shuffle(spark):
 
 def test_likeness_falls_with_the_edited_share(spark):
     text = prose(1, 2000)
-    pairs = [(text, text.replace(".", " ;")), (text, f"{prose(1, 1000)} {prose(2, 1000)}"), (text, prose(2, 9)), (None, "")]
+    others = [text.replace(".", " ;"), f"{prose(1, 1000)} {prose(2, 1000)}", prose(2, 9)]
+    pairs = small_table(spark, [*[(text, other) for other in others], (None, "")], "a string, b string")
     first, second = (Winnowing().fingerprints(F.col(name)) for name in "ab")
-    rows = small_table(spark, pairs, "a string, b string").select(likeness(first, second), as_text(first) == as_text(second))
+    rows = pairs.select(likeness(first, second), as_text(first) == as_text(second))
     assert rows.collect() == [(1, True), (pytest.approx(1 / 3, abs=0.03), False), (0, False), (1, True)]

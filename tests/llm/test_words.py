@@ -28,5 +28,6 @@ def test_windows_stay_inside_their_text_and_respect_order():
 
 def test_slices_keep_every_row_whole():
     batch = pa.RecordBatch.from_pydict({"text": ["aaaa", None, "bbbb", "c" * 50, "", "d"]})
-    assert [rows["text"].to_pylist() for rows in text_slices(batch, 8)] == [["aaaa", None, "bbbb"], ["c" * 50], ["", "d"]]
+    slices = [rows["text"].to_pylist() for rows in text_slices(batch, 8)]
+    assert slices == [["aaaa", None, "bbbb"], ["c" * 50], ["", "d"]]
     assert not list(text_slices(batch[:0]))
