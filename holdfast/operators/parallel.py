@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -28,7 +29,7 @@ def background(spark: SparkSession) -> Iterator[Callable[[Step], Future]]:
     """
     pool = ThreadPoolExecutor(MAX_CONCURRENT_STEPS)
     try:
-        yield lambda step: pool.submit(inheritable_thread_target(spark)(step))
+        yield lambda step: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
     finally:
         pool.shutdown(cancel_futures=True)
 

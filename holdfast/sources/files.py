@@ -1,9 +1,17 @@
-"""Questions about files on any file system that Spark can reach."""
+"""Looking at and publishing files on any file system that Spark can reach."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Beside each output, the folder for its earlier versions. Spark's readers pass over names with a leading underscore.
+REPLACED = "_replaced"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -27,8 +35,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Stop before a mistyped output path wipes anything that is not the output of an earlier write."""
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    """Stop before a mistyped output path displaces anything that is not the output of an earlier write."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location) and not is_complete(spark, path):
         for entry in file_system.listStatus(location):
@@ -37,6 +45,42 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
                 raise FileExistsError(f"{path} holds {name}, which is no earlier output; choose another path.")
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def retire(spark: SparkSession, path: str) -> None:
+    """Take an output, if there is one, out of use. It is kept under :data:`REPLACED`, never deleted."""
+    if exists(spark, path):
+        parent, slash, name = path.rstrip("/").rpartition("/")
+        version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        _move(spark, path, f"{parent}{slash}{REPLACED}/{version}/{name}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Provide a folder beside ``path`` to write to, which takes its place only if the block ends well."""
+    _require_replaceable(spark, path)
+    parent, slash, _ = path.rstrip("/").rpartition("/")
+    draft = f"{parent}{slash}_draft-{uuid.uuid4().hex}"
+    try:
+        yield draft
+    except BaseException:
+        remove_own(spark, draft)
+        raise
+    retire(spark, path)
+    _move(spark, draft, path)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run made under a unique name."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def _listing(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return reader.load(path).select("path", "length", "modificationTime")

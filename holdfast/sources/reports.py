@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 from holdfast.operators.reshape import stack
 from holdfast.operators.validation import verdicts
 from holdfast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, struct
-from holdfast.sources.files import exists
-from holdfast.sources.tables import read_csv, replacing, small_table, write_csv
+from holdfast.sources.files import exists, replacing
+from holdfast.sources.tables import read_csv, small_table, write_csv
 from holdfast.sources.workspace import checkpoint
 
 
@@ -63,6 +63,9 @@ COMPARISON = Report(
     ),
     ("model_name",),
 )
+MODEL_QUALITY = Report(
+    "model_quality.csv", struct(model_name=STRING, n_rows=BIGINT, accuracy=DOUBLE, roc_auc=DOUBLE), ("model_name",)
+)
 EXPLANATIONS = Report(
     "case_studies.csv",
     struct(
@@ -95,7 +98,8 @@ def publish(rows: DataFrame, report: Report, folder: str) -> DataFrame:
     """
     rows, path = checkpoint(rows), f"{folder}/{report.file_name}"
     if report is VALIDATION:
-        replacing(verdicts(rows), path).json(path, ignoreNullFields=False)
+        with replacing(rows.sparkSession, path) as draft:
+            verdicts(rows).write.json(draft, ignoreNullFields=False)
     else:
         write_csv(rows.select(*report.schema.names).orderBy(*report.order), path)
     return rows

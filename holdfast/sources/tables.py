@@ -4,14 +4,15 @@ import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from holdfast import schemas
 from holdfast.functions.values import without_nan
-from holdfast.sources.files import require_replaceable
+from holdfast.sources.files import replacing
 
 # RFC 4180 quoting without trimming: padding, quotes, backslashes and line breaks all survive.
 CSV_DIALECT = {
@@ -36,7 +37,25 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV if the file, folder or pattern ends in ``.csv``, and Parquet otherwise."""
-    return read_csv(spark, path, schema) if _is_csv(path) else spark.read.schema(schema).parquet(path)
+    return read_csv(spark, path, schema) if _is_csv(path) else read_parquet(spark, path, schema)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read Parquet files, stopping at a missing column, which Spark would silently fill with nulls."""
+    require_columns(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def require_columns(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Stop if a Parquet table lacks a declared column. A folder that has no files yet passes."""
+    try:
+        stored = {name.lower() for name in spark.read.parquet(path).columns}
+    except AnalysisException as problem:
+        if problem.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    if absent := [name for name in schema.names if name.lower() not in stored]:
+        raise ValueError(f"{path} lacks the columns {absent}")
 
 
 def read_available(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -87,15 +106,10 @@ def _is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
 
 
-def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier output at ``path``, and nothing else."""
-    require_replaceable(df.sparkSession, path)
-    return df.write.mode("overwrite")
-
-
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write Parquet, replacing earlier output, and return the stored table."""
-    replacing(df, path).parquet(path)
+    """Write Parquet and return the stored table. Earlier output is replaced only once the write has succeeded."""
+    with replacing(df.sparkSession, path) as draft:
+        df.write.parquet(draft)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -106,7 +120,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         return F.to_json(field.name) if isinstance(field.dataType, T.ArrayType) else without_nan(field)
 
     rows = df.select([cell(field).alias(field.name) for field in df.schema])
-    replacing(rows, path).options(**CSV_DIALECT).csv(path)
+    with replacing(df.sparkSession, path) as draft:
+        rows.write.options(**CSV_DIALECT).csv(draft)
 
 
 def replace_partitions(df: DataFrame, path: str, column: str, file_format: str = "parquet") -> None:
@@ -117,7 +132,8 @@ def replace_partitions(df: DataFrame, path: str, column: str, file_format: str =
 
 def write_text(df: DataFrame, order: str, text: Column, path: str) -> None:
     """Write a short document, one block of text per row, as a folder with one text file."""
-    replacing(df.repartition(1).sortWithinPartitions(order).select(text), path).text(path)
+    with replacing(df.sparkSession, path) as draft:
+        df.repartition(1).sortWithinPartitions(order).select(text).write.text(draft)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | T.StructType) -> DataFrame:

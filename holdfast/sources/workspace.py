@@ -4,14 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.sources.files import stored_bytes
+from holdfast.sources.files import remove_own, stored_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MIN_PARTITION_BYTES = 1 << 20
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -21,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="holdfast-")
     if context.getCheckpointDir() is None:
@@ -31,7 +34,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path below the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/holdfast/{purpose}-{uuid.uuid4().hex}"
+    parent = _scratch.get() or f"{shared_folder(spark).rstrip('/')}/holdfast"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Gather the intermediate tables of a block in one new folder, and delete that when the block ends.
+
+    What a job publishes stays. A DataFrame that it returns may read those tables, so use it inside the block.
+    """
+    folder = fresh_folder(spark, "scratch")
+    earlier = _scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scratch.reset(earlier)
+        remove_own(spark, folder)
 
 
 def is_one_partition(kept: DataFrame) -> bool:

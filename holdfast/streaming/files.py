@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from holdfast.sources.tables import require_columns
+
 MAX_FILES_PER_BATCH = 10_000
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -19,6 +21,7 @@ _STATE_SETTINGS = {
 
 def arriving(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A stream over the Parquet files in a folder, or over a single file."""
+    require_columns(spark, path, schema)
     # The file source insists on a folder unless the path is a pattern; "{name}" is one for itself.
     parent, separator, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)

@@ -3,11 +3,22 @@ from types import SimpleNamespace
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast import schemas
+from holdfast.operators.parallel import concurrently
 from holdfast.plans.integration import combine_sources, ingest_raw_file
-from holdfast.sources import reports, workspace
-from holdfast.sources.tables import collect_bounded, read_csv, small_table, table_path, write_csv
+from holdfast.sources import files, reports, workspace
+from holdfast.sources.tables import (
+    collect_bounded,
+    read_csv,
+    read_table,
+    small_table,
+    table_path,
+    write_csv,
+    write_table,
+)
+from holdfast.streaming.files import arriving
 from tests.support import column, csv_in, stored
 
 # Deliberately troublesome text, made up for the test.
@@ -74,6 +85,31 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_failed_write_keeps_the_earlier_output_and_a_good_one_sets_it_aside(spark, tmp_path):
+    path = str(tmp_path / "table")
+    write_table(spark.range(3), path)
+    with pytest.raises(Exception, match="broken"):
+        write_table(spark.range(3).select(F.raise_error(F.lit("broken")).cast("long").alias("id")), path)
+    assert [entry.name for entry in tmp_path.iterdir()] == ["table"]
+    assert column(write_table(spark.read.parquet(path).where("id > 0"), path), "id", "id") == [1, 2]
+    assert [len(pd.read_parquet(earlier)) for earlier in tmp_path.glob(f"{files.REPLACED}/*/table")] == [3]
+
+
+def test_an_absent_parquet_column_is_a_named_error(spark, tmp_path):
+    write_table(spark.range(3).toDF("record_id"), str(tmp_path))
+    for read in (read_table, arriving):
+        with pytest.raises(ValueError, match=r"lacks the columns \['age'\]"):
+            read(spark, str(tmp_path), schemas.struct(record_id=schemas.BIGINT, age=schemas.INT))
+
+
+def test_scratch_tables_of_all_threads_go_when_their_block_ends(spark):
+    earlier = workspace.materialize(spark.range(3))
+    with workspace.scratch_space(spark):
+        (kept,) = concurrently(spark, [lambda: workspace.materialize(spark.range(3))])
+        assert files.exists(spark, kept.inputFiles()[0])
+    assert not files.exists(spark, kept.inputFiles()[0]) and earlier.count() == 3
+
+
 def test_an_oversized_model_table_is_refused_not_cut(spark):
     with pytest.raises(ValueError, match="more than 3 rows"):
         collect_bounded(spark.range(4), 3, "The table")
