@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from holdfast.functions.values import first_match, number
 from holdfast.operators.quantiles import quantiles_of_counts
 from holdfast.operators.reshape import summarize, value_counts
+from holdfast.sources.workspace import checkpoint
 
 # A status holds below its limit of relative drift. Anything else, unknown drift too, is an alert.
-STATUS_LIMITS = {"Stable": 0.10, "Moderate Drift": 0.20}
-ALERT = "High Drift Alert"
+STABLE, MODERATE, ALERT = STATUSES = ("Stable", "Moderate Drift", "High Drift Alert")
+STATUS_LIMITS = {STABLE: 0.10, MODERATE: 0.20}
 FIVE_NUMBERS = {"min": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max": 1.0}
 
 
@@ -50,7 +51,7 @@ def five_number_comparison(
     def summary(df: DataFrame, by: Sequence[str], side: str) -> DataFrame:
         counts = value_counts(df, values, by).withColumnRenamed("column_name", "feature")
         points = {f"{side}_{name}": point for name, point in FIVE_NUMBERS.items()}
-        return quantiles_of_counts(counts, [*by, "feature"], points)
+        return quantiles_of_counts(checkpoint(counts), [*by, "feature"], points)
 
     one_per_feature = F.broadcast(summary(baseline, [], "reference"))
     figures = [f"{side}_{name}" for side in ("reference", "batch") for name in FIVE_NUMBERS]

@@ -1,16 +1,23 @@
 """Exact medians, quartiles and modes.
 
 Spark's own ``percentile`` and ``mode`` gather all of a group's different values in one task. These
-work from value counts that stay spread over the cluster.
+work from value counts that stay spread over the cluster. Small histograms show which buckets of values
+hold the wanted ranks, and only those are sorted.
 """
 
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.values import any_of
+from holdfast.operators.lookup import attach
 from holdfast.operators.ordering import running_totals
+from holdfast.sources.workspace import checkpoint, compact, is_one_partition
+
+# Per pass, the number of buckets for each unit of a value's logarithm.
+_RESOLUTIONS = (1 << 6, 1 << 18)
 
 
 def _value_at(rank: Column) -> Column:
@@ -24,6 +31,19 @@ def _quantile(point: float) -> Column:
     return F.when(low == high, low).otherwise(low + (high - low) * F.max(position - F.floor(position)))
 
 
+def _narrowed(counts: DataFrame, group: Sequence[str], points: Sequence[float], resolution: int) -> DataFrame:
+    """Counts with the same quantiles, in which every bucket without a wanted rank has shrunk to one row."""
+    counts = counts.withColumn("_bucket", F.floor(F.signum("value") * F.log1p(F.abs("value")) * resolution))
+    buckets = counts.groupBy(*group, "_bucket").agg(F.min("value").alias("value"), F.sum("n").alias("n"))
+    whole = Window.partitionBy(*group)
+    end, last = F.sum("n").over(whole.orderBy("_bucket")), F.sum("n").over(whole) - 1
+    is_wanted = any_of((last * float(point)).between(end - F.col("n") - 1, end) for point in points)
+    buckets = checkpoint(buckets.withColumn("_is_wanted", is_wanted))
+    wanted = buckets.where("_is_wanted").select(*group, "_bucket", "_is_wanted")
+    inside = attach(counts, wanted, [*group, "_bucket"]).where("_is_wanted")
+    return inside.unionByName(buckets.where(~F.col("_is_wanted"))).drop("_bucket", "_is_wanted")
+
+
 def quantiles_of_counts(
     counts: DataFrame, group: Sequence[str], points: Mapping[str, float], size: str | None = None
 ) -> DataFrame:
@@ -31,10 +51,14 @@ def quantiles_of_counts(
 
     The quantile ``p`` is interpolated linearly at position ``p * (n - 1)`` of the sorted values.
     Nulls are skipped, and a group with nothing else has null quantiles. ``size`` names a further
-    column for the number of values.
+    column for the number of values. ``counts`` is read several times, so pass a stored result.
     """
     n_known = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)
-    ranked = running_totals(counts.select(*group, "value", n_known.alias("n")), group, ["value"], ["n"])
+    counts = counts.select(*group, "value", n_known.alias("n"))
+    for resolution in _RESOLUTIONS:
+        if not is_one_partition(counts):
+            counts = compact(_narrowed(counts, group, list(points.values()), resolution))
+    ranked = running_totals(counts, group, ["value"], ["n"])
     figures = [_quantile(point).alias(name) for name, point in points.items()]
     if size:
         figures.append(F.sum("n").alias(size))
@@ -44,7 +68,7 @@ def quantiles_of_counts(
 def medians(df: DataFrame, group: Sequence[str], value: Column, name: str) -> DataFrame:
     """The median of an expression for each group."""
     counts = df.groupBy(*group, value.alias("value")).agg(F.count("*").alias("n"))
-    return quantiles_of_counts(counts, group, {name: 0.5})
+    return quantiles_of_counts(checkpoint(counts), group, {name: 0.5})
 
 
 def median(df: DataFrame, value: Column) -> float | None:

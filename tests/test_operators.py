@@ -10,6 +10,7 @@ from holdfast.operators.parallel import concurrently
 from holdfast.operators.reshape import stack, value_counts
 from holdfast.operators.sampling import Lottery, with_folds, with_split
 from holdfast.sources.tables import small_table
+from holdfast.sources.workspace import checkpoint
 from tests.support import column, frame
 
 pytestmark = pytest.mark.usefixtures("many_partitions", "many_batches")
@@ -42,6 +43,16 @@ def test_top_rows_are_cut_before_the_shuffle(spark, capsys):
     assert column(top, "id", "id") == [0, 1, 2, 3]
 
 
+def test_quantiles_of_many_values_are_exact_however_they_are_spread(spark):
+    chance, points = np.random.default_rng(5), {"low": 0.0, "q1": 0.25, "median": 0.5, "high": 1.0}
+    evenly = chance.random(60_000)
+    values = {"wide": chance.standard_cauchy(60_000), "tight": 1e9 + evenly, "tiny": evenly / 1e9}
+    data = pd.DataFrame(values | {"halves": np.repeat([-5.0, 7.0], 30_000)})
+    counts = spark.createDataFrame(data.melt().value_counts().reset_index(name="n")).repartition(3)
+    result = frame(quantiles.quantiles_of_counts(checkpoint(counts), ["variable"], points), "variable")
+    np.testing.assert_allclose(result, data.quantile(list(points.values())).T.sort_index(), rtol=1e-15)
+
+
 def test_quantiles_match_numpy(spark):
     chance = np.random.default_rng(1)
     data = pd.DataFrame({"spread": chance.lognormal(0, 5, 1000), "tied": chance.integers(0, 3, 1000) * 1.0})
