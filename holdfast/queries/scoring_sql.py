@@ -192,10 +192,9 @@ PAY_REVIEW_LIST = f"""
     SELECT employee_number, job_role, job_level, tenure_bucket, income_per_experience_year,
            quantile_cont(income_per_experience_year, 0.25) OVER peers AS peer_q1,
            median(income_per_experience_year) OVER peers AS peer_median, count(*) OVER peers AS n_peers,
-           1 - income_per_experience_year / nullif(peer_median, 0) AS shortfall
+           1 - income_per_experience_year / nullif(peer_median, 0) AS shortfall, n_peers < 20 AS low_confidence
     FROM (SELECT *, {ENGINEERED} FROM {MASTER} WHERE attrition IS DISTINCT FROM 'Yes')
-    WHERE job_role IS NOT NULL AND job_level IS NOT NULL AND tenure_bucket IS NOT NULL
-          AND income_per_experience_year IS NOT NULL
+    WHERE income_per_experience_year IS NOT NULL
     WINDOW peers AS (PARTITION BY job_role, job_level, tenure_bucket)
-    QUALIFY n_peers >= 20 AND income_per_experience_year < peer_q1
+    QUALIFY income_per_experience_year < peer_q1
 """

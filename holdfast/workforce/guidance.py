@@ -11,6 +11,7 @@ from holdfast.models.storage import Model
 from holdfast.operators.fairness import MIN_GROUP_SIZE
 from holdfast.operators.lookup import attach
 from holdfast.operators.quantiles import quantiles_of_counts
+from holdfast.sources.workspace import checkpoint
 from holdfast.workforce.features import is_new_hire, scoring_records, with_engineered_features
 
 OVERTIME = "Overtime Fatigue"
@@ -56,13 +57,15 @@ def with_guidance(employees: DataFrame, model: Model, keep: Sequence[str]) -> Da
 def paid_below_peers(master: DataFrame, peer_group: Sequence[str] = PEER_GROUP) -> DataFrame:
     """Current employees whose income per year of experience is in the lowest quarter among their peers.
 
-    ``shortfall`` is the share by which it lies below the peers' median. Groups too small to set a
-    benchmark are left out.
+    ``shortfall`` is the share by which it lies below the peers' median. Every group is reviewed, and
+    one too small for a firm benchmark is marked ``low_confidence``. An unknown role, level or tenure is a
+    value of its own, so such employees are compared with each other. Those with unknown pay cannot be.
     """
     pay = F.col("income_per_experience_year")
     current = with_engineered_features(master.where(~holds(F.col("attrition") == "Yes")))
-    staff = current.select("employee_number", *peer_group, pay).dropna()
-    counts = staff.groupBy(*peer_group, pay.alias("value")).agg(F.count("*").alias("n"))
+    staff = current.select("employee_number", *peer_group, pay).where(pay.isNotNull())
+    counts = checkpoint(staff.groupBy(*peer_group, pay.alias("value")).agg(F.count("*").alias("n")))
     benchmarks = quantiles_of_counts(counts, peer_group, {"peer_q1": 0.25, "peer_median": 0.5}, size="n_peers")
-    compared = attach(staff, benchmarks.where(F.col("n_peers") >= MIN_GROUP_SIZE), peer_group)
-    return compared.where(pay < F.col("peer_q1")).withColumn("shortfall", 1 - F.try_divide(pay, "peer_median"))
+    underpaid = attach(staff, benchmarks, peer_group).where(pay < F.col("peer_q1"))
+    shortfall = 1 - F.try_divide(pay, "peer_median")
+    return underpaid.withColumns({"shortfall": shortfall, "low_confidence": F.col("n_peers") < MIN_GROUP_SIZE})

@@ -8,7 +8,6 @@ import pytest
 
 from holdfast import queries
 from holdfast.operators.parallel import background
-from holdfast.queries.scoring import pay_review_list
 from holdfast.sources.workspace import checkpoint
 from tests.support import assert_matches_sql
 
@@ -36,9 +35,3 @@ def started(spark, awkward_dir, many_partitions):
 @pytest.mark.parametrize("query", SQL)
 def test_query_matches_its_sql(started, awkward_dir, query):
     assert_matches_sql(started[query].result(), SQL[query], awkward_dir)
-
-
-def test_the_pay_review_matches_its_sql_where_peer_groups_are_large_enough(spark, medium_dir):
-    listed = pay_review_list(spark, medium_dir)
-    assert listed.count() > 0
-    assert_matches_sql(listed, SQL[pay_review_list], medium_dir)
