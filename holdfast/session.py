@@ -13,8 +13,6 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a method above this size, so wide projections must be split instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Lets the last of repeated names count in objects nested inside a request's fields as well.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every expression dominates planning on 37-feature models.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

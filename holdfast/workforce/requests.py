@@ -16,18 +16,20 @@ SCORED, REJECTED, QUARANTINED = "scored", "rejected", "quarantined"
 PROBABILITY_DECIMALS = 4
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_PLAIN_DECIMAL = r"\A[+-]?\d+(\.\d+)?\z"
-# VARIANT keeps each value's JSON type, which a typed schema would silently convert.
-_UNTYPED_RECORD = schemas.struct(**dict.fromkeys(schemas.FEATURES.names, T.VariantType()), _seal=schemas.BIGINT)
+_JSON_STRING = r'("(?:[^"\\]++|\\.)*+)"'
+# Fields are read as text, since a typed schema would silently convert them. This mark is first put at the
+# end of every JSON string, names included, and so tells strings from the text of all other values.
+_MARK = "~"
+_PLAIN_DECIMAL = rf"\A([+-]?\d+(?:\.\d+)?){_MARK}\z"
+_MARKED_NAMES = [name + _MARK for name in schemas.FEATURES.names]
+_MARKED_RECORD = schemas.struct(**dict.fromkeys(_MARKED_NAMES, schemas.STRING), _seal=schemas.BIGINT)
 
 
 def _read(value: Column, data_type: T.DataType) -> Column:
     """A JSON string as text, or a JSON number or quoted decimal as a double; null for other values."""
-    json_type, text = F.schema_of_variant(value), value.try_cast("string")
     if data_type == schemas.STRING:
-        return F.when(json_type == "STRING", text)
-    quoted_amount = F.regexp_extract(text, _PLAIN_DECIMAL, 0).try_cast("double")
-    return F.when(json_type.isin("STRING", "BOOLEAN"), quoted_amount).otherwise(value.try_cast("double"))
+        return F.when(value.endswith(_MARK), F.left(value, F.length(value) - 1))
+    return F.when(value.endswith(_MARK), F.regexp_extract(value, _PLAIN_DECIMAL, 1)).otherwise(value).try_cast("double")
 
 
 def _is_usable(field: T.StructField) -> Column:
@@ -45,14 +47,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """
     # Spark's parser stops after the first JSON value and would accept anything that follows it.
     # Parsing the body inside a list that has to end with the body's own hash rules that out.
-    seal = F.xxhash64("body")
-    sealed = F.concat(F.lit("["), F.col("body"), F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    seal, marked = F.xxhash64("body"), F.regexp_replace("body", _JSON_STRING, f'$1{_MARK}"')
+    sealed = F.concat(F.lit("["), marked, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
     record = F.get("_parsed", 0)
     is_object = holds(record.isNotNull() & (F.get("_parsed", 1)["_seal"] == seal))
-    features = {field.name: _read(record[field.name], field.dataType) for field in schemas.FEATURES}
+    features = {field.name: _read(record[field.name + _MARK], field.dataType) for field in schemas.FEATURES}
     unusable = names_where({name: ~_is_usable(schemas.FEATURES[name]) for name in sorted(features)})
     return (
-        requests.withColumn("_parsed", F.from_json(sealed, T.ArrayType(_UNTYPED_RECORD), _STRICT_JSON))
+        requests.withColumn("_parsed", F.from_json(sealed, T.ArrayType(_MARKED_RECORD), _STRICT_JSON))
         .withColumns(features | {"_is_object": is_object})
         .withColumn("bad_fields", F.when(F.col("_is_object"), unusable).otherwise(F.array(F.lit("body"))))
         .drop("_parsed", "_is_object")

@@ -46,6 +46,7 @@ def test_layout_and_extra_fields_do_not_matter(spark):
         ),
         ("daily_rate", {"0.00000001": 1e-8, '"0.5"': 0.5, "-1.5E-30": -1.5e-30}, ['"1,5"', '"NaN"', '"1d"', "false"]),
         ("gender", {'""': "", '"7"': "7", '"\\u00e9"': "é"}, ["7", "true", "null", '["x"]']),
+        ("job_role", {'"~"': "~", '"a\\"{\\\\"': 'a"{\\'}, ['{"a": 1, "a": 2}', '{"b": [{"a": "~", "a": 2}], "c": 3}']),
     ],
 )
 def test_field_types(spark, feature, accepted, refused):
