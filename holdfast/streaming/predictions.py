@@ -8,64 +8,86 @@ from holdfast.functions.dates import month_start
 from holdfast.functions.risk import predicted, risk_band
 from holdfast.operators.dedup import last_per_key
 from holdfast.operators.fairness import MIN_GROUP_SIZE, SENSITIVE_ATTRIBUTES, gap
-from holdfast.sources.files import is_complete
-from holdfast.sources.tables import read_table, write_table
+from holdfast.sources.files import exists
+from holdfast.sources.tables import read_table, replace_partitions, write_table
 from holdfast.sources.workspace import checkpoint
-from holdfast.streaming.files import arriving, catch_up
-from holdfast.streaming.subtotals import first_deliveries, partial_latest, partial_sums
+from holdfast.streaming.files import arriving
+from holdfast.streaming.revisions import next_revision
+from holdfast.streaming.subtotals import first_deliveries, partial_latest
 from holdfast.workforce.features import age_group
 from holdfast.workforce.outreach import PREDICTION_ORDER, usable_predictions
 
 CURRENT_RISK_TABLE = "current_risk.parquet"
 SELECTION_RATES_TABLE = "selection_rates.parquet"
+N_BUCKETS = 32
+
+_MONTH_AND_ATTRIBUTE = ["month_start", "sensitive_attribute"]
+_GROUP = [*_MONTH_AND_ATTRIBUTE, "group_value"]
+_COUNTS = ["n_scores", "n_flagged"]
+
+
+def _stored_like(df: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, which has the columns of ``df``; no rows before its first write."""
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(path) if exists(spark, path) else df.limit(0)
 
 
 def update_current_risk(spark: SparkSession, log_path: str, output_dir: str) -> DataFrame:
     """Take in new predictions and upsert them into the table of each employee's latest score.
 
-    New rows are appended to a change log under the table's next ``revision``, and only that part of
-    the log is merged into the table. Merging keeps the later of two rows, so doing it twice is
-    harmless, and a table whose last write was cut short is simply rebuilt from the whole log.
+    The table is stored in hash buckets of employees, and only those with new rows are rewritten. Merging
+    keeps the later of two rows, so doing it twice is harmless, and a bucket that a stop has left absent
+    is rebuilt from the whole change log.
     """
-    key, table_path = ["employee_number"], f"{output_dir}/{CURRENT_RISK_TABLE}"
-    table = spark.read.parquet(table_path).drop("risk_band") if is_complete(spark, table_path) else None
-    revision = 1 if table is None else (table.agg(F.max("revision")).first()[0] or 0) + 1
-
+    key, path, bucket = ["employee_number"], f"{output_dir}/{CURRENT_RISK_TABLE}", F.col("bucket")
     predictions = usable_predictions(arriving(spark, log_path, schemas.PREDICTION_LOG))
-    candidates = partial_latest(predictions, key, PREDICTION_ORDER).withColumn("revision", F.lit(revision))
-    changes = catch_up(candidates, output_dir, "risk_changes.parquet", "revision").where(F.col("revision") >= revision)
+    candidates = partial_latest(predictions, key, PREDICTION_ORDER).withColumns(
+        {"risk_band": risk_band(F.col("risk_score")), "bucket": F.pmod(F.hash(*key), F.lit(N_BUCKETS))}
+    )
+    with next_revision(candidates, output_dir, "risk_changes.parquet") as revision:
+        absent = [number for number in range(N_BUCKETS) if not exists(spark, f"{path}/bucket={number}")]
+        changes = revision.log.where((F.col("revision") == revision.number) | bucket.isin(absent)).drop("revision")
+        if changed := changes.agg(F.collect_set(bucket)).first()[0]:
+            rows = _stored_like(changes, path).where(bucket.isin(changed)).unionByName(changes)
+            replace_partitions(checkpoint(last_per_key(rows, key, PREDICTION_ORDER)), path, "bucket")
+    return _stored_like(changes, path).select(*key, "prediction_id", "scored_at", "risk_score", "risk_band")
 
-    merged = checkpoint(last_per_key(changes if table is None else table.unionByName(changes), key, PREDICTION_ORDER))
-    current = write_table(merged.withColumn("risk_band", risk_band(F.col("risk_score"))), table_path)
-    return current.select(*key, "prediction_id", "scored_at", "risk_score", "risk_band")
 
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_GROUP).agg(*[F.sum(name).alias(name) for name in _COUNTS])
 
-def update_selection_rates(spark: SparkSession, log_path: str, master_path: str, output_dir: str) -> DataFrame:
-    """Take in new predictions and refresh the table of how often each group is flagged per month."""
-    month_and_attribute, counts = ["month_start", "sensitive_attribute"], ["n_scores", "n_flagged"]
-    group = [*month_and_attribute, "group_value"]
-    master = read_table(spark, master_path, schemas.EMPLOYEE_MASTER)
-    people = master.withColumn("age_group", age_group()).select("employee_number", *SENSITIVE_ATTRIBUTES)
 
-    predictions = usable_predictions(arriving(spark, log_path, schemas.PREDICTION_LOG))
-    flags = first_deliveries(predictions, "prediction_id").select(
-        month_start("scored_at").alias("month_start"),
-        "employee_number",
-        F.lit(1).cast("long").alias("n_scores"),
-        predicted(F.col("risk_score")).cast("long").alias("n_flagged"),
-    )
-    # Summing per employee first keeps one who is scored all the time from skewing the join.
-    per_group = (
-        partial_sums(flags, ["month_start", "employee_number"])
+def _flags_per_group(flags: DataFrame, master: DataFrame) -> DataFrame:
+    people = master.withColumn("age_group", age_group()).select("employee_number", *SENSITIVE_ATTRIBUTES)
+    # Counting per employee first keeps one who is scored all the time from skewing the join.
+    return _summed(
+        flags.groupBy("month_start", "employee_number")
+        .agg(F.count("*").alias("n_scores"), F.sum("flag").alias("n_flagged"))
         .join(people, "employee_number")
-        .unpivot(["month_start", *counts], list(SENSITIVE_ATTRIBUTES), "sensitive_attribute", "group_value")
+        .unpivot(["month_start", *_COUNTS], list(SENSITIVE_ATTRIBUTES), "sensitive_attribute", "group_value")
         .dropna(subset="group_value")
     )
-    subtotals = catch_up(partial_sums(per_group, group), output_dir, "selection_subtotals.parquet")
 
-    rates = subtotals.groupBy(*group).agg(*[F.sum(name).alias(name) for name in counts])
-    rates = rates.withColumns(
-        {"selection_rate": F.col("n_flagged") / F.col("n_scores"), "low_confidence": F.col("n_scores") < MIN_GROUP_SIZE}
+
+def update_selection_rates(spark: SparkSession, log_path: str, master_path: str, output_dir: str) -> DataFrame:
+    """Take in new predictions and refresh the table of how often each group is flagged per month.
+
+    The master is joined once per refresh, to the new rows only. Without new rows nothing is rewritten.
+    """
+    path, subtotals_path = f"{output_dir}/{SELECTION_RATES_TABLE}", f"{output_dir}/selection_subtotals.parquet"
+    master = read_table(spark, master_path, schemas.EMPLOYEE_MASTER)
+    predictions = usable_predictions(arriving(spark, log_path, schemas.PREDICTION_LOG))
+    flags = first_deliveries(predictions, "prediction_id").select(
+        month_start("scored_at").alias("month_start"), "employee_number", predicted(F.col("risk_score")).alias("flag")
     )
-    gaps = rates.groupBy(*month_and_attribute).agg(gap(F.col("selection_rate")).alias("demographic_parity_difference"))
-    return write_table(rates.join(gaps, month_and_attribute), f"{output_dir}/{SELECTION_RATES_TABLE}")
+    with next_revision(flags, output_dir, "selection_flags.parquet") as revision:
+        new = _flags_per_group(revision.log.where(F.col("revision") == revision.number), master)
+        new = new.withColumn("revision", F.lit(revision.number))
+        if revision.has_rows:
+            replace_partitions(new, subtotals_path, "revision")
+        rate, is_small = F.col("n_flagged") / F.col("n_scores"), F.col("n_scores") < MIN_GROUP_SIZE
+        totals = _summed(_stored_like(new, subtotals_path))
+        rates = totals.withColumns({"selection_rate": rate, "low_confidence": is_small})
+        parity_gap = gap(F.col("selection_rate")).alias("demographic_parity_difference")
+        table = rates.join(rates.groupBy(*_MONTH_AND_ATTRIBUTE).agg(parity_gap), _MONTH_AND_ATTRIBUTE)
+        return write_table(table, path) if revision.has_rows or not exists(spark, path) else _stored_like(table, path)

@@ -1,6 +1,7 @@
 """However a stream is cut, ordered, repeated or interrupted, it ends in the same table."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -31,7 +32,7 @@ def deliver(data_dir: str, table: str, inbox: Path, start: float, end: float) ->
 
 def forget_commits(output: Path) -> None:
     """Leave things as if the job had been stopped between writing its rows and noting that."""
-    for commit in output.glob("progress/*/commits/*"):
+    for commit in [*output.glob("progress/*/commits/*"), *output.glob("revisions/*/*")]:
         commit.unlink()
 
 
@@ -53,8 +54,24 @@ def test_a_half_written_risk_table_is_rebuilt(spark, awkward_dir, tmp_path):
     for start, end in [(0.0, 0.3), (0.3, 0.7)]:
         deliver(awkward_dir, "prediction_log", inbox, start, end)
         predictions.update_current_risk(spark, str(inbox), str(output))
-    for file in (output / predictions.CURRENT_RISK_TABLE).iterdir():
-        file.unlink()
+    for bucket in sorted((output / predictions.CURRENT_RISK_TABLE).glob("bucket=*"))[::2]:
+        shutil.rmtree(bucket)
     deliver(awkward_dir, "prediction_log", inbox, 0.7, 1.0)
     rebuilt = predictions.update_current_risk(spark, str(inbox), str(output))
     assert_matches_sql(rebuilt, sql.STREAM_CURRENT_RISK, awkward_dir)
+
+
+def test_a_refresh_rewrites_only_what_has_changed(spark, small_dir, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+
+    def refresh() -> list[set[Path]]:
+        predictions.update_current_risk(spark, str(inbox), str(output))
+        predictions.update_selection_rates(spark, str(inbox), table_path(small_dir, "employee_master"), str(output))
+        tables = (predictions.CURRENT_RISK_TABLE, predictions.SELECTION_RATES_TABLE)
+        return [set((output / table).rglob("part-*")) for table in tables]
+
+    delivered = deliver(small_dir, "prediction_log", inbox, 0.0, 1.0)
+    at_first = refresh()
+    assert refresh() == at_first
+    pq.write_table(pq.read_table(delivered).drop_null()[:1], inbox / "one.parquet")
+    assert len({file.parent for file in at_first[0] ^ refresh()[0]}) == 1 < len({file.parent for file in at_first[0]})
