@@ -23,15 +23,6 @@ class Nodes(NamedTuple):
     depth: int
 
 
-class _Progress(NamedTuple):
-    """One column's part in a path so far; ``slope`` is the derivative of the logarithm of ``factor``."""
-
-    follows: np.ndarray | bool
-    share: float
-    factor: np.ndarray | float
-    slope: np.ndarray | float
-
-
 def _without_gaps(x: np.ndarray) -> np.ndarray:
     """Each column of ``x`` as two rows: gaps are below every threshold in one, and above in the other."""
     gaps = np.isnan(x.T)
@@ -51,6 +42,38 @@ def leaf_sums(nodes: Nodes, x: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _cover_shares(nodes: Nodes, root: int, n_columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A tree's splits, and the part of the cover that passes all tests of their column before and after each."""
+    level, shares, found = np.array([root]), np.ones((1, n_columns)), []
+    while len(level):
+        is_split = nodes.children[level, 0] != level
+        level, shares = level[is_split], shares[is_split]
+        places, columns, children = np.arange(len(level)), nodes.input_row[level] // 2, nodes.children[level]
+        before = shares[places, columns]
+        after = nodes.cover[children] * (before / nodes.cover[level])[:, None]
+        found.append((level, before, after))
+        shares = np.repeat(shares[:, None], 2, axis=1)
+        shares[places, :, columns] = after
+        level, shares = children.ravel(), shares.reshape(children.size, n_columns)
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _split_tables(nodes: Nodes, root: int, n_columns: int, t: np.ndarray, weights: np.ndarray) -> dict[int, tuple]:
+    """Per split: what it multiplies a record's chances by, and what share of the result it credits to its column.
+
+    Both depend only on whether the record goes left, goes right, or failed an earlier test of the column.
+    """
+    splits, before, after = _cover_shares(nodes, root, n_columns)
+    before, after = before[:, None, None, None], after[:, None, :, None]
+    followed, follows = np.array([1.0, 1.0, 0.0])[:, None, None], np.eye(3, 2)[..., None]
+    old, new = t * followed + (1 - t) * before, t * follows + (1 - t) * after
+    children = nodes.children[splits]
+    leaf_values = np.where(nodes.children[children, 0] == children, nodes.value[children], 1.0)[:, None, :, None]
+    credits = weights * ((follows - after) / new - (followed - before) / old)
+    shape = len(splits), 3, 2 * len(t)
+    return dict(zip(splits.tolist(), zip((leaf_values * new / old).reshape(shape), credits.reshape(shape))))
+
+
 def shapley_sums(nodes: Nodes, x: np.ndarray) -> np.ndarray:
     """Exact Shapley values of :func:`leaf_sums`, for each record and column of ``x``.
 
@@ -62,30 +85,26 @@ def shapley_sums(nodes: Nodes, x: np.ndarray) -> np.ndarray:
     a degree below the depth, so a few Gauss-Legendre points give it exactly, in one visit per node.
     """
     points, weights = np.polynomial.legendre.leggauss(max((nodes.depth + 1) // 2, 1))
-    t, weights = (points[:, None] + 1) / 2, weights / 2
+    t, weights = (points + 1) / 2, weights / 2
     inputs, values = _without_gaps(x), np.zeros(x.T.shape)
-    untested = _Progress(follows=True, share=1.0, factor=1.0, slope=0.0)
-
-    def visit(node: int, reach: np.ndarray, path: dict[int, _Progress]) -> np.ndarray:
-        """Credit the tests below a node, and return its leaves' values times their chances."""
-        left, right = nodes.children[node]
-        if left == node:
-            return reach * nodes.value[node]
-        column, goes_right = nodes.input_row[node] // 2, inputs[nodes.input_row[node]] > nodes.threshold[node]
-        before = path.get(column, untested)
-        others = reach if before is untested else reach / before.factor
-        expected = credit = 0.0
-        for child, takes in ((left, ~goes_right), (right, goes_right)):
-            follows, share = takes & before.follows, before.share * nodes.cover[child] / nodes.cover[node]
-            gain = follows - share
-            factor = t * gain + share
-            slope = gain / factor
-            below = visit(child, others * factor, path | {column: _Progress(follows, share, factor, slope)})
-            expected, credit = expected + below, credit + slope * below
-        # An earlier test of the same column credits these leaves too; this one takes its place.
-        values[column] += weights @ (credit if before is untested else credit - before.slope * expected)
-        return expected
 
-    for root in nodes.roots:
-        visit(root, np.ones((len(t), len(x))), {})
+    def visit(node: int, reach: np.ndarray, followed: dict[int, np.ndarray]) -> None:
+        """Credit the tests from a node down, and turn ``reach`` into its leaves' values times their chances."""
+        (factors, credits), row = tables[node], int(nodes.input_row[node])
+        column, cases = row // 2, np.empty((3, len(x)))
+        so_far = followed.get(column, 1.0)
+        np.multiply(so_far, inputs[row] > nodes.threshold[node], out=cases[1])
+        cases[0], cases[2] = so_far - cases[1], 1 - so_far
+        below = factors.T @ cases
+        sides = below.reshape(2, *reach.shape)
+        sides *= reach
+        for side, child in enumerate(nodes.children[node].tolist()):
+            if child in tables:
+                visit(child, sides[side], followed | {column: cases[side]})
+        values[column] += np.einsum("cr,cr->r", credits @ below, cases)
+        np.add(*sides, out=reach)
+
+    for root in nodes.roots.tolist():
+        if tables := _split_tables(nodes, root, x.shape[1], t, weights):
+            visit(root, np.ones((len(t), len(x))), {})
     return values.T

@@ -5,6 +5,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +19,7 @@ from holdfast.sources.tables import collect_bounded
 
 LEAF = "leaf"
 MAX_NODES = 10_000_000
+MAX_SHARED_BYTES = 512 << 20
 
 
 class TreeEnsemble:
@@ -78,14 +80,22 @@ class TreeEnsemble:
             depth=int(nodes["node_depth"].max()),
         )
 
+    @cached_property
+    def _shared_arrays(self) -> Broadcast:
+        """The arrays, sent to each executor once instead of with every task."""
+        n_bytes = sum(np.asarray(part).nbytes for part in self._arrays)
+        if n_bytes > MAX_SHARED_BYTES:
+            raise ValueError(f"The tree model takes {n_bytes:,} bytes, more than {MAX_SHARED_BYTES:,}")
+        return SparkSession.active().sparkContext.broadcast(tuple(self._arrays))
+
     def _inputs(self) -> Column:
         """The tested values. Gaps stay open, because each node has its own fill value."""
         values = [t.raw() if t.kind == CATEGORY else F.col(t.feature).cast("double") for t in self._tests[0]]
         return F.array(*values).cast("array<double>")
 
     def _leaf_sum(self) -> Column:
-        arrays = self._arrays
-        return map_to_numbers(self._inputs(), lambda x: leaf_sums(arrays, x))
+        arrays = self._shared_arrays
+        return map_to_numbers(self._inputs(), lambda x: leaf_sums(Nodes(*arrays.value), x))
 
 
 class BoostedTrees(TreeEnsemble):
@@ -123,12 +133,12 @@ class Forest(TreeEnsemble):
 
     def contributions(self) -> Column:
         """An array of exact Shapley contributions to the probability, in the order of :attr:`features`."""
-        arrays, features = self._arrays, self.features
+        arrays, features = self._shared_arrays, self.features
         tested = [features.index(term.feature) for term in self._tests[0]]
         mean_by_feature = np.eye(len(features))[tested] / self.n_trees
 
         def by_feature(x: np.ndarray) -> np.ndarray:
-            values = shapley_sums(arrays, x) @ mean_by_feature
+            values = shapley_sums(Nodes(*arrays.value), x) @ mean_by_feature
             return np.where(np.abs(values) < NEGLIGIBLE, 0.0, values)
 
         return map_to_arrays(self._inputs(), by_feature)
