@@ -1,6 +1,8 @@
 """Missing values, flags, recoding and banding. NaN counts as null throughout the library."""
 
+import json
 import operator
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
@@ -9,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_ENTRIES_PER_BUCKET = 16
+
 
 def number(name: str) -> Column:
     """A numeric column as a double, with NaN turned into null."""
@@ -62,6 +66,20 @@ def recode(column: Column, mapping: Mapping[Any, Any], default: Any = None) -> C
     return first_match(((column == old, new) for old, new in mapping.items()), default)
 
 
+def number_of(text: Column, numbers: Mapping[str, float]) -> Column:
+    """The number that a mapping of any size has for a text, or null.
+
+    Spark searches a map from end to end, so a large one is split into buckets by checksum.
+    """
+    if len(numbers) <= _ENTRIES_PER_BUCKET:
+        return recode(text, numbers).cast("double")
+    buckets = [{} for _ in range(len(numbers) // _ENTRIES_PER_BUCKET)]
+    for key, value in numbers.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, double>>")
+    return F.try_element_at(F.get(table, (F.crc32(text) % len(buckets)).cast("int")), text)
+
+
 def band(value: Column, floor: float, labels: Mapping[float, str]) -> Column:
     """Label a value by ascending bands, keyed by their inclusive upper ends; null outside them."""
     return F.when(value > floor, first_match((value <= end, label) for end, label in labels.items()))

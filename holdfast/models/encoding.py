@@ -10,11 +10,9 @@ from holdfast.functions.values import number
 from holdfast.operators.quantiles import quantiles_of_counts
 from holdfast.operators.reshape import value_counts
 from holdfast.schemas import numeric_columns, text_columns
-from holdfast.sources.tables import collect_bounded
 from holdfast.sources.workspace import checkpoint
 
 NUMBER, CATEGORY = "number", "category"
-MAX_TERMS = 2_000
 # The ``held_out`` value of what is learned from all rows.
 NO_FOLD = 0
 
@@ -52,6 +50,14 @@ def encode(terms: Sequence[Term]) -> Column:
     return F.array(*[term.encoded() for term in terms]).cast("array<double>")
 
 
+def by_feature(terms: Sequence[Term]) -> dict[str, list[Term]]:
+    """The terms of each feature, in the order given."""
+    grouped = {}
+    for term in terms:
+        grouped.setdefault(term.feature, []).append(term)
+    return grouped
+
+
 def _training_counts(rows: DataFrame, values: dict[str, Column], value_type: str, n_folds: int) -> DataFrame:
     """Value counts of all rows and, from the same pass, of the rows outside each fold."""
     counts = value_counts(rows, values, ["fold"] if n_folds else []).withColumnRenamed("column_name", "feature")
@@ -106,8 +112,7 @@ def term_table(rows: DataFrame, features: Sequence[str], n_folds: int = 0) -> Da
 
 def learn_terms_by_fold(rows: DataFrame, features: Sequence[str], n_folds: int) -> dict[int, list[Term]]:
     """The terms for training without each fold and, under :data:`NO_FOLD`, for training on all rows."""
-    table = term_table(rows, features, n_folds).withColumnRenamed("share", "train_mean")
-    table = collect_bounded(table, MAX_TERMS * (n_folds + 1), "The model's table of terms")
+    table = term_table(rows, features, n_folds).withColumnRenamed("share", "train_mean").toArrow()
     terms = {fold: [] for fold in range(n_folds + 1)}
     for row in table.sort_by("term").to_pylist():
         terms[row["held_out"]].append(Term(**{name: row[name] for name in Term._fields if row[name] is not None}))

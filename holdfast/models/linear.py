@@ -4,7 +4,6 @@ A loaded model is a set of plain column expressions. Scoring and explaining need
 and no Python, and work on streams as well.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -12,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import schemas
-from holdfast.functions.values import holds, logistic, number, recode, total
-from holdfast.models.encoding import CATEGORY, MAX_TERMS, Term
+from holdfast.functions.values import holds, logistic, number, number_of, total
+from holdfast.models.encoding import CATEGORY, Term, by_feature
 from holdfast.operators.reshape import nan_as_null
-from holdfast.sources.tables import collect_bounded, small_table
+from holdfast.sources.tables import small_table
 
 INTERCEPT = Term("intercept", "intercept", train_mean=1.0, train_min=1.0)
 
@@ -27,15 +26,13 @@ class LinearModel:
         self.weights = dict(sorted(zip(terms, map(float, weights), strict=True), key=lambda pair: pair[0].name))
         self.terms = list(self.weights)
         self.intercept = float(intercept)
-        self._terms_of = defaultdict(list)
-        for term in self.terms:
-            self._terms_of[term.feature].append(term)
+        self._terms_of = by_feature(self.terms)
         self.features = sorted(self._terms_of)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LinearModel":
         """Load a model from a table with the schema ``LINEAR_MODEL``."""
-        rows = collect_bounded(table, MAX_TERMS + 1, "The linear model").to_pylist()
+        rows = table.toArrow().to_pylist()
         intercepts = [row["weight"] for row in rows if row["kind"] == INTERCEPT.kind]
         if len(intercepts) != 1:
             raise ValueError(f"A linear model needs exactly one intercept, found {len(intercepts)}")
@@ -80,18 +77,20 @@ class LinearModel:
         """Whether a row has a category, or a number outside the range, that training never saw."""
         terms = self._terms_of[feature]
         if self.is_text(feature):
-            return holds(~F.col(feature).isin([term.category for term in terms]))
+            return F.col(feature).isNotNull() & self._category_weight(feature).isNull()
         return holds(~number(feature).between(terms[0].train_min, terms[0].train_max))
 
     @cached_property
     def _effects(self) -> dict[str, Column]:
         return {feature: self._effect(feature) for feature in self.features}
 
+    def _category_weight(self, feature: str) -> Column:
+        return number_of(F.col(feature), {term.category: self.weights[term] for term in self._terms_of[feature]})
+
     def _effect(self, feature: str) -> Column:
-        terms = self._terms_of[feature]
         if self.is_text(feature):
-            return recode(F.col(feature), {term.category: self.weights[term] for term in terms}, 0.0)
-        (term,) = terms
+            return F.coalesce(self._category_weight(feature), F.lit(0.0))
+        (term,) = self._terms_of[feature]
         return (term.raw() - term.center) * (self.weights[term] / term.spread)
 
     def _mean_effect(self, feature: str) -> float:

@@ -1,30 +1,36 @@
 """Fitting penalised logistic regressions with few passes over the data.
 
-The models here have tens of terms, so a task can sum the exact gradient and curvature of its rows
-with two matrix products, and Newton's method converges in about six passes. One pass serves any
-number of penalties at once: a search over 20 of them reads each fold's rows six times, where 20
-separate quasi-Newton fits would read them over a thousand times.
+A task sums the exact gradient of its rows, and the curvature among the numbers and the common categories,
+so Newton's method converges in about six passes. One pass serves any number of penalties at once: a search
+over 20 of them reads each fold's rows six times, where 20 separate fits would read them over a thousand times.
+
+Rare categories stay sparse, however many there are. Each adds only its own curvature, and the optimiser
+learns the rest from its earlier steps, as in L-BFGS. The minimum that it reaches is the same.
 """
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.matrices import from_matrix, to_matrix
+from holdfast.functions.matrices import from_matrix
 from holdfast.models.balance import balanced_weight, label_counts
-from holdfast.models.encoding import Term, encode
+from holdfast.models.encoding import CATEGORY, Term, by_feature
 from holdfast.models.linear import LinearModel
 from holdfast.sources.workspace import cached
 
 # The primary model's inverse penalty.
 PRIMARY_C = 0.0746
-MAX_PASSES = 100
+MAX_PASSES = 300
 RELATIVE_TOLERANCE = 1e-10
+N_DENSE_TERMS = 96
+N_REMEMBERED_STEPS = 20
 
 
 class LogisticFit(NamedTuple):
@@ -34,26 +40,82 @@ class LogisticFit(NamedTuple):
     objective: float
 
 
-def _task_sums(batches: Iterator[pa.RecordBatch], points: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """For each point (weights, then intercept): the loss, its gradient and its curvature, flattened."""
-    n_points, width = points.shape
-    sums = np.zeros((n_points, 1 + width + width * width))
+class _Layout:
+    """The order of a point's values: the intercept, the numbers, then the categories from common to rare."""
+
+    def __init__(self, terms: Sequence[Term]) -> None:
+        self.terms = sorted(terms, key=lambda term: (term.kind == CATEGORY, -term.train_mean))
+        self.width, self.n_dense = 1 + len(terms), 1 + min(len(terms), N_DENSE_TERMS)
+        place = {term: n for n, term in enumerate(self.terms, 1)}
+        self._features = {
+            feature: (own[0], pa.array([term.category for term in own]), np.array([*map(place.get, own), self.width]))
+            for feature, own in by_feature(self.terms).items()
+        }
+
+    def inputs(self) -> Column:
+        """A struct of the encoded numbers and the text features as they are."""
+        firsts = [term for term, _, _ in self._features.values()]
+        values = [F.col(t.feature) if t.kind == CATEGORY else t.encoded().alias(t.feature) for t in firsts]
+        return F.struct(F.lit(1.0).alias("intercept"), *values)
+
+    def point(self, model: LinearModel) -> np.ndarray:
+        return np.array([model.intercept, *[model.weights[term] for term in self.terms]])
+
+    def encode(self, inputs: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The matrix of the dense terms, and the row and the place of every rare category that occurs."""
+        dense, places = np.zeros((self.n_dense, len(inputs))), [np.zeros(len(inputs), np.intp)]
+        for feature, (term, categories, own_places) in self._features.items():
+            if term.kind == CATEGORY:
+                places.append(own_places[pc.index_in(inputs.field(feature), categories).fill_null(-1).to_numpy()])
+            else:
+                dense[own_places[0]] = inputs.field(feature).to_numpy()
+        rows, places = np.tile(np.arange(len(inputs)), len(places)), np.concatenate(places)
+        is_dense, is_rare = places < self.n_dense, (places >= self.n_dense) & (places < self.width)
+        dense[places[is_dense], rows[is_dense]] = 1.0
+        return dense, rows[is_rare], places[is_rare]
+
+
+def _log_odds(point: np.ndarray, dense: np.ndarray, rare_rows: np.ndarray, rare_places: np.ndarray) -> np.ndarray:
+    return point[: len(dense)] @ dense + np.bincount(rare_rows, point[rare_places], dense.shape[1])
+
+
+def log_odds_of_all(models: Sequence[LinearModel]) -> Column:
+    """An array of a row's log-odds under several models that have the same terms."""
+    layout = _Layout(models[0].terms)
+    points = [layout.point(model) for model in models]
+
+    def apply(inputs: pa.Array) -> pa.Array:
+        encoded = layout.encode(inputs)
+        return from_matrix(np.column_stack([_log_odds(point, *encoded) for point in points]))
+
+    return F.arrow_udf(apply, "array<double>")(layout.inputs())
+
+
+def _task_sums(batches: Iterator[pa.RecordBatch], layout: _Layout, points: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each point: the loss, its gradient, the rare terms' own curvature and that among the dense terms."""
+    width = layout.width
+    sums = np.zeros((len(points), 1 + 2 * width + layout.n_dense**2))
     for batch in batches:
-        x = np.column_stack([to_matrix(batch["x"]), np.ones(batch.num_rows)])
+        dense, rare_rows, rare_places = encoded = layout.encode(batch["inputs"])
         label, weight = batch["label"].to_numpy(), batch["weight"].to_numpy()
-        for row, log_odds in zip(sums, points @ x.T):
+        for row, point in zip(sums, points):
+            loss, gradient, rare_curvature, curvature = np.split(row, [1, 1 + width, 1 + 2 * width])
+            log_odds = _log_odds(point, *encoded)
             softplus = np.logaddexp(0.0, log_odds)
             risk = np.exp(log_odds - softplus)
-            scaled = x * np.sqrt(weight * risk * (1 - risk))[:, None]
-            row[0] += weight @ (softplus - label * log_odds)
-            row[1 : 1 + width] += (weight * (risk - label)) @ x
-            row[1 + width :] += (scaled.T @ scaled).ravel()
+            slopes, bends = weight * (risk - label), weight * risk * (1 - risk)
+            scaled = dense * np.sqrt(bends)
+            loss += weight @ (softplus - label * log_odds)
+            gradient[: len(dense)] += dense @ slopes
+            gradient += np.bincount(rare_places, slopes[rare_rows], width)
+            rare_curvature += np.bincount(rare_places, bends[rare_rows], width)
+            curvature += (scaled @ scaled.T).ravel()
     yield pa.RecordBatch.from_pydict({"sums": from_matrix(sums.reshape(1, -1))})
 
 
-def _loss_sums(design: DataFrame, points: np.ndarray) -> np.ndarray:
+def _loss_sums(design: DataFrame, layout: _Layout, points: np.ndarray) -> np.ndarray:
     """One pass: the sums of all tasks, added up cell by cell on the cluster."""
-    per_task = design.mapInArrow(lambda batches: _task_sums(batches, points), "sums array<double>")
+    per_task = design.mapInArrow(lambda batches: _task_sums(batches, layout, points), "sums array<double>")
     cells = per_task.select(F.posexplode("sums").alias("cell", "part")).groupBy("cell").agg(F.sum("part"))
     return cells.toArrow().sort_by("cell")[1].to_numpy().reshape(len(points), -1)
 
@@ -64,47 +126,64 @@ class _Descent:
 
     c: float
     best: np.ndarray
+    history: deque[tuple[np.ndarray, np.ndarray]]
+    gradient: np.ndarray | None = None
     step: np.ndarray | float = 0.0
     objective: float = np.inf
     converged: bool = False
 
-    def advance(self, sums: np.ndarray) -> None:
+    def advance(self, sums: np.ndarray, n_dense: int) -> None:
         """Take in the loss sums at ``best + step`` and choose the next step."""
         point = self.best + self.step
-        penalised = np.append(np.ones(len(point) - 1), 0.0)
-        loss, gradient, curvature = np.split(self.c * sums, [1, 1 + len(point)])
+        penalised = np.append(0.0, np.ones(len(point) - 1))
+        loss, gradient, rare_curvature, curvature = np.split(self.c * sums, [1, 1 + len(point), 1 + 2 * len(point)])
         objective = float(loss[0] + penalised @ point**2 / 2)
         if not objective <= self.objective:
             self.step /= 2
             return
         gradient += penalised * point
-        curvature = curvature.reshape(len(point), -1) + np.diag(penalised)
-        self.best, self.objective = point, objective
-        self.step = -np.linalg.lstsq(curvature, gradient)[0]
+        if self.gradient is not None:
+            self.history.append((self.step, gradient - self.gradient))
+        self.best, self.objective, self.gradient = point, objective, gradient
+        self.step = -self._solve(curvature.reshape(n_dense, -1) + np.diag(penalised[:n_dense]), rare_curvature + 1)
         self.converged = -gradient @ self.step <= RELATIVE_TOLERANCE * objective
 
+    def _solve(self, curvature: np.ndarray, rare_curvature: np.ndarray) -> np.ndarray:
+        """Divide the gradient by the known curvature, corrected by how earlier steps changed it."""
+        rest, shares = self.gradient, []
+        for step, change in reversed(self.history):
+            shares.append(step @ rest / (step @ change))
+            rest = rest - shares[-1] * change
+        direction = rest / rare_curvature
+        direction[: len(curvature)] = np.linalg.lstsq(curvature, rest[: len(curvature)])[0]
+        for step, change in self.history:
+            direction += (shares.pop() - change @ direction / (step @ change)) * step
+        return direction
+
 
 def minimize_loss(
-    design: DataFrame, terms: Sequence[Term], c_values: Sequence[float], start: LinearModel | None = None
+    rows: DataFrame, terms: Sequence[Term], c_values: Sequence[float], start: LinearModel | None = None
 ) -> list[LogisticFit]:
-    """One fit per inverse penalty, on rows with the encoded terms ``x``, a ``label`` and a ``weight``."""
-    origin = [*[start.weights[term] for term in terms], start.intercept] if start else [0.0] * (len(terms) + 1)
-    descents = [_Descent(c, np.array(origin)) for c in c_values]
-    design = design.select("x", "label", "weight")
+    """One fit per inverse penalty, on rows with the terms' features, a ``label`` and a ``weight``."""
+    layout = _Layout(terms)
+    origin = layout.point(start) if start else np.zeros(layout.width)
+    n_remembered = N_REMEMBERED_STEPS if layout.width > layout.n_dense else 0
+    descents = [_Descent(c, origin, deque(maxlen=n_remembered)) for c in c_values]
+    design = rows.select(layout.inputs().alias("inputs"), "label", "weight")
     for _ in range(MAX_PASSES):
         moving = [descent for descent in descents if not descent.converged]
         if not moving:
-            return [LogisticFit(LinearModel(terms, d.best[:-1], d.best[-1]), d.objective) for d in descents]
-        for descent, sums in zip(moving, _loss_sums(design, np.array([d.best + d.step for d in moving]))):
-            descent.advance(sums)
+            return [LogisticFit(LinearModel(layout.terms, d.best[1:], d.best[0]), d.objective) for d in descents]
+        for descent, sums in zip(moving, _loss_sums(design, layout, np.array([d.best + d.step for d in moving]))):
+            descent.advance(sums, layout.n_dense)
     raise ArithmeticError(f"The logistic fit did not converge in {MAX_PASSES} passes")
 
 
 def fit_logistic_path(rows: DataFrame, terms: Sequence[Term], c_values: Sequence[float]) -> list[LogisticFit]:
     """Class-balanced fits for several inverse penalties, sharing every pass."""
     weight = balanced_weight(label_counts(rows))
-    with cached(rows.select(encode(terms).alias("x"), "label", weight.alias("weight"))) as design:
-        return minimize_loss(design, terms, c_values)
+    with cached(rows.select(*by_feature(terms), "label", weight.alias("weight"))) as weighted:
+        return minimize_loss(weighted, terms, c_values)
 
 
 def fit_logistic(rows: DataFrame, terms: Sequence[Term], c: float = PRIMARY_C) -> LogisticFit:

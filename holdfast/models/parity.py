@@ -6,46 +6,42 @@ prices against the gaps that remain. The result is one ordinary model that needs
 thresholds and no chance at scoring time.
 """
 
-import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.matrices import map_to_numbers
-from holdfast.functions.values import recode
+from holdfast.functions.values import number_of
 from holdfast.models.balance import balanced_weight, label_counts
-from holdfast.models.encoding import CATEGORY, Term, encode
+from holdfast.models.encoding import Term, by_feature
 from holdfast.models.linear import LinearModel
-from holdfast.models.logistic import PRIMARY_C, minimize_loss
-from holdfast.operators.fairness import MIN_GROUP_SIZE
+from holdfast.models.logistic import PRIMARY_C, log_odds_of_all, minimize_loss
 from holdfast.sources.workspace import cached
 
-logger = logging.getLogger(__name__)
-
 MAX_GAP = 0.01
-MAX_REFITS = 20
+MAX_REFITS = 50
 FIRST_PRICE_STEP = 1.5
+STEP_GROWTH = 1.2
 
 
 class ConstrainedFit(NamedTuple):
-    """The fairest model found, the unconstrained one, and the training gap after every fit."""
+    """The fairest model found, the unconstrained one, the training gap after every fit, and whether it was closed."""
 
     model: LinearModel
     unconstrained: LinearModel
     gaps: list[float]
+    constraint_met: bool
 
 
-def _excess_rates(design: DataFrame, model: LinearModel, terms: Sequence[Term]) -> dict[str, float]:
-    """How far each constrained group's selection rate lies above that of all of them together."""
-    weights = np.array([model.weights[term] for term in terms])
-    is_flagged = map_to_numbers(F.col("x"), lambda x: x @ weights) + model.intercept > 0
-    flags = design.dropna(subset="group").select("group", is_flagged.alias("is_flagged"))
-    groups = flags.groupBy("group").agg(F.count("*").alias("n"), F.count_if("is_flagged").alias("flagged")).collect()
-    overall = sum(group.flagged for group in groups) / max(sum(group.n for group in groups), 1)
-    return {group.group: group.flagged / group.n - overall for group in groups}
+def _selection_rates(rows: DataFrame, model: LinearModel) -> tuple[dict[str, float], float]:
+    """How far each group's rate lies above the common one beyond rounding to whole people, and the gap so left."""
+    flags = rows.dropna(subset="group").select("group", (log_odds_of_all([model])[0] > 0).alias("is_flagged"))
+    groups = flags.groupBy("group").agg(F.count("*"), F.count_if("is_flagged")).collect()
+    overall = sum(n_flagged for *_, n_flagged in groups) / max(sum(n for _, n, _ in groups), 1)
+    excess = {name: flagged / n - overall if abs(flagged - n * overall) > 1 else 0.0 for name, n, flagged in groups}
+    return excess, max([0.0, *excess.values()]) - min([0.0, *excess.values()])
 
 
 def fit_with_parity(
@@ -56,31 +52,25 @@ def fit_with_parity(
     max_gap: float = MAX_GAP,
     max_refits: int = MAX_REFITS,
 ) -> ConstrainedFit:
-    """Refit until the selection rates of a text feature's groups lie within ``max_gap``.
+    """Refit until the selection rates of a text column's groups lie within ``max_gap``.
 
-    Groups too small to have a reliable rate are trained on but not constrained.
+    Every non-null group is constrained, however small. Rates come in whole people, so a group within one
+    person of the common rate counts as having it. ``constraint_met`` is false if ``max_refits`` do not suffice.
     """
-    counts = label_counts(rows)
-    gain_of_flagging = balanced_weight(counts) * (2 * F.col("label") - 1)
-    categories = [term for term in terms if term.kind == CATEGORY and term.feature == attribute]
-    groups = [t.category for t in categories if round(t.train_mean * sum(counts.values())) >= MIN_GROUP_SIZE]
-    group = F.when(F.col(attribute).isin(groups), F.col(attribute))
-
-    prices, previous = dict.fromkeys(groups, 0.0), dict.fromkeys(groups, 0.0)
-    steps = dict.fromkeys(groups, FIRST_PRICE_STEP)
+    gain_of_flagging = balanced_weight(label_counts(rows)) * (2 * F.col("label") - 1)
+    prices, steps, previous = defaultdict(float), defaultdict(lambda: FIRST_PRICE_STEP), {}
     models, gaps = [], []
-    with cached(rows.select(encode(terms).alias("x"), gain_of_flagging.alias("gain"), group.alias("group"))) as design:
+    rows = rows.select(*by_feature(terms), gain_of_flagging.alias("gain"), F.col(attribute).alias("group"))
+    with cached(rows):
         while not gaps or (gaps[-1] > max_gap and len(gaps) <= max_refits):
-            net_gain = F.col("gain") - recode(F.col("group"), prices, 0.0)
-            priced = design.withColumns({"label": (net_gain > 0).cast("int"), "weight": F.abs(net_gain)})
+            net_gain = F.col("gain") - F.coalesce(number_of(F.col("group"), prices), F.lit(0.0))
+            priced = rows.withColumns({"label": (net_gain > 0).cast("int"), "weight": F.abs(net_gain)})
             models.append(minimize_loss(priced, terms, [c], models[-1] if models else None)[0].model)
-            excess = _excess_rates(design, models[-1], terms)
-            gaps.append(max(excess.values(), default=0.0) - min(excess.values(), default=0.0))
+            excess, gap = _selection_rates(rows, models[-1])
+            gaps.append(gap)
             for name, surplus in excess.items():
-                if surplus * previous[name] < 0:
-                    steps[name] /= 2
+                if agreement := surplus * previous.get(name, 0.0):
+                    steps[name] *= STEP_GROWTH if agreement > 0 else 0.5
                 prices[name] += steps[name] * surplus
             previous = excess
-    if min(gaps) > max_gap:
-        logger.warning("The parity gap is still %.4f after %d refits", min(gaps), max_refits)
-    return ConstrainedFit(models[gaps.index(min(gaps))], models[0], gaps)
+    return ConstrainedFit(models[gaps.index(min(gaps))], models[0], gaps, min(gaps) <= max_gap)

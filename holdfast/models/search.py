@@ -1,48 +1,36 @@
 """Random search over model settings, judged by cross-validated ROC-AUC.
 
-Every setting is scored on every fold, but few models have to be trained for that. All logistic
-penalties share their passes. Tree settings are drawn in nests that differ only in ways that can be
-pruned: the first ``k`` trees of an ensemble are an ensemble of ``k`` trees, and a bagged tree cut at
-some depth is a tree of that depth. One fit serves a whole nest.
+Settings are drawn independently, and each is scored on every fold. All logistic penalties share their
+passes over the rows, and all fits of a tree family run side by side in one job.
 """
 
 import math
 import random
 import statistics
-from collections import ChainMap, defaultdict
-from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager, ExitStack
-from dataclasses import asdict, dataclass, replace
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from functools import cached_property, partial
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import DEFAULT_SEED
-from holdfast.functions.matrices import map_to_arrays
-from holdfast.models.encoding import NO_FOLD, encode, learn_terms_by_fold
-from holdfast.models.logistic import fit_logistic, fit_logistic_path
+from holdfast.models.encoding import NO_FOLD, learn_terms_by_fold
+from holdfast.models.logistic import fit_logistic, fit_logistic_path, log_odds_of_all
 from holdfast.models.storage import Model
-from holdfast.models.tree_training import (
-    BOOSTED,
-    FOREST,
-    TREE,
-    TREE_FAMILIES,
-    TreeSettings,
-    TreeTrainer,
-    fit_trees,
-    tree_trainer,
-)
+from holdfast.models.tree_training import BOOSTED, FOREST, MAX_DEPTH, TREE, TREE_FAMILIES, TreeSettings, fit_trees
+from holdfast.models.tree_trials import binned_by_fold, held_out_scores
 from holdfast.operators.metrics import roc_auc
 from holdfast.operators.parallel import concurrently
-from holdfast.operators.sampling import N_FOLDS, with_folds
+from holdfast.operators.reshape import stack
+from holdfast.operators.sampling import N_FOLDS, stratified_sample, with_folds
+from holdfast.sources.workspace import checkpoint
 
 LOGISTIC = "logistic"
 FAMILIES = (LOGISTIC, *TREE_FAMILIES)
 N_DRAWS = 20
-N_NESTS = 4
+MAX_SEARCH_ROWS = 5_000
 
 # Search ranges, both ends included. The inverse penalty is drawn evenly on a logarithmic scale.
 C_RANGE = (0.001, 100.0)
@@ -51,12 +39,6 @@ TREE_RANGES = {
     FOREST: {"n_trees": (100, 399), "max_depth": (3, 19), "min_leaf": (1, 9)},
     BOOSTED: {"n_trees": (100, 399), "max_depth": (3, 9), "learning_rate": (0.01, 0.30)},
 }
-# What pruning can change, with the choice of value that gives the largest model.
-_PRUNABLE = {
-    TREE: {"max_depth": max, "min_split": min},
-    FOREST: {"n_trees": max, "max_depth": max},
-    BOOSTED: {"n_trees": max},
-}
 
 
 @dataclass(frozen=True)
@@ -68,12 +50,11 @@ class LogisticSettings:
 
 
 Settings = LogisticSettings | TreeSettings
-FoldAucs = dict[tuple[Settings, int], float | None]
 
 BASELINES = {
     LOGISTIC: LogisticSettings(1.0),
-    TREE: TreeSettings(TREE, max_depth=19),
-    FOREST: TreeSettings(FOREST, max_depth=19, n_trees=100),
+    TREE: TreeSettings(TREE, max_depth=MAX_DEPTH),
+    FOREST: TreeSettings(FOREST, max_depth=MAX_DEPTH, n_trees=100),
     BOOSTED: TreeSettings(BOOSTED, max_depth=6, n_trees=100, learning_rate=0.3),
 }
 
@@ -101,69 +82,49 @@ def describe(settings: Settings) -> dict[str, float]:
     return {name: asdict(settings)[name] for name in TREE_RANGES.get(settings.family, ["c_value"])}
 
 
-def _relative_cost(values: Mapping[str, float]) -> float:
-    return values.get("n_trees", 1) * values.get("max_depth", 1) / values.get("min_leaf", 1)
-
-
-def draw_settings(
-    family: str, seed: int = DEFAULT_SEED, n_draws: int = N_DRAWS, n_nests: int = N_NESTS
-) -> list[Settings]:
-    """Random settings of a family; tree settings share ``n_nests`` draws of what cannot be pruned.
-
-    Every value is drawn evenly from its range. The costliest nest gets the smallest sizes, so deep
-    boosted trees are tried in short ensembles and shallow ones in long ensembles.
-    """
+def draw_settings(family: str, seed: int = DEFAULT_SEED, n_draws: int = N_DRAWS) -> list[Settings]:
+    """Random settings of a family. Every value is drawn evenly from its range, independently of all others."""
     chance = random.Random(f"{seed}/{family}")
     if family == LOGISTIC:
         return [LogisticSettings(math.exp(chance.uniform(*map(math.log, C_RANGE)))) for _ in range(n_draws)]
 
-    def draw(prunable: bool) -> dict[str, float]:
-        return {
-            name: chance.randint(low, high) if isinstance(low, int) else round(chance.uniform(low, high), 4)
-            for name, (low, high) in TREE_RANGES[family].items()
-            if (name in _PRUNABLE[family]) == prunable
-        }
+    def draw(low: float, high: float) -> float:
+        return chance.randint(low, high) if isinstance(low, int) else round(chance.uniform(low, high), 4)
 
-    nests = sorted((draw(prunable=False) for _ in range(n_nests)), key=_relative_cost, reverse=True)
-    sizes = sorted((draw(prunable=True) for _ in range(n_draws)), key=_relative_cost)
-    return [TreeSettings(family, **nests[i * n_nests // n_draws], **size) for i, size in enumerate(sizes)]
-
-
-def _nests(candidates: Sequence[TreeSettings]) -> dict[TreeSettings, list[TreeSettings]]:
-    """Settings of one family, grouped under the largest setting that each group can be pruned from."""
-    prunable, groups = _PRUNABLE[candidates[0].family], defaultdict(list)
-    for settings in candidates:
-        groups[replace(settings, **dict.fromkeys(prunable, 0))].append(settings)
-    return {
-        replace(shared, **{name: pick(getattr(s, name) for s in nest) for name, pick in prunable.items()}): nest
-        for shared, nest in groups.items()
-    }
+    ranges = TREE_RANGES[family]
+    return [TreeSettings(family, **{name: draw(*ends) for name, ends in ranges.items()}) for _ in range(n_draws)]
 
 
 class CrossValidation:
-    """Stratified folds of some labelled rows, each with preprocessing learned from the other folds."""
+    """Stratified folds of some labelled rows, each with preprocessing learned from the other folds.
+
+    Tree settings are compared on a stratified sample of at most ``max_search_rows`` rows. Logistic
+    settings are compared on all rows, and :meth:`refit` always uses all rows.
+    """
 
     def __init__(
-        self, rows: DataFrame, features: Sequence[str], key: str, seed: int = DEFAULT_SEED, n_folds: int = N_FOLDS
+        self,
+        rows: DataFrame,
+        features: Sequence[str],
+        key: str,
+        seed: int = DEFAULT_SEED,
+        n_folds: int = N_FOLDS,
+        max_search_rows: int = MAX_SEARCH_ROWS,
     ) -> None:
         self._rows = with_folds(rows, key, seed, n_folds=n_folds)
         self._terms = learn_terms_by_fold(self._rows, features, n_folds)
-        self._key, self._seed, self._folds = key, seed, range(1, n_folds + 1)
+        self._features, self._key, self._seed, self._folds = features, key, seed, range(1, n_folds + 1)
+        self._max_search_rows = max_search_rows
 
     def trials(self, candidates: Sequence[Settings]) -> list[Trial]:
-        """Score settings of one family on every fold. The fits run side by side."""
-        with ExitStack() as open_trainers:
-            if candidates[0].family == LOGISTIC:
-                steps = [partial(self._logistic_aucs, fold, candidates) for fold in self._folds]
-            else:
-                trainers = {fold: open_trainers.enter_context(self._trainer(fold)) for fold in self._folds}
-                steps = [
-                    partial(self._tree_aucs, fold, trainer, largest, nest)
-                    for largest, nest in _nests(candidates).items()
-                    for fold, trainer in trainers.items()
-                ]
-            aucs = ChainMap(*concurrently(self._rows.sparkSession, steps))
-        return [Trial(no, s, [aucs.get((s, fold)) for fold in self._folds]) for no, s in enumerate(candidates, 1)]
+        """Score settings of one family on every fold."""
+        if candidates[0].family == LOGISTIC:
+            steps = [partial(self._logistic_scores, fold, candidates) for fold in self._folds]
+            scores = stack(concurrently(self._rows.sparkSession, steps))
+        else:
+            scores = held_out_scores(self._binned, candidates, len(self._folds), self._seed)
+        aucs = {(row.position + 1, row.fold): row.roc_auc for row in roc_auc(scores, ["position", "fold"]).collect()}
+        return [Trial(no, s, [aucs.get((no, fold)) for fold in self._folds]) for no, s in enumerate(candidates, 1)]
 
     def refit(self, settings: Settings) -> Model:
         """Fit one setting on all rows."""
@@ -171,27 +132,13 @@ class CrossValidation:
             return fit_logistic(self._rows, self._terms[NO_FOLD], settings.c_value).model
         return fit_trees(self._rows, self._terms[NO_FOLD], settings, self._key, self._seed)
 
-    def _without(self, fold: int) -> DataFrame:
-        return self._rows.where(F.col("fold") != fold)
-
-    def _trainer(self, fold: int) -> AbstractContextManager[TreeTrainer]:
-        return tree_trainer(self._without(fold), self._terms[fold], self._key, self._seed)
-
-    def _logistic_aucs(self, fold: int, candidates: Sequence[LogisticSettings]) -> FoldAucs:
-        terms = self._terms[fold]
-        fits = fit_logistic_path(self._without(fold), terms, [settings.c_value for settings in candidates])
-        weights = np.array([[fit.model.weights[term] for term in terms] for fit in fits])
-        return self._held_out_aucs(fold, candidates, map_to_arrays(encode(terms), lambda x: x @ weights.T))
-
-    def _tree_aucs(
-        self, fold: int, trainer: TreeTrainer, largest: TreeSettings, nest: Sequence[TreeSettings]
-    ) -> FoldAucs:
-        grown = trainer.fit(largest)
-        scores = [grown.pruned(s.n_trees, s.max_depth, s.min_split).probability() for s in nest]
-        return self._held_out_aucs(fold, nest, F.array(*scores))
-
-    def _held_out_aucs(self, fold: int, candidates: Sequence[Settings], scores: Column) -> FoldAucs:
-        held_out = self._rows.where(F.col("fold") == fold).select(
-            F.col("label").alias("actual"), F.posexplode_outer(scores).alias("position", "risk_score")
-        )
-        return {(candidates[row.position], fold): row.roc_auc for row in roc_auc(held_out, ["position"]).collect()}
+    @cached_property
+    def _binned(self) -> DataFrame:
+        sample = stratified_sample(self._rows, self._key, self._max_search_rows, self._seed)
+        return checkpoint(binned_by_fold(checkpoint(sample), self._features, self._key, len(self._folds)))
+
+    def _logistic_scores(self, fold: int, candidates: Sequence[LogisticSettings]) -> DataFrame:
+        is_held_out = F.col("fold") == fold
+        fits = fit_logistic_path(self._rows.where(~is_held_out), self._terms[fold], [s.c_value for s in candidates])
+        scores = F.posexplode_outer(log_odds_of_all([fit.model for fit in fits])).alias("position", "risk_score")
+        return self._rows.where(is_held_out).select("fold", F.col("label").alias("actual"), scores)

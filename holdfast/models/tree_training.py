@@ -11,15 +11,16 @@ from typing import Literal, get_args
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import DEFAULT_SEED
+from holdfast.functions.values import number_of
 from holdfast.models.balance import balanced_weight, label_counts
-from holdfast.models.encoding import NUMBER, Term
+from holdfast.models.encoding import NUMBER, Term, by_feature
 from holdfast.models.trees import LEAF, MAX_NODES, BoostedTrees, Forest
 from holdfast.operators.parallel import concurrently
 from holdfast.sources.tables import collect_bounded
@@ -27,9 +28,10 @@ from holdfast.sources.workspace import cached, checkpoint, fresh_folder
 
 TreeFamily = Literal["tree", "forest", "boosted"]
 TREE, FOREST, BOOSTED = TREE_FAMILIES = get_args(TreeFamily)
-# However many rows there are, a tree gets at most this many leaves, so that a model fits in memory.
-MAX_LEAVES = 10_000
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 8_000, 250_000
+# The deepest that Spark ML grows a tree.
+MAX_DEPTH = 30
+# Spark ML samples per task, so the number of tasks must follow from the rows alone for a model to repeat.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK, USUAL_TASKS = 8_000, 250_000, 64
 # Spark ML does the bookkeeping of a fit in one thread, so forests are grown as groves, side by side.
 TREES_PER_GROVE = 50
 
@@ -66,14 +68,6 @@ def _depths(nodes: pd.DataFrame) -> np.ndarray:
     return depths
 
 
-def _growth_limits(settings: TreeSettings) -> dict[str, float]:
-    return {
-        "maxDepth": settings.max_depth,
-        "minInstancesPerNode": settings.min_leaf,
-        "minWeightFractionPerNode": 1 / MAX_LEAVES if 2**settings.max_depth > MAX_LEAVES else 0.0,
-    }
-
-
 @dataclass(frozen=True)
 class TreeTrainer:
     """Fits any number of tree models on one prepared set of rows."""
@@ -105,7 +99,8 @@ class TreeTrainer:
             cacheNodeIds=is_forest,
             minInfoGain=_ROUNDING_NOISE,
             seed=random.Random(f"{self.seed}/{n_earlier}").getrandbits(31),
-            **_growth_limits(settings),
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf,
         ).fit(self.design)
         risk = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
         return self._nodes(fitted, risk.alias(Forest.value_column), n_earlier)
@@ -116,7 +111,8 @@ class TreeTrainer:
             maxIter=settings.n_trees,
             stepSize=settings.learning_rate,
             seed=self.seed,
-            **_growth_limits(settings),
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf,
         ).fit(self.design)
         # Spark ML gives the first tree full weight, and its margin is half the log-odds.
         weight = F.when(F.col("tree") == 0, 1.0).otherwise(settings.learning_rate)
@@ -149,6 +145,24 @@ class TreeTrainer:
         return nodes.assign(threshold=thresholds, node_depth=_depths(nodes))
 
 
+def _with_vectors(rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
+    """Add ``features``, a vector of the terms that is sparse where most categories are absent."""
+    inputs, indicators = {}, {}
+    for feature, own in by_feature(terms).items():
+        if own[0].kind == NUMBER:
+            inputs[feature] = own[0].raw().alias(feature)
+        else:
+            # The encoder leaves out the last value, which stands for null and unseen categories.
+            place = F.coalesce(number_of(F.col(feature), {t.category: n for n, t in enumerate(own)}), F.lit(len(own)))
+            inputs[feature] = place.alias(feature, metadata={"ml_attr": {"type": "nominal", "num_vals": len(own) + 1}})
+            indicators[feature] = f"_{feature}_indicators"
+    rows = rows.select("label", *inputs.values())
+    if indicators:
+        rows = OneHotEncoder(inputCols=list(indicators), outputCols=list(indicators.values())).fit(rows).transform(rows)
+    parts = [indicators.get(feature, feature) for feature in inputs]
+    return VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
+
+
 @contextmanager
 def tree_trainer(
     rows: DataFrame, terms: Sequence[Term], key: str, seed: int = DEFAULT_SEED
@@ -157,19 +171,18 @@ def tree_trainer(
 
     Numbers are filled but not standardised, which makes no difference to a tree and keeps thresholds
     in the feature's own unit. Spark ML samples by position, so rows are placed by ``key`` first:
-    the model then does not depend on how the input happened to be stored.
+    the model then depends neither on how the input is stored nor on the size of the cluster.
     """
     counts = label_counts(rows)
-    n_rows, n_cores = sum(counts.values()), rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(n_rows // MIN_ROWS_PER_TASK, n_cores), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    n_rows, terms = sum(counts.values()), [term for own in by_feature(terms).values() for term in own]
+    n_tasks = max(min(n_rows // MIN_ROWS_PER_TASK, USUAL_TASKS), math.ceil(n_rows / MAX_ROWS_PER_TASK))
     columns = [
-        array_to_vector(F.array(*[term.raw() for term in terms])).alias(
-            "features", metadata={"ml_attr": {"num_attrs": len(terms)}}
-        ),
+        F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": len(terms)}}),
         F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
         balanced_weight(counts).alias("weight"),
     ]
-    with cached(checkpoint(rows.repartition(n_tasks, key).sortWithinPartitions(key).select(columns))) as design:
+    placed = rows.select(key, "label", *by_feature(terms)).repartition(n_tasks, key).sortWithinPartitions(key)
+    with cached(checkpoint(_with_vectors(placed, terms).select(columns))) as design:
         yield TreeTrainer(design, terms, seed)
 
 

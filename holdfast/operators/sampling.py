@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import DEFAULT_SEED, Draws
-from holdfast.functions.values import first_match, holds
+from holdfast.functions.values import any_of, first_match, holds
 
 LABELS = (0, 1)
 N_FOLDS = 5
@@ -112,6 +112,12 @@ def apportion(seats: int, sizes: Mapping[Hashable, int]) -> dict[Hashable, int]:
     return result
 
 
+def stratified_sample(df: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED, label: str = "label") -> DataFrame:
+    """Exactly ``size`` rows with the table's 0/1 label mix, or all rows if there are fewer."""
+    lottery = _lottery_by_label(df, Draws(key, seed=seed).ticket("sample"), label)
+    return df.where(any_of(lottery.winners(apportion(min(size, sum(lottery.sizes.values())), lottery.sizes).items())))
+
+
 def with_split(
     df: DataFrame, key: str, seed: int = DEFAULT_SEED, label: str = "label", test_share: Fraction = TEST_SHARE
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from holdfast.models import search, selection
 from holdfast.models.balance import MissingLabel
 from holdfast.models.encoding import learn_terms
 from holdfast.models.logistic import PRIMARY_C, fit_logistic
-from holdfast.models.parity import MAX_GAP, fit_with_parity
+from holdfast.models.parity import MAX_GAP, MAX_REFITS, fit_with_parity
 from holdfast.models.selection import BASELINE, CANDIDATE, TUNED, in_split
 from holdfast.models.storage import Model, load_model, save_model
 from holdfast.models.tree_training import BOOSTED, STANDARD_SETTINGS, TreeFamily, fit_trees
@@ -83,19 +83,25 @@ def train_with_parity(
     model_path: str,
     attribute: str = MITIGATED_ATTRIBUTE,
     max_gap: float = MAX_GAP,
+    max_refits: int = MAX_REFITS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit and save a logistic model that flags all groups of an attribute about equally often.
 
     Every labelled row is returned with its score under that model and under the unconstrained one.
+    If the gap cannot be closed, ``constraint_met`` is false and nothing is saved.
     """
     rows = with_split(_labelled_master(spark, master_path), "employee_number", seed)
     train = in_split(rows, "train")
-    fit = fit_with_parity(train, learn_terms(train, BASE_FEATURES), attribute, max_gap=max_gap)
+    fit = fit_with_parity(train, learn_terms(train, BASE_FEATURES), attribute, max_gap=max_gap, max_refits=max_refits)
     logger.info("Parity gap on the training rows after each fit: %s", [round(gap, 4) for gap in fit.gaps])
-    save_model(spark, fit.model, model_path)
+    if fit.constraint_met:
+        save_model(spark, fit.model, model_path)
+    else:
+        logger.error("No model was saved: the parity gap is still %.4f after %d refits", min(fit.gaps), max_refits)
     rows = rows.withColumn("unconstrained_risk_score", fit.unconstrained.probability())
-    return _scored(rows, fit.model, attribute, "unconstrained_risk_score")
+    scored = _scored(rows, fit.model, attribute, "unconstrained_risk_score")
+    return scored.withColumn("constraint_met", F.lit(fit.constraint_met))
 
 
 def tune_logistic(
@@ -132,11 +138,11 @@ def _promote(metrics: DataFrame, registry_path: str, run_id: str) -> DataFrame:
 
 
 def _fit_candidates(
-    train: DataFrame, draws: Mapping[str, Sequence[search.Settings]], models_dir: str, seed: int
+    train: DataFrame, draws: Mapping[str, Sequence[search.Settings]], models_dir: str, seed: int, max_search_rows: int
 ) -> DataFrame:
     """Fit and save an untuned and a tuned model of each family; one row per saved model."""
     spark = train.sparkSession
-    folds = search.CrossValidation(train, schemas.FEATURES.names, "row_no", seed)
+    folds = search.CrossValidation(train, schemas.FEATURES.names, "row_no", seed, max_search_rows=max_search_rows)
 
     def fit(stage: str, settings: search.Settings) -> tuple[str, str, str, str]:
         path = f"{models_dir}/{stage}_{settings.family}.parquet"
@@ -167,12 +173,17 @@ def _score_candidates(test: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def select_model(
-    rows: DataFrame, draws: Mapping[str, Sequence[search.Settings]], output_dir: str, seed: int, run_id: str
+    rows: DataFrame,
+    draws: Mapping[str, Sequence[search.Settings]],
+    output_dir: str,
+    seed: int,
+    run_id: str,
+    max_search_rows: int = search.MAX_SEARCH_ROWS,
 ) -> DataFrame:
     """The work of :func:`train_and_promote` on modeling rows, with the settings to try per family."""
     spark, rows = rows.sparkSession, with_split(rows, "row_no", seed)
     train = in_split(rows, "train")
-    candidates = _fit_candidates(train, draws, f"{output_dir}/models/{run_id}", seed)
+    candidates = _fit_candidates(train, draws, f"{output_dir}/models/{run_id}", seed, max_search_rows)
     scores = write_table(_score_candidates(in_split(rows, "test"), candidates), f"{output_dir}/{TEST_SCORES}")
     metrics = selection.candidate_metrics(scores, "row_no").join(candidates, list(CANDIDATE))
     tracking.log_run(metrics, METRICS, f"{output_dir}/{RUN_TABLE}", run_id)
@@ -200,17 +211,18 @@ def train_and_promote(
     output_dir: str,
     seed: int = DEFAULT_SEED,
     n_draws: int = search.N_DRAWS,
-    n_nests: int = search.N_NESTS,
+    max_search_rows: int = search.MAX_SEARCH_ROWS,
     run_id: str | None = None,
 ) -> DataFrame:
     """Train four model families untuned and tuned, log all eight, and promote the best if it is good enough.
 
     ``input_path`` is the raw or the cleaned employee table. Earlier runs and versions in
     ``output_dir`` are kept; repeating a ``run_id`` replaces that run instead of adding one.
+    Tree settings are compared on at most ``max_search_rows`` training rows; all eight models are fitted on all.
     """
-    draws = {family: search.draw_settings(family, seed, n_draws, n_nests) for family in search.FAMILIES}
+    draws = {family: search.draw_settings(family, seed, n_draws) for family in search.FAMILIES}
     rows = prepare_modeling_rows(spark, input_path, output_dir)
-    return select_model(rows, draws, output_dir, seed, run_id or uuid.uuid4().hex)
+    return select_model(rows, draws, output_dir, seed, run_id or uuid.uuid4().hex, max_search_rows)
 
 
 def _stored_metrics(spark: SparkSession, scores_path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from holdfast.models import search
 from holdfast.models.balance import balanced_weight, label_counts
 from holdfast.models.encoding import encode, learn_terms, learn_terms_by_fold
 from holdfast.models.logistic import fit_logistic, fit_logistic_path
-from holdfast.models.storage import load_model
+from holdfast.models.parity import fit_with_parity
+from holdfast.models.storage import load_model, save_model
 from holdfast.models.tree_training import BOOSTED, FOREST, TREE, TreeSettings, fit_trees, tree_trainer
 from holdfast.operators.sampling import with_folds
 from holdfast.plans import training
@@ -113,6 +115,65 @@ def test_drawn_settings_repeat_and_stay_in_range(family):
         assert all(low <= search.describe(settings)[name] <= high for settings in drawn)
 
 
+@pytest.mark.parametrize("family", search.TREE_RANGES)
+def test_drawn_values_are_independent_of_each_other(family):
+    assert pd.DataFrame(map(search.describe, search.draw_settings(family))).nunique().min() >= 6
+    many = pd.DataFrame(map(search.describe, search.draw_settings(family, n_draws=3000)))
+    related = pd.concat([many, many.shift()], axis=1).corr().to_numpy()
+    assert np.abs(related - np.eye(len(related))).max() < 0.07
+
+
+@pytest.mark.parametrize(
+    ("settings", "tolerance"),
+    [
+        (TreeSettings(TREE, max_depth=15, min_leaf=12, min_split=40), 0.003),
+        (TreeSettings(BOOSTED, max_depth=3, n_trees=6, learning_rate=0.2), 0.003),
+        (TreeSettings(FOREST, max_depth=5, n_trees=100, min_leaf=3), 0.015),
+    ],
+    ids=lambda value: getattr(value, "family", ""),
+)
+def test_the_search_scores_the_model_that_is_refitted(spark, medium_dir, settings, tolerance):
+    features = ["job_satisfaction", "work_life_balance", "stock_option_level", "over_time", "marital_status"]
+    labelled = labelled_employees(load(spark, medium_dir, "employee_master"))
+    others, held_out = (with_folds(labelled, KEY).where(f"fold {test} 2") for test in ("!=", "="))
+    scores = scores_of(held_out, fit_trees(others, learn_terms(others, features), settings, KEY))
+    (trial,) = search.CrossValidation(labelled, features, KEY).trials([settings])
+    assert trial.fold_aucs[1] == pytest.approx(pairwise_auc(scores, column(held_out, "label", KEY)), abs=tolerance)
+
+
+def test_a_forest_is_the_same_on_clusters_of_any_size(spark, large_dir, monkeypatch):
+    labelled, fits = labelled_employees(load(spark, large_dir, "employee_master")), []
+    terms = learn_terms(labelled, FEW_FEATURES)
+    for n_cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        fits.append(fit_trees(labelled.repartition(n_cores), terms, TreeSettings(FOREST, max_depth=4, n_trees=5), KEY))
+    assert labelled.count() > 30_000 and fits[0].nodes.equals(fits[1].nodes)
+
+
+@pytest.mark.parametrize("family", [FOREST, BOOSTED])
+def test_the_standard_ensembles_rank_held_out_employees(spark, large_dir, tmp_path, family):
+    scored = training.train_trees(spark, table_path(large_dir, "employee_master"), str(tmp_path), family)
+    test = frame(scored.where("data_split = 'test'"))
+    assert pairwise_auc(test.risk_score, test.label) >= 0.68
+
+
+@pytest.mark.parametrize("c", [0.0746, 100.0])
+def test_thousands_of_categories_are_fitted_to_the_minimum_saved_and_scored(spark, large_dir, tmp_path, c):
+    stray_role = F.when(F.col(KEY) % 4 == 0, F.format_string('rôle "%d"', F.xxhash64(KEY) % 6000))
+    labelled = labelled_employees(load(spark, large_dir, "employee_master"))
+    labelled = labelled.withColumn("job_role", stray_role.otherwise(F.col("job_role")))
+    terms = learn_terms(labelled, [*FEW_FEATURES, "job_role"])
+    save_model(spark, fit_logistic(labelled, terms, c).model, str(tmp_path))
+    model = load_model(spark, str(tmp_path))
+
+    data = frame(labelled.select("job_role", "label", model.probability().alias("risk")))
+    residual = c * len(data) / (2 * np.bincount(data.label)[data.label]) * (data.risk - data.label)
+    weights = pd.Series({term.category: weight for term, weight in model.weights.items() if term.feature == "job_role"})
+    assert len(weights) > 5000
+    np.testing.assert_allclose(weights + residual.groupby(data.job_role).sum(), 0, atol=0.1 * c)
+    assert np.median(np.abs(weights + residual.groupby(data.job_role).sum())) < 1e-3 * weights.abs().median()
+
+
 def test_a_fold_is_scored_by_a_model_that_never_saw_it(rows):
     folded = with_folds(rows, KEY)
     others, held_out = folded.where("fold != 2"), folded.where("fold = 2")
@@ -123,12 +184,12 @@ def test_a_fold_is_scored_by_a_model_that_never_saw_it(rows):
     assert trials[1].fold_aucs[1] == pytest.approx(expected)
 
 
-def test_tuning_saves_and_logs_its_best_draw(spark, small_dir, tmp_path):
-    trials = frame(training.tune_logistic(spark, table_path(small_dir, "employee_master"), str(tmp_path)), "draw_no")
+def test_tuning_saves_and_logs_its_best_draw(spark, large_dir, tmp_path):
+    trials = frame(training.tune_logistic(spark, table_path(large_dir, "employee_master"), str(tmp_path)), "draw_no")
     np.testing.assert_allclose(np.stack(trials.fold_aucs).mean(axis=1), trials.mean_auc)
     assert list(trials.index) == list(range(1, 21)) and list(trials.index[trials.is_best]) == [trials.mean_auc.idxmax()]
     logged = tracking.read_runs(spark, str(tmp_path / training.RUN_TABLE)).first()
-    assert logged.metric_value == trials.mean_auc.max()
+    assert logged.metric_value == trials.mean_auc.max() >= 0.70
     assert load_model(spark, logged.model_path).features == sorted(schemas.BASE_FIELDS.names)
 
 
@@ -139,6 +200,23 @@ def test_the_parity_constraint_closes_the_gap_at_little_cost(spark, large_dir, t
     def gap(part: pd.DataFrame, score: str) -> float:
         return np.ptp((part[score] > 0.5).groupby(part.marital_status).mean())
 
-    assert gap(train, "risk_score") <= 0.01
+    assert gap(train, "risk_score") <= 0.01 and scored.constraint_met.all()
     assert gap(test, "risk_score") < 0.05 < gap(test, "unconstrained_risk_score") / 2
     assert pairwise_auc(test.risk_score, test.label) > pairwise_auc(test.unconstrained_risk_score, test.label) - 0.05
+
+
+def test_a_fit_that_misses_the_parity_constraint_says_so_and_is_not_saved(spark, medium_dir, tmp_path):
+    master = table_path(medium_dir, "employee_master")
+    scored = training.train_with_parity(spark, master, str(tmp_path / "model"), max_refits=0)
+    assert scored.first().constraint_met is False
+    assert not (tmp_path / "model").exists()
+
+
+def test_a_small_group_is_constrained_too(rows):
+    leavers = column(rows.where("label = 1"), KEY, KEY)[:8]
+    rows = rows.withColumn("team", F.when(F.col(KEY).isin(leavers), "a").otherwise("b"))
+    fit = fit_with_parity(rows, learn_terms(rows, [*FEW_FEATURES, "team"]), "team")
+    team = rows.where("team = 'a'")
+    before, after = (np.mean(np.array(scores_of(team, model)) > 0.5) for model in (fit.unconstrained, fit.model))
+    assert fit.constraint_met and after < before
+    assert after == pytest.approx(np.mean(np.array(scores_of(rows, fit.model)) > 0.5), abs=1 / 8)
