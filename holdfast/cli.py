@@ -10,9 +10,21 @@ from datetime import date
 
 from holdfast.models.balance import MissingLabel
 from holdfast.operators.validation import ValidationFailed
-from holdfast.plans import audit, cleaning, integration, monitoring, profiling, risk_list, scoring, synthetic, training
+from holdfast.plans import (
+    audit,
+    cleaning,
+    integration,
+    monitoring,
+    profiling,
+    retraining,
+    risk_list,
+    scoring,
+    synthetic,
+    training,
+)
 from holdfast.session import build_session
 from holdfast.sources import reports
+from holdfast.sources.workspace import scratch_space
 from holdfast.streaming import predictions, requests, uploads
 
 logger = logging.getLogger("holdfast")
@@ -22,6 +34,7 @@ JOBS = {
     "combine": integration.combine_sources,
     "profile": profiling.profile_raw_file,
     "clean": cleaning.clean_raw_file,
+    "report-quality": cleaning.report_data_quality,
     "damage": synthetic.build_faulty_file,
     "score-cleaning": synthetic.score_cleaning,
     "training-history": synthetic.build_training_history,
@@ -32,12 +45,18 @@ JOBS = {
     "train-and-promote": training.train_and_promote,
     "log-candidates": training.log_candidates,
     "promote-candidate": training.promote_candidate,
+    "retrain": retraining.retrain_on_outcomes,
     "audit": audit.explain_and_audit,
+    "compare-models": audit.compare_models,
+    "explain-pairs": scoring.explain_pairs,
+    "fit-parity-rules": scoring.fit_rules_for_model,
     "list-reports": reports.inventory,
     "risk-list": risk_list.build_risk_list,
     "score-records": scoring.score_records,
     "score-requests": scoring.score_requests,
     "score-employees": scoring.score_employees,
+    "score-with-rules": scoring.score_with_rules,
+    "monitor": monitoring.monitor_production,
     "drift": monitoring.report_drift,
     "gate-uploads": monitoring.gate_uploads,
     "stream-requests": requests.score_arriving_requests,
@@ -93,12 +112,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(f"holdfast {job}", master, settings)
     while True:
         try:
-            result = JOBS[job](spark, **options)
+            with scratch_space(spark):
+                result = JOBS[job](spark, **options)
+                if n_shown:
+                    result.show(n_shown, truncate=False)
         except (ValidationFailed, MissingLabel, FileNotFoundError, FileExistsError) as problem:
             logger.error("%s", problem)
             return 1
-        if n_shown:
-            result.show(n_shown, truncate=False)
         if pause is None:
             return 0
         time.sleep(pause)

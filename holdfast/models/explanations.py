@@ -13,6 +13,7 @@ from holdfast.functions.draws import DEFAULT_SEED, Draws
 from holdfast.functions.risk import predicted
 from holdfast.functions.values import logistic, number, recode
 from holdfast.models.linear import LinearModel
+from holdfast.models.tree_paths import NEGLIGIBLE
 from holdfast.models.trees import Forest
 from holdfast.operators.ordering import top_overall
 from holdfast.sources.tables import small_table
@@ -173,6 +174,34 @@ def ranking_difference(
     )
 
 
+def pair_differences(
+    records: DataFrame, pairs: DataFrame, model: LinearModel, key: str, keep: Sequence[str], n: int = N_DIFFERENCES
+) -> DataFrame:
+    """For each pair of keys ``record_a`` and ``record_b``, the features whose contributions differ most.
+
+    Ties go by name. ``keep`` names columns of the first record to carry along. Rows that share a key must be copies.
+    """
+    explained = records.select(key, *keep, model.probability().alias("risk"), model.contributions().alias("parts"))
+    explained = explained.dropDuplicates([key])
+    first = explained.toDF("record_a", *keep, "risk_a", "parts_a")
+    second = explained.drop(*keep).toDF("record_b", "risk_b", "parts_b")
+
+    def entry(gap: Column, position: Column) -> Column:
+        gap = F.when(F.abs(gap) < NEGLIGIBLE, 0.0).otherwise(gap)
+        return F.struct((-F.abs(gap)).alias("order"), position.alias("position"), gap.alias("difference"))
+
+    largest = F.slice(F.sort_array(F.transform(F.zip_with("parts_a", "parts_b", lambda a, b: a - b), entry)), 1, n)
+    pair = [*keep, "record_a", "record_b", "risk_a", "risk_b"]
+    both = pairs.join(first, "record_a").join(second, "record_b")
+    return both.select(*pair, F.posexplode_outer(largest).alias("rank", "entry")).select(
+        *pair,
+        (F.col("rank") + 1).alias("feature_rank"),
+        _feature_at(model, "entry.position"),
+        "entry.difference",
+        _direction(F.col("entry.difference")).alias("direction"),
+    )
+
+
 def case_studies(records: DataFrame, model: LinearModel, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The riskiest records with a known outcome, then a few wrong predictions, numbered and explained."""
     known = records.where(F.col("actual").isin(0, 1))

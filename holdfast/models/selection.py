@@ -1,5 +1,7 @@
 """Comparing candidate models by their test metrics and choosing one."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,18 @@ def candidate_metrics(candidate_scores: DataFrame, key: str = "employee_number")
     return checkpoint(evaluate(in_split(candidate_scores, "test"), CANDIDATE, key))
 
 
+def metrics_by_score(scored: DataFrame, key: str, name: str, scores: Mapping[str, str]) -> DataFrame:
+    """The test metrics of several score columns of labelled rows, one row each, with its title under ``name``."""
+    titled = [F.col(column).alias(title) for title, column in scores.items()]
+    test = in_split(scored, "test").select(key, F.col("label").alias("actual"), *titled)
+    return checkpoint(evaluate(test.unpivot([key, "actual"], list(scores), name, "risk_score"), [name], key))
+
+
+def is_better(roc_auc: float | None, other: float | None) -> bool:
+    """Whether one ROC-AUC exceeds another; never if either is unknown."""
+    return None not in (roc_auc, other) and roc_auc > other
+
+
 def side_by_side(metrics: DataFrame) -> DataFrame:
     """Baseline and tuned results of every family that has both."""
     figures = [

@@ -30,11 +30,11 @@ def _for_every_column(figures: DataFrame, names: Sequence[str], counters: list[s
     return _with_column_figures(columns, figures, "left").fillna(0, counters)
 
 
-def missing_values(df: DataFrame) -> DataFrame:
-    """Per column, how many values are null, NaN or empty text."""
-    n_rows = F.count("*")
-    counts = {f.name: {"n_rows": n_rows, "missing_count": n_rows - F.count(present(f))} for f in df.schema}
-    return summarize(df, counts).withColumn("missing_pct", percent(F.col("missing_count"), F.col("n_rows")))
+def missing_values(df: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Per group and other column, how many values are null, NaN or empty text."""
+    n_rows, fields = F.count("*"), [field for field in df.schema if field.name not in group]
+    counts = {f.name: {"n_rows": n_rows, "missing_count": n_rows - F.count(present(f))} for f in fields}
+    return summarize(df, counts, group).withColumn("missing_pct", percent(F.col("missing_count"), F.col("n_rows")))
 
 
 def numeric_profile(df: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ scores; a rule flags everything above one band, and the band itself with some ch
 Hulls are built on range partitions of the scores first, so only their edges are merged per group.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -145,11 +145,11 @@ def fit_equalized_odds_rules(scores: DataFrame, attribute: str) -> DataFrame:
 
 
 def apply_rules(
-    scores: DataFrame, rules: DataFrame, attribute: str, key: str, seed: int = DEFAULT_SEED
+    scores: DataFrame, rules: DataFrame, attribute: str, key: str, seed: int = DEFAULT_SEED, shown: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``predicted_before``, ``flag_chance`` and ``predicted_after`` under rules of either kind.
 
-    A row whose group has no rule keeps the common cut-off.
+    A row whose group has no rule keeps the common cut-off. The rule's ``shown`` columns are added too.
     """
     score, before = F.col("risk_score"), predicted(F.col("risk_score"))
     chance = first_match(
@@ -160,6 +160,7 @@ def apply_rules(
     chance = F.when(F.col("p_between").isNull(), before).otherwise(chance)
     return attach(scores, rules, [attribute]).select(
         *scores.columns,
+        *shown,
         before.alias("predicted_before"),
         chance.alias("flag_chance"),
         flag(Draws(key, seed=seed).uniform("group rule") < chance).alias("predicted_after"),

@@ -9,7 +9,7 @@ from holdfast.models import explanations
 from holdfast.models.encoding import learn_terms
 from holdfast.models.linear import LinearModel
 from holdfast.models.logistic import fit_logistic
-from holdfast.models.selection import in_split
+from holdfast.models.selection import in_split, is_better, metrics_by_score
 from holdfast.models.storage import save_model
 from holdfast.models.tree_training import FOREST, STANDARD_SETTINGS, fit_trees
 from holdfast.models.trees import Forest
@@ -26,6 +26,7 @@ CASE_NARRATIVES = "case_studies.txt"
 DEPENDENCE = "dependence.csv"
 PARITY_RULES = "parity_rules.parquet"
 KEY = "record_id"
+ROLES = {"logistic": "primary", "forest": "challenger"}
 
 
 def publish_case_studies(
@@ -57,29 +58,62 @@ def _publish_model(test: DataFrame, model: LinearModel | Forest, name: str, outp
     write_csv(explanations.importance(test, model).orderBy("abs_rank"), f"{output_dir}/{name}_importance.csv")
 
 
+def _fit_models(
+    spark: SparkSession, input_path: str, output_dir: str, seed: int
+) -> tuple[DataFrame, LinearModel, Forest]:
+    """The split modeling rows, and the primary and challenger models of their training part."""
+    rows = with_split(prepare_modeling_rows(spark, input_path, output_dir), "row_no", seed)
+    rows = rows.withColumnRenamed("row_no", KEY).withColumn("actual", F.col("label"))
+    train = in_split(rows, "train")
+    terms = learn_terms(train, schemas.FEATURES.names)
+    settings = STANDARD_SETTINGS[FOREST]
+    fits = [lambda: fit_logistic(train, terms).model, lambda: fit_trees(train, terms, settings, KEY, seed)]
+    return rows, *concurrently(spark, fits)
+
+
+def _scored_by_both(rows: DataFrame, primary: LinearModel, challenger: Forest) -> DataFrame:
+    scores = {"primary_score": primary.probability(), "challenger_score": challenger.probability()}
+    return checkpoint(spread(rows).withColumns(scores).select(KEY, "label", "data_split", *scores))
+
+
+def _publish_quality(scored: DataFrame, output_dir: str) -> DataFrame:
+    metrics = metrics_by_score(scored, KEY, "model_name", {name: f"{role}_score" for name, role in ROLES.items()})
+    return reports.publish(metrics, reports.MODEL_QUALITY, output_dir)
+
+
+def compare_models(spark: SparkSession, input_path: str, output_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Measure the audit's primary and challenger models on the same held-out employees, and write the figures.
+
+    Returns every modeling row with both scores, both models' test accuracy and ROC-AUC, and
+    ``challenger_wins``: whether the forest ranks the test rows strictly better than the logistic model.
+    """
+    scored = _scored_by_both(*_fit_models(spark, input_path, output_dir, seed))
+    quality = {ROLES[row.model_name]: row for row in _publish_quality(scored, output_dir).collect()}
+    figures = {
+        f"{role}_{metric}": F.lit(quality[role][metric]).cast("double")
+        for metric in ("accuracy", "roc_auc")
+        for role in ROLES.values()
+    }
+    figures["challenger_wins"] = F.lit(is_better(quality["challenger"].roc_auc, quality["primary"].roc_auc))
+    return scored.withColumnRenamed(KEY, "row_no").withColumns(figures)
+
+
 def explain_and_audit(spark: SparkSession, input_path: str, output_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Fit the primary and challenger models, explain them, audit and mitigate, and write every report.
+    """Fit the primary and challenger models, compare and explain them, audit and mitigate, and write every report.
 
     ``input_path`` is the raw or the cleaned employee table. Returns the fairness audit of the primary
     model on the test rows.
     """
-    rows = with_split(prepare_modeling_rows(spark, input_path, output_dir), "row_no", seed)
-    rows = rows.withColumnRenamed("row_no", KEY).withColumn("actual", F.col("label"))
-    train, test = in_split(rows, "train"), in_split(rows, "test")
-    terms = learn_terms(train, schemas.FEATURES.names)
-
-    def challenger() -> None:
-        forest = fit_trees(train, terms, STANDARD_SETTINGS[FOREST], KEY, seed)
-        _publish_model(spread(test), forest, "forest", output_dir)
-
-    def primary() -> DataFrame:
-        model = fit_logistic(train, terms).model
-        _publish_model(test, model, "logistic", output_dir)
-        write_csv(explanations.dependence(test, model), f"{output_dir}/{DEPENDENCE}")
-        publish_case_studies(test, model, output_dir, seed)
-        risk = model.probability().alias("risk_score")
-        scores = materialize(rows.select(KEY, "data_split", "actual", *SENSITIVE_ATTRIBUTES, risk))
-        publish_mitigation(scores, KEY, output_dir, seed)
-        return reports.publish(fairness.audit(in_split(scores, "test")), reports.FAIRNESS, output_dir)
-
-    return concurrently(spark, [primary, challenger])[0]
+    rows, model, forest = _fit_models(spark, input_path, output_dir, seed)
+    test, risk = in_split(rows, "test"), model.probability().alias("risk_score")
+    scores = materialize(rows.select(KEY, "data_split", "actual", *SENSITIVE_ATTRIBUTES, risk))
+    steps = [
+        lambda: reports.publish(fairness.audit(in_split(scores, "test")), reports.FAIRNESS, output_dir),
+        lambda: publish_mitigation(scores, KEY, output_dir, seed),
+        lambda: publish_case_studies(test, model, output_dir, seed),
+        lambda: write_csv(explanations.dependence(test, model), f"{output_dir}/{DEPENDENCE}"),
+        lambda: _publish_quality(_scored_by_both(test, model, forest), output_dir),
+        lambda: _publish_model(test, model, "logistic", output_dir),
+        lambda: _publish_model(spread(test), forest, "forest", output_dir),
+    ]
+    return concurrently(spark, steps)[0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast import schemas
 from holdfast.operators.parallel import concurrently
 from holdfast.operators.validation import ValidationFailed, failed_checks, run_checks
-from holdfast.plans.profiling import write_profile
+from holdfast.plans.profiling import write_distributions, write_profile
 from holdfast.sources import reports
 from holdfast.sources.tables import read_available, read_table, write_csv, write_table
 from holdfast.sources.workspace import checkpoint, materialize
@@ -20,6 +20,7 @@ logger = logging.getLogger(__name__)
 CLEANED_TABLE = "employee_cleaned.parquet"
 PROFILE_REPORT = "raw_profile.txt"
 CHANGE_REPORT = "cleaning_changes.csv"
+GAP_REPORT = "missing_after_cleaning.csv"
 INVOLUNTARY_EXITS = "involuntary_exits.csv"
 
 
@@ -58,6 +59,25 @@ def clean_raw_file(spark: SparkSession, raw_path: str, output_dir: str, strict:
     return cleaned
 
 
+def report_data_quality(spark: SparkSession, raw_path: str, output_dir: str) -> DataFrame:
+    """Publish the raw table's profile, histograms and correlations, and the gaps that are left after cleaning.
+
+    Nothing here depends on validation, so the reports are there when they are needed most. Returns, for every
+    column with gaps before or after, how many of them cleaning filled, made and left.
+    """
+    raw = read_table(spark, raw_path, schemas.EMPLOYEE_RAW)
+
+    def report_gaps() -> DataFrame:
+        gaps = checkpoint(cleaning.gap_counts(raw, cleaning.clean(raw)))
+        left = gaps.where(F.col("missing_after") > 0).orderBy(F.desc("missing_after"), "column_name")
+        write_csv(left, f"{output_dir}/{GAP_REPORT}")
+        return gaps
+
+    profile_path = f"{output_dir}/{PROFILE_REPORT}"
+    steps = [report_gaps, lambda: write_profile(raw, profile_path), lambda: write_distributions(raw, output_dir)]
+    return concurrently(spark, steps)[0]
+
+
 def read_cleaned(spark: SparkSession, input_path: str) -> DataFrame:
     """Cleaned rows, ready for many passes, from either a cleaned table or a raw one."""
     if exits.LABEL in read_available(spark, input_path, schemas.EMPLOYEE_CLEANED).columns:

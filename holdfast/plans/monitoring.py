@@ -1,22 +1,35 @@
-"""Jobs that check the monthly uploads."""
+"""Jobs that check the monthly uploads and watch the production model."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast import schemas
-from holdfast.operators.drift import mean_drift
+from holdfast.functions.dates import month_start
+from holdfast.operators.drift import five_number_comparison, mean_drift
+from holdfast.operators.parallel import concurrently
+from holdfast.operators.profiling import missing_values
 from holdfast.operators.validation import run_checks, verdicts
-from holdfast.sources.tables import read_available, read_table, replace_partitions, write_csv
-from holdfast.sources.workspace import checkpoint
+from holdfast.sources.files import retire
+from holdfast.sources.tables import read_available, read_table, replace_partitions, write_csv, write_table
+from holdfast.sources.workspace import checkpoint, materialize
 from holdfast.workforce.checks import UPLOAD_CHECKS
-from holdfast.workforce.monitoring import DRIFT_FEATURES, upload_rows
+from holdfast.workforce.monitoring import (
+    DRIFT_FEATURES,
+    monthly_alerts,
+    quality_by_month,
+    turnover_by_month,
+    upload_rows,
+)
 
 logger = logging.getLogger(__name__)
 
 UPLOAD_REPORTS = "upload_validation.json"
 ACCEPTED_UPLOADS = "accepted_uploads.parquet"
+MONTHLY_SUMMARY = "monthly_summary.parquet"
 
 
 def report_drift(
@@ -52,19 +65,56 @@ def gate_uploads(spark: SparkSession, batches_path: str, output_dir: str) -> Dat
     """Validate each monthly upload, write a JSON report for each, and save only those that pass.
 
     Reports and rows are stored by month, so running a month again replaces that month alone.
+    If it fails this time, its earlier rows leave the accepted table.
     """
     uploads = read_table(spark, batches_path, schemas.EMPLOYEE_BATCHES)
     checked = upload_rows(uploads, sorted({check.column for check in UPLOAD_CHECKS}))
     results = run_checks(checked, UPLOAD_CHECKS, ["batch_month"], details=False)
     passed = F.bool_and("passed").over(Window.partitionBy("batch_month"))
     results = checkpoint(results.withColumn("batch_passed", passed))
-    replace_partitions(verdicts(results, ["batch_month"]), f"{output_dir}/{UPLOAD_REPORTS}", "batch_month", "json")
 
     months = dict(results.select("batch_month", "batch_passed").distinct().collect())
     accepted = sorted(month for month, has_passed in months.items() if has_passed)
-    if refused := sorted(months.keys() - accepted):
-        logger.warning("Refused the uploads for %s", ", ".join(map(str, refused)))
+    for month in sorted(months.keys() - accepted):
+        logger.warning("Refused the upload for %s", month)
+        retire(spark, f"{output_dir}/{ACCEPTED_UPLOADS}/batch_month={month}")
+    replace_partitions(verdicts(results, ["batch_month"]), f"{output_dir}/{UPLOAD_REPORTS}", "batch_month", "json")
     if accepted:
         rows = uploads.where(F.col("batch_month").isin(accepted)).distinct()
         replace_partitions(rows, f"{output_dir}/{ACCEPTED_UPLOADS}", "batch_month")
     return results.select("batch_month", "check_name", "column_name", "n_failed", "passed", "batch_passed")
+
+
+def monitor_production(
+    spark: SparkSession, baseline_path: str, batches_path: str, log_path: str, exits_path: str, output_dir: str
+) -> DataFrame:
+    """Measure feature drift, turnover, model decay and data integrity for every upload month, and raise alerts.
+
+    Each monitor's table is written to ``output_dir``, and so is the returned summary of one row per month.
+    Nothing is repaired, and a month that fails validation is measured like any other.
+    """
+    baseline = read_table(spark, baseline_path, schemas.EMPLOYEE_MASTER)
+    log = read_table(spark, log_path, schemas.PREDICTION_LOG)
+    exits = read_table(spark, exits_path, schemas.EXIT_RECORDS)
+    uploads = read_table(spark, batches_path, schemas.EMPLOYEE_BATCHES)
+    # Five of the six tables read the uploads, so resent rows are taken out once for all of them.
+    uploads = materialize(upload_rows(uploads, ["employee_number", *schemas.BASE_FIELDS.names]))
+    uploads, month = uploads.withColumn("month_start", month_start("batch_month")), ["month_start"]
+    monitors = {
+        "feature_drift": lambda: mean_drift(baseline, uploads, DRIFT_FEATURES, month),
+        "turnover_drift": lambda: turnover_by_month(uploads, exits),
+        "performance_decay": lambda: quality_by_month(log, exits),
+        "upload_checks": lambda: run_checks(uploads, UPLOAD_CHECKS, month, details=False),
+        "missing_values": lambda: missing_values(uploads.select(*month, *schemas.BASE_FIELDS.names), month),
+        "five_numbers": lambda: five_number_comparison(baseline, uploads, DRIFT_FEATURES, month),
+    }
+
+    def publish(name: str, monitor: Callable[[], DataFrame]) -> DataFrame:
+        return write_table(monitor(), f"{output_dir}/{name}.parquet")
+
+    steps = [partial(publish, name, monitor) for name, monitor in monitors.items()]
+    drift, turnover, decay, checks, gaps, _ = concurrently(spark, steps)
+    summary = write_table(monthly_alerts(drift, turnover, decay, checks, gaps), f"{output_dir}/{MONTHLY_SUMMARY}")
+    for start, alerts in sorted(summary.where(F.size("alerts") > 0).select(*month, "alerts").collect()):
+        logger.warning("Alerts for %s: %s", start, ", ".join(alerts))
+    return summary

@@ -10,14 +10,17 @@ from holdfast import schemas
 from holdfast.functions.values import percent
 from holdfast.operators.correlation import correlation_matrix, strongest_pairs
 from holdfast.operators.parallel import concurrently
-from holdfast.operators.profiling import duplicate_counts, numeric_profile, text_profile
-from holdfast.sources.tables import read_table, small_table, write_text
+from holdfast.operators.profiling import duplicate_counts, histograms, numeric_profile, text_profile
+from holdfast.sources.tables import read_table, small_table, write_csv, write_text
 from holdfast.sources.workspace import checkpoint
 
 NUMERIC_SUMMARY = ["n_values", "mean_value", "std_value", "min_value", "q1", "median_value", "q3", "max_value"]
 TEXT_SUMMARY = ["n_values", "n_distinct", "top_value", "top_count"]
 OUTLIER_SUMMARY = ["lower_bound", "upper_bound", "n_outliers"]
 OVERVIEW = ["kind", "n_rows", "missing_count", "missing_pct", "n_distinct", "n_outliers"]
+HISTOGRAM_COLUMNS = ["age", "monthly_income", "years_at_company", "distance_from_home"]
+HISTOGRAMS = "raw_histograms.csv"
+CORRELATIONS = "raw_correlations.csv"
 
 
 def _tabulate(rows: Sequence[Row], columns: Sequence[str]) -> str:
@@ -67,6 +70,13 @@ def write_profile(raw: DataFrame, report_path: str) -> DataFrame:
     return one_per_column.select("column_name", *OVERVIEW)
 
 
+def write_distributions(raw: DataFrame, output_dir: str) -> None:
+    """Write the tables behind a profile's charts: the key columns' histograms and the whole correlation matrix."""
+    write_csv(histograms(raw, HISTOGRAM_COLUMNS).orderBy("column_name", "bin_no"), f"{output_dir}/{HISTOGRAMS}")
+    matrix = checkpoint(correlation_matrix(raw.drop("row_no")))
+    write_csv(matrix.orderBy("column_a", "column_b"), f"{output_dir}/{CORRELATIONS}")
+
+
 def profile_raw_file(spark: SparkSession, raw_path: str, report_path: str) -> DataFrame:
     """Profile the raw employee table and write one text report."""
     return write_profile(read_table(spark, raw_path, schemas.EMPLOYEE_RAW), report_path)

@@ -1,26 +1,37 @@
-"""Jobs that score people with a saved model."""
+"""Jobs that score and compare people with a saved model."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from holdfast import schemas
+from holdfast.functions.draws import DEFAULT_SEED
 from holdfast.functions.risk import predicted, risk_band, risk_label
-from holdfast.models.storage import load_model
+from holdfast.models.explanations import pair_differences
+from holdfast.models.storage import load_linear_model, load_model
+from holdfast.operators.fairness import MITIGATED_ATTRIBUTE
 from holdfast.operators.parallel import spread
-from holdfast.sources.tables import read_table, write_table
+from holdfast.operators.thresholds import apply_rules, fit_parity_rules
+from holdfast.sources.files import exists
+from holdfast.sources.tables import read_available, read_table, write_table
 from holdfast.sources.workspace import materialize
-from holdfast.workforce.features import uploaded_attributes
+from holdfast.workforce.features import scoring_records, uploaded_attributes
 from holdfast.workforce.guidance import with_guidance
 from holdfast.workforce.requests import PROBABILITY_DECIMALS, REJECTED, answer_requests
+from holdfast.workforce.uploads import consecutive_uploads
 
 RESPONSES = "responses.parquet"
 REJECTED_REQUESTS = "rejected_requests.parquet"
+RULE = ("threshold_low", "threshold_high", "p_between")
+# Scoring needs no outcome, so a file of records may lack it.
+UNLABELLED_RECORDS = T.StructType([field for field in schemas.SCORING_RECORDS if field.name != "actual"])
+PAIRS = schemas.struct(record_a=schemas.BIGINT, record_b=schemas.BIGINT)
 
 
 def score_records(spark: SparkSession, records_path: str, model_path: str, output_path: str) -> DataFrame:
     """Score a table of ready 37-feature records and write the scores."""
     model, risk = load_model(spark, model_path), F.col("risk")
-    records = read_table(spark, records_path, schemas.SCORING_RECORDS)
+    records = read_table(spark, records_path, UNLABELLED_RECORDS)
     scores = records.withColumn("risk", model.probability()).select(
         "record_id",
         F.round(risk, PROBABILITY_DECIMALS).alias("probability"),
@@ -47,3 +58,72 @@ def score_employees(spark: SparkSession, employees_path: str, model_path: str, o
     model = load_model(spark, model_path)
     employees = uploaded_attributes(read_table(spark, employees_path, schemas.EMPLOYEE_BATCHES))
     return write_table(with_guidance(employees, model, ["batch_row_id", "employee_number"]), output_path)
+
+
+def fit_rules_for_model(
+    spark: SparkSession, records_path: str, model_path: str, rules_path: str, attribute: str = MITIGATED_ATTRIBUTE
+) -> DataFrame:
+    """Fit and save the rules under which a saved model flags all groups equally often, from records with an outcome."""
+    risk = load_model(spark, model_path).probability().alias("risk_score")
+    known = read_table(spark, records_path, schemas.SCORING_RECORDS).where(F.col("actual").isin(0, 1))
+    return write_table(fit_parity_rules(known.select(attribute, "actual", risk), attribute), rules_path)
+
+
+def score_with_rules(
+    spark: SparkSession,
+    employees_path: str,
+    model_path: str,
+    rules_path: str,
+    output_path: str,
+    attribute: str = MITIGATED_ATTRIBUTE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Score uploaded employees, and write their flags under the common cut-off and under saved parity rules.
+
+    The rules come from :func:`fit_rules_for_model` or from the audit; nothing is refitted and no outcome is
+    needed. A group without a rule keeps the common cut-off. A row's draw follows from its id and ``seed`` alone.
+    """
+    risk = load_model(spark, model_path).probability().alias("risk_score")
+    if not exists(spark, rules_path):
+        raise FileNotFoundError(f"There are no saved parity rules at {rules_path}; fit them or run the audit first.")
+    numbers = dict.fromkeys(["selection_rate", *RULE], schemas.DOUBLE)
+    rules = read_table(spark, rules_path, schemas.struct(**{attribute: schemas.STRING}, **numbers))
+    common_rate = F.lit(rules.agg(F.max("selection_rate")).first()[0]).cast("double")
+
+    ids = ["batch_row_id", "employee_number"]
+    records = scoring_records(spread(read_table(spark, employees_path, schemas.EMPLOYEE_BATCHES)), ids)
+    flagged = apply_rules(records.select(*ids, attribute, risk).distinct(), rules, attribute, ids[0], seed, RULE)
+    scored = [*ids, attribute, F.col("risk_score").alias("probability"), "predicted_before"]
+    ruled = [common_rate.alias("selection_rate"), *RULE, "flag_chance", "predicted_after"]
+    return write_table(flagged.select(*scored, *ruled), output_path)
+
+
+def _picked_pairs(records: DataFrame, key: str, pairs_path: str) -> DataFrame:
+    pairs = read_table(records.sparkSession, pairs_path, PAIRS).distinct()
+    picked = pairs.select(F.explode(F.array(*PAIRS.names)).alias(key)).distinct()
+    if absent := [row[key] for row in picked.join(records, key, "left_anti").orderBy(key).head(10)]:
+        raise LookupError(f"{pairs_path} names records that do not exist, such as {absent}")
+    return pairs
+
+
+def explain_pairs(
+    spark: SparkSession, records_path: str, model_path: str, output_path: str, pairs_path: str | None = None
+) -> DataFrame:
+    """Write the five features that best explain the gap in risk within each pair of records.
+
+    ``records_path`` holds upload rows or ready scoring records. ``pairs_path`` is a table of the ids
+    ``record_a`` and ``record_b``, of any employees and in any order of risk. Without it, each upload is paired
+    with the same employee's previous one, which says why their risk moved.
+    """
+    model = load_linear_model(spark, model_path)
+    if "record_id" in read_available(spark, records_path, UNLABELLED_RECORDS).columns:
+        if pairs_path is None:
+            raise ValueError("Scoring records have no months to pair them by; give a table of pairs.")
+        key, keep, records = "record_id", [], read_table(spark, records_path, UNLABELLED_RECORDS)
+        pairs = _picked_pairs(records, key, pairs_path)
+    else:
+        key, keep = "batch_row_id", ["employee_number", "batch_month"]
+        uploads = read_table(spark, records_path, schemas.EMPLOYEE_BATCHES)
+        records = scoring_records(spread(uploads), [key, *keep])
+        pairs = _picked_pairs(uploads, key, pairs_path) if pairs_path else consecutive_uploads(uploads)
+    return write_table(pair_differences(records, pairs, model, key, keep), output_path)

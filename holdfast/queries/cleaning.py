@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import schemas
-from holdfast.plans.cleaning import clean_raw_file, prepare_modeling_rows, validate
+from holdfast.plans.cleaning import clean_raw_file, prepare_modeling_rows, report_data_quality, validate
 from holdfast.sources.tables import load, table_path
 from holdfast.sources.workspace import fresh_folder
 from holdfast.workforce import cleaning, exits
@@ -77,6 +77,11 @@ def cleaning_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.change_counts(raw, cleaning.clean(raw))
 
 
+def publish_data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps that cleaning filled, made and left per column; the raw profile and its tables are written too."""
+    return report_data_quality(spark, table_path(data_dir, "employee_raw"), fresh_folder(spark, "quality"))
+
+
 def prepare_modeling_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and the 37 features of the cleaned rows; layoffs are written to a table of their own."""
     return prepare_modeling_rows(spark, table_path(data_dir, "employee_raw"), fresh_folder(spark, "modeling"))

@@ -1,7 +1,7 @@
 """The cleaning queries in DuckDB SQL. Each step is a subquery over the table before it."""
 
 from holdfast import schemas
-from holdfast.queries.shared_sql import ENGINEERED, RAW, SPACE, is_involuntary, typed_columns
+from holdfast.queries.shared_sql import ENGINEERED, RAW, SPACE, cells, is_involuntary, typed_columns
 
 
 def _titled(text: str) -> str:
@@ -109,7 +109,7 @@ _CLEANED = _labelled(f"(SELECT *, {ENGINEERED} FROM {_REPAIRED})")
 CLEAN_EMPLOYEE_TABLE = f"SELECT {typed_columns(schemas.EMPLOYEE_CLEANED)} FROM {_CLEANED}"
 
 PREPARE_MODELING_TABLE = f"""
-    SELECT row_no, attrition_label_voluntary_only::INT AS label, {typed_columns(schemas.FEATURES)}
+    SELECT row_no, attrition_label_voluntary_only::INT AS label, {typed_columns(schemas.CLEANED_FEATURES)}
     FROM {_CLEANED}
     WHERE attrition_label_voluntary_only IS NOT NULL
 """
@@ -135,6 +135,24 @@ CLEANING_AUDIT_COUNTS = f"""
 """
 
 
+def _gaps(table: str, names: list[str]) -> str:
+    content = cells(table, [name for name in names if name != "row_no"], "VARCHAR", "row_no")
+    return f"(SELECT row_no, column_name, coalesce(value, '') = '' AS is_gap FROM {content})"
+
+
+PUBLISH_DATA_QUALITY_REPORT = f"""
+    SELECT column_name, sum(was.is_gap::INT)::BIGINT AS missing_raw,
+           sum(was.is_gap::INT * (now.is_gap IS NOT NULL)::INT)::BIGINT AS missing_kept,
+           sum(was.is_gap::INT * (1 - now.is_gap::INT))::BIGINT AS n_filled,
+           sum((1 - was.is_gap::INT) * now.is_gap::INT)::BIGINT AS n_emptied,
+           sum(now.is_gap::INT)::BIGINT AS missing_after
+    FROM {_gaps(RAW, schemas.EMPLOYEE_RAW.names)} was
+    FULL JOIN {_gaps(_CLEANED, schemas.EMPLOYEE_CLEANED.names)} now USING (row_no, column_name)
+    GROUP BY column_name
+    HAVING greatest(missing_raw, missing_after) > 0
+"""
+
+
 def _range_check(column: str, low: int, high: int) -> str:
     return f"""
         SELECT 'value_range_{low}_to_{high}', '{column}',

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models import explanations
 from holdfast.plans.audit import KEY, publish_case_studies
+from holdfast.plans.scoring import explain_pairs
 from holdfast.queries.scoring import records_and_forest, records_and_linear_model
+from holdfast.sources.tables import table_path
 from holdfast.sources.workspace import fresh_folder
 
 
@@ -46,6 +48,12 @@ def ranking_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanations.ranking_difference(records, model, KEY, explanations.riskiest_keys(records, model, KEY, 2))
 
 
+def explain_record_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five features that best explain why each employee's risk moved since their previous upload."""
+    uploads, model = table_path(data_dir, "employee_batches"), table_path(data_dir, "linear_model")
+    return explain_pairs(spark, uploads, model, fresh_folder(spark, "pairs"))
+
+
 def curated_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit's case studies: five riskiest records and three wrong predictions; also written out."""
     return publish_case_studies(*records_and_linear_model(spark, data_dir), fresh_folder(spark, "cases"))

@@ -1,12 +1,24 @@
 """The explanations of the linear model in DuckDB SQL."""
 
-from holdfast.queries.scoring_sql import RECORD_CELLS, encoded_terms, linear_scores
+from holdfast.queries.scoring_sql import (
+    DERIVE_SCORING_RECORDS,
+    RECORD_CELLS,
+    encoded_terms,
+    feature_cells,
+    linear_scores,
+)
+from holdfast.queries.shared_sql import UPLOADS
 
-_CONTRIBUTIONS = f"""(
-    SELECT id, feature, text_value, number_value, sum(weight * (x - train_mean) ORDER BY term) AS contribution
-    FROM {encoded_terms(RECORD_CELLS)}
-    GROUP BY ALL
-)"""
+
+def _contributions(feature_rows: str) -> str:
+    return f"""(
+        SELECT id, feature, text_value, number_value, sum(weight * (x - train_mean) ORDER BY term) AS contribution
+        FROM {encoded_terms(feature_rows)}
+        GROUP BY ALL
+    )"""
+
+
+_CONTRIBUTIONS = _contributions(RECORD_CELLS)
 _SCORES = linear_scores(RECORD_CELLS)
 
 LINEAR_CONTRIBUTIONS = f"""
@@ -54,3 +66,26 @@ RANKING_DIFFERENCE = f"""
     WHERE a.place = 1 AND b.place = 2
     QUALIFY feature_rank <= 5
 """
+
+EXPLAIN_RECORD_PAIRS = f"""
+    WITH derived AS ({DERIVE_SCORING_RECORDS}),
+    parts AS {_contributions(feature_cells("derived", "batch_row_id"))},
+    risks AS {linear_scores(feature_cells("derived", "batch_row_id"))},
+    pairs AS (
+        SELECT employee_number, batch_month, batch_row_id AS record_a,
+               lag(batch_row_id) OVER (PARTITION BY employee_number ORDER BY batch_month) AS record_b
+        FROM (SELECT * FROM {UPLOADS} WHERE employee_number IS NOT NULL
+              QUALIFY row_number() OVER (PARTITION BY batch_month, employee_number
+                                         ORDER BY received_at DESC, batch_row_id DESC) = 1)
+    ),
+    gaps AS (
+        SELECT pairs.*, a.feature, if(abs(a.contribution - b.contribution) < 1e-12, 0, a.contribution - b.contribution)
+                                   AS difference
+        FROM pairs JOIN parts a ON a.id = record_a JOIN parts b ON b.id = record_b AND b.feature = a.feature
+    )
+    SELECT employee_number, batch_month, record_a, record_b, a.risk AS risk_a, b.risk AS risk_b,
+           (row_number() OVER (PARTITION BY record_a ORDER BY abs(difference) DESC, feature))::INT AS feature_rank,
+           feature, difference, if(difference > 0, 'higher', 'lower') || ' risk contribution' AS direction
+    FROM gaps JOIN risks a ON a.id = record_a JOIN risks b ON b.id = record_b
+    QUALIFY feature_rank <= 5
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import drift
-from holdfast.plans.monitoring import gate_uploads, report_drift
+from holdfast.plans.monitoring import gate_uploads, monitor_production, report_drift
 from holdfast.sources.tables import load, table_path
 from holdfast.sources.workspace import fresh_folder
 from holdfast.streaming import predictions, requests, uploads
@@ -39,6 +39,12 @@ def performance_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.select("month_start", "n_scored", "n_positive", "roc_auc", "precision_at_20", "precision_at_50")
 
 
+def monitor_production_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each upload month's drift, turnover, model quality and data integrity, with the alerts that they raise."""
+    tables = ("employee_master", "employee_batches", "prediction_log", "exit_records")
+    return monitor_production(spark, *[table_path(data_dir, name) for name in tables], fresh_folder(spark, "monitors"))
+
+
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed request with its route: scored, rejected or quarantined."""
     source, model = table_path(data_dir, "api_requests"), table_path(data_dir, "linear_model")

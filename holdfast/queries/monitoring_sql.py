@@ -123,3 +123,24 @@ STREAM_SELECTION_RATES = f"""
           GROUP BY 1, 2, 3)
     WINDOW peers AS (PARTITION BY month_start, sensitive_attribute)
 """
+
+MONITOR_PRODUCTION_MODEL = f"""
+    WITH checks AS ({VALIDATE_INCOMING_BATCHES}), drift AS {_COMPARED}, turnover AS ({TURNOVER_DRIFT}),
+         decay AS ({PERFORMANCE_DECAY})
+    SELECT month_start, n_rows, n_missing, n_failed_checks, feature_status, drifted_features, annual_rate,
+           status AS turnover_status, roc_auc, precision_at_20, precision_at_50,
+           [alert FOR alert IN [if(feature_status = 'High Drift Alert', 'feature_drift', NULL),
+                                if(status = 'High Drift Alert', 'target_drift', NULL),
+                                if(roc_auc < 0.7, 'performance_decay', NULL),
+                                if(n_failed_checks > 0, 'data_integrity', NULL)] IF alert IS NOT NULL] AS alerts
+    FROM (SELECT batch_month AS month_start, count(DISTINCT batch_row_id) AS n_rows,
+                 count(*) FILTER (coalesce(value, '') = '') AS n_missing
+          FROM {cells(UPLOADS, BASE_FIELDS.names, "VARCHAR", "batch_month, batch_row_id")} GROUP BY 1)
+    JOIN (SELECT batch_month AS month_start, (count(*) FILTER (NOT passed))::INT AS n_failed_checks
+          FROM checks GROUP BY 1) USING (month_start)
+    JOIN (SELECT batch_month AS month_start, min(status) AS feature_status,
+                 coalesce(list(feature ORDER BY feature) FILTER (status <> 'Stable'), []) AS drifted_features
+          FROM drift WHERE feature IN {tuple(_KEY_FEATURES)} GROUP BY 1) USING (month_start)
+    JOIN turnover USING (month_start)
+    LEFT JOIN decay USING (month_start)
+"""

@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from holdfast import schemas
 from holdfast.operators import correlation, profiling
-from holdfast.plans.profiling import NUMERIC_SUMMARY, OUTLIER_SUMMARY, profile_raw_file
+from holdfast.plans.profiling import HISTOGRAM_COLUMNS, NUMERIC_SUMMARY, OUTLIER_SUMMARY, profile_raw_file
 from holdfast.sources.tables import load, table_path
 from holdfast.sources.workspace import fresh_folder
 
-HISTOGRAM_COLUMNS = ["age", "monthly_income", "years_at_company", "distance_from_home"]
-
 
 def _raw_content(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "employee_raw").drop("row_no")

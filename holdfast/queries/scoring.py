@@ -68,6 +68,14 @@ def score_with_guidance(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("batch_row_id", "employee_number", "probability", "label", "risk_band", "advice")
 
 
+def score_with_parity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded row's flag before and after parity rules that are first fitted on the scoring records."""
+    records, model, rules = _job_paths(spark, data_dir, "scoring_records")
+    scoring.fit_rules_for_model(spark, records, model, rules)
+    uploads, _, output = _job_paths(spark, data_dir, "employee_batches")
+    return scoring.score_with_rules(spark, uploads, model, rules, output)
+
+
 def top_risk_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 current employees with the highest latest logged score, in outreach tiers."""
     return outreach.outreach_list(load(spark, data_dir, "prediction_log"), load(spark, data_dir, "exit_records"))

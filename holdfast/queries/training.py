@@ -6,7 +6,8 @@ from holdfast.models.encoding import term_table
 from holdfast.models.tree_training import BOOSTED, FOREST, TREE
 from holdfast.operators.sampling import with_folds, with_split
 from holdfast.plans import training
-from holdfast.plans.audit import explain_and_audit
+from holdfast.plans.audit import compare_models, explain_and_audit
+from holdfast.plans.retraining import retrain_on_outcomes
 from holdfast.plans.risk_list import build_risk_list
 from holdfast.sources.tables import load, table_path
 from holdfast.sources.workspace import fresh_folder
@@ -79,6 +80,17 @@ def explain_and_audit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_and_audit(spark, table_path(data_dir, "employee_raw"), fresh_folder(spark, "audit"))
 
 
+def compare_audited_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every modeling row's score under the audit's two models, and whether the challenger wins on the test rows."""
+    return compare_models(spark, table_path(data_dir, "employee_raw"), fresh_folder(spark, "comparison"))
+
+
+def retrain_on_exit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded employee's score under the saved model and under one retrained on their later exits."""
+    paths = [table_path(data_dir, name) for name in ("employee_batches", "exit_records", "linear_model")]
+    return retrain_on_outcomes(spark, *paths, fresh_folder(spark, "retraining"))
+
+
 def raw_to_risk_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw file to the 50 riskiest current employees, with the reasons for each."""
     return build_risk_list(spark, table_path(data_dir, "employee_raw"), fresh_folder(spark, "risk-list"))

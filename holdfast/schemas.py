@@ -110,6 +110,8 @@ BASE_FIELDS = struct(**_BASE)
 ENGINEERED_FIELDS = struct(**_ENGINEERED)
 # The allow-list of model inputs: identity, outcome and outcome-leaking columns are not on it.
 FEATURES = struct(**_FEATURES)
+# Cleaning fills an impossible age with the median, which may end in .5.
+CLEANED_FEATURES = struct(**_FEATURES | {"age": DOUBLE})
 
 EMPLOYEE_MASTER = struct(**_MASTER)
 EMPLOYEE_RAW = struct(**_RAW)

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import CENTURY_PIVOT, parse_mixed_date, weekend_flag
 from holdfast.functions.text import strip, title_case
-from holdfast.functions.values import flag, holds, number, recode
+from holdfast.functions.values import flag, holds, number, present, recode
 from holdfast.operators.dedup import first_per_key
 from holdfast.operators.lookup import attach
 from holdfast.operators.parallel import concurrently
+from holdfast.operators.profiling import missing_values
 from holdfast.operators.quantiles import median, medians, mode
 from holdfast.operators.reshape import nan_as_null, summarize
+from holdfast.schemas import EMPLOYEE_CLEANED
 from holdfast.sources.workspace import materialize
 from holdfast.workforce.checks import MAX_AGE, MIN_AGE
 from holdfast.workforce.exits import with_exit_labels
@@ -136,8 +138,10 @@ def clean(raw: DataFrame) -> DataFrame:
     Whole rows are shuffled once, to de-duplicate. Every statistic after that reads one or two
     columns of the stored result.
     """
+    was_missing = F.struct(*[present(field).isNull().alias(field.name) for field in raw.schema])
     return (
         materialize(keep_first_entries(raw))
+        .withColumn("was_missing", was_missing)
         .transform(standardize_categories)
         .transform(parse_hire_dates)
         .transform(repair_age_and_tenure)
@@ -168,3 +172,21 @@ def change_counts(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
         "ratings_filled": F.count_if("performance_rating_filled"),
     }
     return summarize(cleaned, {step: {"n_rows": count} for step, count in counts.items()}, name="step_name")
+
+
+def gap_counts(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Per column with missing values before or after :func:`clean`: how many it filled, made and left.
+
+    ``missing_kept`` counts the gaps in the rows that de-duplication keeps. Derived columns have only ``missing_after``.
+    """
+    counts = {}
+    for field in (field for field in EMPLOYEE_CLEANED if field.name != "row_no"):
+        before, after = F.col("was_missing")[field.name], present(field).isNull()
+        changes = {"missing_kept": before, "n_filled": before & ~after, "n_emptied": after & ~before}
+        counts[field.name] = {
+            name: F.count_if(change) if field.name in raw.columns else F.lit(None).cast("long")
+            for name, change in changes.items()
+        } | {"missing_after": F.count_if(after)}
+    at_first = missing_values(raw).select("column_name", F.col("missing_count").alias("missing_raw"))
+    both = at_first.join(summarize(cleaned, counts), "column_name", "right")
+    return both.where(F.greatest("missing_raw", "missing_after") > 0)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.text import mentions
 from holdfast.functions.values import first_match
 from holdfast.operators.dedup import last_per_key
+from holdfast.schemas import CLEANED_FEATURES
 from holdfast.workforce.features import select_features
 
 # Words in an exit note that mark the exit as the employer's decision.
@@ -30,7 +31,7 @@ def of_type(cleaned: DataFrame, termination_type: str) -> DataFrame:
 def modeling_rows(cleaned: DataFrame) -> DataFrame:
     """``row_no``, ``label`` and the features of everyone who either stayed or chose to leave."""
     labelled = cleaned.where(F.col(LABEL).isNotNull())
-    return select_features(labelled, ["row_no", F.col(LABEL).cast("int").alias("label")])
+    return select_features(labelled, ["row_no", F.col(LABEL).cast("int").alias("label")], CLEANED_FEATURES)
 
 
 def labelled_employees(master: DataFrame) -> DataFrame:

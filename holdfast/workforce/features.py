@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from holdfast.functions.values import band, flag, number, recode, rescaled_mean
 from holdfast.operators.dedup import without_copies
@@ -54,9 +55,9 @@ def with_engineered_features(df: DataFrame) -> DataFrame:
     )
 
 
-def select_features(df: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
+def select_features(df: DataFrame, keep: Sequence[str | Column], types: T.StructType = FEATURES) -> DataFrame:
     """The ``keep`` columns and the 37 model features in their declared types; nothing else."""
-    return df.select(*keep, *[F.col(field.name).cast(field.dataType) for field in FEATURES])
+    return df.select(*keep, *[F.col(field.name).cast(field.dataType) for field in types])
 
 
 def uploaded_attributes(uploads: DataFrame) -> DataFrame:

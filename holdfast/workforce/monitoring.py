@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_start
+from holdfast.functions.values import names_where
+from holdfast.models.selection import PROMOTION_AUC
 from holdfast.operators.dedup import first_per_key, last_per_key, without_copies
-from holdfast.operators.drift import with_drift
+from holdfast.operators.drift import ALERT, STABLE, STATUSES, with_drift
 from holdfast.operators.metrics import evaluate
 from holdfast.sources.workspace import checkpoint
 from holdfast.workforce.exits import INVOLUNTARY, VOLUNTARY, final_exits, with_exit_labels
@@ -63,6 +65,29 @@ def quality_by_month(prediction_log: DataFrame, exit_records: DataFrame) -> Data
     return evaluate(checkpoint(outcomes), ["month_start"], "employee_number").withColumnRenamed("n_rows", "n_scored")
 
 
+def monthly_alerts(
+    drift: DataFrame, turnover: DataFrame, decay: DataFrame, checks: DataFrame, gaps: DataFrame
+) -> DataFrame:
+    """Sum up the monitors' tables in one row per ``month_start`` of the uploads, with the ``alerts`` that apply."""
+    month, status = "month_start", F.col("status")
+    summary = gaps.groupBy(month).agg(F.max("n_rows").alias("n_rows"), F.sum("missing_count").alias("n_missing"))
+    failures = checks.groupBy(month).agg(F.count_if(~F.col("passed")).cast("int").alias("n_failed_checks"))
+    features = drift.where(F.col("feature").isin(*KEY_DRIFT_FEATURES)).groupBy(month).agg(
+        F.max_by(status, F.array_position(F.lit(list(STATUSES)), status)).alias("feature_status"),
+        F.sort_array(F.collect_list(F.when(status != STABLE, F.col("feature")))).alias("drifted_features"),
+    )
+    rates = turnover.select(month, "annual_rate", status.alias("turnover_status"))
+    for part in (failures, features, rates, decay.select(month, "roc_auc", "precision_at_20", "precision_at_50")):
+        summary = summary.join(part, month, "left")
+    alerts = {
+        "feature_drift": F.col("feature_status") == ALERT,
+        "target_drift": F.col("turnover_status") == ALERT,
+        "performance_decay": F.col("roc_auc") < PROMOTION_AUC,
+        "data_integrity": F.col("n_failed_checks") > 0,
+    }
+    return summary.withColumn("alerts", names_where(alerts))
+
+
 def headline_figures(raw: DataFrame, test_scores: DataFrame) -> DataFrame:
     """One row: the raw file's head count and turnover, and the ranking quality of one model's test scores."""
     entries = with_exit_labels(raw).select("employee_number", "row_no", "termination_type")

@@ -11,8 +11,10 @@ from holdfast.models.linear import LinearModel
 from holdfast.operators.dedup import last_per_key
 from holdfast.operators.metrics import TOP_K
 from holdfast.operators.ordering import top_overall, top_per_group
+from holdfast.schemas import CLEANED_FEATURES
 from holdfast.sources.workspace import checkpoint
 from holdfast.workforce.features import scoring_records, select_features
+from holdfast.workforce.uploads import ARRIVAL_ORDER
 
 TEAM_LIST_LENGTH = 5
 # What makes one logged prediction later than another.
@@ -35,13 +37,13 @@ def outreach_list(prediction_log: DataFrame, exit_records: DataFrame, tiers: Seq
 
 def team_lists(uploads: DataFrame, model: LinearModel, length: int = TEAM_LIST_LENGTH) -> DataFrame:
     """Per month and manager, the riskiest team members according to each one's last uploaded row."""
-    team, arrival = ["batch_month", "manager_id"], ["received_at", "batch_row_id"]
-    keep = [*team, "employee_number", *arrival]
+    team = ["batch_month", "manager_id"]
+    keep = [*team, "employee_number", *ARRIVAL_ORDER]
     # Scoring comes first, so that one number per row is shuffled instead of 37 features.
     scored = scoring_records(uploads.dropna(subset="employee_number"), keep)
     scored = scored.select(*keep, model.log_odds().alias("log_odds"))
-    latest = last_per_key(scored, ["batch_month", "employee_number"], arrival)
-    members = checkpoint(latest.dropna(subset="manager_id").drop(*arrival))
+    latest = last_per_key(scored, ["batch_month", "employee_number"], ARRIVAL_ORDER)
+    members = checkpoint(latest.dropna(subset="manager_id").drop(*ARRIVAL_ORDER))
     sizes = members.groupBy(*team).agg(F.count("*").alias("team_size"))
     top = top_per_group(members, team, [F.desc("log_odds"), "employee_number"], length, "team_rank")
     probability = logistic(F.col("log_odds")).alias("probability")
@@ -50,7 +52,8 @@ def team_lists(uploads: DataFrame, model: LinearModel, length: int = TEAM_LIST_L
 
 def explained_risk_list(employees: DataFrame, model: LinearModel, length: int = max(TOP_K)) -> DataFrame:
     """The riskiest employees, each with the names of the features that weigh most in their score."""
-    scored = select_features(employees, ["employee_number"]).withColumn("risk_score", model.probability())
+    records = select_features(employees, ["employee_number"], CLEANED_FEATURES)
+    scored = records.withColumn("risk_score", model.probability())
     top = top_overall(scored, [F.desc("risk_score"), F.asc_nulls_last("employee_number")], length, "risk_rank")
     reasons = strongest_contributions(model)["feature"].alias("top_drivers")
     return top.select("risk_rank", "employee_number", "risk_score", reasons)

@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from holdfast.cli import main
-from holdfast.plans import cleaning, risk_list
+from holdfast.plans import cleaning, profiling, risk_list
 from holdfast.sources import reports
 from holdfast.sources.tables import table_path
 from tests.support import csv_in, frame, stored, text_in
@@ -65,3 +65,12 @@ def test_the_risk_list_of_an_invalid_table_is_returned_but_not_published(spark,
     assert validation_report(tmp_path)["success"] is False
     for name in (risk_list.MODEL, risk_list.RISK_LIST, cleaning.CLEANED_TABLE):
         assert not (tmp_path / name).exists()
+
+
+def test_the_quality_reports_are_written_even_for_a_table_that_fails_validation(spark, small_dir, tmp_path):
+    write_raw_with_odd_overtime(small_dir, tmp_path / "raw.parquet")
+    gaps = frame(cleaning.report_data_quality(spark, str(tmp_path / "raw.parquet"), str(tmp_path)), "column_name")
+    assert set(csv_in(tmp_path / cleaning.GAP_REPORT).column_name) == set(gaps.index[gaps.missing_after > 0])
+    assert gaps.missing_after["monthly_income"] == 0 < gaps.n_filled["monthly_income"]
+    assert len(csv_in(tmp_path / profiling.HISTOGRAMS)) == 4 * 30 and text_in(tmp_path / cleaning.PROFILE_REPORT)
+    assert len(csv_in(tmp_path / profiling.CORRELATIONS)) >= 26 * 25 / 2

@@ -80,6 +80,21 @@ def test_the_mitigation_report_agrees_with_the_flags(spark, medium_dir):
     assert after < before / 2
 
 
+def test_with_enough_rows_mitigation_nearly_closes_the_gap_without_costing_accuracy(spark, large_dir):
+    report = frame(fairness.mitigation_comparison(spark, large_dir), "metric")
+    assert report.after_mitigation["demographic_parity_difference"] < 0.05
+    assert report.after_mitigation["accuracy"] >= report.before_mitigation["accuracy"]
+
+
+def test_the_equalized_odds_flags_give_every_group_the_same_error_rates(spark, medium_dir):
+    actual = stored(medium_dir, "candidate_scores").groupby("employee_number").actual.first()
+    flags = frame(fairness.apply_equalized_odds_thresholds(spark, medium_dir), "employee_number").join(actual)
+    train = flags.query("data_split == 'train'")
+    rates = train.pivot_table(["flag_chance", "predicted_before"], "marital_status", "actual")
+    assert np.ptp(rates.flag_chance, axis=0).max() < 1e-9 and np.ptp(rates.predicted_before, axis=0).min() > 0.05
+    assert abs(flags.predicted_after.sum() - flags.flag_chance.sum()) < 2.5 * len(flags) ** 0.5
+
+
 def test_rate_intervals_and_significance_match_a_worked_example(spark):
     flags = {"large": [1.0] * 50 + [0.0] * 50, "small": [0.0] * 10}
     rows = pd.DataFrame([(name, "all", score, 0) for name in flags for score in flags[name]])

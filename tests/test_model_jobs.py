@@ -1,12 +1,16 @@
+import numpy as np
 import pandas as pd
 import pytest
 
 from holdfast import schemas
 from holdfast.models import search
-from holdfast.models.storage import load_model
+from holdfast.models.encoding import NUMBER, Term
+from holdfast.models.linear import LinearModel
+from holdfast.models.storage import load_model, save_model
 from holdfast.models.tree_training import BOOSTED, FOREST, STANDARD_SETTINGS, TREE, TreeSettings
-from holdfast.plans import audit, training
+from holdfast.plans import audit, scoring, training
 from holdfast.plans.cleaning import read_cleaned
+from holdfast.plans.retraining import retrain_on_outcomes
 from holdfast.sources import reports, tracking
 from holdfast.sources.tables import table_path, write_table
 from holdfast.workforce.exits import modeling_rows
@@ -61,7 +65,7 @@ def test_selection_logs_all_candidates_and_promotes_the_best(spark, cleaned_path
     monkeypatch.setitem(search.BASELINES, BOOSTED, SMALL_BOOSTED)
     draws = {
         search.LOGISTIC: search.draw_settings(search.LOGISTIC, n_draws=2),
-        TREE: search.draw_settings(TREE, n_draws=2, n_nests=1),
+        TREE: search.draw_settings(TREE, n_draws=2),
         FOREST: [TreeSettings(FOREST, max_depth=1, n_trees=1, min_leaf=4), SMALL_FOREST],
         BOOSTED: [SMALL_BOOSTED],
     }
@@ -95,3 +99,43 @@ def test_the_audit_publishes_every_report(spark, cleaned_path, tmp_path, monkeyp
     rankings = {name: csv_in(tmp_path / f"{name}_importance.csv") for name in ("logistic", "forest")}
     assert all(len(top) >= 15 and set(top.feature) <= set(schemas.FEATURES.names) for top in rankings.values())
     assert set(csv_in(tmp_path / audit.DEPENDENCE).feature) == {rankings["logistic"].feature[0]}
+
+
+def test_the_comparison_reproduces_the_audit_whose_rules_flag_new_people(spark, medium_dir, cleaned_path, tmp_path):
+    audit_dir, comparison_dir = tmp_path / "audit", tmp_path / "comparison"
+    groups = frame(audit.explain_and_audit(spark, cleaned_path, str(audit_dir)), "group_value")
+    compared = frame(audit.compare_models(spark, cleaned_path, str(comparison_dir)), "row_no")
+    test, figures = compared[compared.data_split == "test"], compared.iloc[0]
+    for role in ("primary", "challenger"):
+        assert figures[f"{role}_roc_auc"] == pytest.approx(pairwise_auc(test[f"{role}_score"], test.label))
+        assert figures[f"{role}_accuracy"] == pytest.approx(((test[f"{role}_score"] > 0.5) == test.label).mean())
+        assert figures[f"{role}_roc_auc"] >= 0.7 and figures[f"{role}_accuracy"] >= 0.68
+    assert figures.challenger_wins == (figures.challenger_roc_auc > figures.primary_roc_auc)
+    audited, written = (csv_in(folder / reports.MODEL_QUALITY.file_name) for folder in (audit_dir, comparison_dir))
+    assert audited.equals(written) and list(written.model_name) == ["forest", "logistic"]
+    rates = (test.primary_score > 0.5).groupby(pd.read_parquet(cleaned_path).set_index("row_no").gender).mean()
+    assert rates.to_dict() == pytest.approx(groups.selection_rate[rates.index].to_dict())
+
+    paths = [audit_dir / "logistic_model.parquet", audit_dir / audit.PARITY_RULES, tmp_path / "flags"]
+    flags = frame(scoring.score_with_rules(spark, table_path(medium_dir, "employee_batches"), *map(str, paths)))
+    ruled = flags.dropna(subset="p_between").groupby("marital_status")[["predicted_before", "predicted_after"]].mean()
+    assert np.ptp(ruled.predicted_after) < np.ptp(ruled.predicted_before) / 2
+
+
+def test_retraining_promotes_only_a_better_model_and_logs_every_run(spark, medium_dir, tmp_path):
+    def retrain(model_path: str, run_id: str) -> pd.DataFrame:
+        inputs = [table_path(medium_dir, name) for name in ("employee_batches", "exit_records")]
+        return frame(retrain_on_outcomes(spark, *inputs, model_path, str(tmp_path), run_id=run_id), "employee_number")
+
+    save_model(spark, LinearModel([Term(NUMBER, "daily_rate")], [0.001], 0.0), str(tmp_path / "weak"))
+    first = retrain(str(tmp_path / "weak"), "first")
+    test = first[first.data_split == "test"]
+    assert first.promoted.all() and len(test) == -(-len(first) // 5)
+    assert first.new_roc_auc.iloc[0] == pytest.approx(pairwise_auc(test.new_score, test.label))
+
+    second = retrain(str(tmp_path / training.BEST_MODEL), "second")
+    np.testing.assert_allclose([second.saved_score, second.new_score], [first.new_score] * 2, atol=1e-9)
+    assert not second.promoted.any() and not (tmp_path / "models" / "second").exists()
+    assert column(tracking.read_registry(spark, str(tmp_path / training.REGISTRY_TABLE)), "run_id") == ["first"]
+    runs = tracking.read_runs(spark, str(tmp_path / training.RUN_TABLE)).where("metric = 'roc_auc'")
+    assert column(runs, "run_id", "run_id") == ["first", "first", "second", "second"]

@@ -41,3 +41,14 @@ def test_only_passing_months_are_saved_and_a_rerun_replaces_one_month(spark, tmp
     assert state() == ([1, 4], [True, False, True])
     gate((5, 2, 30), (6, 3, 40))
     assert state() == ([1, 5, 6], [True, True, True])
+    gate((7, 1, 130))
+    assert state() == ([5, 6], [False, True, True])
+
+
+def test_the_monitors_publish_their_tables(spark, small_dir, tmp_path):
+    tables = ("employee_master", "employee_batches", "prediction_log", "exit_records")
+    paths = [table_path(small_dir, name) for name in tables]
+    n_months = monitoring.monitor_production(spark, *paths, str(tmp_path)).count()
+    rows_per_month = {"feature_drift": 6, "five_numbers": 6, "upload_checks": 6, "missing_values": 30}
+    rows_per_month |= dict.fromkeys(["turnover_drift", "performance_decay", "monthly_summary"], 1)
+    assert {path.stem: len(pd.read_parquet(path)) / n_months for path in tmp_path.iterdir()} == rows_per_month
