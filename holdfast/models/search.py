@@ -30,7 +30,7 @@ from holdfast.sources.workspace import checkpoint
 LOGISTIC = "logistic"
 FAMILIES = (LOGISTIC, *TREE_FAMILIES)
 N_DRAWS = 20
-MAX_SEARCH_ROWS = 5_000
+MAX_SEARCH_ROWS = 3_000
 
 # Search ranges, both ends included. The inverse penalty is drawn evenly on a logarithmic scale.
 C_RANGE = (0.001, 100.0)

@@ -151,10 +151,9 @@ def _fit_candidates(
         return stage, settings.family, json.dumps(search.describe(settings)), path
 
     with background(spark) as start:
-        fits = []
+        fits = [start(partial(fit, BASELINE, search.BASELINES[family])) for family in draws]
         # Boosting comes first: its final fit is a long chain of small jobs that the other searches can overlap.
         for family in sorted(draws, key=lambda family: family != BOOSTED):
-            fits.append(start(partial(fit, BASELINE, search.BASELINES[family])))
             fits.append(start(partial(fit, TUNED, search.best_trial(folds.trials(draws[family])).settings)))
         fitted = [future.result() for future in fits]
     return small_table(spark, fitted, "stage string, model_name string, settings string, model_path string")
