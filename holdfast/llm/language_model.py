@@ -3,6 +3,7 @@
 Training reads every text once, in a few rounds. In each round, shards of the corpus take gradient
 steps from the same weights side by side, and their changes are averaged through a tree of tasks
 (McDonald, Hall and Mann, "Distributed Training Strategies for the Structured Perceptron", 2010).
+Weights travel in half precision; tasks compute in single precision.
 """
 
 import math
@@ -26,7 +27,7 @@ N_BLOCKS = 256
 COUNTING_BYTES = 4 << 20
 
 _CHANGES = "shard int, block int, uses binary, change binary"
-_PARTIAL_SCORES = "doc_id long, n_tokens long, in_context double, log_counts double, rare array<long>"
+_PARTIAL_SCORES = "doc_id long, n_tokens long, context_gain double, log_common double, rare array<long>"
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,11 @@ class LanguageModel(NamedTuple):
     n_tokens: int
     n_words: int
 
+    @property
+    def smoothed_total(self) -> float:
+        """What a smoothed count is divided by to give a unigram probability."""
+        return self.n_tokens + PSEUDO_COUNT * (self.n_words + 1)
+
 
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batch: pa.RecordBatch) -> Columns:
@@ -70,7 +76,7 @@ def _shard_changes(texts: DataFrame, model: MaxEnt, earlier_uses: np.ndarray, n_
 
     def train(shard: pa.Table) -> pa.Table:
         own_words, slot_counts, start, earlier = shared.value
-        local, uses = MaxEnt(own_words, slot_counts, start.copy()), np.zeros(len(start))
+        local, uses = MaxEnt(own_words, slot_counts, start.astype(np.float32)), np.zeros(len(start))
         for batch in shard.sort_by("ticket").combine_chunks().to_batches():
             for rows in text_slices(batch):
                 local.descend(*text_tokens(rows["text"]), uses, earlier)
@@ -136,7 +142,7 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     np.subtract.at(slot_counts, N_OWN_SLOTS + words[own] % N_SHARED_SLOTS, n[own] + PSEUDO_COUNT)
     slot_counts[: len(own)] = n[own] + PSEUDO_COUNT
 
-    weights = np.zeros((2 * len(CONTEXTS) << training.hash_bits, WIDTH), np.float32)
+    weights = np.zeros((2 * len(CONTEXTS) << training.hash_bits, WIDTH), np.float16)
     maxent = _train(texts, MaxEnt(words[own], slot_counts, weights), n_tokens, training)
     return LanguageModel(maxent, words, n, counts.where(~is_common), n_tokens, n_words)
 
@@ -144,17 +150,21 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
 def _partial_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Everything about each text but the counts of its ``rare`` words."""
     shared = docs.sparkSession.sparkContext.broadcast((model.common_words, model.common_counts, *model.maxent))
+    maxent, total = None, model.smoothed_total
 
     def score(batch: pa.RecordBatch) -> Columns:
-        common_words, common_counts, *maxent = shared.value
+        nonlocal maxent
+        common_words, common_counts, own_words, slot_counts, weights = shared.value
+        maxent = maxent or MaxEnt(own_words, slot_counts, weights.astype(np.float32))
         tokens, bounds = text_tokens(batch["text"])
         found = look_up(tokens, common_words)
-        log_counts = np.zeros(len(tokens))
-        log_counts[found >= 0] = np.log10(common_counts[found[found >= 0]] + PSEUDO_COUNT)
+        log_common = np.zeros(len(tokens))
+        log_common[found >= 0] = np.log10((common_counts[found[found >= 0]] + PSEUDO_COUNT) / total)
+        gains = maxent.log10_chance_per_count(tokens, bounds) + math.log10(total)
         return carried(batch) | {
             "n_tokens": np.diff(bounds),
-            "in_context": np.add.reduceat(MaxEnt(*maxent).log10_chance_per_count(tokens, bounds), bounds[:-1]),
-            "log_counts": np.add.reduceat(log_counts, bounds[:-1]),
+            "context_gain": np.add.reduceat(gains, bounds[:-1]),
+            "log_common": np.add.reduceat(log_common, bounds[:-1]),
             "rare": as_lists(tokens[found < 0], bounds_of(row_sums(found < 0, bounds))),
         }
 
@@ -172,16 +182,15 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     partial = compact(_partial_scores(docs, model).withColumn("row", F.monotonically_increasing_id()))
     rare = join_per_key(partial.select("row", F.explode("rare").alias("word")), model.rare_counts, ["word"], "left")
-    log_count = F.log10(F.coalesce("n", F.lit(0)) + PSEUDO_COUNT)
-    rare = rare.groupBy("row").agg(F.sum(log_count).alias("log_rare"), F.count_if(F.isnull("n")).alias("n_unknown"))
-    log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
-    log_total = math.log10(model.n_tokens + PSEUDO_COUNT * (model.n_words + 1))
-    score = log_counts + F.col("in_context")
+    log_share = F.log10((F.coalesce("n", F.lit(0)) + PSEUDO_COUNT) / model.smoothed_total)
+    rare = rare.groupBy("row").agg(F.sum(log_share).alias("log_rare"), F.count_if(F.isnull("n")).alias("n_unknown"))
+    unigram_score = F.col("log_common") + F.coalesce("log_rare", F.lit(0.0))
+    score = unigram_score + F.col("context_gain")
     return join_per_key(partial.drop("rare"), rare, ["row"], "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_tokens") - F.coalesce("n_unknown", F.lit(0))).alias("n_known"),
-        (log_counts - F.col("n_tokens") * log_total).alias("unigram_score"),
+        unigram_score.alias("unigram_score"),
         score.alias("score"),
         F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
     )
