@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.draws import Draws
 from holdfast.llm.minhash import table_keys
 from holdfast.llm.tables import join_per_key
-from holdfast.sources.workspace import checkpoint
+from holdfast.sources.workspace import compact
 
 # Up to this many members of an unsettled bucket are compared directly; more are filtered first.
 FEW_MEMBERS = 6
@@ -23,9 +23,9 @@ def bucket_members(nodes: DataFrame) -> DataFrame:
     none. The leader is the member with the most widely shared half-keys, as an original is among its copies.
     """
     halves = nodes.select("node", "doc_key", F.explode("half_keys").alias("half"))
-    shared = halves.groupBy("half").count().where(F.col("count") > 1)
+    shared = compact(halves.groupBy("half").count().where(F.col("count") > 1))
     centrality = F.sum("count") + Draws("doc_key").uniform("leader")
-    keyed = checkpoint(
+    keyed = compact(
         join_per_key(halves, shared, ["half"])
         .groupBy("node", "doc_key")
         .agg(F.sort_array(F.collect_list("half")).alias("halves"), centrality.alias("centrality"))
@@ -44,7 +44,7 @@ def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def unsettled_members(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of buckets that still hold several components, with ``root`` and ``is_crowded``."""
-    members = with_components(members.select("bucket", "node"), components)
+    members = compact(with_components(members.select("bucket", "node"), components))
     buckets = members.groupBy("bucket").agg(
         (F.min("root") != F.max("root")).alias("is_mixed"), (F.count("*") > FEW_MEMBERS).alias("is_crowded")
     )
@@ -82,7 +82,7 @@ def pairs_by_rare_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
     shingles = sets.select("node", "root", size.alias("size"), F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("shingle").agg(F.count_distinct("root").alias("n_roots")).where(F.col("n_roots") > 1)
     commonest_first = Window.partitionBy("node").orderBy(F.desc("n_roots"), "shingle")
-    early = checkpoint(
+    early = compact(
         join_per_key(shingles, spread, ["shingle"])
         .withColumn("room", F.row_number().over(commonest_first).cast("long"))
         .where(100 * F.col("room") >= min_percent * F.col("size"))
@@ -91,7 +91,7 @@ def pairs_by_rare_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
     by_root = early.groupBy("shingle", "root").agg(F.count("*").alias("n"), F.min("size").alias("size"))
     lists = by_root.groupBy("shingle").agg(F.max_by("root", "n").alias("main_root"), F.min("size").alias("least_size"))
     early = join_per_key(early, lists, ["shingle"]).where(has_room("room", F.col("least_size"))).drop("least_size")
-    early = checkpoint(early)
+    early = compact(early)
     outsiders = early.where(F.col("root") != F.col("main_root"))
     met = join_per_key(early, _as_other(outsiders, "shingle"), ["shingle"])
     other_size = F.col("other.size")

@@ -6,6 +6,7 @@ the graph that it holds, so the usual clusters of copies need a round or two.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.tables import join_per_key
-from holdfast.sources.workspace import checkpoint
+from holdfast.sources.workspace import compact
+
+EDGE_BYTES_PER_TASK = 8 << 20
+BATCHES_AT_ONCE = 100
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of edges by stars that connect the same nodes."""
-    for batch in batches:
-        nodes, ends = np.unique(np.stack([column.to_numpy() for column in batch.columns]), return_inverse=True)
+    """Replace edges, a bounded number at a time, by stars that connect the same nodes."""
+    while some := list(islice(batches, BATCHES_AT_ONCE)):
+        edges = pa.Table.from_batches(some)
+        nodes, ends = np.unique(np.stack([column.to_numpy() for column in edges.columns]), return_inverse=True)
         roots = np.arange(len(nodes))
         while not np.array_equal(*(tops := roots[ends.reshape(2, -1)])):
             np.minimum.at(roots, tops.max(axis=0), tops.min(axis=0))
@@ -52,14 +57,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other edge."""
-    ends = edges.union(_reversed(edges)).groupBy("node").agg(F.count("*").alias("n"), F.min("root").alias("lowest"))
+    ends = edges.withColumn("node", F.explode(F.array("node", "root")))
+    ends = ends.groupBy("node").agg(F.count("*").alias("n"), F.min("root").alias("lowest"))
     return ends.where((F.col("n") > 1) & (F.col("lowest") < F.col("node"))).isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From two columns of linked ids: each ``node`` that is not the smallest of its component, and that ``root``."""
     while True:
-        edges = checkpoint(edges.mapInArrow(_local_stars, "node long, root long"))
+        edges = compact(compact(edges, EDGE_BYTES_PER_TASK).mapInArrow(_local_stars, "node long, root long"))
         if _are_stars(edges):
             return edges
-        edges = _small_star(checkpoint(_large_star(edges)))
+        edges = _small_star(compact(_large_star(edges)))

@@ -18,7 +18,7 @@ from holdfast.llm.tables import unused_name, whole_text
 from holdfast.llm.words import as_lists
 from holdfast.operators.dedup import first_per_key
 from holdfast.operators.parallel import spread
-from holdfast.sources.workspace import checkpoint
+from holdfast.sources.workspace import compact
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -56,19 +56,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
 
 
 def _components(nodes: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    members = checkpoint(candidates.bucket_members(nodes))
-    with_leaders = checkpoint(members.select("node", F.col("leader").alias("partner")).distinct())
+    members = compact(candidates.bucket_members(nodes))
+    with_leaders = compact(members.select("node", F.col("leader").alias("partner")).distinct())
     involved = with_leaders.select(F.explode(F.array("node", "partner")).alias("node")).distinct()
-    sets = checkpoint(_sets_of(join_per_key(nodes, involved, ["node"]), texts, shingle_words))
+    sets = compact(_sets_of(join_per_key(nodes, involved, ["node"]), texts, shingle_words))
     components = connected_components(_confirmed(with_leaders, sets, min_percent))
 
-    unsettled = checkpoint(candidates.unsettled_members(members, components))
+    unsettled = compact(candidates.unsettled_members(members, components))
     pairs = candidates.pairs_among_few(unsettled.where(~F.col("is_crowded")))
     crowd = unsettled.where("is_crowded").select("node", "root")
     if not crowd.isEmpty():
-        crowd_sets = join_per_key(sets, crowd.distinct(), ["node"])
+        crowd_sets = compact(join_per_key(sets, crowd.distinct(), ["node"]))
         pairs = pairs.union(candidates.pairs_by_rare_shingles(crowd_sets, min_percent))
-    return connected_components(components.union(_confirmed(pairs.distinct(), sets, min_percent)).distinct())
+    return connected_components(components.union(_confirmed(pairs.distinct(), sets, min_percent)))
 
 
 def _groups(docs: DataFrame, shingle_words: int, min_percent: int, bands: TensoredBands) -> DataFrame:
@@ -76,12 +76,12 @@ def _groups(docs: DataFrame, shingle_words: int, min_percent: int, bands: Tensor
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("A shingle needs a word, and the similarity must be above 0 and at most 100 percent")
     texts = docs.select(F.col("doc_id").cast("long"), *named(row_key()), whole_text().alias("text"))
-    signatures = checkpoint(_signatures(texts, shingle_words, bands))
+    signatures = compact(_signatures(texts, shingle_words, bands))
     nodes = first_per_key(signatures.where(F.col("n_shingles") > 0), ["digest"], ROW_KEY)
-    nodes = checkpoint(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", *ROW_KEY, "half_keys"))
+    nodes = compact(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", *ROW_KEY, "half_keys"))
 
     components = _components(nodes, texts, shingle_words, min_percent)
-    rooted = candidates.with_components(nodes.drop("half_keys"), components)
+    rooted = compact(candidates.with_components(nodes.drop("half_keys"), components))
     firsts = rooted.groupBy("root").agg(F.min(F.struct(*ROW_KEY)).alias("first"))
     first_of_set = join_per_key(rooted, firsts, ["root"]).select("digest", "first")
     first = F.coalesce("first", F.struct(*ROW_KEY))
