@@ -13,8 +13,19 @@ from pyspark.sql import functions as F
 from holdfast.llm import candidates
 from holdfast.llm.components import connected_components
 from holdfast.llm.minhash import TensoredBands, shingle_sets
-from holdfast.llm.tables import LAST_ID, ROW_KEY, Columns, carried, join_per_key, map_texts, named, row_key
-from holdfast.llm.tables import unused_name, whole_text
+from holdfast.llm.tables import (
+    LAST_ID,
+    ROW_KEY,
+    Columns,
+    carried,
+    join_per_key,
+    map_texts,
+    might_be_among,
+    named,
+    row_key,
+    unused_name,
+    whole_text,
+)
 from holdfast.llm.words import as_lists
 from holdfast.operators.dedup import first_per_key
 from holdfast.operators.parallel import spread
@@ -42,13 +53,15 @@ def _sets_of(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFram
         sets = shingle_sets(batch["text"], shingle_words)
         return {"node": batch["node"], "shingles": as_lists(sets.hashes.view(np.int64), sets.bounds)}
 
-    once = texts.select(*ROW_KEY, "text").dropDuplicates(ROW_KEY)
-    wanted = once.join(nodes.select("node", *ROW_KEY).hint("merge"), ROW_KEY)
+    nodes = compact(nodes.select("node", *ROW_KEY))
+    likely = texts.select(*ROW_KEY, "text").where(might_be_among(nodes.select(*ROW_KEY)))
+    wanted = likely.dropDuplicates(ROW_KEY).join(nodes.hint("merge"), ROW_KEY)
     return map_texts(wanted.select("node", "text"), shingle, "node long, shingles array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs of a ``node`` and a ``partner`` whose full sets are similar enough."""
+    sets = sets.select("node", "shingles")
     both = join_per_key(join_per_key(pairs, sets, ["node"]), sets.toDF("partner", "theirs"), ["partner"])
     n_common = F.size(F.array_intersect("shingles", "theirs")).cast("long")
     n_both = F.size("shingles").cast("long") + F.size("theirs")
@@ -64,10 +77,10 @@ def _components(nodes: DataFrame, texts: DataFrame, shingle_words: int, min_perc
 
     unsettled = compact(candidates.unsettled_members(members, components))
     pairs = candidates.pairs_among_few(unsettled.where(~F.col("is_crowded")))
-    crowd = unsettled.where("is_crowded").select("node", "root")
-    if not crowd.isEmpty():
-        crowd_sets = compact(join_per_key(sets, crowd.distinct(), ["node"]))
-        pairs = pairs.union(candidates.pairs_by_rare_shingles(crowd_sets, min_percent))
+    open_nodes = unsettled.groupBy("node", "root").agg(F.bool_or("is_crowded").alias("is_crowded"))
+    sets = compact(join_per_key(sets, open_nodes, ["node"]))
+    if not sets.where("is_crowded").isEmpty():
+        pairs = pairs.union(candidates.pairs_by_rare_shingles(sets.where("is_crowded"), min_percent))
     return connected_components(components.union(_confirmed(pairs.distinct(), sets, min_percent)))
 
 
@@ -118,6 +131,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that :func:`group_near_duplicates` keeps, with all their columns; of repeated rows, one."""
     key = {unused_name(docs, name): value for name, value in row_key().items()}
-    kept = _groups(docs, shingle_words, min_percent, bands).where("kept").select(*ROW_KEY).toDF(*key).distinct()
-    once = docs.withColumns(key).dropDuplicates(list(key))
-    return once.join(kept.hint("merge"), list(key)).drop(*key)
+    copies = _groups(docs, shingle_words, min_percent, bands).groupBy(*ROW_KEY, "kept").count()
+    affected = compact(copies.where(~F.col("kept") | (F.col("count") > 1)))
+    is_suspect = might_be_among(affected.select(*ROW_KEY).toDF(*key))
+    keyed, dropped = docs.withColumns(key), affected.where(~F.col("kept")).select(*ROW_KEY).toDF(*key)
+    cleared = keyed.where(is_suspect).dropDuplicates(list(key)).join(dropped.hint("merge"), list(key), "left_anti")
+    return keyed.where(~is_suspect).unionByName(cleared).drop(*key)

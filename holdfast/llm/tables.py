@@ -16,6 +16,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
 ROW_KEY = ["doc_key", "text_key"]
 SLICE_BYTES = 1 << 20
+FILTER_BITS_PER_KEY, MAX_FILTER_BITS = 32, 1 << 28
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -83,6 +84,27 @@ def annotate(
     return rows.join(packed, matches, "left").withColumns(dict(added(F.col(name)))).drop(name)
 
 
+def might_be_among(keys: DataFrame) -> Column:
+    """A test of the columns named like those of ``keys``: true for all its rows, and for few others.
+
+    Put ahead of a join, it spares most wide rows the shuffle. It is a bitmap of at most 32 MB, so beyond some
+    tens of millions of keys it lets more and more rows through, and the join still decides.
+    """
+    bitmap = np.zeros(min(FILTER_BITS_PER_KEY * keys.count(), MAX_FILTER_BITS) // 64 + 1, np.int64)
+    bit = F.pmod(F.xxhash64(*keys.columns), F.lit(64 * len(bitmap)))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    places, words = keys.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(mask)).toArrow().columns
+    bitmap[places.to_numpy()] = words.to_numpy()
+    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
+
+    def is_set(bits: pa.Array) -> pa.Array:
+        word, place = np.divmod(bits.to_numpy(), 64)
+        return pa.array((shared.value[word] >> place) & 1 == 1)
+
+    # Marked so that the optimiser does not copy the test to the other side of the join.
+    return F.arrow_udf(is_set, "boolean").asNondeterministic()(bit)
+
+
 def text_slices(batch: pa.RecordBatch, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows into slices with about ``max_bytes`` of ``text``, to bound working memory."""
     sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
