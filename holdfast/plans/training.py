@@ -19,7 +19,7 @@ from holdfast.models.logistic import PRIMARY_C, fit_logistic
 from holdfast.models.parity import MAX_GAP, MAX_REFITS, fit_with_parity
 from holdfast.models.selection import BASELINE, CANDIDATE, TUNED, in_split
 from holdfast.models.storage import Model, load_model, save_model
-from holdfast.models.tree_training import BOOSTED, STANDARD_SETTINGS, TreeFamily, fit_trees
+from holdfast.models.tree_training import STANDARD_SETTINGS, TreeFamily, fit_trees
 from holdfast.operators.fairness import MITIGATED_ATTRIBUTE
 from holdfast.operators.metrics import METRICS
 from holdfast.operators.parallel import background, spread
@@ -152,8 +152,8 @@ def _fit_candidates(
 
     with background(spark) as start:
         fits = [start(partial(fit, BASELINE, search.BASELINES[family])) for family in draws]
-        # Boosting comes first: its final fit is a long chain of small jobs that the other searches can overlap.
-        for family in sorted(draws, key=lambda family: family != BOOSTED):
+        # The ensembles come first: their final fits are long chains of small jobs that later searches can overlap.
+        for family in sorted(draws, key=search.FAMILIES.index, reverse=True):
             fits.append(start(partial(fit, TUNED, search.best_trial(folds.trials(draws[family])).settings)))
         fitted = [future.result() for future in fits]
     return small_table(spark, fitted, "stage string, model_name string, settings string, model_path string")
