@@ -78,10 +78,12 @@ def annotate(
     ``findings`` is narrow and has at most one row per ``key``. ``added`` gets that row as a struct,
     null if there is none, so no name of ``findings`` can clash with one of the caller's.
     """
-    name = unused_name(rows, "found")
-    packed = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
-    matches = [value.eqNullSafe(F.col(name)[field]) for field, value in key.items()]
-    return rows.join(packed, matches, "left").withColumns(dict(added(F.col(name)))).drop(name)
+    own, found = unused_name(rows, "key"), unused_name(rows, "found")
+    # The key is computed ahead of the shuffle, so a text that only the key needs stays behind.
+    keyed = rows.withColumn(own, F.struct(*named(key)))
+    packed = findings.select(F.struct("*").alias(found)).hint("shuffle_hash")
+    matches = [F.col(own)[name].eqNullSafe(F.col(found)[name]) for name in key]
+    return keyed.join(packed, matches, "left").withColumns(dict(added(F.col(found)))).drop(own, found)
 
 
 def might_be_among(keys: DataFrame) -> Column:

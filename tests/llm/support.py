@@ -33,7 +33,7 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], n_partitions: int =
 
 def with_clashes(df: DataFrame, *names: str) -> DataFrame:
     """Add text columns under names that the operators use themselves."""
-    common = ["found", "FOUND_", "doc_key", "text_key", "digest", "count", "size", "row", "_their_doc_id", "a.b"]
+    common = ["key", "found", "FOUND_", "doc_key", "text_key", "digest", "count", "size", "row", "_their_doc_id", "a.b"]
     return df.withColumns({name: F.lit("extra") for name in (*common, *names)})
 
 

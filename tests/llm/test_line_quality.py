@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -58,6 +59,12 @@ def test_copies_and_repeated_rows_count_as_one_document(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 
 
+def test_verdicts_alone_move_no_text(spark, small_dir, capsys):
+    queries.quality_verdicts(spark, small_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_the_query_measures_the_whole_table_and_keeps_most_of_it(spark, medium_dir):
     judged = by_id(queries.quality_verdicts(spark, medium_dir))
     for doc in stored(medium_dir, "documents").itertuples():
