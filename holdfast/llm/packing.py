@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.draws import DEFAULT_SEED, Draws
 from holdfast.llm.round_robin import RoundRobin
 from holdfast.llm.tables import carried, text_slices, whole_text
-from holdfast.llm.tokens import Encoder, read_vocabulary
+from holdfast.llm.tokens import Encoder, id_type_for, read_vocabulary
 from holdfast.llm.words import bounds_of
 from holdfast.operators.ordering import running_totals
 from holdfast.operators.parallel import spread
@@ -25,8 +25,6 @@ WINDOW = 2048
 END_ID = 1
 MAX_QUEUES = 64
 MIN_TURN = 16
-# Larger slices repeat more words, which the encoder then handles once.
-ENCODING_BYTES = 16 << 20
 ROWS_PER_PLACING = 1_000
 
 _TOKENIZED = "doc_id long, source string, repeat long, doc_tokens long, ids binary"
@@ -46,14 +44,13 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for rows in (rows for batch in batches for rows in text_slices(batch, ENCODING_BYTES)):
-            encoder = encoder or Encoder(shared.value)
-            encoded = encoder.encode(rows["text"])
-            bounds = encoded.offsets.to_numpy().astype(np.int64)
-            ids = np.insert(encoded.values.to_numpy().astype(id_type), bounds[1:], end_id)
+        for rows in (rows for batch in batches for rows in text_slices(batch)):
+            if encoder is None:
+                encoder = Encoder(shared.value, id_type)
+            ids = [encoder.encode(text) + encoder.pack([end_id]) for text in rows["text"].cast(pa.binary()).to_pylist()]
             doc_ids = rows["doc_id"].fill_null(0).to_pandas()
-            n_tokens, repeat = np.diff(bounds) + 1, doc_ids.groupby(doc_ids).cumcount().to_numpy()
-            found = {"repeat": repeat, "doc_tokens": n_tokens, "ids": _as_binary(ids, bounds_of(n_tokens))}
+            repeat, n_tokens = doc_ids.groupby(doc_ids).cumcount(), [len(own) // id_type.itemsize for own in ids]
+            found = {"repeat": repeat, "doc_tokens": n_tokens, "ids": ids}
             yield pa.RecordBatch.from_pydict(carried(rows) | found)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), whole_text().alias("text"))
@@ -120,7 +117,7 @@ def pack_documents(
     if window < 1 or min_turn < 1 or any(weight <= 0 for weight in (weights or {}).values()):
         raise ValueError("The window, the least turn and all weights must be positive")
     definition = read_vocabulary(tokenizer_path)
-    id_type = np.min_scalar_type(max(Encoder(definition).n_ids - 1, end_id)).newbyteorder("<")
+    id_type = id_type_for(definition, end_id)
     tokenized = _tokenized(docs, definition, end_id, id_type)
 
     sources = list(weights) if weights else _largest_sources(tokenized, max_queues)

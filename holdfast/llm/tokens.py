@@ -1,21 +1,22 @@
 """Turning texts into token ids with a ``tokenizers`` vocabulary file."""
 
 import os
-from collections.abc import Callable
-from itertools import chain
+import re
+import struct
+import unicodedata
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from holdfast.llm.words import as_lists, bounds_of
-
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-WORDS_PER_CALL = 500
-_PROBE = "It's one  Two,three. 45 naïve?!\n\tÉté: x-ray (end). "
-_CLOSING_MARKS = r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?]+)$"
+MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_BYTES = 64
+
+_PROBE = "It's one  Two,three. 45 naïve?!\n\tÉté: x-ray (end). Слово"
+_CLOSING_MARKS = b".,;:!?"
+# Latin, Greek and Cyrillic letters, which normalisation treats one by one.
+_LETTERS = [letter for letter in map(chr, range(0x500)) if unicodedata.category(letter) in ("Lu", "Ll")]
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -25,59 +26,63 @@ def read_vocabulary(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
 
 
-def _by_distinct_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """The ids of texts as those of their words in a row, encoding each different word once."""
-    words = pc.ascii_split_whitespace(texts)
-    distinct = pc.dictionary_encode(words.flatten())
-    ids = encode(distinct.dictionary).take(distinct.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+def id_type_for(definition: str, *more_ids: int) -> np.dtype:
+    """The little-endian integer type, of two or four bytes, that holds a vocabulary's ids and some more."""
+    largest = max([*Tokenizer.from_str(definition).get_vocab().values(), *more_ids])
+    return np.dtype("<u2" if largest < 1 << 16 else "<u4")
 
 
-class Encoder:
+class Encoder(dict):
     """Gives the ids that the tokenizer gives for whole texts, without special tokens added.
 
-    A vocabulary with word-end marks encodes a word alike wherever it stands, so only the different
-    words of a batch are sent to it, about a tenth of all. Any other vocabulary sees the whole texts.
+    A vocabulary with word-end marks encodes a word alike wherever it stands, so each different word is
+    encoded once and remembered here, which is about ten times quicker. Any other vocabulary sees whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, id_type: np.dtype) -> None:
+        super().__init__()
+        self._tokenizer, self._code = Tokenizer.from_str(definition), id_type.char
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        self.n_ids = max(vocabulary.values()) + 1
-        self._ends_word = np.zeros(self.n_ids, dtype=bool)
-        self._ends_word[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
-        probe = pa.array([_PROBE])
-        self._is_wordwise = bool(mark) and self._wordwise(probe) == self._one_by_one(probe)
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """One list of ids per text."""
-        return self._wordwise(texts) if self._is_wordwise else self._one_by_one(texts)
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _one_by_one(self, texts: pa.Array) -> pa.ListArray:
-        ids = [np.array(self._ids(text), np.int32) for text in texts.to_pylist()]
-        return as_lists(np.concatenate([np.zeros(0, np.int32), *ids]), bounds_of([len(each) for each in ids]))
-
-    def _wordwise(self, texts: pa.Array) -> pa.ListArray:
-        def marks_apart(words: pa.Array) -> pa.ListArray:
-            return _by_distinct_word(pc.replace_substring_regex(words, _CLOSING_MARKS, r"\1 \2"), self._words)
-
-        return _by_distinct_word(texts, marks_apart)
-
-    def _words(self, words: pa.Array) -> pa.ListArray:
-        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-        plain = words.filter(is_plain)
-        groups = (self._plain_words(plain[n : n + WORDS_PER_CALL]) for n in range(0, len(plain), WORDS_PER_CALL))
-        ids = pa.concat_arrays(chain([self._one_by_one(words.filter(~is_plain))], groups))
-        return ids.take(np.argsort(np.argsort(is_plain, kind="stable")))
-
-    def _plain_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode words of letters in one call, and tell them apart again by the word-end marks."""
-        ids = np.array(self._ids(" ".join(words.to_pylist())), np.int32)
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        return as_lists(ids, np.append(0, ends)) if len(ends) == len(words) else self._one_by_one(words)
+        self._model, self._is_wordwise = self._tokenizer.model, False
+        if getattr(self._model, "end_of_word_suffix", None) and self._tokenizer.pre_tokenizer:
+            self._spelling = self._model_spelling()
+            self._is_plain = re.compile(f"[{''.join(map(chr, self._spelling))}]+").fullmatch
+            self._ignores_case = self._spelling[ord("A")] == "a"
+            self._is_wordwise = self._word_by_word(_PROBE.encode()) == self._at_once(_PROBE.encode())
+
+    def encode(self, text: bytes) -> bytes:
+        """The packed ids of a UTF-8 text."""
+        return self._word_by_word(text) if self._is_wordwise else self._at_once(text)
+
+    def pack(self, ids: list[int]) -> bytes:
+        """Ids in the encoder's integer type."""
+        return struct.pack(f"<{len(ids)}{self._code}", *ids)
+
+    def _at_once(self, text: bytes) -> bytes:
+        return self.pack(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+
+    def _word_by_word(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def _model_spelling(self) -> dict[int, str]:
+        """How the tokenizer hands each letter inside a word to its model."""
+        normalize = self._tokenizer.normalizer.normalize_str if self._tokenizer.normalizer else str
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        parts = {ord(letter): split(normalize(f"a{letter}a")) for letter in _LETTERS}
+        return {letter: own[0][0][1:-1] for letter, own in parts.items() if len(own) == 1}
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(_CLOSING_MARKS)
+        letters, known_as = stem.decode(), stem.lower() if self._ignores_case else stem
+        if not self._is_plain(letters):
+            ids = self._at_once(word)
+        elif known_as != word:
+            ids = self[known_as] + self[word[len(stem) :]]
+        else:
+            ids = self.pack([token.id for token in self._model.tokenize(letters.translate(self._spelling))])
+        if len(self) >= MAX_REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= MAX_REMEMBERED_BYTES:
+            self[word] = ids
+        return ids

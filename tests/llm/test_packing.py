@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,7 +28,7 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def encoder():
-    return Encoder(read_vocabulary())
+    return Encoder(read_vocabulary(), np.dtype("<u2"))
 
 
 def ids_of(tokenizer, text) -> list[int]:
@@ -39,21 +38,27 @@ def ids_of(tokenizer, text) -> list[int]:
 def assert_gapless(pieces, window: int) -> None:
     position = 0
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
-        assert (piece.sequence_id, piece.offset) == divmod(position, window) and 0 < piece.length <= window - piece.offset
+        assert (piece.sequence_id, piece.offset) == divmod(position, window)
+        assert 0 < piece.length <= window - piece.offset
         position += piece.length
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=4))
-def test_encoding_word_by_word_gives_the_ids_of_whole_texts(tokenizer, encoder, texts):
-    assert encoder.encode(pa.array(texts)).to_pylist() == [ids_of(tokenizer, text) for text in texts]
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text() | st.text(st.characters(max_codepoint=0x500)))
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts(tokenizer, encoder, text):
+    assert np.frombuffer(encoder.encode(text.encode()), "<u2").tolist() == ids_of(tokenizer, text)
+
+
+def test_every_letter_is_encoded_alike_at_any_place_of_a_word(tokenizer, encoder):
+    text = " ".join(f"{letter} {letter}x, Y{letter}{letter}." for letter in map(chr, range(0x600)))
+    assert np.frombuffer(encoder.encode(text.encode()), "<u2").tolist() == ids_of(tokenizer, text)
+    assert b"Yzz." in encoder
 
 
 def test_a_vocabulary_that_keeps_spaces_sees_whole_texts():
-    definition = read_vocabulary(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
-    texts = ["Two  spaces, and\na line. ", ""]
-    expected = [ids_of(Tokenizer.from_str(definition), text) for text in texts]
-    assert Encoder(definition).encode(pa.array(texts)).to_pylist() == expected
+    definition, text = read_vocabulary(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))), "Two  spaces,\na. "
+    ids = np.frombuffer(Encoder(definition, np.dtype("<u4")).encode(text.encode()), "<u4")
+    assert ids.tolist() == ids_of(Tokenizer.from_str(definition), text)
 
 
 def stream_of(order: RoundRobin) -> list[int]:
@@ -61,7 +66,7 @@ def stream_of(order: RoundRobin) -> list[int]:
     queues = np.flatnonzero(order.sizes)
     pieces = order.place(queues, np.zeros_like(queues), order.sizes[queues])
     by_place = np.argsort(pieces.positions)
-    assert pieces.positions[by_place].tolist() == (np.cumsum(pieces.lengths[by_place]) - pieces.lengths[by_place]).tolist()
+    assert pieces.positions[by_place].tolist() == [0, *np.cumsum(pieces.lengths[by_place])[:-1]]
     return np.repeat(queues[pieces.rows[by_place]], pieces.lengths[by_place]).tolist()
 
 
@@ -79,7 +84,8 @@ def test_the_closed_form_is_round_robin_with_carried_deficits():
 @given(st.lists(st.tuples(st.integers(0, 900), st.floats(0.01, 9)), max_size=5), st.integers(1, 70), st.integers(1, 9))
 def test_every_token_is_sent_once_whenever_queues_run_dry(queues, window, min_turn):
     sizes, weights = map(np.array, zip((1, 1.0), *queues))
-    assert np.bincount(stream_of(RoundRobin(sizes, weights, window, min_turn)), minlength=len(sizes)).tolist() == list(sizes)
+    stream = stream_of(RoundRobin(sizes, weights, window, min_turn))
+    assert np.bincount(stream, minlength=len(sizes)).tolist() == list(sizes)
 
 
 def test_odd_rows_round_trip_through_sequences(spark, tokenizer):
