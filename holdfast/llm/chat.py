@@ -12,7 +12,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.tables import join_per_key, let, whole_text
+from holdfast.llm.tables import let, whole_text
 
 TURNS_PER_PART = 1024
 
@@ -88,6 +88,11 @@ class ChatTemplate:
         return allowed.otherwise(False)
 
 
+def _part_key() -> Column:
+    """One key for grouping and joining parts, so that the join reuses the grouping's shuffle. Null ids match in it."""
+    return F.struct("conv_id", "part").alias("key")
+
+
 def _walk(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """Run the machine over the roles alone: the state in which each part begins, and the conversation's verdict."""
     roles = F.col("roles")
@@ -106,9 +111,9 @@ def _walk(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     parts = parts.withColumn("state", F.lag("last_role").over(whole.orderBy("part")))
     is_seam_refused = ~template.allows(F.col("state"), F.col("first_role"))
     return parts.select(
-        "conv_id",
-        "part",
+        _part_key(),
         "state",
+        F.count("*").over(whole).alias("n_parts"),
         F.sum("n_turns").over(whole).alias("n_turns"),
         F.sum(F.col("n_refused") + is_seam_refused.cast("int")).over(whole).alias("n_violations"),
         template.role_that("closes", F.max_by("last_role", "part").over(whole)).alias("complete"),
@@ -141,8 +146,8 @@ def format_conversations(
 
     A conversation gives one row per ``part``, a range of ``turns_per_part`` turn numbers, so even a huge one
     is spread over tasks. Its ``segments`` (``text``, ``loss``, ``turn``, ``in_order``) add up to the formatted
-    text. ``n_turns``, ``n_violations`` (turns out of order), ``complete`` (a closing role ends it) and ``valid``
-    describe the whole conversation. No turn is dropped: after a violation the machine goes on from that role.
+    text. ``n_parts``, ``n_turns``, ``n_violations`` (turns out of order), ``complete`` (a closing role ends it) and
+    ``valid`` describe the whole conversation. No turn is dropped: after a violation the machine goes on from that role.
 
     A null text or role is empty, and an unknown role is a violation without loss. Null turns come last, and
     equal turns are ordered by role and then text, repeated rows included. Null ids form one conversation.
@@ -158,15 +163,15 @@ def format_conversations(
         whole_text().alias("text"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("is_unnumbered", "turn", "role", "text")))
-    parts = turns.groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    parts = turns.groupBy(_part_key()).agg(in_order.alias("turns"))
 
     def emit(turn: Column, place: Column) -> Column:
         return _segments(F.coalesce(F.get("turns", place - 1)["role"], "state"), turn, template)
 
-    return join_per_key(parts, _walk(turns, template), ["conv_id", "part"]).select(
-        "conv_id",
-        "part",
+    return parts.join(_walk(turns, template).hint("shuffle_hash"), "key").select(
+        "key.*",
         F.flatten(F.transform("turns", emit)).alias("segments"),
+        "n_parts",
         "n_turns",
         "n_violations",
         "complete",

@@ -66,6 +66,16 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     assert format_conversations(turns_of(spark, [])).collect() == []
 
 
+def test_texts_are_shuffled_once_and_parts_are_counted(spark, tmp_path):
+    rows = [(conv_id, turn, "user", "Hello") for conv_id, n_turns in [(1, 2), (None, 5)] for turn in range(n_turns)]
+    turns_of(spark, rows).write.parquet(str(tmp_path / "turns"))
+    parts = format_conversations(spark.read.parquet(str(tmp_path / "turns")), turns_per_part=2)
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    down_to_the_texts = plan[: plan.index("FileScan")]
+    assert down_to_the_texts.count("Exchange") == 1
+    assert {(part.conv_id, part.n_parts) for part in parts.collect()} == {(1, 1), (None, 3)}
+
+
 def test_a_template_can_declare_other_roles_and_train_on_the_end_marker(spark):
     roles = {"ask": Role(["answer"], opens=True), "answer": Role([], closes=True, loss=True)}
     rows = [(n, turn, role, role) for n in (1, 2) for turn, role in enumerate(["ask", "answer"] * n)]
