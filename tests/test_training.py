@@ -14,7 +14,7 @@ from holdfast.models.logistic import fit_logistic, fit_logistic_path
 from holdfast.models.parity import fit_with_parity
 from holdfast.models.storage import load_model, save_model
 from holdfast.models.tree_training import BOOSTED, FOREST, TREE, TreeSettings, fit_trees, tree_trainer
-from holdfast.operators.sampling import with_folds
+from holdfast.operators.sampling import stratified_sample, with_folds
 from holdfast.plans import training
 from holdfast.sources import tracking
 from holdfast.sources.tables import load, table_path
@@ -135,7 +135,8 @@ def test_drawn_values_are_independent_of_each_other(family):
 def test_the_search_scores_the_model_that_is_refitted(spark, medium_dir, settings, tolerance):
     features = ["job_satisfaction", "work_life_balance", "stock_option_level", "over_time", "marital_status"]
     labelled = labelled_employees(load(spark, medium_dir, "employee_master"))
-    others, held_out = (with_folds(labelled, KEY).where(f"fold {test} 2") for test in ("!=", "="))
+    searched = stratified_sample(with_folds(labelled, KEY), KEY, search.MAX_SEARCH_ROWS)
+    others, held_out = (searched.where(f"fold {test} 2") for test in ("!=", "="))
     scores = scores_of(held_out, fit_trees(others, learn_terms(others, features), settings, KEY))
     (trial,) = search.CrossValidation(labelled, features, KEY).trials([settings])
     assert trial.fold_aucs[1] == pytest.approx(pairwise_auc(scores, column(held_out, "label", KEY)), abs=tolerance)
