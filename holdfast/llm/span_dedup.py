@@ -1,7 +1,8 @@
 """Removing passages that the corpus has already said, by sliding spans of sentences.
 
 A span starts at every sentence. Spans are matched across the whole corpus by a 64-bit hash of their
-words, and every sentence that lies in a span which occurred earlier is cut out.
+words, and every sentence that lies in a span which occurred earlier is cut out. Where sentences are so
+long that a passage could lie among them without covering a span, parts of them are matched as well.
 """
 
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.tables import ROW_KEY, Columns, annotate, let, map_texts, named, row_key, whole_text
-from holdfast.llm.words import Texts, byte_set, differs_from_previous, hash_runs
+from holdfast.llm.words import Texts, Words, byte_set, differs_from_previous, expand, hash_runs
 from holdfast.operators.parallel import spread
 
 _ENDS_SENTENCE = byte_set(".!?")
@@ -28,35 +29,33 @@ class SpanShape:
     It has ``sentences`` sentences, and more while it has fewer than ``min_words`` words, because runs of
     very short sentences repeat by chance. It ends sooner once it has ``enough_words`` words, so that a
     passage of one or two long sentences is found too.
+
+    With ``part_sentences``, a passage of twice ``enough_words`` is found wherever it begins and ends, at the
+    price of sometimes cutting into a long sentence. Without it, only whole sentences are ever removed.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 25
+    part_sentences: bool = True
 
 
 class _Sentences(NamedTuple):
-    """Each sentence's text, the bounds of their words, their hashes, and their bytes with the space after them."""
+    """Each sentence's text, the bounds of their words, and their hashes."""
 
     owners: np.ndarray
     word_bounds: np.ndarray
     hashes: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
 
 
-def _sentences(texts: Texts) -> _Sentences:
+def _sentences(texts: Texts, words: Words) -> _Sentences:
     """A sentence ends with a line, or with a word that ends in a full stop or the like, quoted or not."""
-    words = texts.words()
     last, second_last = texts.data[words.ends - 1], texts.data[words.ends - 2]
     stops = np.flatnonzero(_ENDS_SENTENCE[last] | (_CLOSES_QUOTE[last] & _ENDS_SENTENCE[second_last])) + 1
     bounds = np.sort(np.concatenate([stops, np.searchsorted(words.starts, texts.line_bounds())]))
     bounds = bounds[differs_from_previous(bounds)]
     owners = np.searchsorted(words.bounds, bounds[:-1], side="right") - 1
-    ends = np.minimum(np.append(words.starts, len(texts.data))[bounds[1:]], texts.bounds[owners + 1] - 1)
-    hashes = hash_runs(words.hashes, bounds[:-1], bounds[1:])
-    origins = texts.bounds[owners]
-    return _Sentences(owners, bounds, hashes, words.starts[bounds[:-1]] - origins, ends - origins)
+    return _Sentences(owners, bounds, hash_runs(words.hashes, bounds[:-1], bounds[1:]))
 
 
 def _span_ranges(sentences: _Sentences, shape: SpanShape) -> tuple[np.ndarray, np.ndarray]:
@@ -68,18 +67,59 @@ def _span_ranges(sentences: _Sentences, shape: SpanShape) -> tuple[np.ndarray, n
     return firsts[fits], ends[fits]
 
 
+def _lowest_places(hashes: np.ndarray, firsts: np.ndarray, width: int) -> np.ndarray:
+    """Where the lowest hash lies in each run of ``width``, the leftmost on ties."""
+    places = firsts
+    for step in range(1, width):
+        places = np.where(hashes[firsts + step] < hashes[places], firsts + step, places)
+    return places
+
+
+def _part_starts(sentences: _Sentences, words: Words, width: int) -> np.ndarray:
+    """The first words of runs of ``width`` words, such that a passage twice as long holds one or a whole span.
+
+    The choice follows from the passage alone, so all its occurrences agree. If a sentence starts in its first
+    half, the run starts there. If the first such start is in its second half, the run ends there. If it lies
+    within one sentence, the run starts at the word of its first half that has the lowest hash.
+    """
+    bounds = sentences.word_bounds
+    starts, ends = bounds[:-1], bounds[1:]
+    fits = ~differs_from_previous(sentences.owners) & (starts + width <= words.bounds[sentences.owners + 1])
+    later = np.flatnonzero(fits)
+    room = bounds[np.searchsorted(bounds, starts[later] + width)] - starts[later - 1]
+    openings = starts[later[room >= 2 * width]]
+    endings = ends[ends - starts > width] - width
+    run_ons, places = expand(np.maximum(ends - starts - 2 * width + 1, 0))
+    middles = _lowest_places(words.hashes, starts[run_ons] + places, width + 1)
+    return np.unique(np.concatenate([openings, endings, middles]))
+
+
+def _word_ranges(texts: Texts, words: Words, shape: SpanShape) -> list[np.ndarray]:
+    """Every span's hash, its first word and the word after its last."""
+    sentences = _sentences(texts, words)
+    firsts, ends = _span_ranges(sentences, shape)
+    kinds = [(hash_runs(sentences.hashes, firsts, ends), sentences.word_bounds[firsts], sentences.word_bounds[ends])]
+    if shape.part_sentences:
+        firsts = _part_starts(sentences, words, shape.enough_words)
+        kinds.append((words.window_hashes(firsts, shape.enough_words), firsts, firsts + shape.enough_words))
+    return [np.concatenate(column) for column in zip(*kinds)]
+
+
 def _spans(batch: pa.RecordBatch, shape: SpanShape) -> Columns:
     """The spans of a batch with their byte ranges, marking those that the batch itself shows to be repeats."""
-    sentences = _sentences(Texts(batch["text"]))
-    firsts, ends = _span_ranges(sentences, shape)
+    texts = Texts(batch["text"])
+    words = texts.words()
+    hashes, firsts, ends = _word_ranges(texts, words, shape)
+    owners = np.searchsorted(words.bounds, firsts, side="right") - 1
+    end_bytes = np.minimum(np.append(words.starts, len(texts.data))[ends], texts.bounds[owners + 1] - 1)
     spans = {
-        "span": hash_runs(sentences.hashes, firsts, ends).view(np.int64),
-        **{name: batch[name].to_numpy()[sentences.owners[firsts]] for name in ROW_KEY},
-        "start": sentences.starts[firsts],
+        "span": hashes.view(np.int64),
+        **{name: batch[name].to_numpy()[owners] for name in ROW_KEY},
+        "start": words.starts[firsts] - texts.bounds[owners],
     }
     order = np.lexsort(list(spans.values())[::-1])
     order = order[differs_from_previous(*[column[order] for column in spans.values()])]
-    spans = {name: column[order] for name, column in (spans | {"end": sentences.ends[ends - 1]}).items()}
+    spans = {name: column[order] for name, column in (spans | {"end": end_bytes - texts.bounds[owners]}).items()}
     return spans | {"seen_in_batch": ~differs_from_previous(spans["span"])}
 
 
@@ -94,13 +134,16 @@ def _repeats(spans: DataFrame) -> DataFrame:
 
 
 def _cuts(repeats: DataFrame) -> DataFrame:
-    """Per document, its repeated spans merged into disjoint byte ranges. Later spans never end sooner."""
-    ranges = F.sort_array(F.collect_set(F.struct("start", "end")))
-    spans = F.col("spans")
-    opening = F.filter(spans, lambda span, n: F.coalesce(span["start"] > F.get(spans, n - 1)["end"], F.lit(True)))
-    closing = F.filter(spans, lambda span, n: F.coalesce(span["end"] < F.get(spans, n + 1)["start"], F.lit(True)))
-    cuts = F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
-    return repeats.groupBy(*ROW_KEY).agg(ranges.alias("spans")).select(*ROW_KEY, cuts.alias("cuts"))
+    """Per document, its repeated spans merged into disjoint byte ranges.
+
+    Sorting starts and ends apart covers the same bytes, and leaves no range inside another.
+    """
+    spans = repeats.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    edges = spans.withColumns({"starts": F.sort_array("spans.start"), "ends": F.sort_array("spans.end")})
+    opening = F.filter("starts", lambda start, n: F.coalesce(start > F.get("ends", n - 1), F.lit(True)))
+    closing = F.filter("ends", lambda end, n: F.coalesce(end < F.get("starts", n + 1), F.lit(True)))
+    cuts = F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    return edges.select(*ROW_KEY, cuts.alias("cuts"))
 
 
 def _without(text: Column, cuts: Column) -> Column:
@@ -121,6 +164,8 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     returned, with the new ``text`` and with ``removed_passages`` and ``removed_bytes`` added, replacing
     any columns of those names. A sentence goes together with the white space after it.
 
+    With the default ``shape``, no repeat of 50 words or more stays whole, and only repeated words are cut.
+
     A text without repeats is unchanged, null included, and one that is all repeats becomes empty. A text
     too short for one span is left alone. Repeated rows are one document and do not cut each other.
     """

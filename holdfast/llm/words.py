@@ -102,10 +102,14 @@ class Words(NamedTuple):
         """Every run of ``width`` words within one text: its text, its first word and its hash."""
         texts, places = expand(np.maximum(np.diff(self.bounds) - width + 1, 0))
         firsts = self.bounds[texts] + places
+        return texts, firsts, self.window_hashes(firsts, width)
+
+    def window_hashes(self, firsts: np.ndarray, width: int) -> np.ndarray:
+        """The hashes of the runs of ``width`` words that begin at ``firsts``."""
         hashes = np.zeros(len(firsts), np.uint64)
         for step in range(width):
             hashes = hashes * STEP + self.hashes[firsts + step]
-        return texts, firsts, scramble(hashes)
+        return scramble(hashes)
 
 
 class Texts:

@@ -1,10 +1,11 @@
+import random
 import re
 
 import pytest
 
 from holdfast.llm import queries
-from holdfast.llm.span_dedup import remove_repeated_spans
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes
+from holdfast.llm.span_dedup import SpanShape, remove_repeated_spans
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
 from tests.support import stored
 
 pytestmark = pytest.mark.usefixtures("many_partitions", "many_batches")
@@ -64,8 +65,59 @@ def test_odd_and_repeated_rows_are_left_alone(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
 
 
-def test_the_query_equals_reading_the_table_in_order(spark, medium_dir):
+def uneven_words(seed: str, n_words: int, mean_sentence: int) -> list[str]:
+    chance = random.Random(seed)
+    return [word + "." * (chance.randrange(mean_sentence) == 0) for word in prose(seed, n_words, n_words + 1).split()]
+
+
+def test_fifty_words_are_found_wherever_they_begin_and_nothing_else_is_cut(spark):
+    parts = {}
+    for n in range(400):
+        mean_sentence = (4, 15, 40, 500)[n % 4]
+        passage = uneven_words(f"shared {n}", 50, mean_sentence)
+        for doc_id in (n, n + 1000):
+            before = uneven_words(f"before {doc_id}", doc_id % 7 * 6, mean_sentence)
+            parts[doc_id] = before, passage, uneven_words(f"after {doc_id}", doc_id % 9 * 5, mean_sentence)
+    rows = [(doc_id, " ".join(sum(own, []))) for doc_id, own in parts.items()]
+    cleaned = by_id(remove_repeated_spans(documents(spark, rows)))
+    for doc_id, (before, passage, after) in parts.items():
+        left = cleaned[doc_id].text.split()
+        assert [word for word in left if word not in passage] == before + after
+        n_shared_left = len(left) - len(before + after)
+        assert n_shared_left == 50 if doc_id < 1000 else n_shared_left <= 30
+
+
+def test_a_long_text_without_any_sentence_end_loses_its_repeats(spark):
+    cleaned = remove_repeated_spans(documents(spark, [(1, "la " * 40_000)])).first()
+    assert (cleaned.text, cleaned.removed_passages) == ("la ", 1)
+
+
+def test_cutting_whole_sentences_equals_reading_the_table_in_order(spark, medium_dir):
     texts = stored(medium_dir, "documents", "doc_id").text
-    cleaned = by_id(queries.texts_without_repeats(spark, medium_dir))
+    docs = queries.read_corpus_table(spark, medium_dir)
+    cleaned = by_id(remove_repeated_spans(docs, SpanShape(part_sentences=False)))
     assert [cleaned[doc_id].text for doc_id in texts.index] == one_by_one(list(texts))
+
+
+def n_repeated_words(texts: list[str], width: int) -> list[int]:
+    """Per text, the words in runs of ``width`` that occurred before."""
+    seen, counts = set(), []
+    for words in map(words_of, texts):
+        repeated = set()
+        for first in range(len(words) - width + 1):
+            run = hash(tuple(words[first : first + width]))
+            repeated.update(range(first, first + width) if run in seen else ())
+            seen.add(run)
+        counts.append(len(repeated))
+    return counts
+
+
+def test_the_query_cuts_every_long_repeat_and_no_more_than_is_repeated(spark, medium_dir):
+    texts = stored(medium_dir, "documents", "doc_id").text
+    cleaned = by_id(queries.texts_without_repeats(spark, medium_dir))
+    bounds = zip(one_by_one(list(texts)), n_repeated_words(list(texts), 50), n_repeated_words(list(texts), 20))
+    for (doc_id, text), (by_sentences, n_long, n_short) in zip(texts.items(), bounds):
+        n_left = len(words_of(cleaned[doc_id].text))
+        assert n_left <= len(words_of(by_sentences))
+        assert min(n_long, 20) <= len(words_of(text)) - n_left <= n_short
     assert 0 < sum(row.removed_passages > 0 for row in cleaned.values()) < len(texts) / 3
