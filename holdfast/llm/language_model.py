@@ -157,15 +157,16 @@ def _partial_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
         common_words, common_counts, own_words, slot_counts, weights = shared.value
         maxent = maxent or MaxEnt(own_words, slot_counts, weights.astype(np.float32))
         tokens, bounds = text_tokens(batch["text"])
-        found = look_up(tokens, common_words)
-        log_common = np.zeros(len(tokens))
+        words, places = np.unique(tokens, return_inverse=True)
+        found = look_up(words, common_words)
+        log_common, is_rare = np.zeros(len(words)), (found < 0)[places]
         log_common[found >= 0] = np.log10((common_counts[found[found >= 0]] + PSEUDO_COUNT) / total)
         gains = maxent.log10_chance_per_count(tokens, bounds) + math.log10(total)
         return carried(batch) | {
             "n_tokens": np.diff(bounds),
             "context_gain": np.add.reduceat(gains, bounds[:-1]),
-            "log_common": np.add.reduceat(log_common, bounds[:-1]),
-            "rare": as_lists(tokens[found < 0], bounds_of(row_sums(found < 0, bounds))),
+            "log_common": np.add.reduceat(log_common[places], bounds[:-1]),
+            "rare": as_lists(tokens[is_rare], bounds_of(row_sums(is_rare, bounds))),
         }
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))

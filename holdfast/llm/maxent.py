@@ -7,13 +7,14 @@ skip contexts (Mikolov et al., "Strategies for Training Large Scale Neural Netwo
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from holdfast.llm.words import Texts, bounds_of, combine, expand, look_up
+from holdfast.llm.words import STEP, Texts, bounds_of, differs_from_previous, expand, scramble
 
 # The features, by how far back their words lie: a bigram, a trigram and two skip-bigrams.
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
@@ -27,6 +28,8 @@ BATCH_TOKENS = 4096
 LEARNING_RATE = 0.6
 # A row's steps shrink as if it had been used this often already, which keeps one-off contexts quiet.
 HEAD_START = 30.0
+# Multiply-shift hashing takes a context to its weight row; each class has a multiplier of its own.
+_CLASS_MULTIPLIERS = scramble(STEP * np.arange(1, WIDTH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,9 +40,29 @@ def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slots_of(tokens: np.ndarray, own_words: np.ndarray) -> np.ndarray:
     """Each token's slot, given the words that have their own in order of frequency."""
-    order = np.argsort(own_words)
-    found = look_up(tokens, own_words[order])
-    return np.where(found < 0, N_OWN_SLOTS + tokens % N_SHARED_SLOTS, np.append(order, 0)[found])
+    found = pc.index_in(pa.array(tokens), pa.array(own_words)).fill_null(-1).to_numpy()
+    return np.where(found < 0, N_OWN_SLOTS + tokens % N_SHARED_SLOTS, found)
+
+
+def sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ``rows``, how often each occurs, and the sums of their single-precision ``values``."""
+    keyed = np.sort(rows << 32 | np.arange(len(rows)))
+    rows, order = keyed >> 32, keyed & 0xFFFFFFFF
+    is_first = differs_from_previous(rows)
+    firsts, others = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+    sums = values.take(order[firsts], axis=0)
+    # Only repeats need scattered additions, and seen as complex numbers, two values are added at a time.
+    pairs = sums.view(np.complex64)
+    cells = (others - np.arange(1, len(others) + 1))[:, None] * pairs.shape[1] + np.arange(pairs.shape[1])
+    np.add.at(pairs.ravel(), cells.ravel(), values.take(order[others], axis=0).view(np.complex64).ravel())
+    return rows[firsts], np.append(firsts[1:], len(rows)) - firsts, sums
+
+
+def _context_hashes(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One row per token, with a hash of the words in each of :data:`CONTEXTS`."""
+    places, words = expand(np.diff(bounds))[1], scramble(tokens.view(np.uint64))
+    earlier = {back: np.where(places < back, BEGIN, np.roll(words, back)) for back in set().union(*CONTEXTS)}
+    return np.column_stack([reduce(lambda first, second: first * STEP + second, map(earlier.get, c)) for c in CONTEXTS])
 
 
 class _Choices(NamedTuple):
@@ -57,52 +80,51 @@ class MaxEnt(NamedTuple):
     slot_counts: np.ndarray
     weights: np.ndarray
 
-    def _batches(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[slice, _Choices]]:
+    def _batches(self, tokens: np.ndarray, slots: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[slice, _Choices]]:
         """The class choices and slot choices of batches that each take tokens from all over the texts."""
-        places, region = expand(np.diff(bounds))[1], len(self.weights) // (2 * len(CONTEXTS))
-        contexts = np.zeros((len(CONTEXTS), len(tokens)), np.uint64)
-        for context, distances in zip(contexts, CONTEXTS):
-            for distance in distances:
-                context[:] = combine(context, np.where(places < distance, BEGIN, np.roll(tokens, distance)))
-        classes, members = np.divmod(slots_of(tokens, self.own_words), WIDTH)
+        contexts, region = _context_hashes(tokens, bounds), len(self.weights) // (2 * len(CONTEXTS))
         counts = self.slot_counts.reshape(WIDTH, WIDTH)
         class_priors = np.log(counts.sum(axis=1) / counts.sum()).astype(np.float32)
         member_priors = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-        origins = region * np.arange(2 * len(CONTEXTS)).reshape(2, -1, 1)
-        n_batches = -(-len(tokens) // BATCH_TOKENS)
+        class_origins, member_origins = region * np.arange(2 * len(CONTEXTS)).reshape(2, -1, 1)
+        shift, n_batches = 64 - (region - 1).bit_length(), -(-len(tokens) // BATCH_TOKENS)
         for batch in (slice(first, None, n_batches) for first in range(n_batches)):
-            own = contexts[:, batch]
-            rows = (np.stack([own, combine(own, classes[batch])]).view(np.int64) & (region - 1)) + origins
-            yield batch, _Choices(rows[0], class_priors, classes[batch])
-            yield batch, _Choices(rows[1], member_priors[classes[batch]], members[batch])
-
-    def _chances(self, choices: _Choices) -> np.ndarray:
-        logits = choices.log_priors + self.weights.take(choices.rows[0], axis=0)
+            own, (classes, members) = contexts[batch].T.copy(), np.divmod(slots[batch], WIDTH)
+            class_rows = class_origins + ((own * STEP) >> shift).view(np.int64)
+            member_rows = member_origins + ((own * _CLASS_MULTIPLIERS[classes]) >> shift).view(np.int64)
+            yield batch, _Choices(class_rows, class_priors, classes)
+            yield batch, _Choices(member_rows, member_priors.take(classes, axis=0), members)
+
+    def _odds(self, choices: _Choices) -> tuple[np.ndarray, np.ndarray]:
+        """Each outcome's unnormalised probability, and each softmax's total."""
+        logits = self.weights.take(choices.rows[0], axis=0).astype(np.float32, copy=False)
+        logits += choices.log_priors
         for rows in choices.rows[1:]:
             logits += self.weights.take(rows, axis=0)
         odds = np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
-        return np.divide(odds, np.einsum("ij->i", odds)[:, None], out=odds)
+        return odds, np.einsum("ij->i", odds)
 
     def log10_chance_per_count(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each token, the logarithm of its probability in context divided by its smoothed count."""
-        logs = -np.log10(self.slot_counts)[slots_of(tokens, self.own_words)]
-        for batch, choices in self._batches(tokens, bounds):
-            logs[batch] += np.log10(self._chances(choices)[np.arange(len(choices.outcomes)), choices.outcomes])
+        slots = slots_of(tokens, self.own_words)
+        logs = -np.log10(self.slot_counts)[slots]
+        for batch, choices in self._batches(tokens, slots, bounds):
+            odds, totals = self._odds(choices)
+            logs[batch] += np.log10(odds[np.arange(len(odds)), choices.outcomes] / totals)
         return logs
 
     def descend(self, tokens: np.ndarray, bounds: np.ndarray, uses: np.ndarray, earlier_uses: np.ndarray) -> None:
         """Take gradient steps on the log loss of some texts, changing ``weights`` and counting ``uses`` in place."""
-        # Seen as complex numbers, two weights are updated at a time, which halves the scattered additions.
-        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for _, choices in self._batches(tokens, bounds):
-            slopes = self._chances(choices)
+        whole_row = np.dtype((np.void, self.weights[0].nbytes))
+        for _, choices in self._batches(tokens, slots_of(tokens, self.own_words), bounds):
+            slopes, totals = self._odds(choices)
+            slopes /= totals[:, None]
             slopes[np.arange(len(slopes)), choices.outcomes] -= 1
-            for rows in choices.rows:
-                before = uses[rows]
-                np.add.at(uses, rows, 1.0)
-                after = uses[rows]
+            for feature_rows in choices.rows:
+                rows, n_uses, steps = sums_by_row(feature_rows, slopes)
+                uses[rows] = so_far = uses[rows] + n_uses
                 # However often a batch repeats a row, the row moves by at most the mean of its gradients.
-                rates = LEARNING_RATE / np.sqrt(HEAD_START + earlier_uses[rows] + after)
-                rates = np.minimum(rates, 1 / (after - before))
-                steps = slopes * -rates.astype(np.float32)[:, None]
-                np.add.at(pairs, (rows[:, None] * len(columns) + columns).ravel(), steps.view(np.complex64).ravel())
+                rates = np.minimum(LEARNING_RATE / np.sqrt(HEAD_START + earlier_uses[rows] + so_far), 1 / n_uses)
+                steps *= -rates.astype(np.float32)[:, None]
+                steps += self.weights.take(rows, axis=0)
+                self.weights.view(whole_row).put(rows, steps.view(whole_row))

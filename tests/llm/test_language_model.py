@@ -61,6 +61,15 @@ def test_the_chances_of_all_next_slots_add_up_to_one(model):
     assert model.maxent.slot_counts.sum() == pytest.approx(model.n_tokens + 0.1 * n_pseudo_counts)
 
 
+@pytest.mark.parametrize("n_different", [1, 40, 10**6])
+def test_gradients_are_summed_per_weight_row(n_different):
+    chance = np.random.default_rng(n_different)
+    rows, values = chance.integers(n_different, size=300), chance.normal(size=(300, maxent.WIDTH)).astype(np.float32)
+    different, counts, sums = maxent.sums_by_row(rows, values)
+    assert dict(zip(different, counts)) == Counter(rows)
+    np.testing.assert_allclose(sums, [values[rows == row].sum(axis=0) for row in different], atol=1e-4)
+
+
 def test_training_ignores_the_layout_and_the_depth_of_the_averaging_tree(corpus, model, monkeypatch):
     np.testing.assert_array_equal(fit_language_model(corpus.repartition(5), SMALL).maxent.weights, model.maxent.weights)
     monkeypatch.setattr(language_model, "FAN_IN", 2)
