@@ -3,7 +3,8 @@
 Training reads every text once, in a few rounds. In each round, shards of the corpus take gradient
 steps from the same weights side by side, and their changes are averaged through a tree of tasks
 (McDonald, Hall and Mann, "Distributed Training Strategies for the Structured Perceptron", 2010).
-Weights travel in half precision; tasks compute in single precision.
+Weights travel in half precision; tasks compute in single precision. A further pass trains the weights
+that are too many to go to every task (:mod:`holdfast.llm.model_parts`).
 """
 
 import math
@@ -15,41 +16,57 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.maxent import CONTEXTS, N_OWN_SLOTS, N_SHARED_SLOTS, N_SLOTS, WIDTH, MaxEnt, text_tokens
+from holdfast.llm.maxent import (
+    N_OWN_SLOTS,
+    N_SHARED_SLOTS,
+    N_SLOTS,
+    PSEUDO_COUNT,
+    WIDTH,
+    MaxEnt,
+    bits_for,
+    text_tokens,
+    zero_weights,
+)
+from holdfast.llm.model_parts import fit_parts, part_gains, text_digest
 from holdfast.llm.tables import Columns, carried, doc_key, join_per_key, map_texts, text_slices, whole_text
 from holdfast.llm.words import as_lists, bounds_of, look_up, row_sums
 from holdfast.operators.parallel import spread
 from holdfast.sources.workspace import compact
 
-PSEUDO_COUNT = 0.1
+MIN_HASH_BITS = 14
+REFINEMENT_TOKENS = 400_000
 FAN_IN = 256
 N_BLOCKS = 256
 COUNTING_BYTES = 4 << 20
 
 _CHANGES = "shard int, block int, uses binary, change binary"
-_PARTIAL_SCORES = "doc_id long, n_tokens long, context_gain double, log_common double, rare array<long>"
+_PARTIAL_SCORES = "doc_id long, digest binary, n_tokens long, context_gain double, log_common double, rare array<long>"
 
 
 @dataclass(frozen=True)
 class Training:
     """The size of the model and the course of its training.
 
-    Each feature has ``2 ** hash_bits`` weight rows for classes and as many for slots. A round has at least
+    Each feature has ``2 ** hash_bits`` weight rows for classes and as many for slots. By default that follows the
+    number of tokens. Beyond ``max_broadcast_bits`` (64 MB at 17), further rows are sharded. A round has at least
     ``min_shards`` shards, and more so that each holds about ``shard_tokens``. Words that make up more than
     one in ``max_common_words`` tokens, so fewer than that many, are known to every task; rarer ones are joined.
     """
 
-    hash_bits: int = 14
+    hash_bits: int | None = None
     rounds: int = 2
     min_shards: int = 6
     shard_tokens: int = 4_000_000
     max_common_words: int = 2_000_000
+    max_broadcast_bits: int = 17
 
 
 class LanguageModel(NamedTuple):
-    """The weights, the counts of the common words, the table of counts of all others, and the corpus totals."""
+    """The shared and the sharded weights, the counts of the common and of all other words, and the corpus totals."""
 
     maxent: MaxEnt
+    n_refinements: int
+    parts: DataFrame
     common_words: np.ndarray
     common_counts: np.ndarray
     rare_counts: DataFrame
@@ -122,6 +139,16 @@ def _train(texts: DataFrame, model: MaxEnt, n_tokens: int, training: Training) -
     return model
 
 
+def _size(n_tokens: int, training: Training) -> tuple[int, int]:
+    """The hash bits of the weights that every task gets, and the number of refinements that hold further ones."""
+    if training.hash_bits is not None:
+        return training.hash_bits, 0
+    wanted = max(bits_for(n_tokens), MIN_HASH_BITS)
+    if wanted <= training.max_broadcast_bits:
+        return wanted, 0
+    return training.max_broadcast_bits, math.ceil(n_tokens / REFINEMENT_TOKENS)
+
+
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Count the words of all documents and train the model on all of their tokens.
 
@@ -142,13 +169,14 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     np.subtract.at(slot_counts, N_OWN_SLOTS + words[own] % N_SHARED_SLOTS, n[own] + PSEUDO_COUNT)
     slot_counts[: len(own)] = n[own] + PSEUDO_COUNT
 
-    weights = np.zeros((2 * len(CONTEXTS) << training.hash_bits, WIDTH), np.float16)
-    maxent = _train(texts, MaxEnt(words[own], slot_counts, weights), n_tokens, training)
-    return LanguageModel(maxent, words, n, counts.where(~is_common), n_tokens, n_words)
+    hash_bits, n_refinements = _size(n_tokens, training)
+    maxent = _train(texts, MaxEnt(words[own], slot_counts, zero_weights(hash_bits)), n_tokens, training)
+    parts = fit_parts(texts, maxent, n_refinements)
+    return LanguageModel(maxent, n_refinements, parts, words, n, counts.where(~is_common), n_tokens, n_words)
 
 
 def _partial_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Everything about each text but the counts of its ``rare`` words."""
+    """Everything about each text but the counts of its ``rare`` words and what the sharded parts add."""
     shared = docs.sparkSession.sparkContext.broadcast((model.common_words, model.common_counts, *model.maxent))
     maxent, total = None, model.smoothed_total
 
@@ -169,7 +197,7 @@ def _partial_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "rare": as_lists(tokens[is_rare], bounds_of(row_sums(is_rare, bounds))),
         }
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_digest(), whole_text().alias("text"))
     return map_texts(spread(texts), score, _PARTIAL_SCORES)
 
 
@@ -186,8 +214,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     log_share = F.log10((F.coalesce("n", F.lit(0)) + PSEUDO_COUNT) / model.smoothed_total)
     rare = rare.groupBy("row").agg(F.sum(log_share).alias("log_rare"), F.count_if(F.isnull("n")).alias("n_unknown"))
     unigram_score = F.col("log_common") + F.coalesce("log_rare", F.lit(0.0))
-    score = unigram_score + F.col("context_gain")
-    return join_per_key(partial.drop("rare"), rare, ["row"], "left").select(
+    score = unigram_score + F.col("context_gain") + F.col("part_gain")
+    gains = part_gains(docs, model.maxent, model.n_refinements, model.parts)
+    return join_per_key(join_per_key(partial.drop("rare"), rare, ["row"], "left"), gains, ["digest"], "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_tokens") - F.coalesce("n_unknown", F.lit(0))).alias("n_known"),

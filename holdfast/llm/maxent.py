@@ -3,7 +3,7 @@
 The next word is predicted in three factors: its class, its slot in the class, and the word among
 those that share the slot. The first two are softmaxes whose weights are found by hashing n-gram and
 skip contexts (Mikolov et al., "Strategies for Training Large Scale Neural Network Language Models",
-2011). The last follows the corpus counts. With all weights zero, the model is the unigram model.
+2011). The last is left to :mod:`holdfast.llm.model_parts`. With all weights zero, the model is the unigram model.
 """
 
 from collections.abc import Iterator
@@ -18,12 +18,14 @@ from holdfast.llm.words import STEP, Texts, bounds_of, differs_from_previous, ex
 
 # The features, by how far back their words lie: a bigram, a trigram and two skip-bigrams.
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
+REACH = max(map(max, CONTEXTS))
 # There are this many classes, and this many slots in each.
 WIDTH = 32
 N_SLOTS = WIDTH * WIDTH
 # The most frequent words have a slot of their own; all others are hashed to the remaining slots.
 N_OWN_SLOTS = N_SHARED_SLOTS = N_SLOTS // 2
 END, BEGIN = 1, 2
+PSEUDO_COUNT = 0.1
 BATCH_TOKENS = 4096
 LEARNING_RATE = 0.6
 # A row's steps shrink as if it had been used this often already, which keeps one-off contexts quiet.
@@ -58,20 +60,59 @@ def sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
     return rows[firsts], np.append(firsts[1:], len(rows)) - firsts, sums
 
 
-def _context_hashes(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def bits_for(n_tokens: int) -> int:
+    """The hash bits that give a feature a weight row for every :data:`WIDTH` training tokens."""
+    return max(n_tokens // WIDTH, 1).bit_length()
+
+
+def zero_weights(hash_bits: int) -> np.ndarray:
+    """Untrained weights for classes and slots."""
+    return np.zeros((2 * len(CONTEXTS) << hash_bits, WIDTH), np.float16)
+
+
+def earlier_words(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One column per token, with 32-bit hashes of the :data:`REACH` words before it, the nearest first."""
+    places, words = expand(np.diff(bounds))[1], scramble(tokens.view(np.uint64)).astype(np.uint32)
+    return np.array([np.where(places < back, BEGIN, np.roll(words, back)) for back in range(1, REACH + 1)])
+
+
+def context_hashes(earlier: np.ndarray) -> np.ndarray:
     """One row per token, with a hash of the words in each of :data:`CONTEXTS`."""
-    places, words = expand(np.diff(bounds))[1], scramble(tokens.view(np.uint64))
-    earlier = {back: np.where(places < back, BEGIN, np.roll(words, back)) for back in set().union(*CONTEXTS)}
-    return np.column_stack([reduce(lambda first, second: first * STEP + second, map(earlier.get, c)) for c in CONTEXTS])
+    words = dict(enumerate(scramble(earlier.astype(np.uint64)), 1))
+    return np.column_stack([reduce(lambda first, second: first * STEP + second, map(words.get, c)) for c in CONTEXTS])
 
 
-class _Choices(NamedTuple):
+class Choices(NamedTuple):
     """One softmax per token: the weight rows of its contexts, its log-prior, and the outcome that came."""
 
     rows: np.ndarray
     log_priors: np.ndarray
     outcomes: np.ndarray
 
+    def odds(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each outcome's unnormalised probability, and each softmax's total."""
+        logits = weights.take(self.rows[0], axis=0).astype(np.float32, copy=False)
+        logits += self.log_priors
+        for rows in self.rows[1:]:
+            logits += weights.take(rows, axis=0)
+        odds = np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
+        return odds, np.einsum("ij->i", odds)
+
+    def step(self, weights: np.ndarray, uses: np.ndarray, earlier_uses: np.ndarray) -> None:
+        """Take one gradient step on the log loss, changing ``weights`` and counting ``uses`` in place."""
+        whole_row = np.dtype((np.void, weights[0].nbytes))
+        slopes, totals = self.odds(weights)
+        slopes /= totals[:, None]
+        slopes[np.arange(len(slopes)), self.outcomes] -= 1
+        for feature_rows in self.rows:
+            rows, n_uses, steps = sums_by_row(feature_rows, slopes)
+            uses[rows] = so_far = uses[rows] + n_uses
+            # However often a batch repeats a row, the row moves by at most the mean of its gradients.
+            rates = np.minimum(LEARNING_RATE / np.sqrt(HEAD_START + earlier_uses[rows] + so_far), 1 / n_uses)
+            steps *= -rates.astype(np.float32)[:, None]
+            steps += weights.take(rows, axis=0)
+            weights.view(whole_row).put(rows, steps.view(whole_row))
+
 
 class MaxEnt(NamedTuple):
     """The model: the words with their own slot, each slot's smoothed count, and the hashed weights."""
@@ -80,51 +121,31 @@ class MaxEnt(NamedTuple):
     slot_counts: np.ndarray
     weights: np.ndarray
 
-    def _batches(self, tokens: np.ndarray, slots: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[slice, _Choices]]:
+    def batches(self, contexts: np.ndarray, slots: np.ndarray, n_batches: int = 0) -> Iterator[tuple[slice, Choices]]:
         """The class choices and slot choices of batches that each take tokens from all over the texts."""
-        contexts, region = _context_hashes(tokens, bounds), len(self.weights) // (2 * len(CONTEXTS))
+        region = len(self.weights) // (2 * len(CONTEXTS))
         counts = self.slot_counts.reshape(WIDTH, WIDTH)
         class_priors = np.log(counts.sum(axis=1) / counts.sum()).astype(np.float32)
         member_priors = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
         class_origins, member_origins = region * np.arange(2 * len(CONTEXTS)).reshape(2, -1, 1)
-        shift, n_batches = 64 - (region - 1).bit_length(), -(-len(tokens) // BATCH_TOKENS)
+        shift, n_batches = 64 - (region - 1).bit_length(), n_batches or -(-len(slots) // BATCH_TOKENS)
         for batch in (slice(first, None, n_batches) for first in range(n_batches)):
             own, (classes, members) = contexts[batch].T.copy(), np.divmod(slots[batch], WIDTH)
             class_rows = class_origins + ((own * STEP) >> shift).view(np.int64)
             member_rows = member_origins + ((own * _CLASS_MULTIPLIERS[classes]) >> shift).view(np.int64)
-            yield batch, _Choices(class_rows, class_priors, classes)
-            yield batch, _Choices(member_rows, member_priors.take(classes, axis=0), members)
-
-    def _odds(self, choices: _Choices) -> tuple[np.ndarray, np.ndarray]:
-        """Each outcome's unnormalised probability, and each softmax's total."""
-        logits = self.weights.take(choices.rows[0], axis=0).astype(np.float32, copy=False)
-        logits += choices.log_priors
-        for rows in choices.rows[1:]:
-            logits += self.weights.take(rows, axis=0)
-        odds = np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
-        return odds, np.einsum("ij->i", odds)
+            yield batch, Choices(class_rows, class_priors, classes)
+            yield batch, Choices(member_rows, member_priors.take(classes, axis=0), members)
 
     def log10_chance_per_count(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each token, the logarithm of its probability in context divided by its smoothed count."""
         slots = slots_of(tokens, self.own_words)
         logs = -np.log10(self.slot_counts)[slots]
-        for batch, choices in self._batches(tokens, slots, bounds):
-            odds, totals = self._odds(choices)
+        for batch, choices in self.batches(context_hashes(earlier_words(tokens, bounds)), slots):
+            odds, totals = choices.odds(self.weights)
             logs[batch] += np.log10(odds[np.arange(len(odds)), choices.outcomes] / totals)
         return logs
 
     def descend(self, tokens: np.ndarray, bounds: np.ndarray, uses: np.ndarray, earlier_uses: np.ndarray) -> None:
         """Take gradient steps on the log loss of some texts, changing ``weights`` and counting ``uses`` in place."""
-        whole_row = np.dtype((np.void, self.weights[0].nbytes))
-        for _, choices in self._batches(tokens, slots_of(tokens, self.own_words), bounds):
-            slopes, totals = self._odds(choices)
-            slopes /= totals[:, None]
-            slopes[np.arange(len(slopes)), choices.outcomes] -= 1
-            for feature_rows in choices.rows:
-                rows, n_uses, steps = sums_by_row(feature_rows, slopes)
-                uses[rows] = so_far = uses[rows] + n_uses
-                # However often a batch repeats a row, the row moves by at most the mean of its gradients.
-                rates = np.minimum(LEARNING_RATE / np.sqrt(HEAD_START + earlier_uses[rows] + so_far), 1 / n_uses)
-                steps *= -rates.astype(np.float32)[:, None]
-                steps += self.weights.take(rows, axis=0)
-                self.weights.view(whole_row).put(rows, steps.view(whole_row))
+        for _, choices in self.batches(context_hashes(earlier_words(tokens, bounds)), slots_of(tokens, self.own_words)):
+            choices.step(self.weights, uses, earlier_uses)

@@ -4,10 +4,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from holdfast.llm import language_model, maxent, queries
 from holdfast.llm.language_model import Training, fit_language_model, score_texts
+from holdfast.llm.model_parts import WordTree
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
 from tests.support import frame, stored
 
@@ -61,6 +63,44 @@ def test_the_chances_of_all_next_slots_add_up_to_one(model):
     assert model.maxent.slot_counts.sum() == pytest.approx(model.n_tokens + 0.1 * n_pseudo_counts)
 
 
+def test_context_chooses_among_the_words_of_one_slot_and_every_word_has_a_leaf(spark):
+    words = [f"word{n}" for n in range(600)]
+    slots = maxent.text_tokens(pa.array(words))[0][::2] % maxent.N_SHARED_SLOTS
+    first, second = (words[n] for n in np.flatnonzero(slots == np.bincount(slots).argmax())[:2])
+    texts = [" ".join(words), *[f"left {first}", f"right {second}"] * 200]
+    model = fit_language_model(documents(spark, enumerate(texts)), Training(10, 1, 2, max_common_words=1))
+    pairs = [f"left {first}", f"left {second}", f"right {second}", f"right {first}"]
+    scores = by_id(score_texts(documents(spark, enumerate(pairs)), model))
+    assert scores[0].score > scores[1].score + 0.7 and scores[2].score > scores[3].score + 0.7
+    assert sum(len(tree.words) // 8 for tree in model.parts.collect()) == model.n_words
+
+
+@pytest.mark.parametrize("n_words", [1, 31, 32, 1500])
+def test_the_chances_of_all_words_of_a_slot_add_up_to_one(n_words):
+    chance, tokens = np.random.default_rng(n_words), np.zeros(9000, [("word", "i8"), ("earlier", "u4", 3)])
+    tokens["word"], tokens["earlier"] = chance.integers(n_words, size=9000), chance.integers(3, size=(9000, 3))
+    words, counts = np.unique(tokens["word"], return_counts=True)
+    tree, every_word = WordTree(words, counts), np.zeros(len(words) + 1, tokens.dtype)
+    tree.descend(tokens)
+    every_word["word"] = [*words, -1]
+    chances = 10 ** tree.log10_gains(every_word)
+    assert np.average(chances, weights=np.append(counts, 0) + 0.1) == pytest.approx(1, abs=1e-5)
+    assert WordTree(words, 64 * counts).weights.size == 64 * tree.weights.size
+
+
+def test_the_weights_follow_the_tokens_at_any_size():
+    sizes = [language_model._size(n, Training()) for n in (0, 10**6, 3 * 10**6, 10**8, 10**10)]
+    assert sizes == [(14, 0), (15, 0), (17, 0), (17, 250), (17, 25_000)]
+
+
+def test_sharded_weights_learn_what_the_broadcast_ones_have_no_room_for(spark, corpus, monkeypatch):
+    monkeypatch.setattr(language_model, "REFINEMENT_TOKENS", 40_000)
+    model = fit_language_model(corpus, Training(rounds=1, min_shards=2, max_broadcast_bits=5))
+    unseen = documents(spark, [(1, patterned(-1))])
+    refined, plain = (score_texts(unseen, each).first().score for each in (model, model._replace(n_refinements=0)))
+    assert model.n_refinements == 3 and refined > plain + 30
+
+
 @pytest.mark.parametrize("n_different", [1, 40, 10**6])
 def test_gradients_are_summed_per_weight_row(n_different):
     chance = np.random.default_rng(n_different)
