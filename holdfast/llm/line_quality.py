@@ -31,12 +31,15 @@ from holdfast.sources.workspace import compact
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
+SKETCH_WINDOW = 5
+# Near copies mostly share their sketch, so a group of them has far fewer different ones than this share of its size.
+MIN_UNLIKE_SHARE = 1 / 3
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 _IS_SYMBOL = byte_set(SYMBOLS)
 _TEXT_OF_HOST = ["digest", "host"]
 _PROFILE = (
-    f"host string, digest binary, {', '.join(f'{name} long' for name in MEASURES)}, "
+    f"host string, digest binary, sketch long, {', '.join(f'{name} long' for name in MEASURES)}, "
     "lines array<struct<line_no: int, line: long, line_words: long>>"
 )
 
@@ -46,7 +49,9 @@ class QualityRules:
     """The limits for lines and documents.
 
     A line is boilerplate if more than ``max_line_documents`` of a host's documents have it, and also
-    more than ``max_line_share`` of them. A document fails the base rules with fewer than ``min_words``
+    more than ``max_line_share`` of them. However large the host, so is a line of at least ``long_line_words``
+    words in more than ``max_long_line_documents`` unlike documents, unless most that have it are near copies
+    of each other, which are left to de-duplication. A document fails the base rules with fewer than ``min_words``
     words, or more than ``max_repeat_percent`` of them in repeated windows. It is depleted if removing
     boilerplate leaves fewer than ``min_words_left`` words or less than ``min_share_left`` of them.
     """
@@ -57,6 +62,16 @@ class QualityRules:
     max_repeat_percent: int = 30
     min_words_left: int = 10
     min_share_left: float = 0.4
+    long_line_words: int = 5
+    max_long_line_documents: int = 20
+
+
+def _sketches(words: Words) -> np.ndarray:
+    """Per text, the least hash of its windows: two texts share it as often as they share a window."""
+    texts, _, hashes = words.windows(SKETCH_WINDOW)
+    least = np.full(len(words.bounds) - 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, texts, hashes.view(np.int64))
+    return least
 
 
 def _repeated_words(words: Words) -> np.ndarray:
@@ -90,6 +105,7 @@ def _profile(batch: pa.RecordBatch) -> Columns:
     fields = [line_numbers.astype(np.int32), _normalised_line_hashes(batch["text"])[worded], line_words[worded]]
     n_continuation_bytes = texts.count((texts.data & 0xC0) == 0x80)
     return carried(batch) | {
+        "sketch": _sketches(words),
         "n_words": np.diff(words.bounds),
         "word_chars": row_sums(words.ends - words.starts, words.bounds) - n_continuation_bytes,
         "n_symbols": texts.count(_IS_SYMBOL[texts.data]),
@@ -102,10 +118,15 @@ def _profile(batch: pa.RecordBatch) -> Columns:
 def _boilerplate(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     """The ``line`` hashes that are above the limits in their ``host``."""
     hosts = profiles.groupBy("host").agg(F.count("*").alias("host_documents"))
-    lines = profiles.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
-    counts = lines.groupBy("line", "host").count().where(F.col("count") > rules.max_line_documents)
+    is_long = F.col("line_words") >= rules.long_line_words
+    marked = F.transform("lines", lambda line: line.dropFields("line_no"))
+    lines = profiles.select("host", "sketch", F.inline(F.array_distinct(marked)))
+    alike = lines.groupBy("line", "host", F.when(is_long, F.col("sketch")).alias("sketch")).count()
+    counts = alike.groupBy("line", "host").agg(F.sum("count").alias("count"), F.count("sketch").alias("unlike"))
+    counts = counts.where(F.col("count") > rules.max_line_documents)
     is_widespread = F.col("count") > rules.max_line_share * F.col("host_documents")
-    return join_per_key(counts, hosts, ["host"]).where(is_widespread).select("line", "host")
+    is_reused = F.col("unlike") > F.greatest(F.lit(rules.max_long_line_documents), MIN_UNLIKE_SHARE * F.col("count"))
+    return join_per_key(counts, hosts, ["host"]).where(is_widespread | is_reused).select("line", "host")
 
 
 def _without_lines(text: Column, line_numbers: Column) -> Column:

@@ -53,6 +53,15 @@ def test_a_line_must_also_exceed_its_share_of_the_host(spark):
         assert sum(row.removed_lines for row in judged.collect()) == n_removed
 
 
+def test_a_large_host_loses_a_long_footer_but_keeps_short_lines_and_near_copies(spark):
+    texts = [f"{prose(n, 40)}\nThank you\n{prose('footer', 8)}" for n in range(40)]
+    texts += [f"{prose('copied', 90)}\n{prose(n, 3)}" for n in range(40, 80)]
+    texts += [prose(n, 3) for n in range(80, 10_000)]
+    judged = by_id(judge_quality(documents(spark, enumerate(texts))).where("doc_id < 80"))
+    assert all(judged[n].clean_text == f"{prose(n, 40)}\nThank you" for n in range(40))
+    assert all(judged[n].kept and judged[n].clean_text == texts[n] for n in range(40, 80))
+
+
 def test_copies_and_repeated_rows_count_as_one_document(spark):
     judged = judge_quality(documents(spark, [(n, MENU) for n in [*range(20), 1, 1, None]])).collect()
     assert [(row.kept, row.clean_text) for row in judged] == [(True, MENU)] * 23
