@@ -7,6 +7,7 @@ evidence, and a template is rejected if its smoothed share of bad pages is high.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +34,10 @@ class TemplateRules:
     A segment that fewer than ``min_urls`` URLs have in its place is variable. A branch with ``min_labels``
     labels joins its siblings if its share of bad pages is within ``max_z`` standard errors of theirs.
     Purity is that share after adding ``smoothing`` pages of which ``prior`` are bad, and a template is
-    rejected from ``min_purity``. Segments beyond ``levels`` are one wildcard.
+    rejected from ``min_purity``. Every segment counts, unless ``levels`` is set: those beyond it are one wildcard.
     """
 
-    levels: int = 6
+    levels: int | None = None
     min_urls: int = 3
     min_labels: int = 3
     max_z: float = 2.0
@@ -66,12 +67,14 @@ def fitting_rule(url: Column, overrides: Mapping[str, str]) -> Column:
     return F.coalesce(*cases, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _shape(path: Column, levels: int) -> Column:
+def _shape(path: Column, levels: int | None) -> Column:
     """A path with placeholders for numbers and ids, and without empty segments."""
     for placeholder, pattern in SHAPES.items():
         path = F.regexp_replace(path, pattern, placeholder)
 
     def rejoin(segments: Column) -> Column:
+        if levels is None:
+            return F.concat_ws("/", segments)
         return F.concat_ws("/", F.slice(segments, 1, levels), F.when(F.size(segments) > levels, DEEPER))
 
     return let(F.array_remove(F.split(path, "/"), ""), rejoin)
@@ -90,32 +93,38 @@ def _is_like_siblings(rules: TemplateRules) -> Column:
     return (n >= rules.min_labels) & (n_all > n) & is_close
 
 
+def _unless_rare(segment: Column, rules: TemplateRules) -> Column:
+    return F.when(F.col("n_urls") < rules.min_urls, RARE).otherwise(segment)
+
+
 def _branch_names(paths: DataFrame, rules: TemplateRules) -> DataFrame:
-    """For each ``segment`` below a ``template``, the ``name`` of the branch that it ends up in."""
+    """For each ``segment`` below a ``template``, the ``name`` of the branch that it ends up in, and ``parent_urls``."""
     parent = ["host", "template"]
-    branch = F.when(F.col("n_urls") < rules.min_urls, RARE).otherwise(F.col("segment"))
+    branch = _unless_rare(F.col("segment"), rules)
     segments = compact(_totals(paths, *parent, "segment").withColumn("branch", branch))
-    parents = segments.groupBy(*parent).agg(
-        F.sum("n_labelled").alias("parent_labelled"), F.sum("n_bad").alias("parent_bad")
-    )
+    parents = segments.groupBy(*parent).agg(*[F.sum(name).alias(name.replace("n_", "parent_")) for name in _COUNTS])
     branches = join_per_key(_totals(segments, *parent, "branch"), parents, parent)
     name = F.when(_is_like_siblings(rules), MERGED).otherwise(F.col("branch"))
-    names = branches.select(*parent, "branch", name.alias("name"))
-    return join_per_key(segments, names, [*parent, "branch"]).select(*parent, "segment", "name")
+    names = branches.select(*parent, "branch", name.alias("name"), "parent_urls")
+    return join_per_key(segments, names, [*parent, "branch"]).select(*parent, "segment", "name", "parent_urls")
 
 
 def _templates(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     """Give each counted ``shape`` of a ``host`` its ``template`` and that template's ``purity``."""
-    growing = compact(shapes.withColumn("template", F.lit("")))
-    grown = growing.limit(0)
-    for level in range(rules.levels + 1):
-        segment = F.nullif(F.get(F.split("shape", "/"), level), F.lit(""))
+    growing = compact(shapes.withColumns({"template": F.lit(""), "is_settled": F.lit(False)}))
+    grown, segments = growing.limit(0), F.split("shape", "/")
+    # A path that is alone below its parent, or among too few, can meet no other branch, so it is finished at once.
+    is_settled = (F.col("n_urls") == F.col("parent_urls")) | (F.col("parent_urls") < rules.min_urls)
+    for level in count():
+        segment = F.when(~F.col("is_settled"), F.nullif(F.get(segments, level), F.lit("")))
         deeper = growing.withColumn("segment", segment).dropna(subset="segment")
         if deeper.isEmpty():
             break
         grown = grown.unionByName(growing.where(segment.isNull()))
         deeper = join_per_key(deeper, _branch_names(deeper, rules), ["host", "template", "segment"])
-        growing = compact(deeper.withColumn("template", F.concat_ws("/", "template", "name")).drop("segment", "name"))
+        rest = F.transform(F.slice(segments, level + 1, F.size(segments)), lambda each: _unless_rare(each, rules))
+        template = F.concat_ws("/", "template", F.when(is_settled, rest).otherwise(F.array("name")))
+        growing = compact(deeper.withColumns({"template": template, "is_settled": is_settled}).select(growing.columns))
     grown = grown.unionByName(growing)
     purity = F.try_divide(F.col("n_bad") + rules.smoothing * rules.prior, F.col("n_labelled") + rules.smoothing)
     judged = _totals(grown, "host", "template").select("host", "template", purity.alias("purity"))

@@ -70,6 +70,19 @@ def test_ids_and_deep_paths_share_a_template_and_a_rule_overrides_it(spark):
     assert judge_urls(pages_of(spark, []), F.col("is_bad")).collect() == []
 
 
+def test_branches_are_told_apart_at_any_depth_and_a_lone_path_is_finished_at_once(spark):
+    stem = "/k/l/m/n/o/p"
+    rows = [(f"http://a.test{stem}/{part}/{name(n)}", part == "spam") for part in ("spam", "news") for n in range(9)]
+    rows += [("http://b.test" + "/x" * 5000, None)] * 3 + [("http://c.test" + "/x" * 5000, None)]
+    judged = frame(judge_urls(pages_of(spark, rows), F.col("is_bad")))
+    assert judged.groupby(["template", "verdict"]).size().to_dict() == {
+        (stem + "/spam/{rare}", "block"): 9,
+        (stem + "/news/{rare}", "allow"): 9,
+        ("/x" * 5000, "allow"): 3,
+        ("/{rare}" * 5000, "allow"): 1,
+    }
+
+
 def test_the_query_blocks_spam_hosts_where_no_rule_fits(spark, large_dir):
     judged = frame(queries.url_verdicts(spark, large_dir))
     unruled = judged[judged.rule.isna()]
