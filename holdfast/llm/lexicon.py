@@ -6,12 +6,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.grammar import CUES, Symbol
-from holdfast.llm.tables import Columns, map_texts
+from holdfast.llm.tables import Columns, join_per_key, map_texts, might_be_among
 from holdfast.llm.words import Texts, byte_set, differs_from_previous, expand, hash_bytes, look_up
+from holdfast.sources.tables import collect_bounded, small_table
+from holdfast.sources.workspace import compact
 
 # A term is a whole word, or one of its beginnings of these many bytes, which covers inflected forms.
 STEM_BYTES = (4, 5, 6)
@@ -59,12 +61,12 @@ def tokenize(column: pa.Array) -> Tokens:
 class Lexicon:
     """Terms, as signed 64-bit hashes, with their symbol and weight. Fixed cues outrank learned insults."""
 
-    def __init__(self, insults: Iterable[tuple[int, float]] = (), cue_weight: float = 1.0) -> None:
+    def __init__(self, insults: Iterable[tuple[int, float]] = ()) -> None:
         entries = {term: (Symbol.INSULT, weight) for term, weight in insults}
         for symbol, cues in CUES.items():
             tokens = tokenize(pa.array(cues.split(" ")))
             terms = tokens.terms[tokens.kinds[tokens.bounds[:-1]], 0].view(np.int64)
-            entries |= dict.fromkeys(terms.tolist(), (symbol, cue_weight))
+            entries |= dict.fromkeys(terms.tolist(), (symbol, 1.0))
         self.terms = np.array(sorted(entries), np.int64)
         # The extra last entry is what position -1, an unknown word, reads.
         self.symbols = np.array([*(entries[term][0] for term in self.terms), Symbol.WORD], np.int8)
@@ -100,46 +102,58 @@ def _term_counts(batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _suspects(labelled: DataFrame, max_terms: int) -> pa.Table:
-    """The terms used mostly in toxic texts, with the best ``evidence`` for that first."""
+def _suspects(labelled: DataFrame) -> DataFrame:
+    """All terms used mostly in toxic texts, with the ``evidence`` for that."""
     names = ["uses", "toxic_uses", "toxic_texts"]
     counts = map_texts(labelled, _term_counts, "term long, " + ", ".join(f"{name} long" for name in names))
     counts = counts.where(F.col("term") != 0).groupBy("term").agg(*[F.sum(name).alias(name) for name in names])
     purity = F.col("toxic_uses") / (F.col("uses") + 1)
     evidence = (F.col("toxic_texts") - 1) * -F.log1p(-purity)
     suspects = counts.where((F.col("toxic_texts") >= MIN_TOXIC_TEXTS) & (purity >= MIN_PURITY))
-    suspects = suspects.select("term", "toxic_texts", purity.alias("purity"), evidence.alias("evidence"))
-    return suspects.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
+    return suspects.select("term", "toxic_texts", purity.alias("purity"), evidence.alias("evidence"))
 
 
-def _credits(labelled: DataFrame, suspects: Lexicon) -> dict[int, float]:
-    """Share one unit of credit per toxic text among its suspects, by their weight."""
+def _toxic_terms(labelled: DataFrame, cues: Lexicon) -> DataFrame:
+    """Each ``term`` of each different ``word`` of each toxic text. A cue has no stems, since it outranks them."""
 
-    def share(batch: pa.RecordBatch) -> Columns:
+    def list_terms(batch: pa.RecordBatch) -> Columns:
         tokens = tokenize(batch["text"])
-        entries = suspects.entries(tokens)
-        is_insult = suspects.symbols[entries] == Symbol.INSULT
-        owners, entries = _distinct_pairs(tokens.owners[is_insult], entries[is_insult], len(suspects.terms))
-        weights = suspects.weights[entries]
-        return {"term": suspects.terms[entries], "credit": weights / np.bincount(owners, weights)[owners]}
+        owners, kinds = _distinct_pairs(tokens.owners, tokens.kinds, len(tokens.terms))
+        terms = tokens.terms.view(np.int64)[kinds]
+        terms[look_up(terms[:, 0], cues.terms) >= 0, 1:] = 0
+        words, places = np.nonzero(terms)
+        texts = batch["text_no"].take(owners[words])
+        return {"text_no": texts, "word": terms[words, 0], "place": places, "term": terms[words, places]}
 
-    shares = map_texts(labelled.where(F.col("toxic") == 1), share, "term long, credit double")
-    return dict(shares.groupBy("term").agg(F.round(F.sum("credit"), 6)).collect())
+    toxic = compact(labelled.where(F.col("toxic") == 1).withColumn("text_no", F.monotonically_increasing_id()))
+    return map_texts(toxic, list_terms, "text_no long, word long, place long, term long")
+
+
+def _credits(labelled: DataFrame, suspects: DataFrame, cues: Lexicon, cue_evidence: float) -> DataFrame:
+    """Share one unit of ``credit`` per toxic text among the weightiest suspect or fixed insult of each word."""
+    fixed = [(term, cue_evidence) for term in cues.terms[cues.symbols[:-1] == Symbol.INSULT].tolist()]
+    fixed = small_table(labelled.sparkSession, fixed, "term long, evidence double")
+    insults = suspects.select(fixed.columns).union(fixed)
+    uses = join_per_key(_toxic_terms(labelled, cues).where(might_be_among(insults.select("term"))), insults, ["term"])
+    best = F.max(F.struct("evidence", (-F.col("place")).alias("priority"), "term")).alias("best")
+    chosen = uses.groupBy("text_no", "word").agg(best).select("text_no", "best.term", "best.evidence").distinct()
+    shares = chosen.withColumn("share", F.col("evidence") / F.sum("evidence").over(Window.partitionBy("text_no")))
+    return shares.groupBy("term").agg(F.round(F.sum("share"), 6).alias("credit"))
 
 
 def learn_lexicon(labelled: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
     """Find insults among all terms of texts with a 0/1 ``toxic``, and weigh each by its purity.
 
     Terms that merely share toxic texts with better suspects, such as the rare words of one much-copied
-    text, earn too little credit and are left out. The lexicon has at most ``max_terms`` learned terms.
+    text, earn too little credit and are left out. Every task gets the lexicon, so more than ``max_terms``
+    learned terms are an error; it is never cut.
     """
-    suspects = _suspects(labelled, max_terms).to_pylist()
-    if not suspects:
-        return Lexicon()
-    by_evidence = Lexicon([(row["term"], row["evidence"]) for row in suspects], cue_weight=suspects[0]["evidence"])
-    credit = _credits(labelled, by_evidence)
-    return Lexicon(
-        (row["term"], row["purity"])
-        for row in suspects
-        if credit.get(row["term"], 0.0) >= max(MIN_CREDIT, MIN_CREDIT_SHARE * row["toxic_texts"])
-    )
+    cues, suspects = Lexicon(), compact(_suspects(labelled))
+    best_evidence = suspects.agg(F.max("evidence")).first()[0]
+    if best_evidence is None:
+        return cues
+    credited = join_per_key(suspects, _credits(labelled, suspects, cues, best_evidence), ["term"])
+    is_earned = F.col("credit") >= F.greatest(F.lit(MIN_CREDIT), MIN_CREDIT_SHARE * F.col("toxic_texts"))
+    learned = credited.where(is_earned & ~F.col("term").isin(cues.terms.tolist())).select("term", "purity")
+    insults = collect_bounded(learned, max_terms, "The lexicon, which max_terms bounds,")
+    return Lexicon(zip(*insults.to_pydict().values()))

@@ -6,7 +6,7 @@ import pytest
 
 from holdfast.llm import grammar, queries
 from holdfast.llm.grammar import CASCADE, Grammar, Symbol
-from holdfast.llm.lexicon import Lexicon, tokenize
+from holdfast.llm.lexicon import Lexicon, learn_lexicon, tokenize
 from holdfast.llm.toxicity import PRIOR_WEIGHTS, ToxicityModel, fit_toxicity, score_toxicity
 from holdfast.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes
@@ -70,6 +70,16 @@ def test_unseen_forms_of_a_learned_insult_are_caught_but_not_the_rest_of_a_copie
     assert [scores[n].predicted for n in range(3)] == [1, 0, 0]
 
 
+def test_chance_terms_do_not_push_out_a_rare_insult_and_a_full_lexicon_is_an_error(spark):
+    texts = [f"grol {prose('copied', 30) if n < 5 else ''} {n}" for n in range(40)] + ["zurk 100", "zurk 101"]
+    rows = [(text, 1) for text in texts] + [(prose(n, 9), 0) for n in range(60)]
+    labelled = small_table(spark, rows, "text string, toxic int")
+    lexicon = learn_lexicon(labelled, max_terms=2)
+    assert list(lexicon.symbols[lexicon.entries(tokenize(pa.array(["grol zurk"])))][:2]) == [Symbol.INSULT] * 2
+    with pytest.raises(ValueError, match="max_terms"):
+        learn_lexicon(labelled, max_terms=1)
+
+
 def test_without_both_labels_the_built_in_model_is_used(spark):
     model = fit_toxicity(documents(spark, []), small_table(spark, [(1, 1)], LABELS))
     assert model.weights == PRIOR_WEIGHTS and score_toxicity(documents(spark, []), model).collect() == []
