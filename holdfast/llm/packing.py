@@ -9,7 +9,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import DEFAULT_SEED, Draws
@@ -19,11 +19,11 @@ from holdfast.llm.tokens import Encoder, id_type_for, read_vocabulary
 from holdfast.llm.words import bounds_of
 from holdfast.operators.ordering import running_totals
 from holdfast.operators.parallel import spread
+from holdfast.sources.tables import small_table
 from holdfast.sources.workspace import materialize
 
 WINDOW = 2048
 END_ID = 1
-MAX_QUEUES = 64
 MIN_TURN = 16
 ROWS_PER_PLACING = 1_000
 
@@ -58,23 +58,26 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype)
     return materialize(tokenized.withColumn("row_id", F.monotonically_increasing_id()))
 
 
-def _queue_of(sources: list[str | None]) -> Column:
-    """A row's position in ``sources``, counted from 1; queue 0 takes all other sources."""
-    cases = [F.when(F.col("source").eqNullSafe(source), queue) for queue, source in enumerate(sources, 1)]
-    return F.coalesce(*cases, F.lit(0))
+def _with_queues(tokenized: DataFrame, sources: list[str | None]) -> DataFrame:
+    """Add each row's ``queue``, its position in ``sources`` counted from 1; queue 0 takes any other source."""
+    queues = small_table(tokenized.sparkSession, list(enumerate(sources, 1)), "queue int, queued_source string")
+    is_own = F.col("source").eqNullSafe(F.col("queued_source"))
+    return tokenized.join(F.broadcast(queues), is_own, "left").fillna(0, "queue")
 
 
-def _largest_sources(tokenized: DataFrame, limit: int) -> list[str | None]:
+def _source_sizes(tokenized: DataFrame) -> dict[str | None, int]:
+    """The tokens of every source, the largest first."""
     sizes = tokenized.groupBy("source").agg(F.sum("doc_tokens").alias("size"))
-    return [row.source for row in sizes.orderBy(F.desc("size"), "source").limit(limit).collect()]
+    return dict(sizes.orderBy(F.desc("size"), "source").collect())
 
 
 def _target_shares(sizes: np.ndarray, weights: Mapping[str | None, float] | None) -> np.ndarray:
-    """The queues' shares of a window: their shares of all tokens, reshared by any ``weights``."""
+    """The queues' shares of a window: their shares of all tokens, with the first ones reshared by any ``weights``."""
     shares = np.maximum(sizes, 1.0)
     if weights:
         given = np.array(list(weights.values()), dtype=float)
-        shares[1:] = shares[1:].sum() * given / given.sum()
+        named = slice(1, len(given) + 1)
+        shares[named] = shares[named].sum() * given / given.sum()
     return shares
 
 
@@ -96,7 +99,7 @@ def pack_documents(
     tokenizer_path: str | None = None,
     end_id: int = END_ID,
     min_turn: int = MIN_TURN,
-    max_queues: int = MAX_QUEUES,
+    max_queues: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Cut all documents into pieces and give each its place in a sequence of ``window`` tokens.
@@ -106,8 +109,8 @@ def pack_documents(
     unsigned 32-bit numbers. Every token is placed once, and only the last sequence is not full.
 
     By default each window holds the sources in their shares of all tokens, so the mix is the same from
-    first to last. The ``max_queues`` largest sources get a queue each and the others share one. With
-    positive ``weights`` the named sources get the queues, in those proportions until one runs dry.
+    first to last. Every source has a queue of its own, unless ``max_queues`` is set: sources beyond it,
+    the smallest, then share one. Sources named in positive ``weights`` get those proportions until one runs dry.
     A larger ``min_turn`` gives longer pieces and meets the proportions over several windows instead.
 
     Each document ends in ``end_id``, so a null or empty text is that one token. A repeated row is
@@ -120,11 +123,13 @@ def pack_documents(
     id_type = id_type_for(definition, end_id)
     tokenized = _tokenized(docs, definition, end_id, id_type)
 
-    sources = list(weights) if weights else _largest_sources(tokenized, max_queues)
+    totals, weights = _source_sizes(tokenized), weights or {}
+    n_queues = None if max_queues is None else max(max_queues, len(weights))
+    sources = list(dict.fromkeys([*weights, *totals]))[:n_queues]
     ticket = Draws("doc_id", "repeat", seed=seed).ticket("queue order")
-    queued = tokenized.select("row_id", "doc_tokens", _queue_of(sources).alias("queue"), ticket.alias("ticket"))
-    totals = dict(queued.groupBy("queue").agg(F.sum("doc_tokens")).collect())
-    sizes = np.array([totals.get(queue, 0) for queue in range(len(sources) + 1)])
+    queued = _with_queues(tokenized, sources).select("row_id", "doc_tokens", "queue", ticket.alias("ticket"))
+    own_sizes = [totals.get(source, 0) for source in sources]
+    sizes = np.array([sum(totals.values()) - sum(own_sizes), *own_sizes])
     order = RoundRobin(sizes, _target_shares(sizes, weights), window, min_turn)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

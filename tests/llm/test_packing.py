@@ -113,6 +113,12 @@ def test_every_window_has_the_target_mix_until_a_source_runs_dry(spark):
     assert again.equals(pieces.set_index(["doc_id", "start"]).sort_index())
 
 
+def test_each_of_many_sources_stays_within_a_turn_of_its_share(spark):
+    docs = documents(spark, [(n, "one " * 79, f"source{n}") for n in range(128)])
+    mix = frame(pack_documents(docs)).pivot_table("length", "sequence_id", "source", "sum", fill_value=0)
+    assert mix.shape == (5, 128) and (mix.cumsum().sub(16 * (mix.index + 1), axis=0).abs() <= 16).all(axis=None)
+
+
 def test_repeated_rows_are_each_packed_and_a_power_of_two_is_not_padded(spark):
     pieces = pack_documents(documents(spark, [(5, "one")] * 4))
     assert [(row.n_tokens, len(row.ids), row.piece_offsets) for row in assemble_sequences(pieces).collect()] == [
