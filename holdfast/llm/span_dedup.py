@@ -5,21 +5,29 @@ words, and every sentence that lies in a span which occurred earlier is cut out.
 long that a passage could lie among them without covering a span, parts of them are matched as well.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.tables import ROW_KEY, Columns, annotate, let, map_texts, named, row_key, whole_text
-from holdfast.llm.words import Texts, Words, byte_set, differs_from_previous, expand, hash_runs
+from holdfast.llm.tables import ROW_KEY, Columns, annotate, let, named, row_key, text_slices, whole_text
+from holdfast.llm.words import Texts, Words, byte_set, combine, differs_from_previous, expand, hash_runs
 from holdfast.operators.parallel import spread
 
+# Spans are matched, and then merged, in one bucket for about so many bytes of text.
+BUCKET_BYTES = 8 << 20
+DEALING_SPANS = 400_000
+
 _ENDS_SENTENCE = byte_set(".!?")
 _CLOSES_QUOTE = byte_set("\"')]")
-_SPANS = "span long, doc_key long, text_key long, start int, end int, seen_in_batch boolean"
+_RANGE = np.dtype([("doc_key", "i8"), ("text_key", "i8"), ("start", "i4"), ("end", "i4")])
+_SPAN = np.dtype([("span", "i8"), *_RANGE.descr, ("seen_in_batch", "?")])
+_PARCELS = "bucket long, records binary"
 
 
 @dataclass(frozen=True)
@@ -123,27 +131,85 @@ def _spans(batch: pa.RecordBatch, shape: SpanShape) -> Columns:
     return spans | {"seen_in_batch": ~differs_from_previous(spans["span"])}
 
 
-def _repeats(spans: DataFrame) -> DataFrame:
-    """The spans that are not the first of their kind.
+def _records(columns: Columns | np.ndarray, record: np.dtype) -> np.ndarray:
+    return np.asarray(np.rec.fromarrays([columns[name] for name in record.names], record))
+
+
+def _document_hashes(records: np.ndarray) -> np.ndarray:
+    return combine(*[records[name] for name in ROW_KEY]).view(np.int64)
+
+
+def _parcels(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket that gets some of the records."""
+    keyed = np.sort(buckets << 32 | np.arange(len(buckets)))
+    firsts = np.flatnonzero(differs_from_previous(keyed >> 32))
+    pieces = [piece.tobytes() for piece in np.split(records.take(keyed & 0xFFFFFFFF), firsts)[1:]]
+    return pa.record_batch({"bucket": keyed[firsts] >> 32, "records": pa.array(pieces, pa.binary())})
+
+
+def _opened(parcels: pa.Table, record: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(parcels["records"].to_pylist()), record)
+
+
+def _dealt_spans(texts: DataFrame, shape: SpanShape, n_buckets: int) -> DataFrame:
+    """All spans, in parcels: a row apiece would cost more than finding and matching them does.
 
     Only each batch's earliest occurrence has to meet the others. The rest are dealt out by document,
     so a passage that a third of the corpus shares does not gather in one task.
     """
-    rivals = Window.partitionBy("span", F.when(F.col("seen_in_batch"), F.hash(*ROW_KEY))).orderBy(*ROW_KEY, "start")
-    return spans.withColumn("rank", F.rank().over(rivals)).where(F.col("seen_in_batch") | (F.col("rank") > 1))
 
+    def parcels(found: list[np.ndarray]) -> pa.RecordBatch:
+        spans = np.frombuffer(b"".join(found), _SPAN)
+        return _parcels(spans, np.where(spans["seen_in_batch"], _document_hashes(spans), spans["span"]) % n_buckets)
 
-def _cuts(repeats: DataFrame) -> DataFrame:
-    """Per document, its repeated spans merged into disjoint byte ranges.
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for rows in chain.from_iterable(map(text_slices, batches)):
+            found.append(_records(_spans(rows, shape), _SPAN))
+            if sum(map(len, found)) >= DEALING_SPANS:
+                yield parcels(found)
+                found = []
+        yield parcels(found)
 
-    Sorting starts and ends apart covers the same bytes, and leaves no range inside another.
-    """
-    spans = repeats.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    edges = spans.withColumns({"starts": F.sort_array("spans.start"), "ends": F.sort_array("spans.end")})
-    opening = F.filter("starts", lambda start, n: F.coalesce(start > F.get("ends", n - 1), F.lit(True)))
-    closing = F.filter("ends", lambda end, n: F.coalesce(end < F.get("starts", n + 1), F.lit(True)))
-    cuts = F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
-    return edges.select(*ROW_KEY, cuts.alias("cuts"))
+    return texts.mapInArrow(deal, _PARCELS)
+
+
+def _repeats(dealt: DataFrame, n_buckets: int) -> DataFrame:
+    """The ranges of the spans that are not the first of their kind, in parcels by document."""
+
+    def match(parcels: pa.Table) -> pa.Table:
+        spans = _opened(parcels, _SPAN)
+        spans = spans.take(np.argsort(spans["span"]))
+        is_new = differs_from_previous(spans["span"])
+        firsts, kinds, is_earliest = np.flatnonzero(is_new), np.cumsum(is_new) - 1, ~spans["seen_in_batch"]
+        for values in (spans[name].copy() for name in [*ROW_KEY, "start"]):
+            is_earliest &= values == np.minimum.reduceat(np.where(is_earliest, values, values.max()), firsts)[kinds]
+        ranges = _records(spans, _RANGE).compress(~is_earliest)
+        return pa.table(_parcels(ranges, _document_hashes(ranges) % n_buckets))
+
+    return dealt.groupBy("bucket").applyInArrow(match, _PARCELS)
+
+
+def _passages(repeats: DataFrame) -> DataFrame:
+    """Repeated spans merged into disjoint byte ranges, so a copied text is one row instead of one per sentence."""
+
+    def merge(parcels: pa.Table) -> pa.Table:
+        ranges = _opened(parcels, _RANGE)
+        ids, texts = (np.unique(ranges[name], return_inverse=True)[1] for name in ROW_KEY)
+        origins = np.unique(ids << 32 | texts, return_inverse=True)[1] << 32
+        order = np.argsort(origins + ranges["start"])
+        ranges, origins = ranges.take(order), origins.take(order)
+        reached = np.maximum.accumulate(origins + ranges["end"])
+        firsts = np.flatnonzero(origins + ranges["start"] > np.append(-1, reached[:-1]))
+        passages = {name: ranges[name][firsts] for name in _RANGE.names}
+        return pa.table(passages | {"end": np.maximum.reduceat(ranges["end"], firsts)})
+
+    return repeats.groupBy("bucket").applyInArrow(merge, "doc_key long, text_key long, start int, end int")
+
+
+def _cuts(passages: DataFrame) -> DataFrame:
+    """Per document, its repeated passages in order."""
+    return passages.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
 
 
 def _without(text: Column, cuts: Column) -> Column:
@@ -172,7 +238,8 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     if min(shape.sentences, shape.enough_words) < 1:
         raise ValueError("A span needs at least one sentence and one word")
     texts = spread(docs.select(*named(row_key()), whole_text().alias("text")))
-    cuts = _cuts(_repeats(map_texts(texts, lambda batch: _spans(batch, shape), _SPANS)))
+    n_buckets = (docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0) // BUCKET_BYTES + 1
+    cuts = _cuts(_passages(_repeats(_dealt_spans(texts, shape, n_buckets), n_buckets)))
 
     def outcome(found: Column) -> dict[str, Column]:
         n_bytes = F.aggregate(found["cuts"], F.lit(0), lambda total, cut: total + cut["end"] - cut["start"])

@@ -3,8 +3,9 @@ import re
 
 import pytest
 
-from holdfast.llm import queries
+from holdfast.llm import queries, span_dedup
 from holdfast.llm.span_dedup import SpanShape, remove_repeated_spans
+from holdfast.llm.tables import named, row_key
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
 from tests.support import stored
 
@@ -121,3 +122,14 @@ def test_the_query_cuts_every_long_repeat_and_no_more_than_is_repeated(spark, me
         assert n_left <= len(words_of(by_sentences))
         assert min(n_long, 20) <= len(words_of(text)) - n_left <= n_short
     assert 0 < sum(row.removed_passages > 0 for row in cleaned.values()) < len(texts) / 3
+
+
+def test_copied_texts_move_in_a_few_rows_and_are_cut_alike_in_any_number_of_buckets(spark, monkeypatch):
+    texts = [f"{prose(n, 16)} {prose('copied', 8000)} {prose(-n - 1, 16)}" for n in range(30)]
+    docs = documents(spark, enumerate(texts))
+    dealt = span_dedup._dealt_spans(docs.select(*named(row_key()), "text").repartition(3), SpanShape(), 5)
+    assert dealt.count() == 3 * 5
+    assert span_dedup._passages(span_dedup._repeats(dealt, 5)).count() == len(texts) - 1
+    monkeypatch.setattr(span_dedup, "BUCKET_BYTES", 100_000)
+    cleaned = by_id(remove_repeated_spans(docs))
+    assert [cleaned[n].text for n in range(len(texts))] == one_by_one(texts)
