@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +25,16 @@ from holdfast.llm.maxent import (
     WIDTH,
     MaxEnt,
     bits_for,
+    packed,
     text_tokens,
+    unpacked,
     zero_weights,
 )
 from holdfast.llm.model_parts import fit_parts, part_gains, text_digest
 from holdfast.llm.tables import Columns, carried, doc_key, join_per_key, map_texts, text_slices, whole_text
 from holdfast.llm.words import as_lists, bounds_of, look_up, row_sums
 from holdfast.operators.parallel import spread
-from holdfast.sources.workspace import compact
+from holdfast.sources.workspace import release_shuffles, settle
 
 MIN_HASH_BITS = 14
 REFINEMENT_TOKENS = 400_000
@@ -51,6 +54,9 @@ class Training:
     number of tokens. Beyond ``max_broadcast_bits`` (64 MB at 17), further rows are sharded. A round has at least
     ``min_shards`` shards, and more so that each holds about ``shard_tokens``. Words that make up more than
     one in ``max_common_words`` tokens, so fewer than that many, are known to every task; rarer ones are joined.
+
+    The sharded weights are several times the size of the corpus. Without ``store_parts`` they never reach the disk:
+    whenever texts are scored, each part is trained in the task that applies it. The scores are the same.
     """
 
     hash_bits: int | None = None
@@ -59,10 +65,14 @@ class Training:
     shard_tokens: int = 4_000_000
     max_common_words: int = 2_000_000
     max_broadcast_bits: int = 17
+    store_parts: bool = True
 
 
 class LanguageModel(NamedTuple):
-    """The shared and the sharded weights, the counts of the common and of all other words, and the corpus totals."""
+    """The shared and the sharded weights, the counts of the common and of all other words, and the corpus totals.
+
+    ``parts`` is the table of the sharded weights or, if those are not stored, of the texts that they follow from.
+    """
 
     maxent: MaxEnt
     n_refinements: int
@@ -87,12 +97,12 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _shard_changes(texts: DataFrame, model: MaxEnt, earlier_uses: np.ndarray, n_shards: int) -> DataFrame:
+def _shard_changes(texts: DataFrame, shared: Broadcast, n_shards: int) -> DataFrame:
     """Train a copy of the model on each ``shard``; one row per shard and block of weights."""
-    shared = texts.sparkSession.sparkContext.broadcast((*model, earlier_uses))
 
     def train(shard: pa.Table) -> pa.Table:
         own_words, slot_counts, start, earlier = shared.value
+        start, earlier = unpacked(start, "f2").reshape(-1, WIDTH), unpacked(earlier, "f8")
         local, uses = MaxEnt(own_words, slot_counts, start.astype(np.float32)), np.zeros(len(start))
         for batch in shard.sort_by("ticket").combine_chunks().to_batches():
             for rows in text_slices(batch):
@@ -105,12 +115,12 @@ def _shard_changes(texts: DataFrame, model: MaxEnt, earlier_uses: np.ndarray, n_
 
 def _change_row(shard: int, block: int, uses: np.ndarray, change: np.ndarray) -> pa.Table:
     numbers = {"shard": pa.array([shard], pa.int32()), "block": pa.array([block], pa.int32())}
-    return pa.table(numbers | {"uses": [uses.astype("f4").tobytes()], "change": [change.astype("f2").tobytes()]})
+    return pa.table(numbers | {"uses": [packed(uses.astype("f4"))], "change": [packed(change.astype("f2"))]})
 
 
 def _stacked(changes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    uses = np.frombuffer(b"".join(changes["uses"].to_pylist()), "f4").reshape(changes.num_rows, -1)
-    return uses, np.frombuffer(b"".join(changes["change"].to_pylist()), "f2").reshape(*uses.shape, WIDTH)
+    uses = np.array([unpacked(data, "f4") for data in changes["uses"].to_pylist()])
+    return uses, np.array([unpacked(data, "f2") for data in changes["change"].to_pylist()]).reshape(*uses.shape, WIDTH)
 
 
 def _average(changes: pa.Table) -> pa.Table:
@@ -127,11 +137,15 @@ def _train(texts: DataFrame, model: MaxEnt, n_tokens: int, training: Training) -
     earlier_uses = np.zeros(len(model.weights))
     for round_no in range(training.rounds):
         due = texts.where(F.floor(lot / n_shards) == round_no).select((lot % n_shards).alias("shard"), "ticket", "text")
-        changes, n_left = _shard_changes(due, model, earlier_uses, n_shards), n_shards
+        start = model.own_words, model.slot_counts, packed(model.weights), packed(earlier_uses)
+        shared = texts.sparkSession.sparkContext.broadcast(start)
+        changes, n_left = _shard_changes(due, shared, n_shards), n_shards
         while n_left > 1:
             changes = changes.withColumn("parent", F.floor(F.col("shard") / FAN_IN))
             changes, n_left = changes.groupBy("parent", "block").applyInArrow(_average, _CHANGES), -(-n_left // FAN_IN)
         blocks = changes.toArrow().sort_by("block")
+        release_shuffles(changes)
+        shared.destroy(blocking=True)
         if blocks.num_rows:
             uses, change = _stacked(blocks)
             model = model._replace(weights=model.weights + change.reshape(model.weights.shape))
@@ -156,7 +170,7 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     text has. Repeated rows count each time. The model does not depend on how the table is partitioned.
     """
     texts = docs.select(doc_key().alias("doc_key"), whole_text().alias("text"))
-    counts = compact(_word_counts(texts))
+    counts = settle(_word_counts(texts))
     slot = N_OWN_SLOTS + F.pmod("word", F.lit(N_SHARED_SLOTS))
     slot_counts, n_tokens, n_words = np.full(N_SLOTS, PSEUDO_COUNT), 0, 0
     for number, tokens, words in counts.groupBy(slot).agg(F.sum("n"), F.count("*")).collect():
@@ -171,19 +185,19 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
 
     hash_bits, n_refinements = _size(n_tokens, training)
     maxent = _train(texts, MaxEnt(words[own], slot_counts, zero_weights(hash_bits)), n_tokens, training)
-    parts = fit_parts(texts, maxent, n_refinements)
+    parts = fit_parts(texts, maxent, n_refinements) if training.store_parts else texts.select("text")
     return LanguageModel(maxent, n_refinements, parts, words, n, counts.where(~is_common), n_tokens, n_words)
 
 
-def _partial_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def _partial_scores(docs: DataFrame, model: LanguageModel, shared: Broadcast) -> DataFrame:
     """Everything about each text but the counts of its ``rare`` words and what the sharded parts add."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.common_words, model.common_counts, *model.maxent))
+    common = docs.sparkSession.sparkContext.broadcast((model.common_words, model.common_counts))
     maxent, total = None, model.smoothed_total
 
     def score(batch: pa.RecordBatch) -> Columns:
         nonlocal maxent
-        common_words, common_counts, own_words, slot_counts, weights = shared.value
-        maxent = maxent or MaxEnt(own_words, slot_counts, weights.astype(np.float32))
+        common_words, common_counts = common.value
+        maxent = maxent or shared.value._replace(weights=shared.value.weights.astype(np.float32))
         tokens, bounds = text_tokens(batch["text"])
         words, places = np.unique(tokens, return_inverse=True)
         found = look_up(words, common_words)
@@ -209,13 +223,14 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     pseudo-count only. A null or empty text is its end mark, repeated rows and ids each get their own
     result, and extra columns are ignored. A model fitted on no rows knows no word but still scores.
     """
-    partial = compact(_partial_scores(docs, model).withColumn("row", F.monotonically_increasing_id()))
+    shared = docs.sparkSession.sparkContext.broadcast(model.maxent)
+    partial = settle(_partial_scores(docs, model, shared).withColumn("row", F.monotonically_increasing_id()))
     rare = join_per_key(partial.select("row", F.explode("rare").alias("word")), model.rare_counts, ["word"], "left")
     log_share = F.log10((F.coalesce("n", F.lit(0)) + PSEUDO_COUNT) / model.smoothed_total)
     rare = rare.groupBy("row").agg(F.sum(log_share).alias("log_rare"), F.count_if(F.isnull("n")).alias("n_unknown"))
     unigram_score = F.col("log_common") + F.coalesce("log_rare", F.lit(0.0))
     score = unigram_score + F.col("context_gain") + F.col("part_gain")
-    gains = part_gains(docs, model.maxent, model.n_refinements, model.parts)
+    gains = part_gains(docs, shared, model.n_refinements, model.parts)
     return join_per_key(join_per_key(partial.drop("rare"), rare, ["row"], "left"), gains, ["digest"], "left").select(
         "doc_id",
         "n_tokens",

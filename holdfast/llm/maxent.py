@@ -70,6 +70,18 @@ def zero_weights(hash_bits: int) -> np.ndarray:
     return np.zeros((2 * len(CONTEXTS) << hash_bits, WIDTH), np.float16)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Floats compressed without loss. Their bytes are sorted by position first, since exponents vary little."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return values.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, dtype: str) -> np.ndarray:
+    """The flat array that :func:`packed` was given."""
+    planes = pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.column_stack(np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1)).view(dtype).ravel()
+
+
 def earlier_words(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """One column per token, with 32-bit hashes of the :data:`REACH` words before it, the nearest first."""
     places, words = expand(np.diff(bounds))[1], scramble(tokens.view(np.uint64)).astype(np.uint32)

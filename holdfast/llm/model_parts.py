@@ -9,10 +9,12 @@ their own tokens, and are neither broadcast nor collected.
 import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,11 @@ from holdfast.llm.maxent import BATCH_TOKENS, CONTEXTS, N_OWN_SLOTS, N_SLOTS, PS
 from holdfast.llm.tables import Columns, map_texts, whole_text
 from holdfast.llm.words import STEP, combine, differs_from_previous, expand, look_up, scramble
 from holdfast.operators.parallel import spread
-from holdfast.sources.workspace import materialize
+from holdfast.sources.workspace import materialize, settle
 
 DEALING_BYTES = 4 << 20
+# Tokens with their contexts are many times the size of the texts, so the parts of a large model take turns.
+N_TURNS = 6
 # A part with few tokens still takes this many gradient steps, as long as each gets so many tokens.
 MIN_STEPS, MIN_STEP_TOKENS = 16, 16
 # Trees have the number of their slot and refinements those from N_SLOTS on; this one lists the texts of a bundle.
@@ -122,8 +126,10 @@ def _by_part(records: np.ndarray, parts: np.ndarray) -> dict[int, bytes]:
     return {int(part): piece.tobytes() for part, piece in zip(parts[order[firsts]], pieces)}
 
 
-def _dealt(texts: DataFrame, own_words: np.ndarray, n_refinements: int, record: np.dtype) -> DataFrame:
-    """Tokens as records: one row of ``items`` per ``part`` that they touch and ``bundle`` of texts."""
+def _dealt(
+    texts: DataFrame, own_words: np.ndarray, n_refinements: int, record: np.dtype, turn: int = 0, n_turns: int = 1
+) -> DataFrame:
+    """Tokens as records: one row of ``items`` per ``bundle`` of texts and ``part`` of the turn that they touch."""
 
     def deal(batch: pa.RecordBatch) -> Columns:
         tokens, bounds = maxent.text_tokens(batch["text"])
@@ -134,35 +140,43 @@ def _dealt(texts: DataFrame, own_words: np.ndarray, n_refinements: int, record:
             records["owner"] = expand(np.diff(bounds))[0]
             items[_TEXT_LIST] = b"".join(batch["digest"].to_pylist())
         bundle = hashlib.sha256(items.get(_TEXT_LIST, b"")).digest()
-        items |= _by_part(records.compress(slots >= N_OWN_SLOTS), slots[slots >= N_OWN_SLOTS])
+        numbers, kinds = np.arange(N_SLOTS + n_refinements), [slots]
+        is_due = (numbers >= N_OWN_SLOTS) & (numbers % n_turns == turn)
         if n_refinements:
-            items |= _by_part(records, N_SLOTS + combine(earlier[0], earlier[1]) % n_refinements)
+            kinds.append((N_SLOTS + combine(earlier[0], earlier[1]) % n_refinements).view(np.int64))
+        for parts in kinds:
+            due = np.flatnonzero(is_due.take(parts))
+            items |= _by_part(records.take(due), parts.take(due).astype(np.min_scalar_type(len(numbers))))
         return {"bundle": [bundle] * len(items), "part": list(items), "items": list(items.values())}
 
-    return map_texts(spread(texts), deal, _DEALT, DEALING_BYTES)
+    return map_texts(texts, deal, _DEALT, DEALING_BYTES)
 
 
 def _joined(column: pa.ChunkedArray, record: np.dtype | str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), record)
 
 
+def _fitted(dealt: pa.Table, shared: Broadcast) -> pa.Table:
+    tokens = _joined(dealt["items"], _TOKEN)
+    if dealt["part"][0].as_py() < N_SLOTS:
+        words, counts = np.unique(tokens["word"], return_counts=True)
+        part = WordTree(words, counts)
+    else:
+        words = counts = np.empty(0)
+        part = Refinement(shared.value, maxent.zero_weights(maxent.bits_for(len(tokens))))
+    part.descend(tokens)
+    arrays = {"words": words, "counts": counts, "weights": part.weights.astype("f2")}
+    return pa.table({"part": dealt["part"][:1]} | {name: [values.tobytes()] for name, values in arrays.items()})
+
+
 def fit_parts(texts: DataFrame, model: MaxEnt, n_refinements: int) -> DataFrame:
     """One row per ``part`` that has tokens, with its ``weights`` and, for a tree, its ``words`` and ``counts``."""
     shared = texts.sparkSession.sparkContext.broadcast(model if n_refinements else None)
 
     def fit(dealt: pa.Table) -> pa.Table:
-        tokens = _joined(dealt["items"], _TOKEN)
-        if dealt["part"][0].as_py() < N_SLOTS:
-            words, counts = np.unique(tokens["word"], return_counts=True)
-            part = WordTree(words, counts)
-        else:
-            words = counts = np.empty(0)
-            part = Refinement(shared.value, maxent.zero_weights(maxent.bits_for(len(tokens))))
-        part.descend(tokens)
-        arrays = {"words": words, "counts": counts, "weights": part.weights.astype("f2")}
-        return pa.table({"part": dealt["part"][:1]} | {name: [values.tobytes()] for name, values in arrays.items()})
+        return _fitted(dealt, shared)
 
-    dealt = _dealt(texts.select("text"), model.own_words, n_refinements, _TOKEN)
+    dealt = _dealt(spread(texts.select("text")), model.own_words, n_refinements, _TOKEN)
     return materialize(dealt.groupBy("part").applyInArrow(fit, _PARTS))
 
 
@@ -175,9 +189,12 @@ def _add_up(bundle: pa.Table) -> pa.Table:
     return pa.table({"digest": digests, "part_gain": sums})
 
 
-def part_gains(docs: DataFrame, model: MaxEnt, n_refinements: int, parts: DataFrame) -> DataFrame:
-    """For the ``digest`` of each different text, the ``part_gain`` that the parts add to its log10 probability."""
-    shared = docs.sparkSession.sparkContext.broadcast(model if n_refinements else None)
+def part_gains(docs: DataFrame, shared: Broadcast, n_refinements: int, parts: DataFrame) -> DataFrame:
+    """For the ``digest`` of each different text, the ``part_gain`` that the parts add to its log10 probability.
+
+    ``parts`` comes from :func:`fit_parts`, or holds each training ``text`` to fit them on the spot.
+    """
+    own_words, is_fitted, n_turns = shared.value.own_words, "weights" in parts.columns, N_TURNS if n_refinements else 1
 
     def score(dealt: pa.Table, stored: pa.Table) -> pa.Table:
         if not dealt.num_rows or dealt["part"][0].as_py() == _TEXT_LIST:
@@ -185,6 +202,7 @@ def part_gains(docs: DataFrame, model: MaxEnt, n_refinements: int, parts: DataFr
         # A part that no training token touched has only zero weights, so it adds nothing.
         if not stored.num_rows:
             return dealt.schema.empty_table()
+        stored = stored if is_fitted else _fitted(stored, shared)
         weights = _joined(stored["weights"], "f2")
         if dealt["part"][0].as_py() < N_SLOTS:
             part = WordTree(_joined(stored["words"], "i8"), _joined(stored["counts"], "i8"), weights)
@@ -197,8 +215,20 @@ def part_gains(docs: DataFrame, model: MaxEnt, n_refinements: int, parts: DataFr
         pieces = np.split(gains, np.cumsum(list(map(len, items)))[:-1] // _OWNED_TOKEN.itemsize)
         return dealt.drop_columns("items").append_column("items", pa.array([piece.tobytes() for piece in pieces]))
 
-    texts = docs.select(text_digest(), whole_text().alias("text"))
-    dealt = _dealt(texts, model.own_words, n_refinements, _OWNED_TOKEN)
-    gains = dealt.groupBy("part").cogroup(parts.groupBy("part")).applyInArrow(score, _DEALT)
-    sums = gains.groupBy("bundle").applyInArrow(_add_up, "digest binary, part_gain double")
-    return sums.groupBy("digest").agg(F.max("part_gain").alias("part_gain"))
+    texts = spread(docs.select(text_digest(), whole_text().alias("text")))
+    parts = parts if is_fitted else spread(parts)
+
+    def turn_gains(turn: int) -> DataFrame:
+        dealt = _dealt(texts, own_words, n_refinements, _OWNED_TOKEN, turn, n_turns)
+        if is_fitted:
+            due = parts.where(F.col("part") % n_turns == turn)
+        else:
+            due = _dealt(parts, own_words, n_refinements, _TOKEN, turn, n_turns)
+        gains = dealt.groupBy("part").cogroup(due.groupBy("part")).applyInArrow(score, _DEALT)
+        sums = gains.groupBy("bundle").applyInArrow(_add_up, "digest binary, part_gain double")
+        return settle(sums.groupBy("digest").agg(F.max("part_gain").alias("part_gain")))
+
+    gains = reduce(lambda earlier, later: earlier.union(later), map(turn_gains, range(n_turns)))
+    # Adding in sorted order gives the same last digit in every run.
+    total = F.aggregate(F.sort_array(F.collect_list("part_gain")), F.lit(0.0), lambda so_far, gain: so_far + gain)
+    return gains.repartition("digest").groupBy("digest").agg(total.alias("part_gain"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.language_model import fit_language_model, score_texts
+from holdfast.llm.language_model import Training, fit_language_model, score_texts
 from holdfast.llm.line_quality import MEASURES, judge_quality
 from holdfast.llm.mixing import plan_mixture
 from holdfast.llm.near_duplicates import group_near_duplicates
@@ -83,7 +83,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a unigram and a maximum-entropy model of nine tenths of them."""
     docs, held_out = read_corpus_table(spark, data_dir), _id_remainder(10).eqNullSafe(0)
-    model = fit_language_model(docs.where(~held_out))
+    model = fit_language_model(docs.where(~held_out), Training(store_parts=False))
     return score_texts(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -2,14 +2,16 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from holdfast.llm import language_model, maxent, queries
+from holdfast.llm import language_model, maxent, model_parts, queries
 from holdfast.llm.language_model import Training, fit_language_model, score_texts
 from holdfast.llm.model_parts import WordTree
+from holdfast.sources.workspace import materialize
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
 from tests.support import frame, stored
 
@@ -141,3 +143,27 @@ def test_the_query_beats_the_unigram_model_on_held_out_documents(spark, medium_d
     assert_unigram_scores(scores.itertuples(), texts, training.values(), "base_score")
     held_out = scores[scores.held_out].sum()
     assert held_out.score > held_out.base_score + 0.1 * held_out.n_tokens
+
+
+def shuffle_files(spark) -> set[Path]:
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
+def test_parts_that_take_turns_unstored_score_the_same_and_leave_no_tokens_on_disk(spark, corpus, monkeypatch):
+    monkeypatch.setattr(language_model, "REFINEMENT_TOKENS", 40_000)
+    corpus = materialize(corpus)
+    shape, earlier = {"rounds": 1, "min_shards": 2, "max_broadcast_bits": 5}, shuffle_files(spark)
+    in_turns = score_texts(corpus, fit_language_model(corpus, Training(**shape, store_parts=False)))
+    assert sum(file.stat().st_size for file in shuffle_files(spark) - earlier) < 100_000
+    monkeypatch.setattr(model_parts, "N_TURNS", 1)
+    at_once = by_id(score_texts(corpus, fit_language_model(corpus, Training(**shape))))
+    expected = {doc_id: row.score for doc_id, row in at_once.items()}
+    assert {row.doc_id: row.score for row in in_turns.collect()} == pytest.approx(expected, rel=1e-12)
+
+
+@pytest.mark.parametrize("dtype", ["f2", "f4", "f8"])
+def test_weights_are_packed_smaller_without_loss(dtype):
+    weights = np.random.default_rng(0).normal(size=(500, maxent.WIDTH)).astype(dtype)
+    assert len(maxent.packed(weights)) < weights.nbytes
+    np.testing.assert_array_equal(maxent.unpacked(maxent.packed(weights), dtype), weights.ravel())
