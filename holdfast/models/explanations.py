@@ -183,8 +183,9 @@ def pair_differences(
     """
     explained = records.select(key, *keep, model.probability().alias("risk"), model.contributions().alias("parts"))
     explained = explained.dropDuplicates([key])
-    first = explained.toDF("record_a", *keep, "risk_a", "parts_a")
-    second = explained.drop(*keep).toDF("record_b", "risk_b", "parts_b")
+    # Contributions compress so well that Spark takes them for small. All sides grow, so none may be broadcast.
+    first = explained.toDF("record_a", *keep, "risk_a", "parts_a").hint("merge")
+    second = explained.drop(*keep).toDF("record_b", "risk_b", "parts_b").hint("merge")
 
     def entry(gap: Column, position: Column) -> Column:
         gap = F.when(F.abs(gap) < NEGLIGIBLE, 0.0).otherwise(gap)
