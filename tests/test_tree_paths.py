@@ -2,7 +2,11 @@ import gc
 import weakref
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from holdfast.functions.matrices import map_to_arrays
+from holdfast.models import tree_paths
 from holdfast.models.tree_paths import Nodes, shapley_sums
 
 
@@ -26,3 +30,22 @@ def test_the_arrays_of_a_batch_are_freed_without_waiting_for_the_garbage_collect
         assert all(array() is None for array in arrays)
     finally:
         gc.enable()
+
+
+@pytest.mark.parametrize("depth", [1, 2, 3, 6, 9])
+def test_many_records_look_up_the_values_that_walking_gives(depth, monkeypatch):
+    nodes, x = uneven_tree(depth, 5), np.random.default_rng(0).random((12_000, 5))
+    x[x < 0.05] = np.nan
+    walked, cases = [], tree_paths._cases
+    monkeypatch.setattr(tree_paths, "_cases", lambda so_far, right: walked.append(len(right)) or cases(so_far, right))
+    values, n_with_lookups = shapley_sums(nodes, x), sum(walked)
+    monkeypatch.setattr(tree_paths, "MAX_LOOKUP_DEPTH", 0)
+    np.testing.assert_allclose(values, shapley_sums(nodes, x), atol=1e-13)
+    assert n_with_lookups < sum(walked) / 10
+
+
+def test_small_batches_are_joined_and_every_row_keeps_its_own_result(spark, many_batches):
+    values = F.array(F.col("id").cast("double"))
+    results = map_to_arrays(values, lambda x: np.column_stack([x, np.full(len(x), len(x))]), 50)
+    rows = spark.range(0, 110, 1, 1).select("id", results).collect()
+    assert [tuple(row) for row in rows] == [(n, [n, 51 if n < 102 else 8]) for n in range(110)]
