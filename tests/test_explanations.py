@@ -1,4 +1,6 @@
+import gc
 import math
+import weakref
 from itertools import combinations
 
 import numpy as np
@@ -121,3 +123,17 @@ def test_case_studies_are_the_five_riskiest_and_three_wrong_predictions(spark, a
 def test_a_single_record_has_no_ranking_difference(spark, small_dir):
     records, model = records_and_linear_model(spark, small_dir)
     assert explanations.ranking_difference(records, model, KEY, [records.first()[KEY]]).count() == 0
+
+
+def test_forest_contributions_hold_no_batch_after_it_is_done(spark, monkeypatch):
+    monkeypatch.setattr("holdfast.models.trees.map_to_arrays", lambda inputs, function, *_: function)
+    contributions = Forest(pd.DataFrame(random_trees(7).values())).contributions()
+    batch = np.ones((2000, len(PLAYERS)))
+    held = weakref.ref(batch)
+    gc.disable()
+    try:
+        assert contributions(batch).shape == (2000, len(schemas.FEATURES))
+        del batch
+        assert held() is None
+    finally:
+        gc.enable()
