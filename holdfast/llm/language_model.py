@@ -8,6 +8,7 @@ that are too many to go to every task (:mod:`holdfast.llm.model_parts`).
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -97,18 +98,33 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _packed_start(model: MaxEnt, earlier_uses: np.ndarray) -> tuple:
+    blocks = [packed(block) for block in np.split(model.weights, N_BLOCKS)]
+    return model.own_words, model.slot_counts, blocks, packed(earlier_uses)
+
+
+def _train_shard(batches: Iterator[pa.RecordBatch], start: tuple) -> Iterator[pa.RecordBatch]:
+    """One shard's changes. Weights are unpacked and compared block by block, so a task holds them only once."""
+    shard = pa.Table.from_batches(batches).sort_by("ticket").combine_chunks()
+    pa.default_memory_pool().release_unused()
+    own_words, slot_counts, blocks, earlier = start
+    earlier = unpacked(earlier, "f8")
+    local, uses = MaxEnt(own_words, slot_counts, np.empty((len(earlier), WIDTH), np.float32)), np.zeros(len(earlier))
+    by_block = list(zip(blocks, local.weights.reshape(N_BLOCKS, -1), np.split(uses, N_BLOCKS)))
+    for before, weights, _ in by_block:
+        weights[:] = unpacked(before, "f2")
+    for batch in shard.to_batches():
+        for rows in text_slices(batch):
+            local.descend(*text_tokens(rows["text"]), uses, earlier)
+    for n, (before, weights, own_uses) in enumerate(by_block):
+        yield from _change_row(shard["shard"][0].as_py(), n, own_uses, weights - unpacked(before, "f2")).to_batches()
+
+
 def _shard_changes(texts: DataFrame, shared: Broadcast, n_shards: int) -> DataFrame:
     """Train a copy of the model on each ``shard``; one row per shard and block of weights."""
 
-    def train(shard: pa.Table) -> pa.Table:
-        own_words, slot_counts, start, earlier = shared.value
-        start, earlier = unpacked(start, "f2").reshape(-1, WIDTH), unpacked(earlier, "f8")
-        local, uses = MaxEnt(own_words, slot_counts, start.astype(np.float32)), np.zeros(len(start))
-        for batch in shard.sort_by("ticket").combine_chunks().to_batches():
-            for rows in text_slices(batch):
-                local.descend(*text_tokens(rows["text"]), uses, earlier)
-        blocks = zip(np.split(uses, N_BLOCKS), np.split(local.weights - start, N_BLOCKS))
-        return pa.concat_tables(_change_row(shard["shard"][0].as_py(), n, *block) for n, block in enumerate(blocks))
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _train_shard(batches, shared.value)
 
     return texts.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(train, _CHANGES)
 
@@ -130,6 +146,12 @@ def _average(changes: pa.Table) -> pa.Table:
     return _change_row(changes["parent"][0].as_py(), changes["block"][0].as_py(), uses.sum(axis=0), mean)
 
 
+def _add_changes(changes: pa.Table, weights: np.ndarray, earlier_uses: np.ndarray, n_shards: int) -> None:
+    for block, uses, change in zip(changes["block"].to_pylist(), changes["uses"], changes["change"]):
+        weights.reshape(N_BLOCKS, -1)[block] += unpacked(change.as_py(), "f2")
+        earlier_uses.reshape(N_BLOCKS, -1)[block] += unpacked(uses.as_py(), "f4") / n_shards
+
+
 def _train(texts: DataFrame, model: MaxEnt, n_tokens: int, training: Training) -> MaxEnt:
     n_shards = max(training.min_shards, math.ceil(n_tokens / (training.rounds * training.shard_tokens)))
     lot = F.pmod("ticket", F.lit(training.rounds * n_shards)).cast("int")
@@ -137,19 +159,14 @@ def _train(texts: DataFrame, model: MaxEnt, n_tokens: int, training: Training) -
     earlier_uses = np.zeros(len(model.weights))
     for round_no in range(training.rounds):
         due = texts.where(F.floor(lot / n_shards) == round_no).select((lot % n_shards).alias("shard"), "ticket", "text")
-        start = model.own_words, model.slot_counts, packed(model.weights), packed(earlier_uses)
-        shared = texts.sparkSession.sparkContext.broadcast(start)
+        shared = texts.sparkSession.sparkContext.broadcast(_packed_start(model, earlier_uses))
         changes, n_left = _shard_changes(due, shared, n_shards), n_shards
         while n_left > 1:
             changes = changes.withColumn("parent", F.floor(F.col("shard") / FAN_IN))
             changes, n_left = changes.groupBy("parent", "block").applyInArrow(_average, _CHANGES), -(-n_left // FAN_IN)
-        blocks = changes.toArrow().sort_by("block")
+        _add_changes(changes.toArrow(), model.weights, earlier_uses, n_shards)
         release_shuffles(changes)
         shared.destroy(blocking=True)
-        if blocks.num_rows:
-            uses, change = _stacked(blocks)
-            model = model._replace(weights=model.weights + change.reshape(model.weights.shape))
-            earlier_uses = earlier_uses + uses.ravel() / n_shards
     return model
 
 

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -167,3 +168,19 @@ def test_weights_are_packed_smaller_without_loss(dtype):
     weights = np.random.default_rng(0).normal(size=(500, maxent.WIDTH)).astype(dtype)
     assert len(maxent.packed(weights)) < weights.nbytes
     np.testing.assert_array_equal(maxent.unpacked(maxent.packed(weights), dtype), weights.ravel())
+
+
+def test_a_training_task_holds_the_weights_only_once():
+    weights = maxent.zero_weights(16)
+    untrained = maxent.MaxEnt(np.arange(3), np.ones(maxent.N_SLOTS), weights)
+    start = language_model._packed_start(untrained, np.zeros(len(weights)))
+    shard = pa.record_batch({"shard": [0] * 20, "ticket": list(range(20)), "text": list(map(patterned, range(20)))})
+    tracemalloc.start()
+    try:
+        changes = language_model._train_shard(iter([shard]), start)
+        n_uses = sum(maxent.unpacked(block["uses"][0].as_py(), "f4").sum() for block in changes)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_uses == 20 * 181 * 2 * len(maxent.CONTEXTS)
+    assert peak < 1.3 * weights.size * np.float32().itemsize
