@@ -18,6 +18,7 @@ from holdfast.operators.fairness import MITIGATED_ATTRIBUTE, SENSITIVE_ATTRIBUTE
 from holdfast.operators.parallel import concurrently, spread
 from holdfast.operators.sampling import with_split
 from holdfast.plans.cleaning import prepare_modeling_rows
+from holdfast.session import compiled_projections
 from holdfast.sources import reports
 from holdfast.sources.tables import write_csv, write_table, write_text
 from holdfast.sources.workspace import checkpoint, materialize
@@ -87,7 +88,8 @@ def compare_models(spark: SparkSession, input_path: str, output_dir: str, seed:
     Returns every modeling row with both scores, both models' test accuracy and ROC-AUC, and
     ``challenger_wins``: whether the forest ranks the test rows strictly better than the logistic model.
     """
-    scored = _scored_by_both(*_fit_models(spark, input_path, output_dir, seed))
+    with compiled_projections(spark):
+        scored = _scored_by_both(*_fit_models(spark, input_path, output_dir, seed))
     quality = {ROLES[row.model_name]: row for row in _publish_quality(scored, output_dir).collect()}
     figures = {
         f"{role}_{metric}": F.lit(quality[role][metric]).cast("double")

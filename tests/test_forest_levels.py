@@ -1,9 +1,10 @@
 import numpy as np
 import pytest
 
-from holdfast.models import tree_training
+from holdfast.models import forest_levels, tree_training
 from holdfast.models.encoding import CATEGORY, NUMBER, Term
 from holdfast.models.storage import load_model, save_model
+from holdfast.models.tree_paths import full_trees, leaf_sums
 from holdfast.models.tree_training import FOREST, TreeSettings, fit_trees
 from tests.support import frame
 
@@ -51,3 +52,16 @@ def test_trees_stay_leaves_where_no_split_is_allowed(rows, monkeypatch):
     monkeypatch.setattr(tree_training, "MIN_LEVELWISE_ROWS", 1000)
     forest = fit_trees(rows, TERMS, TreeSettings(FOREST, max_depth=3, n_trees=2, min_leaf=5000), "id")
     assert list(forest.nodes.kind) == ["leaf", "leaf"]
+
+
+def test_subtracting_siblings_and_scoring_by_bits_change_no_digit(rows, monkeypatch):
+    monkeypatch.setattr(tree_training, "MIN_LEVELWISE_ROWS", 1000)
+    settings = TreeSettings(FOREST, max_depth=6, n_trees=6, min_leaf=60)
+    with monkeypatch.context() as subtracting:
+        subtracting.setattr(forest_levels, "MIN_ROWS_TO_SUBTRACT", 1)
+        subtracting.delattr(forest_levels, "_level_nodes")
+        forest = fit_trees(rows, TERMS, settings, "id")
+    monkeypatch.setattr(forest_levels, "MAX_SUBTRACTED_LEVELS", 0)
+    assert forest.nodes.equals(fit_trees(rows, TERMS, settings, "id").nodes)
+    x = np.random.default_rng(0).choice([np.nan, np.inf, 0, 0.5, 1, 3, 25, 29.5, 55], size=(1003, len(TERMS)))
+    np.testing.assert_array_equal(full_trees(forest._arrays).leaf_sums(x), leaf_sums(forest._arrays, x))
