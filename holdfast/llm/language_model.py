@@ -27,13 +27,14 @@ from holdfast.llm.maxent import (
     MaxEnt,
     bits_for,
     packed,
+    slots_of,
     text_tokens,
     unpacked,
     zero_weights,
 )
-from holdfast.llm.model_parts import fit_parts, part_gains, text_digest
-from holdfast.llm.tables import Columns, carried, doc_key, join_per_key, map_texts, text_slices, whole_text
-from holdfast.llm.words import as_lists, bounds_of, look_up, row_sums
+from holdfast.llm.model_parts import fit_parts, part_sums, turns_for
+from holdfast.llm.tables import Columns, doc_key, join_per_key, map_texts, text_slices, whole_text
+from holdfast.llm.token_bundles import BUNDLE_BYTES, BUNDLES, bundled, different_texts, text_digest
 from holdfast.operators.parallel import spread
 from holdfast.sources.workspace import release_shuffles, settle
 
@@ -44,7 +45,8 @@ N_BLOCKS = 256
 COUNTING_BYTES = 4 << 20
 
 _CHANGES = "shard int, block int, uses binary, change binary"
-_PARTIAL_SCORES = "doc_id long, digest binary, n_tokens long, context_gain double, log_common double, rare array<long>"
+_SCORING_BUNDLES = f"{BUNDLES}, digests array<binary>, lengths array<long>, sums binary"
+_TEXT_SCORES = "digest binary, n_tokens long, n_known long, unigram_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ class Training:
     Each feature has ``2 ** hash_bits`` weight rows for classes and as many for slots. By default that follows the
     number of tokens. Beyond ``max_broadcast_bits`` (64 MB at 17), further rows are sharded. A round has at least
     ``min_shards`` shards, and more so that each holds about ``shard_tokens``. Words that make up more than
-    one in ``max_common_words`` tokens, so fewer than that many, are known to every task; rarer ones are joined.
+    one in ``max_common_words`` tokens, so fewer than that many, are collected and may get a slot of their own.
 
     The sharded weights are several times the size of the corpus. Without ``store_parts`` they never reach the disk:
     whenever texts are scored, each part is trained in the task that applies it. The scores are the same.
@@ -206,30 +208,38 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     return LanguageModel(maxent, n_refinements, parts, words, n, counts.where(~is_common), n_tokens, n_words)
 
 
-def _partial_scores(docs: DataFrame, model: LanguageModel, shared: Broadcast) -> DataFrame:
-    """Everything about each text but the counts of its ``rare`` words and what the sharded parts add."""
-    common = docs.sparkSession.sparkContext.broadcast((model.common_words, model.common_counts))
-    maxent, total = None, model.smoothed_total
+def _scoring_bundles(texts: DataFrame, model: LanguageModel, shared: Broadcast) -> DataFrame:
+    """Bundles with their texts' ``digests`` and ``lengths``, and the ``sums`` that need no sharded part."""
+    own_words, n_refinements, total = model.maxent.own_words, model.n_refinements, model.smoothed_total
+    log_shares, n_turns = np.log10(model.maxent.slot_counts / total), turns_for(n_refinements)
+    own_log_shares = np.where(np.arange(N_SLOTS) < N_OWN_SLOTS, log_shares, 0)
 
-    def score(batch: pa.RecordBatch) -> Columns:
-        nonlocal maxent
-        common_words, common_counts = common.value
-        maxent = maxent or shared.value._replace(weights=shared.value.weights.astype(np.float32))
+    def bundle(batch: pa.RecordBatch) -> Columns:
         tokens, bounds = text_tokens(batch["text"])
-        words, places = np.unique(tokens, return_inverse=True)
-        found = look_up(words, common_words)
-        log_common, is_rare = np.zeros(len(words)), (found < 0)[places]
-        log_common[found >= 0] = np.log10((common_counts[found[found >= 0]] + PSEUDO_COUNT) / total)
-        gains = maxent.log10_chance_per_count(tokens, bounds) + math.log10(total)
-        return carried(batch) | {
-            "n_tokens": np.diff(bounds),
-            "context_gain": np.add.reduceat(gains, bounds[:-1]),
-            "log_common": np.add.reduceat(log_common[places], bounds[:-1]),
-            "rare": as_lists(tokens[is_rare], bounds_of(row_sums(is_rare, bounds))),
+        slots = slots_of(tokens, own_words)
+        if n_refinements:
+            gains = -log_shares.take(slots)
+        else:
+            gains = shared.value.log10_chance_per_count(tokens, bounds) + math.log10(total)
+        sums = [np.add.reduceat(values, bounds[:-1]) for values in (gains, own_log_shares.take(slots))]
+        return bundled(batch, tokens, bounds, own_words, n_refinements, n_turns) | {
+            "digests": [batch["digest"].to_pylist()],
+            "lengths": [np.diff(bounds)],
+            "sums": [np.column_stack([*sums, np.zeros(len(batch))]).tobytes()],
         }
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_digest(), whole_text().alias("text"))
-    return map_texts(spread(texts), score, _PARTIAL_SCORES)
+    return map_texts(texts, bundle, _SCORING_BUNDLES, BUNDLE_BYTES)
+
+
+def _text_scores(turns: pa.Table) -> pa.Table:
+    """One row per text of a bundle, from the bundle's own sums and those of each turn."""
+    own, *others = turns.sort_by("turn").to_pylist()
+    totals = np.frombuffer(own["sums"]).copy()
+    for sums in (np.frombuffer(other["sums"]) for other in others):
+        totals[: len(sums)] += sums
+    (gains, unigram_scores, n_unknown), n_tokens = totals.reshape(len(own["digests"]), -1).T, np.array(own["lengths"])
+    counts = {"digest": own["digests"], "n_tokens": n_tokens, "n_known": n_tokens - n_unknown.astype(np.int64)}
+    return pa.table(counts | {"unigram_score": unigram_scores, "score": unigram_scores + gains})
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -241,18 +251,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     result, and extra columns are ignored. A model fitted on no rows knows no word but still scores.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.maxent)
-    partial = settle(_partial_scores(docs, model, shared).withColumn("row", F.monotonically_increasing_id()))
-    rare = join_per_key(partial.select("row", F.explode("rare").alias("word")), model.rare_counts, ["word"], "left")
-    log_share = F.log10((F.coalesce("n", F.lit(0)) + PSEUDO_COUNT) / model.smoothed_total)
-    rare = rare.groupBy("row").agg(F.sum(log_share).alias("log_rare"), F.count_if(F.isnull("n")).alias("n_unknown"))
-    unigram_score = F.col("log_common") + F.coalesce("log_rare", F.lit(0.0))
-    score = unigram_score + F.col("context_gain") + F.col("part_gain")
-    gains = part_gains(docs, shared, model.n_refinements, model.parts)
-    return join_per_key(join_per_key(partial.drop("rare"), rare, ["row"], "left"), gains, ["digest"], "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_tokens") - F.coalesce("n_unknown", F.lit(0))).alias("n_known"),
-        unigram_score.alias("unigram_score"),
-        score.alias("score"),
-        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
-    )
+    parts, training = (model.parts, docs.limit(0)) if "weights" in model.parts.columns else (None, model.parts)
+    bundles = settle(_scoring_bundles(different_texts(docs, training), model, shared))
+    sums = bundles.select("bundle", F.lit(-1).alias("turn"), "sums", "digests", "lengths")
+    for turn in range(turns_for(model.n_refinements)):
+        more = part_sums(bundles, shared, model.n_refinements, parts, model.smoothed_total, turn)
+        sums = sums.unionByName(more, allowMissingColumns=True)
+    scores = sums.groupBy("bundle").applyInArrow(_text_scores, _TEXT_SCORES)
+    rows = join_per_key(docs.select(F.col("doc_id").cast("long"), text_digest()), scores, ["digest"], "left")
+    return rows.drop("digest").withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

@@ -7,14 +7,15 @@ skip contexts (Mikolov et al., "Strategies for Training Large Scale Neural Netwo
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from holdfast.llm.words import STEP, Texts, bounds_of, differs_from_previous, expand, scramble
+from holdfast.llm.words import STEP, Texts, bounds_of, differs_from_previous, scramble
 
 # The features, by how far back their words lie: a bigram, a trigram and two skip-bigrams.
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
@@ -40,24 +41,37 @@ def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes.view(np.int64), words.bounds[1:], END), bounds_of(np.diff(words.bounds) + 1)
 
 
+def positions_among(tokens: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Each token's position among some different words, or -1."""
+    return pc.index_in(pa.array(tokens), pa.array(words)).fill_null(-1).to_numpy()
+
+
 def slots_of(tokens: np.ndarray, own_words: np.ndarray) -> np.ndarray:
     """Each token's slot, given the words that have their own in order of frequency."""
-    found = pc.index_in(pa.array(tokens), pa.array(own_words)).fill_null(-1).to_numpy()
+    found = positions_among(tokens, own_words)
     return np.where(found < 0, N_OWN_SLOTS + tokens % N_SHARED_SLOTS, found)
 
 
 def sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different ``rows``, how often each occurs, and the sums of their single-precision ``values``."""
-    keyed = np.sort(rows << 32 | np.arange(len(rows)))
-    rows, order = keyed >> 32, keyed & 0xFFFFFFFF
+    bits = (len(rows) - 1).bit_length()
+    keyed = rows << bits | np.arange(len(rows))
+    # Narrow keys sort about three times as fast.
+    keyed = np.sort(keyed.astype(np.uint32)).astype(np.int64) if keyed.max() < 1 << 32 else np.sort(keyed)
+    rows, order = keyed >> bits, keyed & ((1 << bits) - 1)
     is_first = differs_from_previous(rows)
-    firsts, others = np.flatnonzero(is_first), np.flatnonzero(~is_first)
-    sums = values.take(order[firsts], axis=0)
+    firsts, others = is_first.nonzero()[0], (~is_first).nonzero()[0]
+    sums, groups = values.take(order.take(firsts), axis=0), others - np.arange(1, len(others) + 1)
     # Only repeats need scattered additions, and seen as complex numbers, two values are added at a time.
     pairs = sums.view(np.complex64)
-    cells = (others - np.arange(1, len(others) + 1))[:, None] * pairs.shape[1] + np.arange(pairs.shape[1])
-    np.add.at(pairs.ravel(), cells.ravel(), values.take(order[others], axis=0).view(np.complex64).ravel())
-    return rows[firsts], np.append(firsts[1:], len(rows)) - firsts, sums
+    cells = _cell_numbers(1 << bits, pairs.shape[1]).take(groups, axis=0)
+    np.add.at(pairs.ravel(), cells.ravel(), values.take(order.take(others), axis=0).view(np.complex64).ravel())
+    return rows.take(firsts), np.bincount(groups, minlength=len(firsts)) + 1, sums
+
+
+@lru_cache(maxsize=8)
+def _cell_numbers(height: int, width: int) -> np.ndarray:
+    return np.arange(height * width).reshape(height, width)
 
 
 def bits_for(n_tokens: int) -> int:
@@ -71,9 +85,9 @@ def zero_weights(hash_bits: int) -> np.ndarray:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Floats compressed without loss. Their bytes are sorted by position first, since exponents vary little."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return values.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    """Numbers compressed without loss. Their bytes are sorted by position first, since the high ones vary little."""
+    planes = np.concatenate(list(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T))
+    return values.nbytes.to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes, dtype: str) -> np.ndarray:
@@ -82,10 +96,18 @@ def unpacked(data: bytes, dtype: str) -> np.ndarray:
     return np.column_stack(np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1)).view(dtype).ravel()
 
 
-def earlier_words(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One column per token, with 32-bit hashes of the :data:`REACH` words before it, the nearest first."""
-    places, words = expand(np.diff(bounds))[1], scramble(tokens.view(np.uint64)).astype(np.uint32)
-    return np.array([np.where(places < back, BEGIN, np.roll(words, back)) for back in range(1, REACH + 1)])
+def short_hashes(tokens: np.ndarray) -> np.ndarray:
+    """The 32-bit hashes that stand for words in contexts."""
+    return scramble(tokens.view(np.uint64)).astype(np.uint32)
+
+
+def preceding(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One column per token, with the hashes of the :data:`REACH` words before it in its text, the nearest first."""
+    earlier = np.empty((REACH, len(hashes)), hashes.dtype)
+    for row, nearer in zip(earlier, [hashes, *earlier]):
+        row[1:] = nearer[:-1]
+        row[bounds[:-1]] = BEGIN
+    return earlier
 
 
 def context_hashes(earlier: np.ndarray) -> np.ndarray:
@@ -101,26 +123,43 @@ class Choices(NamedTuple):
     log_priors: np.ndarray
     outcomes: np.ndarray
 
-    def odds(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each outcome's unnormalised probability, and each softmax's total."""
+    def cells(self) -> np.ndarray:
+        """Where the outcomes that came lie in a flattened table of all outcomes."""
+        width = self.log_priors.shape[-1]
+        return np.arange(0, width * len(self.outcomes), width) + self.outcomes
+
+    def logits(self, weights: np.ndarray) -> np.ndarray:
+        """The logarithm of each outcome's unnormalised probability."""
         logits = weights.take(self.rows[0], axis=0).astype(np.float32, copy=False)
         logits += self.log_priors
         for rows in self.rows[1:]:
             logits += weights.take(rows, axis=0)
+        return logits
+
+    def odds(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each outcome's unnormalised probability, and each softmax's total."""
+        logits = self.logits(weights)
         odds = np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
         return odds, np.einsum("ij->i", odds)
 
-    def step(self, weights: np.ndarray, uses: np.ndarray, earlier_uses: np.ndarray) -> None:
+    def chances(self, weights: np.ndarray) -> np.ndarray:
+        """The probability of each outcome that came."""
+        odds, totals = self.odds(weights)
+        return odds.take(self.cells()) / totals
+
+    def step(self, weights: np.ndarray, uses: np.ndarray, earlier_uses: np.ndarray | None = None) -> None:
         """Take one gradient step on the log loss, changing ``weights`` and counting ``uses`` in place."""
         whole_row = np.dtype((np.void, weights[0].nbytes))
         slopes, totals = self.odds(weights)
         slopes /= totals[:, None]
-        slopes[np.arange(len(slopes)), self.outcomes] -= 1
+        slopes.ravel()[self.cells()] -= 1
         for feature_rows in self.rows:
             rows, n_uses, steps = sums_by_row(feature_rows, slopes)
-            uses[rows] = so_far = uses[rows] + n_uses
+            n_uses = n_uses.astype(float)
+            uses[rows] = so_far = uses.take(rows) + n_uses
+            head_start = HEAD_START if earlier_uses is None else HEAD_START + earlier_uses.take(rows)
             # However often a batch repeats a row, the row moves by at most the mean of its gradients.
-            rates = np.minimum(LEARNING_RATE / np.sqrt(HEAD_START + earlier_uses[rows] + so_far), 1 / n_uses)
+            rates = np.minimum(LEARNING_RATE / np.sqrt(head_start + so_far), 1 / n_uses)
             steps *= -rates.astype(np.float32)[:, None]
             steps += weights.take(rows, axis=0)
             weights.view(whole_row).put(rows, steps.view(whole_row))
@@ -133,31 +172,41 @@ class MaxEnt(NamedTuple):
     slot_counts: np.ndarray
     weights: np.ndarray
 
-    def batches(self, contexts: np.ndarray, slots: np.ndarray, n_batches: int = 0) -> Iterator[tuple[slice, Choices]]:
-        """The class choices and slot choices of batches that each take tokens from all over the texts."""
+    def _rows(self, hashes: np.ndarray, first_region: int) -> np.ndarray:
         region = len(self.weights) // (2 * len(CONTEXTS))
+        origins = region * (first_region + np.arange(len(CONTEXTS))[:, None])
+        return origins + (hashes >> (64 - (region - 1).bit_length())).view(np.int64)
+
+    def class_choices(self, contexts: np.ndarray, slots: np.ndarray) -> Choices:
+        """The choice of each token's class; ``contexts`` has a column per token."""
         counts = self.slot_counts.reshape(WIDTH, WIDTH)
-        class_priors = np.log(counts.sum(axis=1) / counts.sum()).astype(np.float32)
-        member_priors = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-        class_origins, member_origins = region * np.arange(2 * len(CONTEXTS)).reshape(2, -1, 1)
-        shift, n_batches = 64 - (region - 1).bit_length(), n_batches or -(-len(slots) // BATCH_TOKENS)
-        for batch in (slice(first, None, n_batches) for first in range(n_batches)):
-            own, (classes, members) = contexts[batch].T.copy(), np.divmod(slots[batch], WIDTH)
-            class_rows = class_origins + ((own * STEP) >> shift).view(np.int64)
-            member_rows = member_origins + ((own * _CLASS_MULTIPLIERS[classes]) >> shift).view(np.int64)
-            yield batch, Choices(class_rows, class_priors, classes)
-            yield batch, Choices(member_rows, member_priors.take(classes, axis=0), members)
+        priors = np.log(counts.sum(axis=1) / counts.sum()).astype(np.float32)
+        return Choices(self._rows(contexts * STEP, 0), priors, slots // WIDTH)
+
+    def slot_choices(self, contexts: np.ndarray, slots: np.ndarray) -> Choices:
+        """The choice of each token's slot in its class; ``contexts`` has a column per token."""
+        counts, classes = self.slot_counts.reshape(WIDTH, WIDTH), slots // WIDTH
+        priors = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+        rows = self._rows(contexts * _CLASS_MULTIPLIERS.take(classes), len(CONTEXTS))
+        return Choices(rows, priors.take(classes, axis=0), slots - WIDTH * classes)
+
+    def batches(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[slice, Choices]]:
+        """The class choices, then the slot choices, of batches that each take tokens from all over the texts."""
+        contexts, slots = context_hashes(preceding(short_hashes(tokens), bounds)), slots_of(tokens, self.own_words)
+        n_batches = -(-len(slots) // BATCH_TOKENS)
+        batches = [slice(first, None, n_batches) for first in range(n_batches)]
+        work = [(contexts[batch].T.copy(), slots[batch].copy()) for batch in batches]
+        for factor in (self.class_choices, self.slot_choices):
+            yield from zip(batches, starmap(factor, work))
 
     def log10_chance_per_count(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each token, the logarithm of its probability in context divided by its smoothed count."""
-        slots = slots_of(tokens, self.own_words)
-        logs = -np.log10(self.slot_counts)[slots]
-        for batch, choices in self.batches(context_hashes(earlier_words(tokens, bounds)), slots):
-            odds, totals = choices.odds(self.weights)
-            logs[batch] += np.log10(odds[np.arange(len(odds)), choices.outcomes] / totals)
+        logs = -np.log10(self.slot_counts)[slots_of(tokens, self.own_words)]
+        for batch, choices in self.batches(tokens, bounds):
+            logs[batch] += np.log10(choices.chances(self.weights))
         return logs
 
     def descend(self, tokens: np.ndarray, bounds: np.ndarray, uses: np.ndarray, earlier_uses: np.ndarray) -> None:
         """Take gradient steps on the log loss of some texts, changing ``weights`` and counting ``uses`` in place."""
-        for _, choices in self.batches(context_hashes(earlier_words(tokens, bounds)), slots_of(tokens, self.own_words)):
+        for _, choices in self.batches(tokens, bounds):
             choices.step(self.weights, uses, earlier_uses)

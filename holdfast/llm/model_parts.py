@@ -6,39 +6,69 @@ A token touches at most one part of each kind, so tokens travel to the parts: th
 their own tokens, and are neither broadcast nor collected.
 """
 
-import hashlib
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm import maxent
-from holdfast.llm.maxent import BATCH_TOKENS, CONTEXTS, N_OWN_SLOTS, N_SLOTS, PSEUDO_COUNT, WIDTH, Choices, MaxEnt
-from holdfast.llm.tables import Columns, map_texts, whole_text
-from holdfast.llm.words import STEP, combine, differs_from_previous, expand, look_up, scramble
-from holdfast.operators.parallel import spread
+from holdfast.llm.maxent import BATCH_TOKENS, CONTEXTS, N_SLOTS, PSEUDO_COUNT, WIDTH, Choices, MaxEnt
+from holdfast.llm.tables import Columns, map_texts
+from holdfast.llm.token_bundles import (
+    BUNDLE_BYTES,
+    BUNDLES,
+    DEALT,
+    NOBODY,
+    TOKEN,
+    as_items,
+    bundled,
+    dealt_tokens,
+    different_texts,
+)
+from holdfast.llm.words import STEP, bounds_of, combine, differs_from_previous, row_sums, scramble
 from holdfast.sources.workspace import materialize, settle
 
-DEALING_BYTES = 4 << 20
 # Tokens with their contexts are many times the size of the texts, so the parts of a large model take turns.
 N_TURNS = 6
 # A part with few tokens still takes this many gradient steps, as long as each gets so many tokens.
 MIN_STEPS, MIN_STEP_TOKENS = 16, 16
-# Trees have the number of their slot and refinements those from N_SLOTS on; this one lists the texts of a bundle.
-_TEXT_LIST = -1
+# A refinement keeps the shared model's logits for so many tokens (96 MB); with more, it looks them up at each use.
+MAX_KEPT_TOKENS = 750_000
 
-_TOKEN = np.dtype([("word", "i8"), ("earlier", "u4", maxent.REACH)])
-_OWNED_TOKEN = np.dtype([*_TOKEN.descr, ("owner", "u4")])
-_GAIN = np.dtype([("owner", "u4"), ("gain", "f4")])
-_DEALT = "bundle binary, part int, items binary"
+SUMS = "bundle binary, turn int, sums binary"
+_TREE_GAIN = np.dtype([("owner", "i4"), ("gain", "f4"), ("count", "u4")])
+_SLOT_GAIN = np.dtype([("owner", "i4"), ("gain", "f4")])
 _PARTS = "part int, words binary, counts binary, weights binary"
 
+# Takes the positions of some tokens to the choices that are made for them.
+Chooser = Callable[[np.ndarray], Iterator[Choices]]
+
+
+def _merged(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different tokens, in an order that does not depend on the one they came in, and each token's place there."""
+    tickets = tokens["word"]
+    for earlier in tokens["earlier"].T:
+        tickets = combine(tickets, earlier)
+    # Sorting values is much faster than sorting positions, and leaves the second sort next to nothing to do.
+    low = np.uint64((1 << len(tokens).bit_length()) - 1)
+    order = (np.sort(tickets & ~low | np.arange(len(tokens), dtype=np.uint64)) & low).view(np.int64)
+    tickets = tickets.take(order)
+    exact = np.argsort(tickets, kind="stable")
+    order, is_first, places = order.take(exact), differs_from_previous(tickets.take(exact)), np.empty_like(order)
+    places[order] = np.cumsum(is_first) - 1
+    return tokens.take(order[is_first]), places
+
+
+def _in_batches(positions: np.ndarray) -> Iterator[np.ndarray]:
+    return (positions[first : first + BATCH_TOKENS // 2] for first in range(0, len(positions), BATCH_TOKENS // 2))
+
 
 class Part(ABC):
     """Weights that one task trains on all the tokens that touch them."""
@@ -46,189 +76,231 @@ class Part(ABC):
     weights: np.ndarray
 
     @abstractmethod
-    def _batches(self, tokens: np.ndarray, n_batches: int) -> Iterator[tuple[slice, Choices]]:
-        """The choices that the part makes for each batch of the tokens."""
+    def _factors(self, tokens: np.ndarray) -> list[Callable[[], Chooser]]:
+        """What makes a chooser for each group of softmaxes that shares no weights with the others."""
+
+    @abstractmethod
+    def _log_gains(self, choices: Choices) -> np.ndarray:
+        """What the part adds to the natural logarithm of each outcome's probability."""
+
+    def _descend(self, choose: Chooser, copies: np.ndarray) -> None:
+        order, uses = np.arange(len(copies)).repeat(copies), np.zeros(len(self.weights))
+        n_batches = max(-(-len(order) // BATCH_TOKENS), min(MIN_STEPS, len(order) // MIN_STEP_TOKENS))
+        for first in range(n_batches):
+            for choices in choose(order[first::n_batches].copy()):
+                choices.step(self.weights, uses)
 
     def descend(self, tokens: np.ndarray) -> None:
         """Take gradient steps on all tokens, in an order that does not depend on the one they came in."""
-        tickets = tokens["word"]
-        for earlier in tokens["earlier"].T:
-            tickets = combine(tickets, earlier)
-        n_batches = max(-(-len(tokens) // BATCH_TOKENS), min(MIN_STEPS, len(tokens) // MIN_STEP_TOKENS))
-        uses, earlier_uses = np.zeros((2, len(self.weights)))
-        for _, choices in self._batches(tokens.take(np.argsort(tickets)), n_batches):
-            choices.step(self.weights, uses, earlier_uses)
+        different, places = _merged(tokens)
+        self.learn_and_score(different, np.bincount(places), np.arange(0))
 
     def log10_gains(self, tokens: np.ndarray) -> np.ndarray:
-        """For each token, the logarithm of how much likelier the part's weights make it."""
+        """For each token, what the part adds to the logarithm of its probability."""
+        return self.learn_and_score(tokens, np.zeros(len(tokens), np.int64), np.arange(len(tokens)))
+
+    def learn_and_score(self, tokens: np.ndarray, copies: np.ndarray, scored: np.ndarray) -> np.ndarray:
+        """Learn from so many ``copies`` of each token, then give the log10 gains at the ``scored`` positions.
+
+        Learned weights are rounded to half precision, so storing them changes no score.
+        """
         gains = np.zeros(len(tokens))
-        for batch, choices in self._batches(tokens, -(-len(tokens) // BATCH_TOKENS)):
-            odds, totals = choices.odds(self.weights)
-            came = np.arange(len(odds)), choices.outcomes
-            gains[batch] += np.log(odds[came] / totals) - choices.log_priors[came]
+
+        def work(choose: Chooser) -> None:
+            if copies.any():
+                self._descend(choose, copies)
+                self.weights[:] = self.weights.astype("f2")
+            for batch in _in_batches(scored):
+                gains[batch] += sum(self._log_gains(choices).astype(float) for choices in choose(batch))
+
+        for make_chooser in self._factors(tokens):
+            work(make_chooser())
         return gains / np.log(10)
 
 
 class WordTree(Part):
-    """Softmaxes over the sorted ``words`` of one slot and one unknown word. Zero weights follow the ``counts``."""
+    """Softmaxes over the sorted ``words`` of one slot and one unknown word. Zero weights follow the ``counts``.
+
+    Its gain is how much likelier its weights make a word than the counts do.
+    """
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, weights: np.ndarray | None = None) -> None:
         depth = next(depth for depth in count(1) if WIDTH**depth > len(words))
         self.words, self._width = words, next(width for width in count(2, 2) if width**depth > len(words))
-        smoothed = np.append(counts, 0) + PSEUDO_COUNT
+        self.counts, smoothed = counts, np.append(counts, 0) + PSEUDO_COUNT
         self._leaves = np.argsort(np.argsort(-smoothed, kind="stable"))
-        masses, self._log_priors = np.bincount(self._leaves, smoothed, self._width**depth), []
+        masses, self._levels = np.bincount(self._leaves, smoothed, self._width**depth), []
         for _ in range(depth):
             children = np.maximum(masses, np.finfo(np.float32).tiny).reshape(-1, self._width)
             masses = children.sum(axis=1)
-            self._log_priors.append(np.log(children / masses[:, None]).astype(np.float32))
+            multipliers = scramble(STEP * np.arange(len(masses), 2 * len(masses), dtype=np.uint64)) | np.uint64(1)
+            self._levels.append((np.log(children / masses[:, None]).astype(np.float32), multipliers))
         self._bits = maxent.bits_for(int(counts.sum()))
         shape = len(CONTEXTS) << self._bits, self._width
         self.weights = np.zeros(shape, np.float32) if weights is None else weights.astype(np.float32).reshape(shape)
 
-    def _batches(self, tokens: np.ndarray, n_batches: int) -> Iterator[tuple[slice, Choices]]:
+    def counts_of(self, tokens: np.ndarray) -> np.ndarray:
+        """How often each token's word was seen in training."""
+        return np.append(self.counts, 0)[maxent.positions_among(tokens["word"], self.words)]
+
+    def _factors(self, tokens: np.ndarray) -> list[Callable[[], Chooser]]:
+        return [partial(self._chooser, tokens)]
+
+    def _chooser(self, tokens: np.ndarray) -> Chooser:
         """The choices on the way from each token's leaf up to the root."""
         contexts = maxent.context_hashes(tokens["earlier"].T)
-        leaves = self._leaves[look_up(tokens["word"], self.words)]
+        leaves = self._leaves[maxent.positions_among(tokens["word"], self.words)]
         origins = np.arange(len(CONTEXTS))[:, None] << self._bits
-        for batch in (slice(first, None, n_batches) for first in range(n_batches)):
-            own, nodes = contexts[batch].T.copy(), leaves[batch]
-            for priors in self._log_priors:
+
+        def choose(batch: np.ndarray) -> Iterator[Choices]:
+            own, nodes = contexts.take(batch, axis=0).T.copy(), leaves.take(batch)
+            for priors, multipliers in self._levels:
                 nodes, outcomes = np.divmod(nodes, self._width)
-                multipliers = scramble(STEP * (nodes + len(priors)).astype(np.uint64)) | np.uint64(1)
-                rows = origins + ((own * multipliers) >> (64 - self._bits)).view(np.int64)
-                yield batch, Choices(rows, priors.take(nodes, axis=0), outcomes)
+                rows = origins + ((own * multipliers.take(nodes)) >> (64 - self._bits)).view(np.int64)
+                yield Choices(rows, priors.take(nodes, axis=0), outcomes)
+
+        return choose
+
+    def _log_gains(self, choices: Choices) -> np.ndarray:
+        return np.log(choices.chances(self.weights)) - choices.log_priors.take(choices.cells())
 
 
 class Refinement(Part):
-    """Further weights for classes and slots, which add to those of the ``shared`` model."""
+    """Further weights for classes and slots, which add to those of the ``shared`` model.
+
+    Its gain is the whole probability of a token's slot, so the shared model need not be applied a second time.
+    """
 
     def __init__(self, shared: MaxEnt, weights: np.ndarray) -> None:
         self._shared, self.weights = shared, weights.astype(np.float32).reshape(-1, WIDTH)
 
-    def _batches(self, tokens: np.ndarray, n_batches: int) -> Iterator[tuple[slice, Choices]]:
-        shared, own = self._shared, self._shared._replace(weights=self.weights)
-        work = maxent.context_hashes(tokens["earlier"].T), maxent.slots_of(tokens["word"], shared.own_words), n_batches
-        for (batch, base), (_, choices) in zip(shared.batches(*work), own.batches(*work)):
-            odds, totals = base.odds(shared.weights)
-            yield batch, choices._replace(log_priors=np.log(odds / totals[:, None]))
+    def _factors(self, tokens: np.ndarray) -> list[Callable[[], Chooser]]:
+        work = maxent.context_hashes(tokens["earlier"].T), maxent.slots_of(tokens["word"], self._shared.own_words)
+        return [partial(self._chooser, factor, *work) for factor in (MaxEnt.class_choices, MaxEnt.slot_choices)]
 
+    def _chooser(self, factor: Callable[..., Choices], contexts: np.ndarray, slots: np.ndarray) -> Chooser:
+        shared, own, kept = self._shared, self._shared._replace(weights=self.weights), None
 
-def text_digest() -> Column:
-    """What :func:`part_gains` knows a text by."""
-    return F.unhex(F.md5(whole_text())).alias("digest")
+        def choices_of(model: MaxEnt, batch: np.ndarray) -> Choices:
+            return factor(model, contexts.take(batch, axis=0).T.copy(), slots.take(batch))
 
+        def choose(batch: np.ndarray) -> Iterator[Choices]:
+            logits = choices_of(shared, batch).logits(shared.weights) if kept is None else kept.take(batch, axis=0)
+            yield choices_of(own, batch)._replace(log_priors=logits)
 
-def _by_part(records: np.ndarray, parts: np.ndarray) -> dict[int, bytes]:
-    order = np.argsort(parts, kind="stable")
-    firsts = np.flatnonzero(differs_from_previous(parts[order]))
-    pieces = np.split(records.take(order), firsts[1:])
-    return {int(part): piece.tobytes() for part, piece in zip(parts[order[firsts]], pieces)}
+        if len(slots) <= MAX_KEPT_TOKENS:
+            kept = np.empty((len(slots), WIDTH), np.float32)
+            for batch in _in_batches(np.arange(len(slots))):
+                kept[batch[0] : batch[-1] + 1] = choices_of(shared, batch).logits(shared.weights)
+        return choose
 
+    def _log_gains(self, choices: Choices) -> np.ndarray:
+        return np.log(choices.chances(self.weights))
 
-def _dealt(
-    texts: DataFrame, own_words: np.ndarray, n_refinements: int, record: np.dtype, turn: int = 0, n_turns: int = 1
-) -> DataFrame:
-    """Tokens as records: one row of ``items`` per ``bundle`` of texts and ``part`` of the turn that they touch."""
-
-    def deal(batch: pa.RecordBatch) -> Columns:
-        tokens, bounds = maxent.text_tokens(batch["text"])
-        slots, earlier = maxent.slots_of(tokens, own_words).astype(np.int16), maxent.earlier_words(tokens, bounds)
-        records, items = np.empty(len(tokens), record), {}
-        records["word"], records["earlier"] = tokens, earlier.T
-        if "owner" in record.names:
-            records["owner"] = expand(np.diff(bounds))[0]
-            items[_TEXT_LIST] = b"".join(batch["digest"].to_pylist())
-        bundle = hashlib.sha256(items.get(_TEXT_LIST, b"")).digest()
-        numbers, kinds = np.arange(N_SLOTS + n_refinements), [slots]
-        is_due = (numbers >= N_OWN_SLOTS) & (numbers % n_turns == turn)
-        if n_refinements:
-            kinds.append((N_SLOTS + combine(earlier[0], earlier[1]) % n_refinements).view(np.int64))
-        for parts in kinds:
-            due = np.flatnonzero(is_due.take(parts))
-            items |= _by_part(records.take(due), parts.take(due).astype(np.min_scalar_type(len(numbers))))
-        return {"bundle": [bundle] * len(items), "part": list(items), "items": list(items.values())}
-
-    return map_texts(texts, deal, _DEALT, DEALING_BYTES)
+
+def turns_for(n_refinements: int) -> int:
+    """In how many turns the parts of a model are applied."""
+    return N_TURNS if n_refinements else 1
 
 
 def _joined(column: pa.ChunkedArray, record: np.dtype | str) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), record)
+    return np.frombuffer(b"".join(value.as_buffer() for value in column), record)
 
 
-def _fitted(dealt: pa.Table, shared: Broadcast) -> pa.Table:
-    tokens = _joined(dealt["items"], _TOKEN)
-    if dealt["part"][0].as_py() < N_SLOTS:
-        words, counts = np.unique(tokens["word"], return_counts=True)
-        part = WordTree(words, counts)
-    else:
-        words = counts = np.empty(0)
-        part = Refinement(shared.value, maxent.zero_weights(maxent.bits_for(len(tokens))))
-    part.descend(tokens)
-    arrays = {"words": words, "counts": counts, "weights": part.weights.astype("f2")}
-    return pa.table({"part": dealt["part"][:1]} | {name: [values.tobytes()] for name, values in arrays.items()})
+def _received(dealt: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The different tokens of a part and their training copies; for each record, its place among them and its owner."""
+    records = _joined(dealt["items"], TOKEN)
+    tokens, places = _merged(records)
+    return tokens, np.bincount(places, records["copies"]).astype(np.int64), places, records["owner"].copy()
 
 
-def fit_parts(texts: DataFrame, model: MaxEnt, n_refinements: int) -> DataFrame:
-    """One row per ``part`` that has tokens, with its ``weights`` and, for a tree, its ``words`` and ``counts``."""
-    shared = texts.sparkSession.sparkContext.broadcast(model if n_refinements else None)
+def _untrained(number: int, tokens: np.ndarray, copies: np.ndarray, shared: Broadcast) -> Part:
+    if number >= N_SLOTS:
+        return Refinement(shared.value, maxent.zero_weights(maxent.bits_for(int(copies.sum()))))
+    encoded = pa.array(tokens["word"]).dictionary_encode()
+    words, counts = encoded.dictionary.to_numpy(), np.bincount(encoded.indices, copies).astype(np.int64)
+    order = np.argsort(words)
+    known = order[counts[order] > 0]
+    return WordTree(words[known], counts[known])
 
-    def fit(dealt: pa.Table) -> pa.Table:
-        return _fitted(dealt, shared)
 
-    dealt = _dealt(spread(texts.select("text")), model.own_words, n_refinements, _TOKEN)
-    return materialize(dealt.groupBy("part").applyInArrow(fit, _PARTS))
+def _restored(stored: pa.Table, shared: Broadcast) -> Part:
+    weights = _joined(stored["weights"], "f2")
+    if stored["part"][0].as_py() >= N_SLOTS:
+        return Refinement(shared.value, weights)
+    return WordTree(_joined(stored["words"], "i8"), _joined(stored["counts"], "i8"), weights)
 
 
-def _add_up(bundle: pa.Table) -> pa.Table:
-    # Bundles of the very same texts have one name and equal items, so each part is taken once.
-    items = dict(sorted(zip(bundle["part"].to_pylist(), bundle["items"].to_pylist())))
-    digests = np.frombuffer(items.pop(_TEXT_LIST), "V16").tolist()
-    gains = np.frombuffer(b"".join(items.values()), _GAIN)
-    sums = np.bincount(gains["owner"], gains["gain"], len(digests)).astype(float)
-    return pa.table({"digest": digests, "part_gain": sums})
+def fit_parts(texts: DataFrame, model: MaxEnt, n_refinements: int) -> DataFrame:
+    """One row per ``part`` that has tokens, with its ``weights`` and, for a tree, its ``words`` and ``counts``."""
+    shared, own_words = texts.sparkSession.sparkContext.broadcast(model if n_refinements else None), model.own_words
 
+    def bundle(batch: pa.RecordBatch) -> Columns:
+        return bundled(batch, *maxent.text_tokens(batch["text"]), own_words, n_refinements, 1)
 
-def part_gains(docs: DataFrame, shared: Broadcast, n_refinements: int, parts: DataFrame) -> DataFrame:
-    """For the ``digest`` of each different text, the ``part_gain`` that the parts add to its log10 probability.
+    def fit(dealt: pa.Table) -> pa.Table:
+        tokens, copies = _received(dealt)[:2]
+        part = _untrained(dealt["part"][0].as_py(), tokens, copies, shared)
+        part.learn_and_score(tokens, copies, np.arange(0))
+        words, counts = (part.words, part.counts) if isinstance(part, WordTree) else np.empty((2, 0))
+        arrays = {"words": words, "counts": counts, "weights": part.weights.astype("f2")}
+        return pa.table({"part": dealt["part"][:1]} | {name: [values.tobytes()] for name, values in arrays.items()})
+
+    bundles = map_texts(different_texts(texts.limit(0), texts), bundle, BUNDLES, BUNDLE_BYTES)
+    return materialize(dealt_tokens(bundles, n_refinements).groupBy("part").applyInArrow(fit, _PARTS))
+
+
+def _gains(dealt: pa.Table, stored: pa.Table | None, shared: Broadcast) -> pa.Table:
+    """The rows of one part with gains in place of tokens. Unless the part is stored, it first learns from those."""
+    tokens, copies, places, owners = _received(dealt)
+    part = _restored(stored, shared) if stored else _untrained(dealt["part"][0].as_py(), tokens, copies, shared)
+    is_owned, is_tree = owners != NOBODY, isinstance(part, WordTree)
+    places, owners = places[is_owned], owners[is_owned]
+    gains = np.empty(len(places), _TREE_GAIN if is_tree else _SLOT_GAIN)
+    gains["owner"] = owners
+    gains["gain"] = part.learn_and_score(tokens, copies, np.flatnonzero(np.bincount(places))).take(places)
+    if is_tree:
+        gains["count"] = part.counts_of(tokens).take(places)
+    n_owned = row_sums(is_owned, bounds_of(pc.binary_length(dealt["items"]).to_numpy() // TOKEN.itemsize))
+    return dealt.drop_columns("items").append_column("items", as_items(gains, bounds_of(n_owned))).filter(n_owned > 0)
+
+
+def _sums(gains: pa.Table, smoothed_total: float) -> np.ndarray:
+    # Adding in the order of the parts gives the same last digit in every run.
+    gains = gains.sort_by("part")
+    n_trees = np.searchsorted(gains["part"].to_numpy(), N_SLOTS)
+    words, slots = _joined(gains["items"][:n_trees], _TREE_GAIN), _joined(gains["items"][n_trees:], _SLOT_GAIN)
+    owners = words["owner"].astype(np.int64)
+    n_texts = 1 + max(owners.max(initial=0), slots["owner"].max(initial=0))
+    figures = words["gain"], np.log10((words["count"] + PSEUDO_COUNT) / smoothed_total), words["count"] == 0
+    sums = np.column_stack([np.bincount(owners, values, n_texts) for values in figures]).astype(float)
+    sums[:, 0] += np.bincount(slots["owner"], slots["gain"], n_texts)
+    return sums
+
+
+def part_sums(
+    bundles: DataFrame, shared: Broadcast, n_refinements: int, parts: DataFrame | None, smoothed_total: float, turn: int
+) -> DataFrame:
+    """What the parts of one ``turn`` know about each ``bundle``, up to its last text that touches them.
 
-    ``parts`` comes from :func:`fit_parts`, or holds each training ``text`` to fit them on the spot.
+    ``sums`` has three doubles per text: its log10 gain, the unigram log10 probability of its words that are in trees,
+    and how many of them are unknown. ``parts`` comes from :func:`fit_parts`; without it, they learn from the bundles.
     """
-    own_words, is_fitted, n_turns = shared.value.own_words, "weights" in parts.columns, N_TURNS if n_refinements else 1
+
+    def learn_and_score(dealt: pa.Table) -> pa.Table:
+        return _gains(dealt, None, shared)
 
     def score(dealt: pa.Table, stored: pa.Table) -> pa.Table:
-        if not dealt.num_rows or dealt["part"][0].as_py() == _TEXT_LIST:
-            return dealt
-        # A part that no training token touched has only zero weights, so it adds nothing.
-        if not stored.num_rows:
-            return dealt.schema.empty_table()
-        stored = stored if is_fitted else _fitted(stored, shared)
-        weights = _joined(stored["weights"], "f2")
-        if dealt["part"][0].as_py() < N_SLOTS:
-            part = WordTree(_joined(stored["words"], "i8"), _joined(stored["counts"], "i8"), weights)
-        else:
-            part = Refinement(shared.value, weights)
-        items = dealt["items"].to_pylist()
-        tokens = np.frombuffer(b"".join(items), _OWNED_TOKEN)
-        gains = np.empty(len(tokens), _GAIN)
-        gains["owner"], gains["gain"] = tokens["owner"], part.log10_gains(tokens)
-        pieces = np.split(gains, np.cumsum(list(map(len, items)))[:-1] // _OWNED_TOKEN.itemsize)
-        return dealt.drop_columns("items").append_column("items", pa.array([piece.tobytes() for piece in pieces]))
-
-    texts = spread(docs.select(text_digest(), whole_text().alias("text")))
-    parts = parts if is_fitted else spread(parts)
-
-    def turn_gains(turn: int) -> DataFrame:
-        dealt = _dealt(texts, own_words, n_refinements, _OWNED_TOKEN, turn, n_turns)
-        if is_fitted:
-            due = parts.where(F.col("part") % n_turns == turn)
-        else:
-            due = _dealt(parts, own_words, n_refinements, _TOKEN, turn, n_turns)
-        gains = dealt.groupBy("part").cogroup(due.groupBy("part")).applyInArrow(score, _DEALT)
-        sums = gains.groupBy("bundle").applyInArrow(_add_up, "digest binary, part_gain double")
-        return settle(sums.groupBy("digest").agg(F.max("part_gain").alias("part_gain")))
-
-    gains = reduce(lambda earlier, later: earlier.union(later), map(turn_gains, range(n_turns)))
-    # Adding in sorted order gives the same last digit in every run.
-    total = F.aggregate(F.sort_array(F.collect_list("part_gain")), F.lit(0.0), lambda so_far, gain: so_far + gain)
-    return gains.repartition("digest").groupBy("digest").agg(total.alias("part_gain"))
+        return _gains(dealt, stored, shared) if dealt.num_rows else dealt
+
+    def add_up(gains: pa.Table) -> pa.Table:
+        sums = _sums(gains, smoothed_total).tobytes()
+        return pa.table({"bundle": gains["bundle"][:1], "turn": pa.array([turn], pa.int32()), "sums": [sums]})
+
+    by_part = dealt_tokens(bundles, n_refinements, turn, turns_for(n_refinements)).groupBy("part")
+    if parts is None:
+        scored = by_part.applyInArrow(learn_and_score, DEALT)
+    else:
+        due = parts.where(F.col("part") % turns_for(n_refinements) == turn)
+        scored = by_part.cogroup(due.groupBy("part")).applyInArrow(score, DEALT)
+    return settle(scored.groupBy("bundle").applyInArrow(add_up, SUMS))

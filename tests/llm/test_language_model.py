@@ -184,3 +184,47 @@ def test_a_training_task_holds_the_weights_only_once():
         tracemalloc.stop()
     assert n_uses == 20 * 181 * 2 * len(maxent.CONTEXTS)
     assert peak < 1.3 * weights.size * np.float32().itemsize
+
+
+def test_texts_are_not_read_again_for_each_turn(spark, corpus, monkeypatch):
+    monkeypatch.setattr(language_model, "REFINEMENT_TOKENS", 40_000)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = materialize(corpus).mapInArrow(counted, corpus.schema)
+    model = fit_language_model(docs, Training(rounds=1, min_shards=2, max_broadcast_bits=5, store_parts=False))
+    while_fitting = n_read.value
+    assert len(score_texts(docs, model).collect()) == 600
+    assert n_read.value - while_fitting <= 3 * 600
+
+
+@pytest.mark.parametrize("store_parts", [False, True])
+def test_a_text_is_learned_once_per_training_copy_whether_or_not_it_is_scored(spark, monkeypatch, store_parts):
+    monkeypatch.setattr(language_model, "REFINEMENT_TOKENS", 4000)
+    monkeypatch.setattr(model_parts, "N_TURNS", 2)
+    training = [*map(patterned, [*range(40), *[0] * 9, *[39] * 4]), None, "", "open1"]
+    texts = dict(enumerate([*map(patterned, [0, 0, 1, 1000]), None, "open1 unseen close1"]))
+    shape = Training(rounds=1, min_shards=2, max_broadcast_bits=5, store_parts=store_parts)
+    model = fit_language_model(documents(spark, enumerate(training)), shape)
+    scores = by_id(score_texts(documents(spark, texts.items()), model))
+    assert_unigram_scores(scores.values(), texts, training, "unigram_score")
+    expected = GOLDEN
+    assert [scores[doc_id].score for doc_id in texts] == pytest.approx(expected, rel=1e-5)
+
+
+def test_a_refinement_with_too_many_tokens_to_keep_their_logits_scores_the_same(monkeypatch):
+    chance, tokens = np.random.default_rng(0), np.zeros(9000, [("word", "i8"), ("earlier", "u4", 3)])
+    tokens["word"], tokens["earlier"] = chance.integers(700, size=9000), chance.integers(9, size=(9000, 3))
+    weights = chance.normal(size=maxent.zero_weights(6).shape).astype("f2")
+    shared, copies = maxent.MaxEnt(np.arange(300), np.ones(maxent.N_SLOTS), weights), chance.integers(3, size=9000)
+
+    def gains() -> np.ndarray:
+        return model_parts.Refinement(shared, maxent.zero_weights(8)).learn_and_score(tokens, copies, np.arange(9000))
+
+    kept = gains()
+    monkeypatch.setattr(model_parts, "MAX_KEPT_TOKENS", 100)
+    np.testing.assert_array_equal(gains(), kept)
