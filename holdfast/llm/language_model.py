@@ -26,10 +26,12 @@ from holdfast.llm.maxent import (
     WIDTH,
     MaxEnt,
     bits_for,
+    empty_rows,
     packed,
     slots_of,
     text_tokens,
     unpacked,
+    widened,
     zero_weights,
 )
 from holdfast.llm.model_parts import fit_parts, part_sums, turns_for
@@ -111,15 +113,17 @@ def _train_shard(batches: Iterator[pa.RecordBatch], start: tuple) -> Iterator[pa
     pa.default_memory_pool().release_unused()
     own_words, slot_counts, blocks, earlier = start
     earlier = unpacked(earlier, "f8")
-    local, uses = MaxEnt(own_words, slot_counts, np.empty((len(earlier), WIDTH), np.float32)), np.zeros(len(earlier))
+    local, uses = MaxEnt(own_words, slot_counts, empty_rows(len(earlier))), earlier.copy()
     by_block = list(zip(blocks, local.weights.reshape(N_BLOCKS, -1), np.split(uses, N_BLOCKS)))
     for before, weights, _ in by_block:
-        weights[:] = unpacked(before, "f2")
+        weights[:] = widened(unpacked(before, "f2"))
     for batch in shard.to_batches():
         for rows in text_slices(batch):
-            local.descend(*text_tokens(rows["text"]), uses, earlier)
+            local.descend(*text_tokens(rows["text"]), uses)
+    np.rint(np.subtract(uses, earlier, out=uses), out=uses)
     for n, (before, weights, own_uses) in enumerate(by_block):
-        yield from _change_row(shard["shard"][0].as_py(), n, own_uses, weights - unpacked(before, "f2")).to_batches()
+        change = weights - widened(unpacked(before, "f2"))
+        yield from _change_row(shard["shard"][0].as_py(), n, own_uses, change).to_batches()
 
 
 def _shard_changes(texts: DataFrame, shared: Broadcast, n_shards: int) -> DataFrame:
@@ -144,7 +148,7 @@ def _stacked(changes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _average(changes: pa.Table) -> pa.Table:
     """Average some shards' changes to one block, weighing each row by how often the shard used it."""
     uses, change = _stacked(changes.sort_by("shard"))
-    mean = np.einsum("sr,srw->rw", uses / np.maximum(uses.sum(axis=0), 1), change.astype("f4"))
+    mean = np.einsum("sr,srw->rw", uses / np.maximum(uses.sum(axis=0), 1), widened(change))
     return _change_row(changes["parent"][0].as_py(), changes["block"][0].as_py(), uses.sum(axis=0), mean)
 
 

@@ -7,7 +7,7 @@ skip contexts (Mikolov et al., "Strategies for Training Large Scale Neural Netwo
 """
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import cache, reduce
 from itertools import starmap
 from typing import NamedTuple
 
@@ -31,6 +31,9 @@ BATCH_TOKENS = 4096
 LEARNING_RATE = 0.6
 # A row's steps shrink as if it had been used this often already, which keeps one-off contexts quiet.
 HEAD_START = 30.0
+# So many rows of weights, with what is computed from them, stay in the processor's cache. It is a power of two.
+CACHED_ROWS = 1024
+_ROW_BYTES = WIDTH * np.float32().itemsize
 # Multiply-shift hashing takes a context to its weight row; each class has a multiplier of its own.
 _CLASS_MULTIPLIERS = scramble(STEP * np.arange(1, WIDTH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -52,26 +55,37 @@ def slots_of(tokens: np.ndarray, own_words: np.ndarray) -> np.ndarray:
     return np.where(found < 0, N_OWN_SLOTS + tokens % N_SHARED_SLOTS, found)
 
 
+def _cached_blocks(height: int) -> Iterator[slice]:
+    return (slice(first, min(first + CACHED_ROWS, height)) for first in range(0, height, CACHED_ROWS))
+
+
 def sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different ``rows``, how often each occurs, and the sums of their single-precision ``values``."""
-    bits = (len(rows) - 1).bit_length()
-    keyed = rows << bits | np.arange(len(rows))
+    """The different ``rows``, how often each occurs, and the sums of their single-precision ``values``.
+
+    ``rows`` may have a line for each of several features that share the values but no rows.
+    """
+    bits = (len(values) - 1).bit_length()
     # Narrow keys sort about three times as fast.
-    keyed = np.sort(keyed.astype(np.uint32)).astype(np.int64) if keyed.max() < 1 << 32 else np.sort(keyed)
-    rows, order = keyed >> bits, keyed & ((1 << bits) - 1)
-    is_first = differs_from_previous(rows)
-    firsts, others = is_first.nonzero()[0], (~is_first).nonzero()[0]
-    sums, groups = values.take(order.take(firsts), axis=0), others - np.arange(1, len(others) + 1)
+    keys = rows.astype(np.uint32 if int(rows.max()) << bits < 1 << 32 else np.int64) << bits
+    keys |= np.arange(len(values), dtype=keys.dtype)
+    keys.sort()
+    rows, order = keys.ravel() >> bits, keys.ravel() & ((1 << bits) - 1)
+    is_bound = np.ones(len(rows) + 1, bool)
+    np.not_equal(rows[1:], rows[:-1], out=is_bound[1:-1])
+    bounds, repeats = is_bound.nonzero()[0], (~is_bound).nonzero()[0]
+    groups, repeats = (repeats - np.arange(1, len(repeats) + 1)) & (CACHED_ROWS - 1), order.take(repeats)
     # Only repeats need scattered additions, and seen as complex numbers, two values are added at a time.
-    pairs = sums.view(np.complex64)
-    cells = _cell_numbers(1 << bits, pairs.shape[1]).take(groups, axis=0)
-    np.add.at(pairs.ravel(), cells.ravel(), values.take(order.take(others), axis=0).view(np.complex64).ravel())
-    return rows.take(firsts), np.bincount(groups, minlength=len(firsts)) + 1, sums
+    pairs = values.view(np.complex64)
+    sums, cells = pairs.take(order.take(bounds[:-1]), axis=0), _cell_numbers(pairs.shape[1])
+    for block in _cached_blocks(len(sums)):
+        due = slice(bounds[block.start] - block.start, bounds[block.stop] - block.stop)
+        np.add.at(sums[block].ravel(), cells.take(groups[due], 0).ravel(), pairs.take(repeats[due], 0).ravel())
+    return rows.take(bounds[:-1]).astype(np.int64), bounds[1:] - bounds[:-1], sums.view(np.float32)
 
 
-@lru_cache(maxsize=8)
-def _cell_numbers(height: int, width: int) -> np.ndarray:
-    return np.arange(height * width).reshape(height, width)
+@cache
+def _cell_numbers(width: int) -> np.ndarray:
+    return np.arange(CACHED_ROWS * width).reshape(CACHED_ROWS, width)
 
 
 def bits_for(n_tokens: int) -> int:
@@ -84,6 +98,45 @@ def zero_weights(hash_bits: int) -> np.ndarray:
     return np.zeros((2 * len(CONTEXTS) << hash_bits, WIDTH), np.float16)
 
 
+def empty_rows(height: int, dtype: str | np.dtype = "f4") -> np.ndarray:
+    """Room for rows of weights that begin where cache lines do, so that fetching one touches as few as possible."""
+    n_bytes = height * WIDTH * np.dtype(dtype).itemsize
+    room = np.empty(n_bytes + _ROW_BYTES, np.uint8)
+    return room[-room.ctypes.data % _ROW_BYTES :][:n_bytes].view(dtype).reshape(height, WIDTH)
+
+
+def widened(values: np.ndarray) -> np.ndarray:
+    """Finite numbers in single precision. Moving the bits of halves is about three times as fast as casting them."""
+    if values.dtype != np.float16:
+        return values.astype(np.float32, copy=False)
+    bits = values.view(np.int16).astype(np.int32)
+    bits <<= 13
+    bits &= ~(0b111 << 28)
+    singles = bits.view(np.float32)
+    # This makes up for the difference between the two exponent biases.
+    singles *= np.float32(2.0 ** (127 - 15))
+    return singles
+
+
+def working_copy(weights: np.ndarray) -> np.ndarray:
+    """Rows of weights in single precision, laid out by :func:`empty_rows`."""
+    copy = empty_rows(len(weights))
+    for block in _cached_blocks(len(weights)):
+        copy[block] = widened(weights[block])
+    return copy
+
+
+def round_to_half(weights: np.ndarray) -> None:
+    """Round single-precision weights in place to the nearest numbers that half precision holds."""
+    for block in _cached_blocks(len(weights)):
+        # Adding a number 2 ** 13 times as large pushes out the 13 bits that a half lacks.
+        large = (weights[block].view(np.int32) & (0xFF << 23)).view(np.float32)
+        np.clip(large, np.finfo(np.float16).tiny, np.inf, out=large)
+        large *= 1.5 * 2**13
+        weights[block] += large
+        weights[block] -= large
+
+
 def packed(values: np.ndarray) -> bytes:
     """Numbers compressed without loss. Their bytes are sorted by position first, since the high ones vary little."""
     planes = np.concatenate(list(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T))
@@ -130,10 +183,12 @@ class Choices(NamedTuple):
 
     def logits(self, weights: np.ndarray) -> np.ndarray:
         """The logarithm of each outcome's unnormalised probability."""
-        logits = weights.take(self.rows[0], axis=0).astype(np.float32, copy=False)
+        logits = widened(weights.take(self.rows[0], axis=0))
         logits += self.log_priors
-        for rows in self.rows[1:]:
-            logits += weights.take(rows, axis=0)
+        for block in _cached_blocks(len(logits)):
+            sums = logits[block]
+            for rows in self.rows[1:, block]:
+                sums += widened(weights.take(rows, axis=0))
         return logits
 
     def odds(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,22 +202,21 @@ class Choices(NamedTuple):
         odds, totals = self.odds(weights)
         return odds.take(self.cells()) / totals
 
-    def step(self, weights: np.ndarray, uses: np.ndarray, earlier_uses: np.ndarray | None = None) -> None:
+    def step(self, weights: np.ndarray, uses: np.ndarray) -> None:
         """Take one gradient step on the log loss, changing ``weights`` and counting ``uses`` in place."""
         whole_row = np.dtype((np.void, weights[0].nbytes))
         slopes, totals = self.odds(weights)
         slopes /= totals[:, None]
         slopes.ravel()[self.cells()] -= 1
-        for feature_rows in self.rows:
-            rows, n_uses, steps = sums_by_row(feature_rows, slopes)
-            n_uses = n_uses.astype(float)
-            uses[rows] = so_far = uses.take(rows) + n_uses
-            head_start = HEAD_START if earlier_uses is None else HEAD_START + earlier_uses.take(rows)
-            # However often a batch repeats a row, the row moves by at most the mean of its gradients.
-            rates = np.minimum(LEARNING_RATE / np.sqrt(head_start + so_far), 1 / n_uses)
-            steps *= -rates.astype(np.float32)[:, None]
-            steps += weights.take(rows, axis=0)
-            weights.view(whole_row).put(rows, steps.view(whole_row))
+        rows, n_uses, steps = sums_by_row(self.rows, slopes)
+        n_uses = n_uses.astype(float)
+        uses[rows] = so_far = uses.take(rows) + n_uses
+        # However often a batch repeats a row, the row moves by at most the mean of its gradients.
+        rates = np.minimum(LEARNING_RATE / np.sqrt(HEAD_START + so_far), 1 / n_uses).astype(np.float32)
+        for block in _cached_blocks(len(rows)):
+            moved = weights.take(rows[block], axis=0)
+            moved -= np.multiply(steps[block], rates[block, None], out=steps[block])
+            weights.view(whole_row).put(rows[block], moved.view(whole_row))
 
 
 class MaxEnt(NamedTuple):
@@ -172,6 +226,9 @@ class MaxEnt(NamedTuple):
     slot_counts: np.ndarray
     weights: np.ndarray
 
+    def __reduce__(self) -> tuple:
+        return _received_model, tuple(self)
+
     def _rows(self, hashes: np.ndarray, first_region: int) -> np.ndarray:
         region = len(self.weights) // (2 * len(CONTEXTS))
         origins = region * (first_region + np.arange(len(CONTEXTS))[:, None])
@@ -206,7 +263,14 @@ class MaxEnt(NamedTuple):
             logs[batch] += np.log10(choices.chances(self.weights))
         return logs
 
-    def descend(self, tokens: np.ndarray, bounds: np.ndarray, uses: np.ndarray, earlier_uses: np.ndarray) -> None:
+    def descend(self, tokens: np.ndarray, bounds: np.ndarray, uses: np.ndarray) -> None:
         """Take gradient steps on the log loss of some texts, changing ``weights`` and counting ``uses`` in place."""
         for _, choices in self.batches(tokens, bounds):
-            choices.step(self.weights, uses, earlier_uses)
+            choices.step(self.weights, uses)
+
+
+def _received_model(own_words: np.ndarray, slot_counts: np.ndarray, weights: np.ndarray) -> MaxEnt:
+    """A model that was sent to a task, with its weights laid out by :func:`empty_rows`."""
+    model = MaxEnt(own_words, slot_counts, empty_rows(len(weights), weights.dtype))
+    model.weights[:] = weights
+    return model

@@ -109,7 +109,7 @@ class Part(ABC):
         def work(choose: Chooser) -> None:
             if copies.any():
                 self._descend(choose, copies)
-                self.weights[:] = self.weights.astype("f2")
+                maxent.round_to_half(self.weights)
             for batch in _in_batches(scored):
                 gains[batch] += sum(self._log_gains(choices).astype(float) for choices in choose(batch))
 
@@ -155,9 +155,9 @@ class WordTree(Part):
         def choose(batch: np.ndarray) -> Iterator[Choices]:
             own, nodes = contexts.take(batch, axis=0).T.copy(), leaves.take(batch)
             for priors, multipliers in self._levels:
-                nodes, outcomes = np.divmod(nodes, self._width)
+                children, nodes = nodes, nodes // self._width
                 rows = origins + ((own * multipliers.take(nodes)) >> (64 - self._bits)).view(np.int64)
-                yield Choices(rows, priors.take(nodes, axis=0), outcomes)
+                yield Choices(rows, priors.take(nodes, axis=0), children - self._width * nodes)
 
         return choose
 
@@ -172,7 +172,7 @@ class Refinement(Part):
     """
 
     def __init__(self, shared: MaxEnt, weights: np.ndarray) -> None:
-        self._shared, self.weights = shared, weights.astype(np.float32).reshape(-1, WIDTH)
+        self._shared, self.weights = shared, maxent.working_copy(weights.reshape(-1, WIDTH))
 
     def _factors(self, tokens: np.ndarray) -> list[Callable[[], Chooser]]:
         work = maxent.context_hashes(tokens["earlier"].T), maxent.slots_of(tokens["word"], self._shared.own_words)
@@ -189,7 +189,7 @@ class Refinement(Part):
             yield choices_of(own, batch)._replace(log_priors=logits)
 
         if len(slots) <= MAX_KEPT_TOKENS:
-            kept = np.empty((len(slots), WIDTH), np.float32)
+            kept = maxent.empty_rows(len(slots))
             for batch in _in_batches(np.arange(len(slots))):
                 kept[batch[0] : batch[-1] + 1] = choices_of(shared, batch).logits(shared.weights)
         return choose

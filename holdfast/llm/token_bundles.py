@@ -30,7 +30,7 @@ DEALT = "bundle binary, part int, items binary"
 
 def text_digest() -> Column:
     """What a text is known by once it is bundled."""
-    return F.unhex(F.md5(whole_text())).alias("digest")
+    return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
 
 
 def different_texts(scored: DataFrame, training: DataFrame) -> DataFrame:

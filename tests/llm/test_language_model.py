@@ -1,4 +1,5 @@
 import math
+import pickle
 import random
 import tracemalloc
 import zlib
@@ -212,7 +213,8 @@ def test_a_text_is_learned_once_per_training_copy_whether_or_not_it_is_scored(sp
     model = fit_language_model(documents(spark, enumerate(training)), shape)
     scores = by_id(score_texts(documents(spark, texts.items()), model))
     assert_unigram_scores(scores.values(), texts, training, "unigram_score")
-    expected = GOLDEN
+    # These are the scores when every copy is split into tokens and sent to the parts by itself.
+    expected = [-99.537513, -99.537513, -259.028390, -324.724456, -2.107246, -7.690978]
     assert [scores[doc_id].score for doc_id in texts] == pytest.approx(expected, rel=1e-5)
 
 
@@ -228,3 +230,49 @@ def test_a_refinement_with_too_many_tokens_to_keep_their_logits_scores_the_same(
     kept = gains()
     monkeypatch.setattr(model_parts, "MAX_KEPT_TOKENS", 100)
     np.testing.assert_array_equal(gains(), kept)
+
+
+def finite_halves() -> np.ndarray:
+    halves = np.arange(1 << 16, dtype=np.uint16).view(np.float16)
+    return np.sort(halves[np.isfinite(halves)].astype("f4")).astype("f2")
+
+
+def test_every_half_is_widened_exactly():
+    assert maxent.widened(finite_halves()).tobytes() == finite_halves().astype("f4").tobytes()
+
+
+def test_weights_are_rounded_as_a_cast_rounds_them_even_at_ties():
+    exact = finite_halves().astype("f4")
+    ties = (exact[1:] + exact[:-1]) / 2
+    weights = np.concatenate([exact, ties, np.nextafter(ties, np.inf), np.nextafter(ties, -np.inf)])
+    expected = weights.astype("f2")
+    maxent.round_to_half(weights)
+    np.testing.assert_array_equal(weights, expected)
+
+
+def test_a_model_reaches_its_tasks_with_rows_that_begin_on_cache_lines():
+    weights = np.random.default_rng(0).normal(size=maxent.zero_weights(8).shape).astype("f2")
+    received = pickle.loads(pickle.dumps(maxent.MaxEnt(np.arange(3), np.ones(maxent.N_SLOTS), weights)))
+    for copy in (received.weights, maxent.working_copy(weights)):
+        np.testing.assert_array_equal(copy, weights)
+        assert copy.ctypes.data % 128 == 0
+
+
+@pytest.mark.parametrize("region", [1, 3000, 1 << 22])
+def test_the_gradients_of_all_features_are_summed_in_one_go(region):
+    chance = np.random.default_rng(region)
+    rows = chance.integers(region, size=(4, 4000)) + region * np.arange(4)[:, None]
+    values = chance.normal(size=(4000, 6)).astype(np.float32)
+    different, places, counts = np.unique(rows.ravel(), return_inverse=True, return_counts=True)
+    sums = np.zeros((len(different), 6), np.float32)
+    np.add.at(sums, places, np.tile(values, (4, 1)))
+    np.testing.assert_equal(maxent.sums_by_row(rows, values), (different, counts, sums))
+
+
+def test_different_texts_with_one_md5_digest_keep_their_own_scores(spark):
+    # Made up for the test, after a published MD5 collision.
+    word = "TEXTCOLLBYfGiJUETHQ4h{}cKSMd5zYpgqf1YRDhkmxHkhPWptrkoyz28wnI9V0aHeAuaKnak"
+    texts = {1: word.format("A"), 2: word.format("E")}
+    model = fit_language_model(documents(spark, [(1, texts[1])]), Training(8, 1, 2, store_parts=False))
+    scores = score_texts(documents(spark, texts.items()), model).collect()
+    assert {row.doc_id: row.n_known for row in scores} == {1: 2, 2: 1}
