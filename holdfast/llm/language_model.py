@@ -27,6 +27,7 @@ from holdfast.llm.maxent import (
     MaxEnt,
     bits_for,
     empty_rows,
+    narrowed,
     packed,
     slots_of,
     text_tokens,
@@ -44,7 +45,7 @@ MIN_HASH_BITS = 14
 REFINEMENT_TOKENS = 400_000
 FAN_IN = 256
 N_BLOCKS = 256
-COUNTING_BYTES = 4 << 20
+COUNTING_BYTES = 16 << 20
 
 _CHANGES = "shard int, block int, uses binary, change binary"
 _SCORING_BUNDLES = f"{BUNDLES}, digests array<binary>, lengths array<long>, sums binary"
@@ -137,7 +138,7 @@ def _shard_changes(texts: DataFrame, shared: Broadcast, n_shards: int) -> DataFr
 
 def _change_row(shard: int, block: int, uses: np.ndarray, change: np.ndarray) -> pa.Table:
     numbers = {"shard": pa.array([shard], pa.int32()), "block": pa.array([block], pa.int32())}
-    return pa.table(numbers | {"uses": [packed(uses.astype("f4"))], "change": [packed(change.astype("f2"))]})
+    return pa.table(numbers | {"uses": [packed(uses.astype("f4"))], "change": [packed(narrowed(change))]})
 
 
 def _stacked(changes: pa.Table) -> tuple[np.ndarray, np.ndarray]:

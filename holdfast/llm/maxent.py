@@ -7,7 +7,7 @@ skip contexts (Mikolov et al., "Strategies for Training Large Scale Neural Netwo
 """
 
 from collections.abc import Iterator
-from functools import cache, reduce
+from functools import reduce
 from itertools import starmap
 from typing import NamedTuple
 
@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from holdfast.llm.words import STEP, Texts, bounds_of, differs_from_previous, scramble
+from holdfast.llm.tables import text_slices
+from holdfast.llm.words import STEP, Texts, bounds_of, scramble
 
 # The features, by how far back their words lie: a bigram, a trigram and two skip-bigrams.
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
@@ -31,8 +32,10 @@ BATCH_TOKENS = 4096
 LEARNING_RATE = 0.6
 # A row's steps shrink as if it had been used this often already, which keeps one-off contexts quiet.
 HEAD_START = 30.0
-# So many rows of weights, with what is computed from them, stay in the processor's cache. It is a power of two.
-CACHED_ROWS = 1024
+# So many rows of weights, tokens or bytes of text, with what is computed from them, stay in the processor's cache.
+CACHED_ROWS, CACHED_TOKENS, CACHED_BYTES = 2048, 8192, 128 << 10
+# This makes up for the difference between the exponent biases of single and half precision.
+_HALF_SCALE = np.float32(2.0 ** (127 - 15))
 _ROW_BYTES = WIDTH * np.float32().itemsize
 # Multiply-shift hashing takes a context to its weight row; each class has a multiplier of its own.
 _CLASS_MULTIPLIERS = scramble(STEP * np.arange(1, WIDTH + 1, dtype=np.uint64)) | np.uint64(1)
@@ -40,8 +43,12 @@ _CLASS_MULTIPLIERS = scramble(STEP * np.arange(1, WIDTH + 1, dtype=np.uint64)) |
 
 def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's words, A to Z lower-cased, followed by :data:`END`; and their bounds."""
-    words = Texts(pc.ascii_lower(texts)).words()
-    return np.insert(words.hashes.view(np.int64), words.bounds[1:], END), bounds_of(np.diff(words.bounds) + 1)
+    tokens, lengths = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for rows in text_slices(pa.record_batch({"text": pc.ascii_lower(texts)}), CACHED_BYTES):
+        words = Texts(rows["text"]).words()
+        tokens.append(np.insert(words.hashes.view(np.int64), words.bounds[1:], END))
+        lengths.append(np.diff(words.bounds) + 1)
+    return np.concatenate(tokens), bounds_of(np.concatenate(lengths))
 
 
 def positions_among(tokens: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -55,37 +62,67 @@ def slots_of(tokens: np.ndarray, own_words: np.ndarray) -> np.ndarray:
     return np.where(found < 0, N_OWN_SLOTS + tokens % N_SHARED_SLOTS, found)
 
 
-def _cached_blocks(height: int) -> Iterator[slice]:
-    return (slice(first, min(first + CACHED_ROWS, height)) for first in range(0, height, CACHED_ROWS))
+def cached_blocks(height: int, size: int = CACHED_ROWS) -> list[slice]:
+    """Consecutive ranges of at most ``size`` that cover ``height`` items."""
+    return [slice(first, min(first + size, height)) for first in range(0, height, size)]
 
 
-def sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different ``rows``, how often each occurs, and the sums of their single-precision ``values``.
+def picked(values: np.ndarray, positions: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """The rows at ``positions``, which wrap around. That is faster than checking them, and fills ``out`` directly."""
+    return values.take(positions, 0, out, "wrap")
+
+
+class RowUses:
+    """The different weight ``rows`` that a batch of tokens uses, and their ``counts``.
 
-    ``rows`` may have a line for each of several features that share the values but no rows.
+    The rows that are given may have a line for each of several features that share the tokens but no rows.
+    Sums are made in a table of ``height`` lines that begins with one per token; each row's is at its ``sources``.
     """
-    bits = (len(values) - 1).bit_length()
-    # Narrow keys sort about three times as fast.
-    keys = rows.astype(np.uint32 if int(rows.max()) << bits < 1 << 32 else np.int64) << bits
-    keys |= np.arange(len(values), dtype=keys.dtype)
-    keys.sort()
-    rows, order = keys.ravel() >> bits, keys.ravel() & ((1 << bits) - 1)
-    is_bound = np.ones(len(rows) + 1, bool)
-    np.not_equal(rows[1:], rows[:-1], out=is_bound[1:-1])
-    bounds, repeats = is_bound.nonzero()[0], (~is_bound).nonzero()[0]
-    groups, repeats = (repeats - np.arange(1, len(repeats) + 1)) & (CACHED_ROWS - 1), order.take(repeats)
-    # Only repeats need scattered additions, and seen as complex numbers, two values are added at a time.
-    pairs = values.view(np.complex64)
-    sums, cells = pairs.take(order.take(bounds[:-1]), axis=0), _cell_numbers(pairs.shape[1])
-    for block in _cached_blocks(len(sums)):
-        due = slice(bounds[block.start] - block.start, bounds[block.stop] - block.stop)
-        np.add.at(sums[block].ravel(), cells.take(groups[due], 0).ravel(), pairs.take(repeats[due], 0).ravel())
-    return rows.take(bounds[:-1]).astype(np.int64), bounds[1:] - bounds[:-1], sums.view(np.float32)
-
-
-@cache
-def _cell_numbers(width: int) -> np.ndarray:
-    return np.arange(CACHED_ROWS * width).reshape(CACHED_ROWS, width)
+
+    def __init__(self, rows: np.ndarray) -> None:
+        self._n_tokens = rows.shape[-1]
+        bits = (self._n_tokens - 1).bit_length()
+        # Narrow keys sort about three times as fast.
+        keys = rows.astype(np.uint32 if int(rows.max()) << bits < 1 << 32 else np.int64)
+        keys <<= bits
+        keys |= np.arange(self._n_tokens, dtype=keys.dtype)
+        keys.sort()
+        rows, self._tokens = keys.ravel() >> bits, keys.ravel()
+        self._tokens &= (1 << bits) - 1
+        is_bound = np.ones(len(rows) + 1, bool)
+        np.not_equal(rows[1:], rows[:-1], out=is_bound[1:-1])
+        bounds = is_bound.nonzero()[0]
+        self.rows, self.counts = picked(rows, bounds[:-1]).astype(np.int64), bounds[1:] - bounds[:-1]
+        repeated = (self.counts > 1).nonzero()[0]
+        ranked = picked(self.counts, repeated) << 32 | repeated
+        ranked.sort()
+        self.repeated, self.repeats = ranked & 0xFFFFFFFF, ranked >> 32
+        self._starts, self.height = picked(bounds, self.repeated), self._n_tokens + len(ranked) + 1
+        self.sources = picked(self._tokens, bounds[:-1])
+        self.sources[self.repeated] = np.arange(self._n_tokens, self.height - 1, dtype=keys.dtype)
+
+    def add_up(self, table: np.ndarray) -> None:
+        """Fill the rest of the table with the sums for repeated rows, adding in the order of the tokens.
+
+        Rows with about as many repeats are padded with a line of zeros and summed together, as scattering is slow.
+        """
+        zeros, sums, first = self.height - 1, table[self._n_tokens :], 0
+        table[zeros] = 0
+        while first < len(self.repeats):
+            end = self.repeats.searchsorted(2 * self.repeats[first] - 1)
+            ranks = np.arange(self.repeats[end - 1])[:, None]
+            lines = picked(self._tokens, self._starts[first:end] + ranks)
+            np.putmask(lines, ranks >= self.repeats[first:end], zeros)
+            np.add.reduce(picked(table, lines), 0, out=sums[first:end], initial=None)
+            first = end
+
+
+def sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ``rows``, how often each occurs, and the sums of their ``values``; see :class:`RowUses`."""
+    used = RowUses(rows)
+    table = np.resize(values, (used.height, values.shape[1]))
+    used.add_up(table)
+    return used.rows, used.counts, picked(table, used.sources)
 
 
 def bits_for(n_tokens: int) -> int:
@@ -98,45 +135,66 @@ def zero_weights(hash_bits: int) -> np.ndarray:
     return np.zeros((2 * len(CONTEXTS) << hash_bits, WIDTH), np.float16)
 
 
-def empty_rows(height: int, dtype: str | np.dtype = "f4") -> np.ndarray:
+def empty_rows(height: int, dtype: str | np.dtype = "f4", width: int = WIDTH) -> np.ndarray:
     """Room for rows of weights that begin where cache lines do, so that fetching one touches as few as possible."""
-    n_bytes = height * WIDTH * np.dtype(dtype).itemsize
-    room = np.empty(n_bytes + _ROW_BYTES, np.uint8)
-    return room[-room.ctypes.data % _ROW_BYTES :][:n_bytes].view(dtype).reshape(height, WIDTH)
+    room = np.empty(height * width * np.dtype(dtype).itemsize + _ROW_BYTES, np.uint8)
+    return np.ndarray((height, width), dtype, room, -room.ctypes.data % _ROW_BYTES)
+
+
+def _scaled_down(halves: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """Finite halves in single precision and divided by :data:`_HALF_SCALE`, which only takes moving their bits."""
+    bits = out.view(np.int32)
+    bits[...] = halves.view(np.int16)
+    bits <<= 13
+    bits &= ~(0b111 << 28)
+    return out
 
 
 def widened(values: np.ndarray) -> np.ndarray:
     """Finite numbers in single precision. Moving the bits of halves is about three times as fast as casting them."""
     if values.dtype != np.float16:
         return values.astype(np.float32, copy=False)
-    bits = values.view(np.int16).astype(np.int32)
-    bits <<= 13
-    bits &= ~(0b111 << 28)
-    singles = bits.view(np.float32)
-    # This makes up for the difference between the two exponent biases.
-    singles *= np.float32(2.0 ** (127 - 15))
+    singles = _scaled_down(values, np.empty(values.shape, np.float32))
+    singles *= _HALF_SCALE
     return singles
 
 
 def working_copy(weights: np.ndarray) -> np.ndarray:
     """Rows of weights in single precision, laid out by :func:`empty_rows`."""
     copy = empty_rows(len(weights))
-    for block in _cached_blocks(len(weights)):
+    for block in cached_blocks(len(weights)):
         copy[block] = widened(weights[block])
     return copy
 
 
+def _exponent_bits(singles: np.ndarray) -> np.ndarray:
+    """The bits of the power of two at or below each magnitude, and at least those of the smallest normal half."""
+    bits = singles.view(np.int32) & (0xFF << 23)
+    return np.maximum(bits, np.full_like(bits, (127 - 14) << 23), out=bits)
+
+
 def round_to_half(weights: np.ndarray) -> None:
     """Round single-precision weights in place to the nearest numbers that half precision holds."""
-    for block in _cached_blocks(len(weights)):
+    for block in cached_blocks(len(weights)):
         # Adding a number 2 ** 13 times as large pushes out the 13 bits that a half lacks.
-        large = (weights[block].view(np.int32) & (0xFF << 23)).view(np.float32)
-        np.clip(large, np.finfo(np.float16).tiny, np.inf, out=large)
+        large = _exponent_bits(weights[block]).view(np.float32)
         large *= 1.5 * 2**13
         weights[block] += large
         weights[block] -= large
 
 
+def narrowed(singles: np.ndarray) -> np.ndarray:
+    """Single-precision numbers within the range of halves as the nearest halves. A cast is slow for tiny ones."""
+    large, magnitudes = _exponent_bits(singles), np.abs(singles)
+    large += 13 << 23
+    magnitudes += large.view(np.float32)
+    # The sum's low bits are now the half's significand, whose leading one carries into the exponent.
+    bits = magnitudes.view(np.int32)
+    bits += (large >> 13) - ((127 + 13 - 14) << 10)
+    bits |= (singles.view(np.int32) >> 16) & 0x8000
+    return bits.astype(np.int16).view(np.float16)
+
+
 def packed(values: np.ndarray) -> bytes:
     """Numbers compressed without loss. Their bytes are sorted by position first, since the high ones vary little."""
     planes = np.concatenate(list(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T))
@@ -164,59 +222,112 @@ def preceding(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def context_hashes(earlier: np.ndarray) -> np.ndarray:
-    """One row per token, with a hash of the words in each of :data:`CONTEXTS`."""
-    words = dict(enumerate(scramble(earlier.astype(np.uint64)), 1))
-    return np.column_stack([reduce(lambda first, second: first * STEP + second, map(words.get, c)) for c in CONTEXTS])
+    """One column per token, with a hash of the words in each of :data:`CONTEXTS`."""
+    hashes = np.empty((len(CONTEXTS), earlier.shape[1]), np.uint64)
+    for block in cached_blocks(earlier.shape[1], CACHED_TOKENS):
+        words = {back: scramble(row.astype(np.uint64)) for back, row in enumerate(earlier[:, block], 1)}
+        for row, context in zip(hashes, CONTEXTS):
+            row[block] = reduce(lambda first, second: first * STEP + second, map(words.get, context))
+    return hashes
 
 
 class Choices(NamedTuple):
-    """One softmax per token: the weight rows of its contexts, its log-prior, and the outcome that came."""
+    """One softmax per token: the weight rows of its contexts, its row of ``log_priors``, and the outcome that came."""
 
     rows: np.ndarray
     log_priors: np.ndarray
+    nodes: np.ndarray
     outcomes: np.ndarray
 
-    def cells(self) -> np.ndarray:
+    def _cells(self) -> np.ndarray:
         """Where the outcomes that came lie in a flattened table of all outcomes."""
-        width = self.log_priors.shape[-1]
+        width = self.log_priors.shape[1]
         return np.arange(0, width * len(self.outcomes), width) + self.outcomes
 
-    def logits(self, weights: np.ndarray) -> np.ndarray:
-        """The logarithm of each outcome's unnormalised probability."""
-        logits = widened(weights.take(self.rows[0], axis=0))
-        logits += self.log_priors
-        for block in _cached_blocks(len(logits)):
-            sums = logits[block]
-            for rows in self.rows[1:, block]:
-                sums += widened(weights.take(rows, axis=0))
-        return logits
-
-    def odds(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each outcome's unnormalised probability, and each softmax's total."""
-        logits = self.logits(weights)
-        odds = np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
-        return odds, np.einsum("ij->i", odds)
+    def logits(self, weights: np.ndarray, block: slice, out: np.ndarray, spare: np.ndarray) -> np.ndarray:
+        """The logarithm of each outcome's unnormalised probability for a ``block`` of tokens, written to ``out``."""
+        rows, spare = self.rows[:, block], spare[: len(out)]
+        picked(self.log_priors, self.nodes[block], out)
+        if weights.dtype == np.float16:
+            out *= 1 / _HALF_SCALE
+            for halves in picked(weights, rows):
+                out += _scaled_down(halves, spare)
+            out *= _HALF_SCALE
+        else:
+            for feature_rows in rows:
+                out += picked(weights, feature_rows, spare)
+        return out
+
+    def _odds(self, weights: np.ndarray, block: slice, out: np.ndarray, spare: np.ndarray) -> np.ndarray:
+        """Write each outcome's unnormalised probability to ``out``, and give each softmax's total."""
+        self.logits(weights, block, out, spare)
+        if out.min() < -40 or out.max() > 40:
+            out.clip(-40, 40, out=out)
+        return np.einsum("ij->i", np.exp(out, out=out))
 
     def chances(self, weights: np.ndarray) -> np.ndarray:
         """The probability of each outcome that came."""
-        odds, totals = self.odds(weights)
-        return odds.take(self.cells()) / totals
+        width, cells, chances = weights.shape[1], self._cells(), np.empty(len(self.outcomes), np.float32)
+        odds, spare = empty_rows(2 * CACHED_ROWS, width=width).reshape(2, -1, width)
+        for block in cached_blocks(len(cells)):
+            totals = self._odds(weights, block, odds[: block.stop - block.start], spare)
+            np.divide(picked(odds.ravel(), cells[block] - width * block.start), totals, out=chances[block])
+        return chances
 
     def step(self, weights: np.ndarray, uses: np.ndarray) -> None:
         """Take one gradient step on the log loss, changing ``weights`` and counting ``uses`` in place."""
-        whole_row = np.dtype((np.void, weights[0].nbytes))
-        slopes, totals = self.odds(weights)
-        slopes /= totals[:, None]
-        slopes.ravel()[self.cells()] -= 1
-        rows, n_uses, steps = sums_by_row(self.rows, slopes)
-        n_uses = n_uses.astype(float)
-        uses[rows] = so_far = uses.take(rows) + n_uses
-        # However often a batch repeats a row, the row moves by at most the mean of its gradients.
-        rates = np.minimum(LEARNING_RATE / np.sqrt(HEAD_START + so_far), 1 / n_uses).astype(np.float32)
-        for block in _cached_blocks(len(rows)):
-            moved = weights.take(rows[block], axis=0)
-            moved -= np.multiply(steps[block], rates[block, None], out=steps[block])
-            weights.view(whole_row).put(rows[block], moved.view(whole_row))
+        width, used = weights.shape[1], RowUses(self.rows)
+        rates = _count_and_rate(used, uses)
+        room = empty_rows(CACHED_ROWS + used.height, width=width)
+        spare, slopes = room[:CACHED_ROWS], room[CACHED_ROWS:]
+        for block in cached_blocks(len(self.outcomes)):
+            odds = slopes[block]
+            odds /= self._odds(weights, block, odds, spare).repeat(width).reshape(-1, width)
+        slopes.ravel()[self._cells()] -= 1
+        used.add_up(slopes)
+        whole_row = np.dtype((np.void, weights.strides[0]))
+        whole_weights, whole_spare = weights.view(whole_row)[:, 0], spare.view(whole_row)[:, 0]
+        for block in cached_blocks(len(rates)):
+            rows, steps = used.rows[block], rates[block].repeat(width).reshape(-1, width)
+            moved = spare[: len(rows)]
+            steps *= picked(slopes, used.sources[block], moved)
+            np.subtract(picked(weights, rows, moved), steps, out=moved)
+            whole_weights[rows] = whole_spare[: len(rows)]
+
+
+def _count_and_rate(used: RowUses, uses: np.ndarray) -> np.ndarray:
+    """Add a batch to the ``uses`` of its rows, and give their learning rates."""
+    rates = picked(uses, used.rows)
+    rates += used.counts
+    uses[used.rows] = rates
+    rates += HEAD_START
+    np.divide(LEARNING_RATE, np.sqrt(rates, out=rates), out=rates)
+    # However often a batch repeats a row, the row moves by at most the mean of its gradients.
+    rates[used.repeated] = np.minimum(picked(rates, used.repeated), 1 / used.repeats)
+    return rates.astype(np.float32)
+
+
+class Level(NamedTuple):
+    """The softmaxes at one depth of a tree: each node's log-priors and hash multiplier.
+
+    An outcome has ``span`` leaves below it. Each feature has a region of ``2 ** bits`` weight rows.
+    """
+
+    log_priors: np.ndarray
+    multipliers: np.ndarray
+    span: int
+    bits: int
+    first_region: int = 0
+
+    def choices(self, contexts: np.ndarray, leaves: np.ndarray) -> Choices:
+        """The choice on the way to each token's leaf; ``contexts`` has a column per token."""
+        width, children = self.log_priors.shape[1], leaves // self.span
+        nodes = children // width
+        rows = contexts * picked(self.multipliers, nodes)
+        rows >>= 64 - self.bits
+        for feature in range(len(rows)):
+            rows[feature] += (self.first_region + feature) << self.bits
+        return Choices(rows.view(np.int64), self.log_priors, nodes, children - width * nodes)
 
 
 class MaxEnt(NamedTuple):
@@ -229,32 +340,23 @@ class MaxEnt(NamedTuple):
     def __reduce__(self) -> tuple:
         return _received_model, tuple(self)
 
-    def _rows(self, hashes: np.ndarray, first_region: int) -> np.ndarray:
-        region = len(self.weights) // (2 * len(CONTEXTS))
-        origins = region * (first_region + np.arange(len(CONTEXTS))[:, None])
-        return origins + (hashes >> (64 - (region - 1).bit_length())).view(np.int64)
-
-    def class_choices(self, contexts: np.ndarray, slots: np.ndarray) -> Choices:
-        """The choice of each token's class; ``contexts`` has a column per token."""
+    def levels(self) -> tuple[Level, Level]:
+        """The choice of a token's class, and that of its slot in the class."""
         counts = self.slot_counts.reshape(WIDTH, WIDTH)
-        priors = np.log(counts.sum(axis=1) / counts.sum()).astype(np.float32)
-        return Choices(self._rows(contexts * STEP, 0), priors, slots // WIDTH)
-
-    def slot_choices(self, contexts: np.ndarray, slots: np.ndarray) -> Choices:
-        """The choice of each token's slot in its class; ``contexts`` has a column per token."""
-        counts, classes = self.slot_counts.reshape(WIDTH, WIDTH), slots // WIDTH
-        priors = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-        rows = self._rows(contexts * _CLASS_MULTIPLIERS.take(classes), len(CONTEXTS))
-        return Choices(rows, priors.take(classes, axis=0), slots - WIDTH * classes)
+        masses, bits = counts.sum(axis=1, keepdims=True), (len(self.weights) // (2 * len(CONTEXTS)) - 1).bit_length()
+        return (
+            Level(np.log(masses.T / counts.sum()).astype(np.float32), np.array([STEP]), WIDTH, bits),
+            Level(np.log(counts / masses).astype(np.float32), _CLASS_MULTIPLIERS, 1, bits, len(CONTEXTS)),
+        )
 
     def batches(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[slice, Choices]]:
         """The class choices, then the slot choices, of batches that each take tokens from all over the texts."""
-        contexts, slots = context_hashes(preceding(short_hashes(tokens), bounds)), slots_of(tokens, self.own_words)
+        earlier, slots = preceding(short_hashes(tokens), bounds), slots_of(tokens, self.own_words)
         n_batches = -(-len(slots) // BATCH_TOKENS)
         batches = [slice(first, None, n_batches) for first in range(n_batches)]
-        work = [(contexts[batch].T.copy(), slots[batch].copy()) for batch in batches]
-        for factor in (self.class_choices, self.slot_choices):
-            yield from zip(batches, starmap(factor, work))
+        work = [(context_hashes(earlier[:, batch]), slots[batch].copy()) for batch in batches]
+        for level in self.levels():
+            yield from zip(batches, starmap(level.choices, work))
 
     def log10_chance_per_count(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each token, the logarithm of its probability in context divided by its smoothed count."""

@@ -8,7 +8,7 @@ their own tokens, and are neither broadcast nor collected.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -19,7 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm import maxent
-from holdfast.llm.maxent import BATCH_TOKENS, CONTEXTS, N_SLOTS, PSEUDO_COUNT, WIDTH, Choices, MaxEnt
+from holdfast.llm.maxent import (
+    BATCH_TOKENS,
+    CACHED_ROWS,
+    CACHED_TOKENS,
+    CONTEXTS,
+    N_SLOTS,
+    PSEUDO_COUNT,
+    WIDTH,
+    Choices,
+    Level,
+    MaxEnt,
+    cached_blocks,
+    picked,
+)
 from holdfast.llm.tables import Columns, map_texts
 from holdfast.llm.token_bundles import (
     BUNDLE_BYTES,
@@ -47,27 +60,49 @@ _TREE_GAIN = np.dtype([("owner", "i4"), ("gain", "f4"), ("count", "u4")])
 _SLOT_GAIN = np.dtype([("owner", "i4"), ("gain", "f4")])
 _PARTS = "part int, words binary, counts binary, weights binary"
 
-# Takes the positions of some tokens to the choices that are made for them.
-Chooser = Callable[[np.ndarray], Iterator[Choices]]
+# Takes the positions of some tokens, or a range of them, to the choices that are made for them.
+Chooser = Callable[[np.ndarray | slice], Iterator[Choices]]
 
 
 def _merged(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different tokens, in an order that does not depend on the one they came in, and each token's place there."""
-    tickets = tokens["word"]
-    for earlier in tokens["earlier"].T:
-        tickets = combine(tickets, earlier)
-    # Sorting values is much faster than sorting positions, and leaves the second sort next to nothing to do.
-    low = np.uint64((1 << len(tokens).bit_length()) - 1)
-    order = (np.sort(tickets & ~low | np.arange(len(tokens), dtype=np.uint64)) & low).view(np.int64)
-    tickets = tickets.take(order)
-    exact = np.argsort(tickets, kind="stable")
-    order, is_first, places = order.take(exact), differs_from_previous(tickets.take(exact)), np.empty_like(order)
+    tickets, low = np.empty(len(tokens), np.uint64), np.uint64((1 << len(tokens).bit_length()) - 1)
+    keys = np.arange(len(tokens), dtype=np.uint64)
+    for block in cached_blocks(len(tokens), CACHED_TOKENS):
+        tickets[block] = reduce(combine, tokens["earlier"][block].T, tokens["word"][block])
+        keys[block] |= tickets[block] & ~low
+    # Sorting values is much faster than sorting positions, and seldom leaves anything for a second sort to do.
+    keys.sort()
+    order = np.bitwise_and(keys, low, out=keys).view(np.int64)
+    tickets = picked(tickets, order)
+    if (tickets[1:] < tickets[:-1]).any():
+        exact = np.argsort(tickets, kind="stable")
+        order, tickets = picked(order, exact), picked(tickets, exact)
+    is_first, places = differs_from_previous(tickets), np.empty_like(order)
     places[order] = np.cumsum(is_first) - 1
-    return tokens.take(order[is_first]), places
+    return picked(tokens, order.compress(is_first)), places
+
+
+def _laid_out(copies: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """An order for some tokens, and their training batches as positions in that order.
+
+    The copies of all tokens are dealt to the batches in turn. Tokens that are first due in the same batch become
+    neighbours, so that a batch reads a stretch of memory instead of a little from all over it.
+    """
+    n_copies = int(copies.sum())
+    n_batches = max(-(-n_copies // BATCH_TOKENS), min(MIN_STEPS, n_copies // MIN_STEP_TOKENS))
+    first_due = (np.cumsum(copies) - copies) % max(n_batches, 1)
+    order = np.argsort(first_due.astype(np.min_scalar_type(n_batches)), kind="stable")
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    dealt = places.repeat(copies)
+    return order, [dealt[first::n_batches] for first in range(n_batches)]
 
 
-def _in_batches(positions: np.ndarray) -> Iterator[np.ndarray]:
-    return (positions[first : first + BATCH_TOKENS // 2] for first in range(0, len(positions), BATCH_TOKENS // 2))
+def _of_batch(batch: np.ndarray | slice, *per_token: np.ndarray) -> list[np.ndarray]:
+    if isinstance(batch, slice):
+        return [values[..., batch] for values in per_token]
+    return [values.take(batch, -1, mode="wrap") for values in per_token]
 
 
 class Part(ABC):
@@ -83,11 +118,10 @@ class Part(ABC):
     def _log_gains(self, choices: Choices) -> np.ndarray:
         """What the part adds to the natural logarithm of each outcome's probability."""
 
-    def _descend(self, choose: Chooser, copies: np.ndarray) -> None:
-        order, uses = np.arange(len(copies)).repeat(copies), np.zeros(len(self.weights))
-        n_batches = max(-(-len(order) // BATCH_TOKENS), min(MIN_STEPS, len(order) // MIN_STEP_TOKENS))
-        for first in range(n_batches):
-            for choices in choose(order[first::n_batches].copy()):
+    def _descend(self, choose: Chooser, batches: list[np.ndarray]) -> None:
+        uses = np.zeros(len(self.weights))
+        for batch in batches:
+            for choices in choose(batch.copy()):
                 choices.step(self.weights, uses)
 
     def descend(self, tokens: np.ndarray) -> None:
@@ -104,18 +138,24 @@ class Part(ABC):
 
         Learned weights are rounded to half precision, so storing them changes no score.
         """
-        gains = np.zeros(len(tokens))
+        (order, batches), is_scored = _laid_out(copies), np.zeros(len(tokens), bool)
+        is_scored[scored] = True
+        due = picked(is_scored, order).nonzero()[0]
+        logs = np.zeros(len(due))
 
         def work(choose: Chooser) -> None:
-            if copies.any():
-                self._descend(choose, copies)
+            if batches:
+                self._descend(choose, batches)
                 maxent.round_to_half(self.weights)
-            for batch in _in_batches(scored):
-                gains[batch] += sum(self._log_gains(choices).astype(float) for choices in choose(batch))
+            for block in cached_blocks(len(due), CACHED_TOKENS):
+                batch = block if len(due) == len(tokens) else due[block]
+                logs[block] += sum(self._log_gains(choices).astype(float) for choices in choose(batch))
 
-        for make_chooser in self._factors(tokens):
+        for make_chooser in self._factors(picked(tokens, order)):
             work(make_chooser())
-        return gains / np.log(10)
+        gains = np.zeros(len(tokens))
+        gains[picked(order, due)] = logs / np.log(10)
+        return gains
 
 
 class WordTree(Part):
@@ -128,14 +168,14 @@ class WordTree(Part):
         depth = next(depth for depth in count(1) if WIDTH**depth > len(words))
         self.words, self._width = words, next(width for width in count(2, 2) if width**depth > len(words))
         self.counts, smoothed = counts, np.append(counts, 0) + PSEUDO_COUNT
-        self._leaves = np.argsort(np.argsort(-smoothed, kind="stable"))
+        self._leaves, self._bits = np.argsort(np.argsort(-smoothed, kind="stable")), maxent.bits_for(int(counts.sum()))
         masses, self._levels = np.bincount(self._leaves, smoothed, self._width**depth), []
-        for _ in range(depth):
+        for height in range(depth):
             children = np.maximum(masses, np.finfo(np.float32).tiny).reshape(-1, self._width)
             masses = children.sum(axis=1)
             multipliers = scramble(STEP * np.arange(len(masses), 2 * len(masses), dtype=np.uint64)) | np.uint64(1)
-            self._levels.append((np.log(children / masses[:, None]).astype(np.float32), multipliers))
-        self._bits = maxent.bits_for(int(counts.sum()))
+            log_priors = np.log(children / masses[:, None]).astype(np.float32)
+            self._levels.append(Level(log_priors, multipliers, self._width**height, self._bits))
         shape = len(CONTEXTS) << self._bits, self._width
         self.weights = np.zeros(shape, np.float32) if weights is None else weights.astype(np.float32).reshape(shape)
 
@@ -144,25 +184,21 @@ class WordTree(Part):
         return np.append(self.counts, 0)[maxent.positions_among(tokens["word"], self.words)]
 
     def _factors(self, tokens: np.ndarray) -> list[Callable[[], Chooser]]:
-        return [partial(self._chooser, tokens)]
+        leaves = self._leaves[maxent.positions_among(tokens["word"], self.words)]
+        return [partial(self._chooser, maxent.context_hashes(tokens["earlier"].T), leaves)]
 
-    def _chooser(self, tokens: np.ndarray) -> Chooser:
+    def _chooser(self, contexts: np.ndarray, leaves: np.ndarray) -> Chooser:
         """The choices on the way from each token's leaf up to the root."""
-        contexts = maxent.context_hashes(tokens["earlier"].T)
-        leaves = self._leaves[maxent.positions_among(tokens["word"], self.words)]
-        origins = np.arange(len(CONTEXTS))[:, None] << self._bits
 
-        def choose(batch: np.ndarray) -> Iterator[Choices]:
-            own, nodes = contexts.take(batch, axis=0).T.copy(), leaves.take(batch)
-            for priors, multipliers in self._levels:
-                children, nodes = nodes, nodes // self._width
-                rows = origins + ((own * multipliers.take(nodes)) >> (64 - self._bits)).view(np.int64)
-                yield Choices(rows, priors.take(nodes, axis=0), children - self._width * nodes)
+        def choose(batch: np.ndarray | slice) -> Iterator[Choices]:
+            work = _of_batch(batch, contexts, leaves)
+            return (level.choices(*work) for level in self._levels)
 
         return choose
 
     def _log_gains(self, choices: Choices) -> np.ndarray:
-        return np.log(choices.chances(self.weights)) - choices.log_priors.take(choices.cells())
+        log_priors = picked(choices.log_priors.ravel(), self._width * choices.nodes + choices.outcomes)
+        return np.log(choices.chances(self.weights)) - log_priors
 
 
 class Refinement(Part):
@@ -176,22 +212,29 @@ class Refinement(Part):
 
     def _factors(self, tokens: np.ndarray) -> list[Callable[[], Chooser]]:
         work = maxent.context_hashes(tokens["earlier"].T), maxent.slots_of(tokens["word"], self._shared.own_words)
-        return [partial(self._chooser, factor, *work) for factor in (MaxEnt.class_choices, MaxEnt.slot_choices)]
+        levels = zip(self._shared.levels(), self._shared._replace(weights=self.weights).levels())
+        return [partial(self._chooser, shared, own, *work) for shared, own in levels]
 
-    def _chooser(self, factor: Callable[..., Choices], contexts: np.ndarray, slots: np.ndarray) -> Chooser:
-        shared, own, kept = self._shared, self._shared._replace(weights=self.weights), None
+    def _shared_logits(self, choices: Choices, out: np.ndarray) -> np.ndarray:
+        spare = maxent.empty_rows(CACHED_ROWS)
+        for block in cached_blocks(len(out)):
+            choices.logits(self._shared.weights, block, out[block], spare)
+        return out
 
-        def choices_of(model: MaxEnt, batch: np.ndarray) -> Choices:
-            return factor(model, contexts.take(batch, axis=0).T.copy(), slots.take(batch))
+    def _chooser(self, shared: Level, own: Level, contexts: np.ndarray, slots: np.ndarray) -> Chooser:
+        kept, positions = None, np.arange(len(slots))
 
-        def choose(batch: np.ndarray) -> Iterator[Choices]:
-            logits = choices_of(shared, batch).logits(shared.weights) if kept is None else kept.take(batch, axis=0)
-            yield choices_of(own, batch)._replace(log_priors=logits)
+        def choose(batch: np.ndarray | slice) -> Iterator[Choices]:
+            logits, (*work, nodes) = kept, _of_batch(batch, contexts, slots, positions)
+            if kept is None:
+                logits = self._shared_logits(shared.choices(*work), maxent.empty_rows(len(nodes)))
+                nodes = positions[: len(nodes)]
+            yield own.choices(*work)._replace(log_priors=logits, nodes=nodes)
 
         if len(slots) <= MAX_KEPT_TOKENS:
             kept = maxent.empty_rows(len(slots))
-            for batch in _in_batches(np.arange(len(slots))):
-                kept[batch[0] : batch[-1] + 1] = choices_of(shared, batch).logits(shared.weights)
+            for block in cached_blocks(len(slots), CACHED_TOKENS):
+                self._shared_logits(shared.choices(contexts[:, block], slots[block]), kept[block])
         return choose
 
     def _log_gains(self, choices: Choices) -> np.ndarray:

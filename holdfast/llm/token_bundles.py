@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm import maxent
-from holdfast.llm.maxent import N_OWN_SLOTS, N_SLOTS, packed, unpacked
+from holdfast.llm.maxent import CACHED_TOKENS, N_OWN_SLOTS, N_SLOTS, cached_blocks, packed, picked, unpacked
 from holdfast.llm.tables import Columns, whole_text
 from holdfast.llm.words import combine, differs_from_previous
 
@@ -44,9 +44,17 @@ def different_texts(scored: DataFrame, training: DataFrame) -> DataFrame:
     return both.groupBy("digest").agg(F.first("text").alias("text"), *uses)
 
 
+def _remainders(values: np.ndarray, divisor: int) -> np.ndarray:
+    """NumPy divides by one number several times as fast as it takes remainders."""
+    return values - values // divisor * divisor
+
+
 def _refinements(earlier: np.ndarray, n_refinements: int) -> np.ndarray:
     """Trees have the number of their slot, and refinements those from :data:`N_SLOTS` on."""
-    return N_SLOTS + combine(earlier[0], earlier[1]) % n_refinements
+    numbers = np.empty(earlier.shape[1], np.min_scalar_type(N_SLOTS + n_refinements))
+    for block in cached_blocks(len(numbers), CACHED_TOKENS):
+        numbers[block] = N_SLOTS + _remainders(combine(earlier[0, block], earlier[1, block]), n_refinements)
+    return numbers
 
 
 def bundled(
@@ -64,7 +72,8 @@ def bundled(
     encoded = pa.array(tokens).dictionary_encode()
     words, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
     if n_refinements:
-        turns = _refinements(maxent.preceding(maxent.short_hashes(words).take(places), bounds), n_refinements) % n_turns
+        earlier = maxent.preceding(picked(maxent.short_hashes(words), places), bounds)
+        turns = _remainders(_refinements(earlier, n_refinements), n_turns)
     return {
         "bundle": [hashlib.sha256(b"".join(batch["digest"].to_pylist())).digest()[:16]],
         "texts": [texts.tobytes()],
@@ -83,8 +92,8 @@ def as_items(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def _by_part(bundle: bytes, records: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(parts.astype(np.min_scalar_type(parts.max())), kind="stable")
-    firsts = np.flatnonzero(differs_from_previous(parts.take(order)))
-    items = as_items(records.take(order), np.append(firsts, len(order)))
+    firsts = np.flatnonzero(differs_from_previous(picked(parts, order)))
+    items = as_items(picked(records, order), np.append(firsts, len(order)))
     return pa.record_batch(
         {"bundle": pa.repeat(bundle, len(firsts)), "part": parts[order[firsts]].astype("i4"), "items": items}
     )
@@ -93,20 +102,24 @@ def _by_part(bundle: bytes, records: np.ndarray, parts: np.ndarray) -> pa.Record
 def _deal(bundle: dict[str, bytes], n_refinements: int, turn: int, n_turns: int) -> Iterator[pa.RecordBatch]:
     texts, words = np.frombuffer(bundle["texts"], _TEXT), np.frombuffer(bundle["words"], "i8")
     slots, places = np.frombuffer(bundle["slots"], "u2"), unpacked(bundle["places"], "i4")
-    hashes, text_numbers = maxent.short_hashes(words), np.arange(len(texts), dtype="i4").repeat(texts["length"])
+    hashes, bounds = maxent.short_hashes(words), np.append(texts["start"], len(places))
 
     def records_at(due: np.ndarray) -> np.ndarray:
-        records, own_texts = np.empty(len(due), TOKEN), texts.take(text_numbers.take(due))
-        records["word"] = words.take(places.take(due))
-        records["owner"], records["copies"] = own_texts["owner"], own_texts["copies"]
+        records, per_text = np.empty(len(due), TOKEN), np.diff(due.searchsorted(bounds))
+        owners, copies, starts = (texts[name].repeat(per_text) for name in ("owner", "copies", "start"))
+        for block in cached_blocks(len(due), CACHED_TOKENS):
+            own, at = records[block], due[block]
+            own["word"], own["owner"], own["copies"] = picked(words, picked(places, at)), owners[block], copies[block]
+            for back, earlier in enumerate(own["earlier"].T, 1):
+                earlier[:] = picked(hashes, picked(places, at - back))
+        early = np.flatnonzero(due < starts + maxent.REACH)
         for back, earlier in enumerate(records["earlier"].T, 1):
-            earlier[:] = hashes.take(places.take(due - back, mode="clip"))
-            earlier[due - back < own_texts["start"]] = maxent.BEGIN
+            earlier[early[due[early] - back < starts[early]]] = maxent.BEGIN
         return records
 
-    due = np.flatnonzero(((slots >= N_OWN_SLOTS) & (slots % n_turns == turn)).take(places))
+    due = np.flatnonzero(picked((slots >= N_OWN_SLOTS) & (_remainders(slots, n_turns) == turn), places))
     if len(due):
-        yield _by_part(bundle["bundle"], records_at(due), slots.take(places.take(due)))
+        yield _by_part(bundle["bundle"], records_at(due), picked(slots, picked(places, due)))
     due = np.flatnonzero(unpacked(bundle["turns"], "u1") == turn)
     if len(due):
         records = records_at(due)

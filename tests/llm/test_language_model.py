@@ -276,3 +276,69 @@ def test_different_texts_with_one_md5_digest_keep_their_own_scores(spark):
     model = fit_language_model(documents(spark, [(1, texts[1])]), Training(8, 1, 2, store_parts=False))
     scores = score_texts(documents(spark, texts.items()), model).collect()
     assert {row.doc_id: row.n_known for row in scores} == {1: 2, 2: 1}
+
+
+def peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_many_texts_are_split_into_tokens_in_little_memory():
+    texts = [*map(patterned, range(2000)), None, "", "Long " * 30_000, "last"]
+    tokens, bounds = maxent.text_tokens(pa.array(texts))
+    one_by_one = [maxent.text_tokens(pa.array([text], pa.string()))[0] for text in texts]
+    np.testing.assert_equal(np.split(tokens, bounds[1:-1]), one_by_one)
+    assert peak_bytes(lambda: maxent.text_tokens(pa.array(texts))) < 4 * tokens.nbytes
+
+
+def test_a_gradient_step_does_not_copy_the_gradients_for_every_weight_row():
+    weights, tokens = maxent.zero_weights(14).astype("f4"), np.arange(maxent.BATCH_TOKENS)
+    model, uses = maxent.MaxEnt(np.arange(3), np.ones(maxent.N_SLOTS), weights), np.zeros(len(weights))
+    model.log10_chance_per_count(tokens, np.array([0, len(tokens)]))
+    peak = peak_bytes(lambda: model.descend(tokens, np.array([0, len(tokens)]), uses))
+    assert peak < (1 + len(maxent.CONTEXTS)) * len(tokens) * weights[0].nbytes
+
+
+@pytest.mark.parametrize(("n_tokens", "region", "width"), [(1, 5, 2), (3000, 1, 6), (4096, 5000, maxent.WIDTH)])
+def test_a_gradient_step_follows_the_plain_formula(n_tokens, region, width):
+    chance = np.random.default_rng(region)
+    rows = chance.zipf(1.2, size=(4, n_tokens)) % region + region * np.arange(4)[:, None]
+    weights, priors = chance.normal(size=(4 * region, width)).astype("f4"), chance.normal(size=(9, width)).astype("f4")
+    priors[0, 0], priors[1, 0] = -90, 90
+    nodes, outcomes = chance.integers(9, size=n_tokens), chance.integers(width, size=n_tokens)
+    odds, sums = np.exp(np.clip(weights[rows].sum(axis=0) + priors[nodes], -40, 40)), np.zeros(weights.shape)
+    np.add.at(sums, rows.ravel(), np.tile(odds / odds.sum(axis=1, keepdims=True) - np.eye(width)[outcomes], (4, 1)))
+    counts, uses = np.bincount(rows.ravel(), minlength=len(weights)), np.full(len(weights), 2.5)
+    rates = np.minimum(maxent.LEARNING_RATE / np.sqrt(maxent.HEAD_START + uses + counts), 1 / np.maximum(counts, 1))
+    expected = weights - rates[:, None] * sums
+    maxent.Choices(rows, priors, nodes, outcomes).step(weights, uses)
+    np.testing.assert_allclose(weights, expected, atol=1e-5)
+    np.testing.assert_array_equal(uses, 2.5 + counts)
+
+
+def test_the_tokens_of_a_batch_become_neighbours_and_the_batches_stay_the_same():
+    copies = np.append(np.random.default_rng(0).integers(3, size=9000), 500)
+    order, batches = model_parts._laid_out(copies)
+    in_turn, n_batches = np.arange(len(copies)).repeat(copies), model_parts.MIN_STEPS
+    np.testing.assert_equal([order[batch] for batch in batches], [in_turn[n::n_batches] for n in range(n_batches)])
+    np.testing.assert_array_equal(np.concatenate(model_parts._laid_out(np.ones(9000, int))[1]), np.arange(9000))
+
+
+def test_half_precision_weights_score_as_their_single_precision_copies():
+    chance, shape = np.random.default_rng(0), maxent.zero_weights(8).shape
+    weights = (chance.normal(size=shape) * 10.0 ** chance.integers(-7, 1, size=shape)).astype("f2")
+    model = maxent.MaxEnt(np.arange(300), chance.uniform(1, 100, maxent.N_SLOTS), weights)
+    text = chance.integers(700, size=9000), np.array([0, 9000])
+    expected = model._replace(weights=weights.astype("f4")).log10_chance_per_count(*text)
+    np.testing.assert_array_equal(model.log10_chance_per_count(*text), expected)
+
+
+def test_changes_are_narrowed_as_a_cast_narrows_them_even_at_ties():
+    exact = finite_halves().astype("f4")
+    ties = (exact[1:] + exact[:-1]) / 2
+    changes = np.concatenate([exact, ties, np.nextafter(ties, np.inf), np.nextafter(ties, -np.inf)])
+    assert maxent.narrowed(changes).tobytes() == changes.astype("f2").tobytes()
